@@ -1,0 +1,237 @@
+"""Fit and test hundreds of throwaway models in shared passes over the examples.
+
+A *trial* is one learner on one feature set in one random split. Comparing the feature groups takes
+1,550 of them. Spark ML fits one model at a time, at about a dozen jobs each, which would be some
+twenty thousand jobs. Here all trials advance together, one job per tree level:
+
+1. The examples of each split are binned once, and hashed into shards of bounded size.
+2. Each shard counts its training rows by trial, node, feature, bin and label.
+3. Spark adds up the counts per trial, and the best splits follow from the sums.
+
+Only the splits are collected and broadcast. Their size depends on the number of trials, which is
+checked, and not on the data. Deployed models are always fitted by ``models.training``.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import BinaryType, StructType
+
+from kinelake.models import histograms
+from kinelake.operators.profiles import bin_edges
+from kinelake.runtime import local_frame, materialize
+from kinelake.schemas import BOOLEAN, FEATURES, INT, LONG, RECORD_KEY, STRING, struct
+from kinelake.settings import ACTIVITIES, Learner
+
+# The helpers travel with the tasks, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(histograms)
+
+EXAMPLES_PER_SHARD = 100_000
+# A task adds up the counts of at most this many shards. More shards take more steps.
+_FAN_IN = 32
+_MAX_MODEL_BYTES = 256 * 2**20
+
+_BINARY = BinaryType()
+_SHARDS = struct(split_no=INT, shard=INT, is_train=BOOLEAN, bins=_BINARY, labels=_BINARY)
+_COUNTS = struct(split_no=INT, design_no=INT, shard=INT, counts=_BINARY)
+_LEVELS = struct(split_no=INT, design_no=INT, level=_BINARY)
+_SCORES = struct(split_no=INT, design_no=INT, n_train=LONG, n_test=LONG, n_wrong=LONG)
+_TRIALS = struct(split_no=INT, design_no=INT, feature_set=STRING, model_name=STRING)
+
+
+def score_trials(
+    examples: DataFrame,
+    on_training_side: Callable[[Column], Column],
+    repeats: int,
+    feature_sets: Mapping[str, Sequence[str]],
+    learners: Sequence[Learner],
+    *,
+    examples_per_shard: int = EXAMPLES_PER_SHARD,
+) -> DataFrame:
+    """``n_train``, ``n_test`` and ``n_wrong`` per ``split_no``, ``feature_set`` and ``model_name``.
+
+    ``on_training_side`` places an example, given the number of a split, from 1 to ``repeats``.
+    """
+    spark = examples.sparkSession
+    named = [(name, learner) for name in feature_sets for learner in learners]
+    study = _Study.of([(feature_sets[name], learner) for name, learner in named], repeats)
+    n_shards = max(1, math.ceil(examples.count() / examples_per_shard))
+
+    shards = study.shard(examples, on_training_side, n_shards).persist()
+    try:
+        scores = study.grow_and_test(shards, n_shards)
+    finally:
+        shards.unpersist()
+
+    trials = [
+        (split_no, design_no, name, learner.name)
+        for split_no in range(1, repeats + 1)
+        for design_no, (name, learner) in enumerate(named)
+    ]
+    everything = local_frame(spark, trials, _TRIALS).join(scores, ["split_no", "design_no"], "left")
+    return everything.fillna(0).drop("design_no")
+
+
+@dataclass(frozen=True)
+class _Study:
+    """What is fitted in every split. A *design* is (feature indexes, trees, depth, seed).
+
+    The task functions capture plain values only, never this object.
+    """
+
+    designs: list[tuple[list[int], int, int, int]]
+    repeats: int
+    n_bins: int
+
+    @classmethod
+    def of(cls, pairs: Sequence[tuple[Sequence[str], Learner]], repeats: int) -> _Study:
+        bin_counts = {learner.max_bins for _, learner in pairs}
+        if len(bin_counts) != 1 or max(bin_counts) > histograms.MAX_BINS:
+            raise ValueError(f"Learners must share a bin count of at most {histograms.MAX_BINS}.")
+        n_nodes = repeats * sum(learner.n_trees * 2**learner.max_depth for _, learner in pairs)
+        if n_nodes * histograms.LEVEL.itemsize > _MAX_MODEL_BYTES:
+            raise ValueError("Too many trials for one study. Pass fewer feature sets at a time.")
+        designs = [
+            ([FEATURES.index(name) for name in names], one.n_trees, one.max_depth, one.seed % 2**64)
+            for names, one in pairs
+        ]
+        return cls(designs, repeats, bin_counts.pop())
+
+    def shard(
+        self, examples: DataFrame, on_training_side: Callable[[Column], Column], n_shards: int
+    ) -> DataFrame:
+        """One row per split, shard and side, binned at the edges of that split's training side."""
+        parallelism = max(n_shards, examples.sparkSession.sparkContext.defaultParallelism)
+        sided = (
+            examples.repartition(parallelism, *RECORD_KEY)
+            .withColumn("split_no", F.explode(F.sequence(F.lit(1), F.lit(self.repeats))))
+            .withColumn("is_train", on_training_side(F.col("split_no")))
+            .select("split_no", "is_train", F.xxhash64(*RECORD_KEY).alias("id"), "activity", *FEATURES)
+        )
+        all_edges = F.array(*(bin_edges(name, self.n_bins) for name in FEATURES))
+        edges = dict(sided.where("is_train").groupBy("split_no").agg(all_edges).collect())
+        no_edges = [[] for _ in FEATURES]
+        schema = to_arrow_schema(_SHARDS)
+
+        def pack(key, table):
+            split_no, shard = divmod(key[0].as_py(), n_shards)
+            # Bagging draws by position, so a recomputed shard must come out in the same order.
+            table = table.sort_by("id")
+            columns = zip(FEATURES, edges.get(split_no, no_edges))
+            bins = np.column_stack([np.searchsorted(at, table[name]) for name, at in columns])
+            bins, labels = bins.astype("u1"), table["activity"].to_numpy().astype("u1")
+            is_train = table["is_train"].to_numpy()
+            rows = [
+                (split_no, shard, side, bins[mask].tobytes(), labels[mask].tobytes())
+                for side, mask in ((True, is_train), (False, ~is_train))
+                if mask.any()
+            ]
+            return pa.table([list(column) for column in zip(*rows)], schema)
+
+        unit = (F.col("split_no") * n_shards + F.pmod("id", F.lit(n_shards))).cast("int")
+        placed = sided.withColumn("unit", unit).repartitionById(self.repeats * n_shards, "unit")
+        return placed.groupBy("unit").applyInArrow(pack, _SHARDS)
+
+    def grow_and_test(self, shards: DataFrame, n_shards: int) -> DataFrame:
+        """Grow all trees level by level, then count each trial's errors on its test side."""
+        context = shards.sparkSession.sparkContext
+        grown: dict[tuple[int, int], list[np.ndarray]] = {}
+        for depth in range(max(max_depth for _, _, max_depth, _ in self.designs)):
+            so_far = context.broadcast(grown)
+            for row in self._next_levels(shards, n_shards, so_far, depth).collect():
+                level = np.frombuffer(row.level, histograms.LEVEL)
+                grown.setdefault((row.split_no, row.design_no), []).append(level)
+            so_far.destroy()
+        finished = context.broadcast(grown)
+        scores = materialize(self._scores(shards, finished))
+        finished.unpersist()
+        return scores
+
+    def _next_levels(
+        self, shards: DataFrame, n_shards: int, grown: Broadcast, depth: int
+    ) -> DataFrame:
+        designs, shape = self.designs, (len(ACTIVITIES), self.n_bins)
+
+        def frontier(split_no: int, design_no: int):
+            """A trial's levels, open nodes and their candidate features, alike in every task."""
+            features, n_trees, max_depth, seed = designs[design_no]
+            levels = grown.value.get((split_no, design_no), [])
+            is_open = histograms.open_nodes(levels, n_trees) & (depth < max_depth)
+            entropy = [seed, split_no, depth, *features]
+            return levels, is_open, histograms.draw_candidates(features, is_open.sum(), n_trees, entropy)
+
+        def count(split_no: int, shard: int, bins: bytes, labels: bytes) -> Iterator[tuple]:
+            bins, labels = histograms.unpack_rows(bins, labels)
+            draws = {
+                (n_trees, seed): histograms.draw_rows(len(labels), n_trees, [seed, split_no, shard])
+                for n_trees, seed in {(n_trees, seed) for _, n_trees, _, seed in designs}
+            }
+            for design_no, (_, n_trees, _, seed) in enumerate(designs):
+                levels, is_open, candidates = frontier(split_no, design_no)
+                if is_open.any():
+                    counts = histograms.count_classes(
+                        levels, is_open, candidates, draws[n_trees, seed], bins, labels, shape
+                    )
+                    yield split_no, design_no, shard, histograms.pack_counts(counts)
+
+        def add(split_no: int, design_no: int, shard: int, parts: list[bytes]) -> Iterator[tuple]:
+            yield split_no, design_no, shard, histograms.pack_counts(histograms.add_counts(parts))
+
+        def choose(split_no: int, design_no: int, _: int, parts: list[bytes]) -> Iterator[tuple]:
+            _, is_open, candidates = frontier(split_no, design_no)
+            level = histograms.best_splits(histograms.add_counts(parts), is_open, candidates, shape)
+            yield split_no, design_no, level.tobytes()
+
+        gathered = _gather(_map_rows(shards.where("is_train").drop("is_train"), count, _COUNTS))
+        while (n_shards := math.ceil(n_shards / _FAN_IN)) > 1:
+            gathered = _gather(_map_rows(gathered, add, _COUNTS))
+        return _map_rows(gathered, choose, _LEVELS)
+
+    def _scores(self, shards: DataFrame, grown: Broadcast) -> DataFrame:
+        n_designs, n_classes = len(self.designs), len(ACTIVITIES)
+
+        def score(split_no: int, is_train: bool, bins: bytes, labels: bytes) -> Iterator[tuple]:
+            bins, labels = histograms.unpack_rows(bins, labels)
+            for design_no in range(n_designs):
+                levels = grown.value.get((split_no, design_no))
+                if is_train:
+                    yield split_no, design_no, len(labels), 0, 0
+                else:
+                    given = histograms.predict(levels, bins, n_classes) if levels else labels
+                    yield split_no, design_no, 0, len(labels), int((given != labels).sum())
+
+        return (
+            _map_rows(shards.drop("shard"), score, _SCORES)
+            .groupBy("split_no", "design_no")
+            .agg(*(F.sum(name).alias(name) for name in ("n_train", "n_test", "n_wrong")))
+        )
+
+
+def _gather(counts: DataFrame) -> DataFrame:
+    """Bring together a trial's counts from a bounded number of shards."""
+    group = (F.col("shard") / _FAN_IN).cast("int").alias("shard")
+    return counts.groupBy("split_no", "design_no", group).agg(F.collect_list("counts"))
+
+
+def _map_rows(
+    rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: StructType
+) -> DataFrame:
+    """Flat-map rows that each hold a whole shard or histogram, keeping one in memory at a time."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for values in zip(*batch.columns):
+                for result in function(*(value.as_py() for value in values)):
+                    yield pa.record_batch([[value] for value in result], arrow_schema)
+
+    return rows.mapInArrow(run, schema)
