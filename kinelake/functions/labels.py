@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from kinelake.settings import ACTIVITIES
 
 
+def tally(labels: Column) -> Column:
+    """Turn an array of labels into votes: one count per label."""
+    return F.array(*(F.size(labels) - F.size(F.array_remove(labels, one)) for one in ACTIVITIES))
+
+
 def majority(votes: Column) -> Column:
-    """The label with the most votes, the lowest on ties. ``votes`` has one count per label."""
+    """The label with the most votes, the lowest on ties."""
     return (F.array_position(votes, F.array_max(votes)) - 1).cast("int")
 
 

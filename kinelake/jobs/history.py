@@ -15,7 +15,7 @@ from kinelake.operators.history import (
     span_windows,
     window_spans,
 )
-from kinelake.operators.requests import explode_readings
+from kinelake.operators.requests import offered_readings
 from kinelake.operators.sessions import extend_sessions, sessionize
 from kinelake.operators.skew import Lookup
 from kinelake.runtime import materialize, run_together
@@ -159,7 +159,7 @@ class DerivedHistory:
         """Insert the uploads' new readings into the store, and update both tables."""
         self.catch_up()
         # Once in the store, these rows can't be told from older ones. So they are saved first.
-        new = self.store.samples.absent(explode_readings(uploads, "upload_id"), READING_ORDER)
+        new = self.store.samples.absent(offered_readings(uploads), READING_ORDER)
         self._arrivals.publish(new.select(*SAMPLES.names).write.parquet)
         self.catch_up()
 

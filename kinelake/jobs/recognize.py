@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from kinelake.models.registry import ModelRegistry
-from kinelake.models.trees import TreeModel, predicted_by
+from kinelake.models.trees import TreeModel, with_prediction
 from kinelake.operators.requests import request_features
 from kinelake.operators.timelines import label_lists
 from kinelake.runtime import materialize
@@ -42,7 +42,7 @@ def recognize(
 
 def label_windows(requests: DataFrame, id_column: str, model: TreeModel | None) -> DataFrame:
     """The kept windows of decoded requests, with their features and the ``predicted`` label."""
-    return request_features(requests, id_column).withColumn("predicted", predicted_by(model))
+    return with_prediction(request_features(requests, id_column), model)
 
 
 def replies(bodies: DataFrame, model: TreeModel | None) -> DataFrame:

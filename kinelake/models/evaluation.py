@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kinelake.functions.labels import count_wrong, label_counts
 from kinelake.models.training import examples_of
-from kinelake.models.trees import LEAF, TreeModel, predicted_by
+from kinelake.models.trees import LEAF, TreeModel, with_prediction
 from kinelake.runtime import local_frame
 from kinelake.schemas import MODEL_NODES
 from kinelake.settings import ACTIVITIES
@@ -21,9 +21,9 @@ NamedModels = Mapping[str, TreeModel | None]
 
 def with_predictions(windows: DataFrame, models: NamedModels) -> DataFrame:
     """Add a column ``<name>_predicted`` for each model."""
-    return windows.withColumns(
-        {f"{name}_predicted": predicted_by(model) for name, model in models.items()}
-    )
+    for name, model in models.items():
+        windows = with_prediction(windows, model, f"{name}_predicted")
+    return windows
 
 
 def error_counts(windows: DataFrame, models: NamedModels, by: Sequence[str] = ()) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kinelake.models.trees import LEAF, ROOT, Node, TreeModel
-from kinelake.operators.ordering import explode_range
 from kinelake.runtime import local_frame, run_together, scratch_location
 from kinelake.schemas import DOUBLE, FEATURES, INT, LONG, STRING, struct
 from kinelake.settings import ACTIVITIES, FOREST, LEARNERS, Learner
@@ -36,6 +35,10 @@ class Fit:
     models: dict[str, TreeModel]
     n_examples: int
 
+    def by_name(self, learners: Sequence[Learner] = LEARNERS) -> dict[str, TreeModel | None]:
+        """The model of every learner, or ``None`` in its place."""
+        return {learner.name: self.models.get(learner.name) for learner in learners}
+
 
 def examples_of(windows: DataFrame) -> DataFrame:
     """The windows whose label is one of the classes."""
@@ -127,14 +130,15 @@ def _training_set(windows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
     The forest draws its samples by position. With rows placed and sorted by content, a partition
     that is recomputed after an executor is lost gets the same draws again.
     """
-    examples = examples_of(windows).select(*FEATURES, "activity")
+    examples = examples_of(windows)
     n_examples = examples.count()
     n_partitions = max(_MIN_PARTITIONS, n_examples // _EXAMPLES_PER_PARTITION)
-    # Equal examples are numbered first, so that even a flood of them spreads over all partitions.
-    copies = examples.groupBy(*examples.columns).agg(F.count("*").alias("n_copies"))
-    numbered = explode_range(copies, F.lit(1), F.col("n_copies"), "copy_no")
-    arranged = numbered.repartition(n_partitions, *examples.columns, "copy_no")
-    training_set = to_ml_input(arranged.sortWithinPartitions(*examples.columns)).persist()
+    arranged = (
+        examples.select(F.xxhash64(*sorted(windows.columns)).alias("place"), "activity", *FEATURES)
+        .repartition(n_partitions, "place")
+        .sortWithinPartitions("place")
+    )
+    training_set = to_ml_input(arranged).persist()
     try:
         yield training_set, n_examples
     finally:

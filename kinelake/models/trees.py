@@ -11,13 +11,12 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinelake.functions.labels import majority
+from kinelake.functions.labels import majority, tally
 from kinelake.runtime import local_frame
 from kinelake.schemas import FEATURES, MODEL_NODES
 from kinelake.settings import ACTIVITIES
@@ -56,15 +55,11 @@ class TreeModel:
 
     def leaves(self) -> Column:
         """The leaf that a row reaches in each tree, in the order of ``trees``."""
-        return F.transform(self._descend(lambda node_no, _: f"{node_no}L"), lambda leaf: leaf)
+        return self._descend(lambda node_no, _: f"{node_no}L")
 
-    def votes(self) -> Column:
-        """For each label, how many trees give it to a row."""
-        return self._tally(lambda votes: votes)
-
-    def predict(self) -> Column:
-        """The label that most trees give a row, the lowest on ties."""
-        return self._tally(majority)
+    def labels(self) -> Column:
+        """The label that each tree gives a row."""
+        return self._descend(lambda _, node: str(node.activity))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """The model as a node table."""
@@ -75,43 +70,34 @@ class TreeModel:
         )
         return local_frame(spark, rows, MODEL_NODES)
 
-    @cached_property
-    def _labels(self) -> Column:
-        return self._descend(lambda _, node: str(node.activity))
-
-    def _tally(self, finish: Callable[[Column], Column]) -> Column:
-        def add_vote(votes: Column, given: Column) -> Column:
-            return F.array(*(votes[label] + (given == label).cast("int") for label in ACTIVITIES))
-
-        return F.aggregate(self._labels, F.array_repeat(F.lit(0), len(ACTIVITIES)), add_vote, finish)
-
     def _descend(self, leaf_value: Callable[[int, Node], str]) -> Column:
-        """An array with the value of the leaf reached in each tree.
-
-        It is always passed to a higher-order function. Spark then evaluates just the branches
-        that a row takes, where generated code would outgrow what the JVM compiles.
-        """
+        """An array with the value of the leaf reached in each tree."""
 
         def branch(tree: Tree, node_no: int) -> str:
-            cases = []
-            while (node := tree[node_no]).feature_index != LEAF:
-                test = f"{FEATURES[node.feature_index]} <= {node.threshold!r}D"
-                cases.append(f"WHEN {test} THEN {branch(tree, 2 * node_no)}")
-                node_no = 2 * node_no + 1
-            value = leaf_value(node_no, node)
-            return f"CASE {' '.join(cases)} ELSE {value} END" if cases else value
-
-        return F.array(*(F.expr(branch(tree, ROOT)) for tree in self.trees.values()))
-
-
-def predicted_by(model: TreeModel | None) -> Column:
-    """The model's label for a row with the eleven features, or null if there is no model."""
-    return model.predict() if model else F.lit(None).cast("int")
-
-
-def votes_of(model: TreeModel | None) -> Column:
-    """The votes of the model's trees for each label, or null if there is no model."""
-    return model.votes() if model else F.lit(None).cast("array<int>")
+            node = tree[node_no]
+            if node.feature_index == LEAF:
+                return leaf_value(node_no, node)
+            test = f"{FEATURES[node.feature_index]} <= {node.threshold!r}D"
+            return f"if({test}, {branch(tree, 2 * node_no)}, {branch(tree, 2 * node_no + 1)})"
+
+        values = F.array(*(F.expr(branch(tree, ROOT)) for tree in self.trees.values()))
+        # Whole-stage code generation would put all trees in one method, too long for the JVM to
+        # compile. Any lambda keeps a projection out of it, and Spark then makes small methods.
+        return F.concat(values, F.transform(F.array(), lambda nothing: nothing))
+
+
+def with_votes(windows: DataFrame, model: TreeModel | None, name: str = "votes") -> DataFrame:
+    """Add an array that counts the trees that give each label. It is null without a model."""
+    if model is None:
+        return windows.withColumn(name, F.lit(None).cast("array<int>"))
+    return windows.withColumn(name, model.labels()).withColumn(name, tally(F.col(name)))
+
+
+def with_prediction(
+    windows: DataFrame, model: TreeModel | None, name: str = "predicted"
+) -> DataFrame:
+    """Add the label that most trees give, the lowest on ties. It is null without a model."""
+    return with_votes(windows, model, name).withColumn(name, majority(F.col(name)))
 
 
 def leaf_of(model: TreeModel | None) -> Column:

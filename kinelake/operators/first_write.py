@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinelake.operators.skew import with_group_aggregates
+from kinelake.operators.ordering import block_of
+from kinelake.operators.skew import Lookup, with_group_aggregates
 from kinelake.schemas import AXES, PROFILE, READING_ORDER, SAMPLE_KEY
 
 
@@ -32,23 +33,37 @@ def sort_friendly(key: Sequence[str]) -> list[str]:
     return list(reversed(key))
 
 
-def refused_readings(readings: DataFrame, stored: DataFrame) -> DataFrame:
-    """The uploaded readings that don't hold their key, compared with the row that does."""
-    compared = ["activity", *PROFILE, *AXES]
+def refused_readings(
+    readings: DataFrame, stored: DataFrame, *, crowd_size: int = 100_000
+) -> DataFrame:
+    """The readings of distinct uploads that don't hold their key, compared with the row that does.
+
+    Normally the claims to a key meet in one task. That is avoided, at the price of a second
+    shuffle, wherever a device offers more than ``crowd_size`` readings within one time block.
+    """
+    place = ["imei", "block"]
+    block = block_of("timestamp_ms")
+    sizes = readings.withColumn("block", block).groupBy(*place).count()
+    crowds = Lookup(sizes.where(F.col("count") > crowd_size).select(*place), place)
+    claims = readings.unionByName(stored, allowMissingColumns=True).withColumn("block", block)
+
     # A stored row has no arrival, and nulls sort first, so it beats every offer.
-    claims = readings.unionByName(stored, allowMissingColumns=True)
-    judged = with_group_aggregates(
-        claims,
-        sort_friendly(SAMPLE_KEY),
-        {"holder": (F.min, F.struct(*READING_ORDER, *compared)), "n_claims": (F.sum, F.lit(1))},
+    key, claim = sort_friendly(SAMPLE_KEY), F.struct(*READING_ORDER, "activity", *PROFILE, *AXES)
+    calm = crowds.join(claims, "left_anti", spread_by="upload_id").withColumn(
+        "holder", F.first(claim).over(Window.partitionBy(*key).orderBy(*READING_ORDER))
+    )
+    crowded = with_group_aggregates(
+        crowds.join(claims, "left_semi", spread_by="upload_id"),
+        key,
+        {"holder": (F.min, claim)},
         spread_by="upload_id",
     )
 
     def same(*names: str) -> Column:
         return F.struct(*names) == F.struct(*(f"holder.{name}" for name in names))
 
-    contested = F.col("upload_id").isNotNull() & (F.col("n_claims") > 1)
-    return judged.where(contested & ~same("upload_id", "pos")).select(
+    refused = F.col("upload_id").isNotNull() & ~same("upload_id", "pos")
+    return calm.unionByName(crowded).where(refused).select(
         "upload_id",
         "pos",
         *SAMPLE_KEY,

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kinelake.functions.motion import PEAKS_ON_TRUNCATED_X, PEAKS_ON_Y, PeakRule
 from kinelake.functions.time import further_apart, window_start
 from kinelake.operators.features import features_per_window
-from kinelake.schemas import AXES, RECORDS, SAMPLES, SERIES_KEY, UPLOAD_ORDER, WEARER
+from kinelake.schemas import AXES, READING_ORDER, RECORDS, SAMPLES, SERIES_KEY, UPLOAD_ORDER, WEARER
 from kinelake.settings import MIN_TAIL_MS, WINDOW_MS
 
 _MOTION_FIELDS = ("timestamp_ms", *AXES)
@@ -73,6 +73,17 @@ def explode_readings(
     )
 
 
+def offered_readings(uploads: DataFrame) -> DataFrame:
+    """The readings that uploads offer to a samples table, with their upload and ``pos``.
+
+    Copies of an upload stay in, which saves a shuffle where one row per key is chosen anyway.
+    """
+    return uploads.select(*UPLOAD_ORDER, F.posexplode("readings").alias("pos", "reading")).select(
+        *READING_ORDER,
+        *(_or_zero(F.col("reading")[field], field).alias(field) for field in SAMPLES.names),
+    )
+
+
 def windowed_readings(
     requests: DataFrame,
     id_column: str,

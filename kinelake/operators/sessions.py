@@ -20,6 +20,7 @@ from kinelake.operators.ordering import (
     in_series_order,
     sum_before,
 )
+from kinelake.runtime import materialize
 from kinelake.schemas import SERIES_KEY
 from kinelake.settings import GAP_MS, WINDOW_MS
 
@@ -29,9 +30,9 @@ def sessionize(
 ) -> DataFrame:
     """One row per session: a longest run of times that are at most ``gap_ms`` apart.
 
-    Besides the keys, a session has ``session_no``, ``session_start``, ``session_end`` and
-    ``n_samples``, its distinct times. ``series_sessions`` and ``series_samples`` are the totals
-    of its series.
+    Times must be unique within a series. Besides the keys, a session has ``session_no``,
+    ``session_start``, ``session_end`` and ``n_samples``. ``series_sessions`` and
+    ``series_samples`` are the totals of its series.
     """
     return _stitch(_pieces(samples, keys, gap_ms), keys, ["n_samples"], gap_ms)
 
@@ -60,7 +61,7 @@ def find_gaps(
     samples: DataFrame, keys: Sequence[str] = SERIES_KEY, *, gap_ms: int = GAP_MS
 ) -> DataFrame:
     """One row per break between two sessions, with ``gap_start``, ``gap_end`` and ``gap_ms``."""
-    pieces = in_series_order(_pieces(samples, keys, gap_ms), keys, "session_end")
+    pieces = in_series_order(materialize(_pieces(samples, keys, gap_ms)), keys, "session_end")
     before, after = F.col("previous"), F.col("session_start")
     return pieces.where(before.isNotNull() & is_gap(before, after, gap_ms)).select(
         *keys,
@@ -107,7 +108,7 @@ def _pieces(samples: DataFrame, keys: Sequence[str], gap_ms: int) -> DataFrame:
     bytes that one row per sample would.
     """
     packed = samples.groupBy(block_of("timestamp_ms").alias("block"), *keys).agg(
-        F.sort_array(F.collect_set("timestamp_ms")).alias("times")
+        F.sort_array(F.collect_list("timestamp_ms")).alias("times")
     )
     # A cut lies between two neighbouring times, or at either end of the block.
     neighbours = F.arrays_zip(
@@ -149,6 +150,7 @@ def _stitch(
     pieces: DataFrame, keys: Sequence[str], counts: Sequence[str], gap_ms: int
 ) -> DataFrame:
     """Number the pieces by session across blocks, and merge those that share a number."""
+    pieces = materialize(pieces)
     series = Window.partitionBy(*keys)
     across = series.orderBy("block")
     continues = ~is_gap(F.lag("session_end").over(across), F.col("session_start"), gap_ms)

@@ -35,14 +35,14 @@ def read_recording_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recording_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eleven features of each whole recording, with peaks found in its signal file."""
-    # Moving a recording's files together as text is cheaper than shuffling their lines.
-    files = read_table(spark, data_dir, "recording_files").repartition("recording_id")
-    return features_per_recording(valid_lines(files, "axes", "signal"))
+    lines = valid_lines(_files_by_recording(spark, data_dir), "axes", "signal")
+    return features_per_recording(lines)
 
 
 def recording_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions in each recording's time file, with their number of half-second windows."""
-    times = valid_lines(read_table(spark, data_dir, "recording_files"), "times")
+    lines = valid_lines(_files_by_recording(spark, data_dir), "times")
+    times = lines.select("recording_id", "timestamp_ms").distinct()
     return sessionize(times, ["recording_id"]).select(
         "recording_id",
         "session_start",
@@ -50,3 +50,8 @@ def recording_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("n_samples").alias("n_times"),
         session_window_count(window_ms=RECORDING_WINDOW_MS).alias("n_windows"),
     )
+
+
+def _files_by_recording(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bringing a recording's files together as text is cheaper than shuffling their lines."""
+    return read_table(spark, data_dir, "recording_files").repartition("recording_id")

@@ -10,7 +10,7 @@ from kinelake.jobs.history import SessionTable, WindowTable, backfill_features
 from kinelake.operators.first_write import first_per_key, without_keys
 from kinelake.operators.history import CLIPPED_RULES, history_windows, window_mixing
 from kinelake.operators.profiles import daily_devices, describe_series, sampling_intervals
-from kinelake.operators.requests import explode_readings
+from kinelake.operators.requests import offered_readings
 from kinelake.operators.sessions import find_gaps, session_window_count, sessionize, with_steps
 from kinelake.plans.inputs import new_store
 from kinelake.runtime import materialize, run_together, scratch_location
@@ -121,7 +121,7 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _new_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded readings that the stored samples would accept."""
-    readings = explode_readings(read_table(spark, data_dir, "uploads"), "upload_id")
+    readings = offered_readings(read_table(spark, data_dir, "uploads"))
     held = SAMPLES_SPEC.narrow(_samples(spark, data_dir), SAMPLES_SPEC.footprint(readings))
     new = without_keys(first_per_key(readings, SAMPLE_KEY, READING_ORDER), held, SAMPLE_KEY)
     return materialize(new.select(*SAMPLES.names))

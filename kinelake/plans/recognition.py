@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinelake.functions.labels import majority, vote_columns, vote_margin
 from kinelake.jobs.recognize import label_windows, recognize
 from kinelake.models.evaluation import confusion_matrix, error_counts, node_traffic
-from kinelake.models.trees import leaf_of, models_from_nodes, predicted_by, votes_of
+from kinelake.models.trees import TreeModel, leaf_of, models_from_nodes, with_prediction, with_votes
 from kinelake.operators.history import history_windows
-from kinelake.operators.requests import request_features
 from kinelake.operators.timelines import (
     activity_runs,
     check_session_labels,
@@ -57,21 +56,20 @@ def daily_activity_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def recognize_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the deployed forest over the raw history, and compare it with each session's label."""
     windows = history_windows(read_table(spark, data_dir, "stored_samples"))
-    return check_session_labels(windows.withColumn("predicted", _forest_label(spark, data_dir)))
+    return check_session_labels(with_prediction(windows, _forest(spark, data_dir)))
 
 
 def upload_label_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the label of each upload with what the deployed forest recognises in it."""
-    windows = request_features(read_table(spark, data_dir, "uploads"), "upload_id")
-    return check_upload_labels(windows.withColumn("predicted", _forest_label(spark, data_dir)))
+    uploads = read_table(spark, data_dir, "uploads")
+    return check_upload_labels(label_windows(uploads, "upload_id", _forest(spark, data_dir)))
 
 
 def forest_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's votes on every stored feature record, and whether the single tree agrees."""
     models = deployed_models(spark, data_dir)
-    scored = read_table(spark, data_dir, "stored_features").withColumns(
-        {"votes": votes_of(models["forest"]), "tree_predicted": predicted_by(models["tree"])}
-    )
+    voted = with_votes(read_table(spark, data_dir, "stored_features"), models["forest"])
+    scored = with_prediction(voted, models["tree"], "tree_predicted")
     return scored.withColumn("forest_predicted", majority(F.col("votes"))).select(
         *RECORD_KEY,
         "activity",
@@ -101,10 +99,10 @@ def model_node_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return node_traffic(read_table(spark, data_dir, "stored_features"), list(models.values()))
 
 
-def _forest_label(spark: SparkSession, data_dir: str) -> Column:
-    return predicted_by(deployed_models(spark, data_dir)["forest"])
+def _forest(spark: SparkSession, data_dir: str) -> TreeModel | None:
+    return deployed_models(spark, data_dir)["forest"]
 
 
 def _recognized_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_table(spark, data_dir, "recognition_requests")
-    return label_windows(requests, "request_id", deployed_models(spark, data_dir)["forest"])
+    return label_windows(requests, "request_id", _forest(spark, data_dir))

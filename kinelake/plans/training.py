@@ -11,11 +11,11 @@ from kinelake.jobs.recognize import label_windows
 from kinelake.jobs.train import fit_and_save, train
 from kinelake.models.evaluation import count_errors, with_predictions
 from kinelake.models.training import examples_of, feature_importances
-from kinelake.models.trees import TreeModel, leaf_of, predicted_by, votes_of
+from kinelake.models.trees import TreeModel, leaf_of, with_prediction, with_votes
 from kinelake.operators.history import history_windows
 from kinelake.plans.inputs import deployed_models, new_registry, new_store
 from kinelake.runtime import local_frame, materialize, run_together
-from kinelake.schemas import LONG, RECORD_KEY, STRING, WINDOW_KEY, struct
+from kinelake.schemas import HISTORY_WINDOWS, LONG, RECORD_KEY, STRING, WINDOW_KEY, struct
 from kinelake.settings import FOREST, TREE, Learner
 from kinelake.sources.tables import read_table
 
@@ -28,7 +28,7 @@ def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the forest, and show how the saved trees vote on the examples."""
     examples, forest = _train_and_load(spark, data_dir, FOREST)
     votes = F.col("votes")
-    return examples.withColumn("votes", votes_of(forest)).select(
+    return with_votes(examples, forest).select(
         *RECORD_KEY, "activity", *vote_columns(votes), majority(votes).alias("predicted")
     )
 
@@ -36,16 +36,16 @@ def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save the tree, and show the leaf and label that it gives each example."""
     examples, tree = _train_and_load(spark, data_dir, TREE)
-    return examples.select(
-        *RECORD_KEY, "activity", leaf_of(tree).alias("leaf_no"), predicted_by(tree).alias("predicted")
+    return with_prediction(examples, tree).select(
+        *RECORD_KEY, "activity", leaf_of(tree).alias("leaf_no"), "predicted"
     )
 
 
 def train_from_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and save both models straight from the raw history, and label its windows."""
-    examples = materialize(examples_of(history_windows(read_table(spark, data_dir, "stored_samples"))))
-    fit = fit_and_save(examples, new_registry(spark))
-    labelled = with_predictions(examples, {name: fit.models.get(name) for name in ("forest", "tree")})
+    windows = history_windows(read_table(spark, data_dir, "stored_samples"))
+    examples = materialize(examples_of(windows).select(*HISTORY_WINDOWS.names))
+    labelled = with_predictions(examples, fit_and_save(examples, new_registry(spark)).by_name())
     return labelled.select(*WINDOW_KEY, "n_samples", "forest_predicted", "tree_predicted")
 
 

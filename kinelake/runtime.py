@@ -16,6 +16,19 @@ from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
+# No result depends on these. They suit jobs that run many short queries, batch after batch.
+SESSION_SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+
+def session_builder() -> SparkSession.Builder:
+    """A builder with the recommended settings. The master and the sizing are the caller's."""
+    return SparkSession.builder.appName("kinelake").config(map=SESSION_SETTINGS)
+
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.

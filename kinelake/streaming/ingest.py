@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kinelake.jobs.ingest import Ingestion
 from kinelake.operators.counter import list_firings
 from kinelake.operators.first_write import first_per_key, sort_friendly
-from kinelake.operators.requests import explode_readings, record_counts
+from kinelake.operators.requests import offered_readings, record_counts
 from kinelake.runtime import materialize
 from kinelake.schemas import INT, LONG, READING_ORDER, SAMPLE_KEY, SAMPLES, TIMESTAMP, struct
 from kinelake.settings import RETRAIN_AFTER, UPLOAD_ENDPOINT
@@ -36,7 +36,8 @@ def start_ingest(
     """
     ingestion = Ingestion(bodies.sparkSession, store_location, model_location)
     uploads = bodies.where(F.col("endpoint") == UPLOAD_ENDPOINT)
-    return start(uploads, lambda batch, _: ingestion.add_bodies(batch), ingestion.location, every)
+    location = f"{ingestion.location}/bodies"
+    return start(uploads, lambda batch, _: ingestion.add_bodies(batch), location, every)
 
 
 def start_decoded_ingest(
@@ -44,7 +45,8 @@ def start_decoded_ingest(
 ) -> StreamingQuery:
     """As ``start_ingest``, for a store that is fed with uploads that are decoded already."""
     ingestion = Ingestion(uploads.sparkSession, store_location, model_location)
-    return start(uploads, lambda batch, _: ingestion.add_uploads(batch), ingestion.location, every)
+    location = f"{ingestion.location}/uploads"
+    return start(uploads, lambda batch, _: ingestion.add_uploads(batch), location, every)
 
 
 def first_samples_table(spark: SparkSession, location: str) -> ChangeTable:
@@ -60,7 +62,7 @@ def start_first_samples(
     rank = F.struct(*READING_ORDER)
 
     def keep_earliest(batch: DataFrame, batch_no: int) -> None:
-        readings = explode_readings(batch, "upload_id")
+        readings = offered_readings(batch)
         held = table.near(readings, before=batch_no).select(*SAMPLE_KEY, rank.alias("held_rank"))
         winners = (
             first_per_key(readings, SAMPLE_KEY, READING_ORDER)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from kinelake.jobs.history import SessionTable
-from kinelake.operators.requests import explode_readings
+from kinelake.operators.requests import offered_readings
 from kinelake.runtime import materialize
 from kinelake.schemas import INT, LONG, SERIES_KEY, struct
 from kinelake.settings import GAP_MS
@@ -31,7 +31,7 @@ def start_sessions(
     seen = ChangeTable(uploads.sparkSession, f"{output_location}/_times", _TIMES)
 
     def merge(batch: DataFrame, batch_no: int) -> None:
-        times = explode_readings(batch, "upload_id", _TIMES.key).select(*_TIMES.key).distinct()
+        times = offered_readings(batch).select(*_TIMES.key).distinct()
         sessions.add_samples(batch_no, seen.first_seen(batch_no, materialize(times)))
 
     return start(uploads, merge, output_location, every)
