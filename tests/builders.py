@@ -99,10 +99,11 @@ def frame(spark: SparkSession, rows: list[dict], schema: StructType) -> DataFram
 
 
 def deliver(folder: Path, rows: list[dict], schema: StructType) -> str:
-    """Add one Parquet file to a folder."""
+    """Add one Parquet file to a folder. It is hidden until complete, as a stream may be watching."""
     folder.mkdir(parents=True, exist_ok=True)
-    table = pa.Table.from_pylist(rows, to_arrow_schema(schema))
-    pq.write_table(table, folder / f"{uuid.uuid4().hex}.parquet")
+    name = f"{uuid.uuid4().hex}.parquet"
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
     return str(folder)
 
 
