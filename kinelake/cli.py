@@ -7,6 +7,7 @@ from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from kinelake import schemas
 from kinelake.jobs.history import DerivedHistory, backfill_features
@@ -27,12 +28,12 @@ from kinelake.plans import (
     training,
 )
 from kinelake.runtime import local_frame, session_builder
-from kinelake.settings import FOREST, LEARNERS, RECOGNITION_ENDPOINT, UPLOAD_ENDPOINT
-from kinelake.sources.bodies import read_bodies
+from kinelake.settings import FOREST, LEARNERS
 from kinelake.sources.tables import scan
 from kinelake.storage.store import Store
 from kinelake.streaming.ingest import start_first_samples, start_ingest, start_retrain_trigger
 from kinelake.streaming.recognition import start_error_tracking, start_recognition, start_replies
+from kinelake.streaming.runner import Intake
 from kinelake.streaming.sessions import start_sessions
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -68,6 +69,7 @@ _ARGUMENTS = {
     "--format": {"default": "parquet", "help": "the input's format; json is one body per file"},
     "--model": {"default": FOREST.name, "choices": [learner.name for learner in LEARNERS]},
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
+    "--max-files": {"type": int, "help": "the most files that one batch takes"},
     "imei": {"type": int, "nargs": "+"},
     "table": {"choices": ["samples", "features"]},
     "query": {"choices": list(QUERIES), "metavar": "query"},
@@ -95,11 +97,15 @@ def build_parser() -> ArgumentParser:
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])
     commands.choices["query"].epilog = "queries:\n" + "\n".join(
-        f"  {name}: {query.__doc__.splitlines()[0]}" for name, query in QUERIES.items()
+        f"  {name}: {_summary(query)}" for name, query in QUERIES.items()
     )
     return parser
 
 
+def _summary(function: Callable) -> str:
+    return function.__doc__.splitlines()[0]
+
+
 def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
     def register(run: Command) -> Command:
         _COMMANDS[name] = (run, arguments)
@@ -188,52 +194,24 @@ def _truncate(spark: SparkSession, args: Namespace) -> None:
     Store(spark, args.store).tables[args.table].truncate()
 
 
-@_command("stream-ingest", "--input", "--store", "--models", "--format", "--every")
-def _stream_ingest(spark: SparkSession, args: Namespace) -> None:
-    """Ingest labelled JSON uploads as they arrive."""
-    bodies = _arriving_bodies(spark, args, UPLOAD_ENDPOINT)
-    start_ingest(bodies, args.store, args.models, every=args.every).awaitTermination()
-
-
-@_command("stream-recognize", "--input", "--models", "--output", "--format", "--every")
-def _stream_recognize(spark: SparkSession, args: Namespace) -> None:
-    """Answer JSON recognition requests as they arrive."""
-    bodies = _arriving_bodies(spark, args, RECOGNITION_ENDPOINT)
-    start_replies(bodies, args.models, args.output, every=args.every).awaitTermination()
-
-
-@_command("stream-labels", "--input", "--models", "--output", "--every")
-def _stream_labels(spark: SparkSession, args: Namespace) -> None:
-    """Label the windows of decoded recognition requests as they arrive."""
-    arriving = scan(spark, args.input, schemas.RECOGNITION_REQUESTS, streaming=True)
-    start_recognition(arriving, args.models, args.output, every=args.every).awaitTermination()
-
+def _stream_command(name: str, start: Callable[..., StreamingQuery], *locations: str) -> None:
+    """Register a streaming job that takes the session, the locations and an ``Intake``."""
 
-@_command("stream-errors", "--input", "--models", "--output", "--every")
-def _stream_errors(spark: SparkSession, args: Namespace) -> None:
-    """Track the models' daily error rates on decoded uploads."""
-    uploads = _arriving_uploads(spark, args)
-    start_error_tracking(uploads, args.models, args.output, every=args.every).awaitTermination()
+    def run(spark: SparkSession, args: Namespace) -> None:
+        places = [getattr(args, location.removeprefix("--")) for location in locations]
+        start(spark, *places, Intake(args.every, args.max_files, args.format)).awaitTermination()
 
+    run.__doc__ = _summary(start)
+    _command(name, *locations, "--format", "--every", "--max-files")(run)
 
-@_command("stream-samples", "--input", "--output", "--every")
-def _stream_samples(spark: SparkSession, args: Namespace) -> None:
-    """Keep the first reading of each device and time from decoded uploads."""
-    uploads = _arriving_uploads(spark, args)
-    start_first_samples(uploads, args.output, every=args.every).awaitTermination()
 
-
-@_command("stream-sessions", "--input", "--output", "--every")
-def _stream_sessions(spark: SparkSession, args: Namespace) -> None:
-    """Keep the recording sessions of decoded uploads."""
-    start_sessions(_arriving_uploads(spark, args), args.output, every=args.every).awaitTermination()
-
-
-@_command("stream-trigger", "--input", "--output", "--every")
-def _stream_trigger(spark: SparkSession, args: Namespace) -> None:
-    """Write an event whenever decoded uploads make retraining due."""
-    uploads = _arriving_uploads(spark, args)
-    start_retrain_trigger(uploads, args.output, every=args.every).awaitTermination()
+_stream_command("stream-ingest", start_ingest, "--input", "--store", "--models")
+_stream_command("stream-recognize", start_replies, "--input", "--models", "--output")
+_stream_command("stream-labels", start_recognition, "--input", "--models", "--output")
+_stream_command("stream-errors", start_error_tracking, "--input", "--models", "--output")
+_stream_command("stream-samples", start_first_samples, "--input", "--output")
+_stream_command("stream-sessions", start_sessions, "--input", "--output")
+_stream_command("stream-trigger", start_retrain_trigger, "--input", "--output")
 
 
 @_command("query", "query", "--data", "--save")
@@ -244,11 +222,3 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.write.parquet(args.save)
     else:
         result.show(truncate=False)
-
-
-def _arriving_bodies(spark: SparkSession, args: Namespace, endpoint: str) -> DataFrame:
-    return read_bodies(spark, args.input, endpoint, source_format=args.format, streaming=True)
-
-
-def _arriving_uploads(spark: SparkSession, args: Namespace) -> DataFrame:
-    return scan(spark, args.input, schemas.UPLOADS, streaming=True)

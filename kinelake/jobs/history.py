@@ -34,6 +34,9 @@ from kinelake.storage.store import Store
 from kinelake.storage.table import ChangeTable, TableSpec
 from kinelake.storage.versions import Versions
 
+_SESSIONS = TableSpec(SESSIONS, SESSION_KEY, time="session_start")
+_WINDOWS = TableSpec(HISTORY_WINDOWS, WINDOW_KEY, time="window_start")
+
 
 def backfill_features(store: Store, samples: DataFrame | None = None) -> DataFrame:
     """Store the windows of the history as feature records, and return the new ones.
@@ -49,7 +52,7 @@ class SessionTable(ChangeTable):
     """Recording sessions. Updating them needs the new samples only, never the old ones."""
 
     def __init__(self, spark: SparkSession, location: str, *, gap_ms: int = GAP_MS):
-        super().__init__(spark, location, TableSpec(SESSIONS, SESSION_KEY, time="session_start"))
+        super().__init__(spark, location, _SESSIONS)
         self.gap_ms = gap_ms
 
     def build(self, samples: DataFrame) -> DataFrame:
@@ -81,7 +84,7 @@ class WindowTable(ChangeTable):
     """The feature windows of the history. An update computes only those that can have changed."""
 
     def __init__(self, spark: SparkSession, location: str, rules: HistoryRules = STANDARD_RULES):
-        super().__init__(spark, location, TableSpec(HISTORY_WINDOWS, WINDOW_KEY, time="window_start"))
+        super().__init__(spark, location, _WINDOWS)
         self.rules = rules
 
     def build(self, samples: DataFrame, sessions: DataFrame) -> None:
@@ -110,13 +113,14 @@ class WindowTable(ChangeTable):
         fresh = span_features(cells.narrow(placed).drop("cell"), window_spans(wanted), self.rules)
 
         before, after = F.col("old_n_samples"), F.col("n_samples")
-        change = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
+        kind = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
         changes = materialize(
             suspects.join(fresh.hint("merge"), list(WINDOW_KEY), "left")
             .where(~before.eqNullSafe(after))
-            .select(*WINDOW_KEY, change.alias("change"), before, after, *FEATURES)
+            .select(*WINDOW_KEY, kind.alias("change"), before, after, *FEATURES)
         )
-        self.apply(batch_no, changes.where(after.isNotNull()), removed=changes.where(after.isNull()))
+        is_removal = after.isNull()
+        self.apply(batch_no, changes.where(~is_removal), removed=changes.where(is_removal))
         return changes
 
     def _suspects(self, old: DataFrame, planned: DataFrame, inserted: DataFrame) -> DataFrame:

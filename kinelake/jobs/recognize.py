@@ -51,8 +51,8 @@ def replies(bodies: DataFrame, model: TreeModel | None) -> DataFrame:
     The list is empty for a body that is too short for a window, and null for a rejected body or
     if there is no model.
     """
-    accepted = F.col("reason").isNull().alias("accepted")
-    requests = materialize(decode_bodies(bodies).select("body_id", "received_at", accepted, "readings"))
+    decoded = decode_bodies(bodies).withColumn("accepted", F.col("reason").isNull())
+    requests = materialize(decoded.select("body_id", "received_at", "accepted", "readings"))
     labels = label_lists(label_windows(requests, "body_id", model), "body_id")
     answered = F.col("accepted") & F.lit(model is not None)
     activities = F.when(answered, F.coalesce("activities", F.array().cast("array<int>")))

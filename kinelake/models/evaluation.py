@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import product, starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,7 +70,7 @@ def confusion_matrix(windows: DataFrame, models: NamedModels) -> DataFrame:
             F.try_divide(n_wrong, total(given.isNotNull())).alias("error_rate"),
         )
 
-    cells = [cell(name, true, given) for name in models for true in ACTIVITIES for given in ACTIVITIES]
+    cells = starmap(cell, product(models, ACTIVITIES, ACTIVITIES))
     return (
         with_predictions(examples_of(windows), models)
         .groupBy("activity", *(f"{name}_predicted" for name in models))

@@ -7,7 +7,7 @@ from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from kinelake.models.trees import InvalidModel, TreeModel, models_from_nodes
 from kinelake.runtime import local_frame, run_together
@@ -72,7 +72,8 @@ class ModelRegistry:
     def _refresh(self, name: str, held: Deployment) -> Deployment:
         latest = self._versions(name).latest()
         if latest is None:
-            model = self._read(self.location).get(name) if self._is_node_table() else None
+            is_node_table = files.holds_data_files(self.spark, self.location)
+            model = self._read(self.location).get(name) if is_node_table else None
             return Deployment(model, 0) if model else Deployment()
         if latest.number == held.version:
             return held
@@ -81,9 +82,6 @@ class ModelRegistry:
             raise InvalidModel(f"{latest.folder} holds no nodes of that model.")
         return Deployment(model, latest.number)
 
-    def _is_node_table(self) -> bool:
-        return any(name.endswith(".parquet") for name in files.list_names(self.spark, self.location))
-
     def _read(self, location: str) -> dict[str, TreeModel]:
         return models_from_nodes(scan(self.spark, location, MODEL_NODES))
 

@@ -112,12 +112,13 @@ class _Study:
         """One row per split, shard and side, binned at the edges of that split's training side."""
         parallelism = max(n_shards, examples.sparkSession.sparkContext.defaultParallelism)
         sided = (
-            examples.repartition(parallelism, *RECORD_KEY)
+            examples.withColumn("id", F.xxhash64(*RECORD_KEY))
+            .repartition(parallelism, "id")
             .withColumn("split_no", F.explode(F.sequence(F.lit(1), F.lit(self.repeats))))
             .withColumn("is_train", on_training_side(F.col("split_no")))
-            .select("split_no", "is_train", F.xxhash64(*RECORD_KEY).alias("id"), "activity", *FEATURES)
+            .select("split_no", "is_train", "id", "activity", *FEATURES)
         )
-        all_edges = F.array(*(bin_edges(name, self.n_bins) for name in FEATURES))
+        all_edges = F.array(*(bin_edges(name, self.n_bins, 8 * self.n_bins) for name in FEATURES))
         edges = dict(sided.where("is_train").groupBy("split_no").agg(all_edges).collect())
         no_edges = [[] for _ in FEATURES]
         schema = to_arrow_schema(_SHARDS)
@@ -138,7 +139,7 @@ class _Study:
             return pa.table([list(column) for column in zip(*rows)], schema)
 
         unit = (F.col("split_no") * n_shards + F.pmod("id", F.lit(n_shards))).cast("int")
-        placed = sided.withColumn("unit", unit).repartitionById(self.repeats * n_shards, "unit")
+        placed = sided.withColumn("unit", unit).repartitionById(parallelism, "unit")
         return placed.groupBy("unit").applyInArrow(pack, _SHARDS)
 
     def grow_and_test(self, shards: DataFrame, n_shards: int) -> DataFrame:
@@ -167,7 +168,8 @@ class _Study:
             levels = grown.value.get((split_no, design_no), [])
             is_open = histograms.open_nodes(levels, n_trees) & (depth < max_depth)
             entropy = [seed, split_no, depth, *features]
-            return levels, is_open, histograms.draw_candidates(features, is_open.sum(), n_trees, entropy)
+            candidates = histograms.draw_candidates(features, is_open.sum(), n_trees, entropy)
+            return levels, is_open, candidates
 
         def count(split_no: int, shard: int, bins: bytes, labels: bytes) -> Iterator[tuple]:
             bins, labels = histograms.unpack_rows(bins, labels)

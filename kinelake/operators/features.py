@@ -64,7 +64,9 @@ def find_peaks(
     )
 
 
-def features_per_recording(lines: DataFrame, *, peaks: PeakRule = PEAKS_ON_SIGNAL_FILE) -> DataFrame:
+def features_per_recording(
+    lines: DataFrame, *, peaks: PeakRule = PEAKS_ON_SIGNAL_FILE
+) -> DataFrame:
     """The features of whole recordings, from the valid lines of their axes and signal files.
 
     Each kind of line is null in the other's columns, and every aggregate skips nulls.

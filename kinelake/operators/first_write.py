@@ -12,14 +12,14 @@ from kinelake.operators.skew import Lookup, with_group_aggregates
 from kinelake.schemas import AXES, PROFILE, READING_ORDER, SAMPLE_KEY
 
 
-def first_per_key(offers: DataFrame, key: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """The whole first row of each key.
 
     Spark applies the rank limit before the shuffle too, so a key that is offered very often
     costs one row per map task.
     """
     rank = F.row_number().over(Window.partitionBy(*sort_friendly(key)).orderBy(*order))
-    return offers.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
+    return rows.withColumn("_rank", rank).where(F.col("_rank") == 1).drop("_rank")
 
 
 def without_keys(rows: DataFrame, held: DataFrame, key: Sequence[str]) -> DataFrame:

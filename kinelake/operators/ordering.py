@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from kinelake.runtime import local_frame, materialize
 from kinelake.schemas import INT, LONG, struct
 
-# A series is handled in blocks of 2**19 ms, just under nine minutes. A block holds at most that
-# many distinct times, and a year of recording has only 60,000 blocks.
-BLOCK_BITS = 19
+# A series is handled in blocks of 2**17 ms, a little over two minutes. So a block holds at most
+# 131,072 distinct times, and a year of unbroken recording has 241,000 blocks.
+BLOCK_BITS = 17
 
 
 def block_of(column: str) -> Column:

@@ -32,10 +32,11 @@ def describe_series(samples: DataFrame, *, sample_threshold: int = SAMPLE_THRESH
             (F.count("*") > sample_threshold).alias("eligible"),
         )
     )
-    size = (F.sum, F.lit(1))
-    sized = with_group_aggregates(series, ["imei"], {"device_activities": size}, spread_by="activity")
-    sized = with_group_aggregates(sized, ["activity"], {"activity_devices": size}, spread_by="imei")
-    return sized.select(*series.columns, "device_activities", "activity_devices")
+    per_device = {"device_activities": (F.sum, F.lit(1))}
+    per_label = {"activity_devices": (F.sum, F.lit(1))}
+    counted = with_group_aggregates(series, ["imei"], per_device, spread_by="activity")
+    counted = with_group_aggregates(counted, ["activity"], per_label, spread_by="imei")
+    return counted.select(*series.columns, *per_device, *per_label)
 
 
 def sampling_intervals(samples: DataFrame, *, gap_ms: int = GAP_MS) -> DataFrame:
@@ -93,10 +94,10 @@ def summarize_features(records: DataFrame) -> DataFrame:
     return per_activity.select("activity", F.inline("summaries"))
 
 
-def bin_edges(feature: str, n_bins: int) -> Column:
+def bin_edges(feature: str, n_bins: int, accuracy: int = QUANTILE_ACCURACY) -> Column:
     """Aggregate: the approximate inner edges of ``n_bins`` equally filled bins."""
     quantiles = F.expr(f"array({', '.join(f'{no / n_bins!r}D' for no in range(1, n_bins))})")
-    return F.percentile_approx(feature, quantiles, QUANTILE_ACCURACY)
+    return F.percentile_approx(feature, quantiles, accuracy)
 
 
 def feature_bin_edges(examples: DataFrame, *, n_bins: int = FOREST.max_bins) -> DataFrame:

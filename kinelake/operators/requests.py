@@ -155,8 +155,8 @@ def window_layout(uploads: DataFrame, *, windowing: Windowing = STANDARD_WINDOWS
         .agg(F.count("*").alias("n_readings"))
     )
     # Dropped windows come last in an upload, so they don't disturb the count of the kept ones.
-    stamped = windows.withColumn("timestamp_start", F.when(F.col("kept"), _counted_stamp(windowing)))
-    return stamped.select(
+    stamp = F.when(F.col("kept"), _counted_stamp(windowing))
+    return windows.withColumn("timestamp_start", stamp).select(
         "upload_id",
         "window_start",
         "n_readings",

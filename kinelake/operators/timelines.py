@@ -27,7 +27,8 @@ def label_lists(windows: DataFrame, id_column: str) -> DataFrame:
 def activity_runs(windows: DataFrame, id_column: str, *, window_ms: int = WINDOW_MS) -> DataFrame:
     """One row per longest stretch of touching windows of a request that share a label."""
     ordered = Window.partitionBy(id_column).orderBy("window_start")
-    after_hole = further_apart(F.lag("window_start").over(ordered), F.col("window_start"), window_ms)
+    start = F.col("window_start")
+    after_hole = further_apart(F.lag(start).over(ordered), start, window_ms)
     same_label = F.lag("predicted").over(ordered).eqNullSafe(F.col("predicted"))
     return (
         windows.withColumn("opens", (after_hole | ~same_label).cast("int"))

@@ -54,7 +54,8 @@ BODY_STATUSES = f"""
            if(status IN ('ok', 'empty'), checked.n_readings, NULL) AS n_readings,
            if(status IN ('ok', 'empty'), n_unsent, NULL) AS n_defaulted
     FROM ({CHECKED_BODIES}) checked
-    JOIN (SELECT body_id AS id, count(*) AS deliveries FROM request_bodies GROUP BY ALL) USING (id)"""
+    JOIN (SELECT body_id AS id, count(*) AS deliveries FROM request_bodies GROUP BY ALL)
+    USING (id)"""
 
 READ_RECORDING_FILES = r"""
     WITH lines AS (
@@ -62,7 +63,8 @@ READ_RECORDING_FILES = r"""
         FROM (SELECT *, regexp_split_to_array(csv_text, '\r?\n') AS parts FROM recording_files)),
     parsed AS (
         SELECT *, string_split(line, ',') AS fields,
-               if(regexp_full_match(fields[1], '[+-]?\d+'), TRY_CAST(fields[1] AS BIGINT), NULL) AS time,
+               if(regexp_full_match(fields[1], '[+-]?\d+'),
+                  TRY_CAST(fields[1] AS BIGINT), NULL) AS time,
                [if(regexp_full_match(field, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
                    AND isfinite(TRY_CAST(field AS DOUBLE)), TRY_CAST(field AS DOUBLE), NULL)
                 FOR field IN string_split(line, ',')] AS numbers

@@ -110,7 +110,9 @@ def update_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, lambda: sessions.build(samples), lambda: _new_readings(spark, data_dir)
     )
     _, new_sessions = run_together(
-        spark, lambda: windows.build(samples, old_sessions), lambda: sessions.add_samples(1, inserted)
+        spark,
+        lambda: windows.build(samples, old_sessions),
+        lambda: sessions.add_samples(1, inserted),
     )
     return windows.add_samples(1, inserted, samples.unionByName(inserted), new_sessions)
 

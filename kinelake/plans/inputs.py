@@ -21,7 +21,7 @@ def new_store(spark: SparkSession, data_dir: str, *filled: str) -> Store:
 
 
 def new_registry(spark: SparkSession, data_dir: str | None = None) -> ModelRegistry:
-    """A new model location. It starts with the deployed models of a data folder, if one is given."""
+    """A new model location. Given a data folder, it starts with that folder's deployed models."""
     registry = ModelRegistry(spark, scratch_location(spark, "models"))
     if data_dir is not None:
         registry.save(*filter(None, deployed_models(spark, data_dir).values()))

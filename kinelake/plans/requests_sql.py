@@ -21,12 +21,14 @@ UPLOAD_RECORDS_BY_SERIES = f"""
 
 UPLOAD_WINDOWS = f"""
     SELECT id AS upload_id, window_start, n_readings, kept,
-           TRY_CAST(if(kept, head_ms + 5000::HUGEINT * (place - 1), NULL) AS BIGINT) AS timestamp_start,
+           TRY_CAST(if(kept, head_ms + 5000::HUGEINT * (place - 1), NULL) AS BIGINT)
+               AS timestamp_start,
            TRY_CAST(timestamp_start::HUGEINT - window_start AS BIGINT) AS drift_ms
     FROM (SELECT id, window_start, kept, count(*) AS n_readings,
                  row_number() OVER (PARTITION BY id, kept ORDER BY window_start) AS place
           FROM ({sql.windowed(sql.UPLOAD_READINGS)}) GROUP BY id, window_start, kept)
-    JOIN (SELECT id, timestamp_ms AS head_ms FROM ({sql.UPLOAD_READINGS}) WHERE pos = 0) USING (id)"""
+    JOIN (SELECT id, timestamp_ms AS head_ms FROM ({sql.UPLOAD_READINGS}) WHERE pos = 0)
+    USING (id)"""
 
 PEAK_READINGS = f"""
     SELECT id AS upload_id, pos, window_start, timestamp_ms,

@@ -44,7 +44,8 @@ def features(rows: str, keys: str, signal: str = "trunc(x)") -> str:
             SELECT {keys}, count(y) AS n, {means}, {variances}, max(y) AS max_y,
                    avg(sqrt(x * x + y * y + z * z)) AS resultant
             FROM members GROUP BY {keys}),
-        spreads AS (SELECT {keys}, {spreads} FROM members JOIN moments USING ({keys}) GROUP BY {keys}),
+        spreads AS (
+            SELECT {keys}, {spreads} FROM members JOIN moments USING ({keys}) GROUP BY {keys}),
         peak_steps AS (
             SELECT {keys}, time - lag(time) OVER (PARTITION BY {keys} ORDER BY time) AS step
             FROM (SELECT DISTINCT {keys}, timestamp_ms::HUGEINT AS time
@@ -61,7 +62,7 @@ def records(rows: str) -> str:
     return f"""
         WITH sent AS ({rows})
         SELECT *,
-               (row_number() OVER (PARTITION BY id ORDER BY window_start) - 1)::INTEGER AS window_no,
+               (row_number() OVER (PARTITION BY id ORDER BY window_start) - 1)::INT AS window_no,
                TRY_CAST(head_ms + 5000::HUGEINT * window_no AS BIGINT) AS timestamp_start,
                TRY_CAST(head_ms + 5000::HUGEINT * (window_no + 1) AS BIGINT) AS timestamp_stop
         FROM ({features(kept, "id, window_start")})
@@ -73,7 +74,8 @@ def new_samples(rows: str) -> str:
     """The readings that the stored samples accept."""
     return f"""
         SELECT * FROM ({rows}) ANTI JOIN stored_samples USING (imei, timestamp_ms)
-        QUALIFY row_number() OVER (PARTITION BY imei, timestamp_ms ORDER BY received_at, id, pos) = 1"""
+        QUALIFY row_number() OVER (
+            PARTITION BY imei, timestamp_ms ORDER BY received_at, id, pos) = 1"""
 
 
 def new_records(offers: str, order: str = "received_at, id") -> str:

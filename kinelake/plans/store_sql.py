@@ -45,7 +45,8 @@ UPLOAD_CONFLICT_AUDIT = f"""
     SELECT r.id AS upload_id, r.pos, imei, timestamp_ms, h.id AS holder_upload_id,
            r.x = h.x AND r.y = h.y AND r.z = h.z AS same_axes,
            r.activity = h.activity AS same_label,
-           (r.height, r.weight, r.age, r.gender) = (h.height, h.weight, h.age, h.gender) AS same_profile
+           (r.height, r.weight, r.age, r.gender) = (h.height, h.weight, h.age, h.gender)
+               AS same_profile
     FROM ({sql.UPLOAD_READINGS}) r
     JOIN (FROM stored_samples UNION ALL BY NAME ({sql.new_samples(sql.UPLOAD_READINGS)})) h
     USING (imei, timestamp_ms)
@@ -53,7 +54,8 @@ UPLOAD_CONFLICT_AUDIT = f"""
 
 DELETE_DEVICE_SAMPLES = """
     SELECT imei, named IS NOT NULL AS requested, coalesce(n_samples, 0) AS samples_before,
-           if(requested, 0, samples_before) AS samples_after, coalesce(n_records, 0) AS features_after
+           if(requested, 0, samples_before) AS samples_after,
+           coalesce(n_records, 0) AS features_after
     FROM (SELECT imei, count(*) AS n_samples FROM stored_samples GROUP BY imei)
     FULL JOIN (SELECT imei, count(*) AS n_records FROM stored_features GROUP BY imei) USING (imei)
     FULL JOIN (SELECT DISTINCT imei, true AS named FROM store_requests

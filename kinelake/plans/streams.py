@@ -38,7 +38,7 @@ def stream_ingest_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the JSON uploads as a stream, with retraining, and return the final feature table."""
     store, models = new_store(spark, data_dir, "samples", "features"), new_registry(spark).location
     for (bodies,) in _replay(spark, data_dir, "request_bodies"):
-        start_ingest(bodies, store.location, models).awaitTermination()
+        start_ingest(spark, bodies, store.location, models).awaitTermination()
 
     initial = read_table(spark, data_dir, "stored_features").select(*RECORD_KEY)
     marked = initial.withColumn("was_stored", F.lit(True)).hint("merge")
@@ -50,7 +50,7 @@ def stream_recognize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label the windows of arriving requests with the deployed forest, each exactly once."""
     models, output = table_location(data_dir, "model_nodes"), scratch_location(spark, "labels")
     for (requests,) in _replay(spark, data_dir, "recognition_requests"):
-        start_recognition(requests, models, output).awaitTermination()
+        start_recognition(spark, requests, models, output).awaitTermination()
     return labels_table(spark, output).read().select("request_id", "window_start", "predicted")
 
 
@@ -62,7 +62,10 @@ def stream_recognize_while_retraining(spark: SparkSession, data_dir: str) -> Dat
     store = new_store(spark, data_dir, "samples", "features").location
     models, output = new_registry(spark, data_dir).location, scratch_location(spark, "labels")
     for uploads, requests in _replay(spark, data_dir, "uploads", "recognition_requests"):
-        jobs = [start_recognition(requests, models, output), start_decoded_ingest(uploads, store, models)]
+        jobs = [
+            start_recognition(spark, requests, models, output),
+            start_decoded_ingest(spark, uploads, store, models),
+        ]
         run_together(spark, *(job.awaitTermination for job in jobs))
     return labels_table(spark, output).read()
 
@@ -71,7 +74,7 @@ def stream_retrain_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     """One event for each time that arriving uploads have brought over 100 feature records."""
     output = scratch_location(spark, "firings")
     for (uploads,) in _replay(spark, data_dir, "uploads"):
-        start_retrain_trigger(uploads, output).awaitTermination()
+        start_retrain_trigger(spark, uploads, output).awaitTermination()
     return firings_table(spark, output).read().drop("received_at")
 
 
@@ -79,7 +82,7 @@ def stream_insert_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """A raw table without duplicates, kept from a stream of late and repeated uploads."""
     output = scratch_location(spark, "samples")
     for (uploads,) in _replay(spark, data_dir, "uploads"):
-        start_first_samples(uploads, output).awaitTermination()
+        start_first_samples(spark, uploads, output).awaitTermination()
     return first_samples_table(spark, output).read().drop("received_at")
 
 
@@ -87,7 +90,7 @@ def stream_activity_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recording sessions across streamed uploads, merged where late readings bridge a gap."""
     output = scratch_location(spark, "sessions")
     for (uploads,) in _replay(spark, data_dir, "uploads"):
-        start_sessions(uploads, output).awaitTermination()
+        start_sessions(spark, uploads, output).awaitTermination()
     return SessionTable(spark, output).read().withColumnRenamed("n_samples", "n_times")
 
 
@@ -95,9 +98,9 @@ def stream_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily error rate of the deployed models on labelled uploads as they arrive."""
     models, output = table_location(data_dir, "model_nodes"), scratch_location(spark, "errors")
     for (uploads,) in _replay(spark, data_dir, "uploads"):
-        start_error_tracking(uploads, models, output).awaitTermination()
+        start_error_tracking(spark, uploads, models, output).awaitTermination()
     return daily_errors_table(spark, output).read()
 
 
-def _replay(spark: SparkSession, data_dir: str, *logs: str) -> Iterator[list[DataFrame]]:
+def _replay(spark: SparkSession, data_dir: str, *logs: str) -> Iterator[list[str]]:
     return replay([read_table(spark, data_dir, name) for name in logs])

@@ -9,7 +9,8 @@ from kinelake.plans.store_sql import POSTED_READINGS
 
 STREAM_INGEST_REQUESTS = f"""
     SELECT *, false AS is_new FROM stored_features
-    UNION ALL SELECT {sql.RECORD_LIST}, true FROM ({sql.new_records(sql.records(POSTED_READINGS))})"""
+    UNION ALL
+    SELECT {sql.RECORD_LIST}, true FROM ({sql.new_records(sql.records(POSTED_READINGS))})"""
 
 STREAM_RECOGNIZE = f"""
     SELECT id AS request_id, window_start, forest_predicted AS predicted

@@ -61,13 +61,14 @@ def cold_start_recognition(spark: SparkSession, data_dir: str) -> DataFrame:
     _, n_examples = run_together(spark, lambda: store_readings(store, uploads), learn)
     forest = registry.load(FOREST.name)
     n_wrong = count_errors(store.features.read(), {"forest": forest})["forest"]
+    error_pct = 100 * n_wrong / n_examples if forest else None
     requests = read_table(spark, data_dir, "recognition_requests")
     return label_windows(requests, "request_id", forest).select(
         "request_id",
         "window_start",
         "predicted",
         F.lit(n_examples).cast("long").alias("n_examples"),
-        F.lit(100 * n_wrong / n_examples if forest else None).cast("double").alias("train_error_pct"),
+        F.lit(error_pct).cast("double").alias("train_error_pct"),
     )
 
 

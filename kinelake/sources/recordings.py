@@ -87,4 +87,5 @@ def _fills(layout: str) -> Column:
     """Whether the line is of this layout and has a finite number in exactly its fields."""
     names = LAYOUTS[layout].names
     finite = reduce(and_, (F.abs(F.col(name).cast("double")) < float("inf") for name in names))
-    return ((F.col("layout") == layout) & (F.size("fields") == len(names)) & finite).eqNullSafe(True)
+    has_shape = (F.col("layout") == layout) & (F.size("fields") == len(names))
+    return F.coalesce(has_shape & finite, F.lit(False))

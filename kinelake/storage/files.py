@@ -4,14 +4,10 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
-
-
 def qualified(spark: SparkSession, location: str) -> str:
     """The absolute form of a location, with its scheme."""
     file_system, path = _resolve(spark, location)
@@ -19,11 +15,16 @@ def qualified(spark: SparkSession, location: str) -> str:
 
 
 def list_names(spark: SparkSession, location: str) -> list[str]:
-    """The names in a folder, the name of a file, or nothing if the location doesn't exist."""
-    file_system, path = _resolve(spark, location)
-    if not file_system.exists(path):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(path)]
+    """The names in a folder, or none if it doesn't exist."""
+    return [entry.getPath().getName() for entry in _entries(spark, location)]
+
+
+def holds_data_files(spark: SparkSession, location: str) -> bool:
+    """Whether a location is, or directly contains, a file that Spark would read."""
+    return any(
+        entry.isFile() and not entry.getPath().getName().startswith(("_", "."))
+        for entry in _entries(spark, location)
+    )
 
 
 def make_folder(spark: SparkSession, location: str) -> None:
@@ -55,3 +56,13 @@ def write_text(spark: SparkSession, location: str, text: str) -> None:
         stream.close()
     if not file_system.rename(draft, path):
         raise OSError(f"Could not create {location}.")
+
+
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
+
+
+def _entries(spark: SparkSession, location: str) -> list[JavaObject]:
+    file_system, path = _resolve(spark, location)
+    return list(file_system.listStatus(path)) if file_system.exists(path) else []

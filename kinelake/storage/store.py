@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kinelake.operators.lookups import rows_of_devices
 from kinelake.operators.skew import Lookup
@@ -68,17 +69,19 @@ class DeviceTable(Table):
             writer.mode("overwrite").parquet(self.location)
         # A dynamic overwrite leaves alone any partition that it has no rows for.
         for period in {row.period for row in affected} - thinned:
-            self._overwrite_with_nothing(f"PARTITION ({self.period_column} = {period})", self.read(()))
+            self._overwrite_with_nothing(self.spec.schema, self._partition_clause(period))
         self.spark.catalog.refreshTable(self.name)
 
     def truncate(self) -> None:
         """Remove all rows and keep the table."""
-        nothing = local_frame(self.spark, [], self.spark.table(self.name).schema)
-        self._overwrite_with_nothing("", nothing)
+        self._overwrite_with_nothing(self.spark.table(self.name).schema)
 
-    def _overwrite_with_nothing(self, partition: str, nothing: DataFrame) -> None:
+    def _partition_clause(self, period: int) -> str:
+        return f"PARTITION ({self.period_column} = {period})"
+
+    def _overwrite_with_nothing(self, schema: StructType, partition: str = "") -> None:
         statement = f"INSERT OVERWRITE TABLE {self.name} {partition} SELECT * FROM {{nothing}}"
-        self.spark.sql(statement, nothing=nothing)
+        self.spark.sql(statement, nothing=local_frame(self.spark, [], schema))
 
     def _define(self) -> None:
         files.make_folder(self.spark, self.location)
@@ -102,30 +105,36 @@ class DeviceTable(Table):
         self.period_days = int(period[1])
 
     def _register_partitions(self) -> None:
-        partitions = [f"PARTITION ({self.period_column} = {period})" for period in self.periods()]
+        partitions = " ".join(map(self._partition_clause, self.periods()))
         if partitions:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(partitions)}")
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
 
 
 class Store:
     """Open the store at ``location``, creating its namespace and tables if they are missing.
 
-    The files are the truth, so a session with an empty catalog finds all earlier rows. Without a
-    ``namespace``, the name is derived from the location.
+    The files are the truth, so a session with an empty catalog finds all earlier rows. A store
+    remembers its ``namespace``. If it is created without one, its location gives it a name.
     """
 
     def __init__(self, spark: SparkSession, location: str, namespace: str | None = None):
         self.spark = spark
         self.location = files.qualified(spark, location)
+        remembered = files.read_text(spark, f"{self.location}/_namespace")
         digest = hashlib.sha256(self.location.encode()).hexdigest()
-        self.namespace = namespace or f"kinelake_{digest[:16]}"
+        self.namespace = namespace or remembered or f"kinelake_{digest[:16]}"
         if not re.fullmatch(r"\w+", self.namespace, re.ASCII):
             raise ValueError(f"Not a valid namespace: {self.namespace!r}")
+        if remembered not in (None, self.namespace):
+            raise ValueError(f"The store at {self.location} is called {remembered!r} already.")
+
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS `{self.namespace}` LOCATION {_literal(self.location)}"
         )
         self.samples = self._table("samples", SAMPLES_SPEC)
         self.features = self._table("features", FEATURES_SPEC)
+        if remembered is None:
+            files.write_text(spark, f"{self.location}/_namespace", self.namespace)
 
     @property
     def tables(self) -> dict[str, DeviceTable]:
@@ -158,7 +167,8 @@ class Store:
         return samples.unionByName(features)
 
     def _table(self, name: str, spec: TableSpec) -> DeviceTable:
-        return DeviceTable(self.spark, f"{self.location}/{name}", spec, f"`{self.namespace}`.{name}")
+        full_name = f"`{self.namespace}`.{name}"
+        return DeviceTable(self.spark, f"{self.location}/{name}", spec, full_name)
 
 
 def _literal(text: str) -> str:

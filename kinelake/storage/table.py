@@ -124,7 +124,7 @@ class Table:
         self._writer(rows).mode("append").parquet(self.location)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Lay rows out by ranges, which splits busy periods and owners and lets scans skip files."""
+        """Lay rows out by ranges: busy periods and owners are split, and scans can skip files."""
         order = list(dict.fromkeys([self.period_column, self.spec.owner, self.spec.time]))
         arranged = (
             rows.select(*(F.col(field.name).cast(field.dataType) for field in self.spec.schema))

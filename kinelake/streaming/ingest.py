@@ -11,11 +11,20 @@ from kinelake.operators.counter import list_firings
 from kinelake.operators.first_write import first_per_key, sort_friendly
 from kinelake.operators.requests import offered_readings, record_counts
 from kinelake.runtime import materialize
-from kinelake.schemas import INT, LONG, READING_ORDER, SAMPLE_KEY, SAMPLES, TIMESTAMP, struct
+from kinelake.schemas import (
+    INT,
+    LONG,
+    READING_ORDER,
+    SAMPLE_KEY,
+    SAMPLES,
+    TIMESTAMP,
+    UPLOADS,
+    struct,
+)
 from kinelake.settings import RETRAIN_AFTER, UPLOAD_ENDPOINT
 from kinelake.storage.ledger import RetrainLedger
 from kinelake.storage.table import ChangeTable, Table, TableSpec
-from kinelake.streaming.runner import start
+from kinelake.streaming.runner import CATCH_UP, Intake
 
 _FIRST_SAMPLES = TableSpec(
     struct(SAMPLES, received_at=TIMESTAMP, upload_id=LONG, pos=INT), SAMPLE_KEY, time="timestamp_ms"
@@ -28,25 +37,34 @@ _FIRINGS = TableSpec(
 
 
 def start_ingest(
-    bodies: DataFrame, store_location: str, model_location: str, *, every: str | None = None
+    spark: SparkSession,
+    input_location: str,
+    store_location: str,
+    model_location: str,
+    intake: Intake = CATCH_UP,
 ) -> StreamingQuery:
     """Ingest a stream of raw JSON bodies, retraining after each batch in which that fell due.
 
     An earlier batch beats a later one, and within a batch the arrival time decides.
     """
-    ingestion = Ingestion(bodies.sparkSession, store_location, model_location)
-    uploads = bodies.where(F.col("endpoint") == UPLOAD_ENDPOINT)
+    ingestion = Ingestion(spark, store_location, model_location)
+    bodies = intake.bodies(spark, input_location, UPLOAD_ENDPOINT)
     location = f"{ingestion.location}/bodies"
-    return start(uploads, lambda batch, _: ingestion.add_bodies(batch), location, every)
+    return intake.start(bodies, lambda batch, _: ingestion.add_bodies(batch), location)
 
 
 def start_decoded_ingest(
-    uploads: DataFrame, store_location: str, model_location: str, *, every: str | None = None
+    spark: SparkSession,
+    input_location: str,
+    store_location: str,
+    model_location: str,
+    intake: Intake = CATCH_UP,
 ) -> StreamingQuery:
     """As ``start_ingest``, for a store that is fed with uploads that are decoded already."""
-    ingestion = Ingestion(uploads.sparkSession, store_location, model_location)
+    ingestion = Ingestion(spark, store_location, model_location)
+    uploads = intake.rows(spark, input_location, UPLOADS)
     location = f"{ingestion.location}/uploads"
-    return start(uploads, lambda batch, _: ingestion.add_uploads(batch), location, every)
+    return intake.start(uploads, lambda batch, _: ingestion.add_uploads(batch), location)
 
 
 def first_samples_table(spark: SparkSession, location: str) -> ChangeTable:
@@ -55,10 +73,10 @@ def first_samples_table(spark: SparkSession, location: str) -> ChangeTable:
 
 
 def start_first_samples(
-    uploads: DataFrame, output_location: str, *, every: str | None = None
+    spark: SparkSession, input_location: str, output_location: str, intake: Intake = CATCH_UP
 ) -> StreamingQuery:
     """Keep, per device and time, the reading that was received first, in any order of delivery."""
-    table = first_samples_table(uploads.sparkSession, output_location)
+    table = first_samples_table(spark, output_location)
     rank = F.struct(*READING_ORDER)
 
     def keep_earliest(batch: DataFrame, batch_no: int) -> None:
@@ -71,7 +89,7 @@ def start_first_samples(
         )
         table.apply(batch_no, materialize(winners))
 
-    return start(uploads, keep_earliest, output_location, every)
+    return intake.start(intake.rows(spark, input_location, UPLOADS), keep_earliest, output_location)
 
 
 def firings_table(spark: SparkSession, location: str) -> Table:
@@ -80,19 +98,20 @@ def firings_table(spark: SparkSession, location: str) -> Table:
 
 
 def start_retrain_trigger(
-    uploads: DataFrame,
+    spark: SparkSession,
+    input_location: str,
     output_location: str,
+    intake: Intake = CATCH_UP,
     *,
     retrain_after: int = RETRAIN_AFTER,
-    every: str | None = None,
 ) -> StreamingQuery:
     """Write an event whenever the arriving uploads have brought enough records to retrain."""
-    firings = firings_table(uploads.sparkSession, output_location)
-    ledger = RetrainLedger(uploads.sparkSession, f"{output_location}/_counter", retrain_after)
+    firings = firings_table(spark, output_location)
+    ledger = RetrainLedger(spark, f"{output_location}/_counter", retrain_after)
 
     def count(batch: DataFrame, _: int) -> None:
         with ledger.counting(record_counts(batch)) as counted:
             if counted.fired:
                 firings.insert_absent(list_firings(counted.uploads, counted.before))
 
-    return start(uploads, count, output_location, every)
+    return intake.start(intake.rows(spark, input_location, UPLOADS), count, output_location)

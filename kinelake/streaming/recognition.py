@@ -11,10 +11,21 @@ from kinelake.models.evaluation import error_counts
 from kinelake.models.registry import ModelRegistry
 from kinelake.operators.requests import request_features
 from kinelake.runtime import materialize
-from kinelake.schemas import DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP, UPLOAD_ORDER, struct
+from kinelake.schemas import (
+    DATE,
+    DOUBLE,
+    INT,
+    LONG,
+    RECOGNITION_REQUESTS,
+    STRING,
+    TIMESTAMP,
+    UPLOAD_ORDER,
+    UPLOADS,
+    struct,
+)
 from kinelake.settings import FOREST, LEARNERS, RECOGNITION_ENDPOINT
 from kinelake.storage.table import ChangeTable, Table, TableSpec
-from kinelake.streaming.runner import start
+from kinelake.streaming.runner import CATCH_UP, Intake
 
 _LABELS = TableSpec(
     struct(
@@ -39,11 +50,15 @@ def labels_table(spark: SparkSession, location: str) -> Table:
 
 
 def start_recognition(
-    requests: DataFrame, model_location: str, output_location: str, *, every: str | None = None
+    spark: SparkSession,
+    input_location: str,
+    model_location: str,
+    output_location: str,
+    intake: Intake = CATCH_UP,
 ) -> StreamingQuery:
     """Label the windows of decoded requests, each once, with the newest forest at the time."""
-    registry = ModelRegistry(requests.sparkSession, model_location)
-    output = labels_table(requests.sparkSession, output_location)
+    registry = ModelRegistry(spark, model_location)
+    output = labels_table(spark, output_location)
 
     def answer(batch: DataFrame, _: int) -> None:
         forest = registry.deployment(FOREST.name)
@@ -51,21 +66,26 @@ def start_recognition(
         versioned = labels.withColumn("model_version", F.lit(forest.version).cast("long"))
         output.insert_absent(materialize(versioned.select(*_LABELS.schema.names)))
 
-    return start(requests, answer, output_location, every)
+    requests = intake.rows(spark, input_location, RECOGNITION_REQUESTS)
+    return intake.start(requests, answer, output_location)
 
 
 def start_replies(
-    bodies: DataFrame, model_location: str, output_location: str, *, every: str | None = None
+    spark: SparkSession,
+    input_location: str,
+    model_location: str,
+    output_location: str,
+    intake: Intake = CATCH_UP,
 ) -> StreamingQuery:
-    """Answer a stream of raw JSON requests with the replies of ``jobs.recognize``."""
-    registry = ModelRegistry(bodies.sparkSession, model_location)
-    output = Table(bodies.sparkSession, output_location, REPLIES)
+    """Answer a stream of raw JSON requests, each once, with its list of activities."""
+    registry = ModelRegistry(spark, model_location)
+    output = Table(spark, output_location, REPLIES)
 
     def answer(batch: DataFrame, _: int) -> None:
         output.insert_absent(materialize(replies(batch, registry.load(FOREST.name))))
 
-    requests = bodies.where(F.col("endpoint") == RECOGNITION_ENDPOINT)
-    return start(requests, answer, output_location, every)
+    bodies = intake.bodies(spark, input_location, RECOGNITION_ENDPOINT)
+    return intake.start(bodies, answer, output_location)
 
 
 def daily_errors_table(spark: SparkSession, location: str) -> ChangeTable:
@@ -74,10 +94,13 @@ def daily_errors_table(spark: SparkSession, location: str) -> ChangeTable:
 
 
 def start_error_tracking(
-    uploads: DataFrame, model_location: str, output_location: str, *, every: str | None = None
+    spark: SparkSession,
+    input_location: str,
+    model_location: str,
+    output_location: str,
+    intake: Intake = CATCH_UP,
 ) -> StreamingQuery:
     """Score labelled uploads with the deployed models, and keep the error rate of each day."""
-    spark = uploads.sparkSession
     registry = ModelRegistry(spark, model_location)
     daily = daily_errors_table(spark, output_location)
     scored = ChangeTable(spark, f"{output_location}/_scored", _SCORED_UPLOADS)
@@ -101,6 +124,7 @@ def start_error_tracking(
             .groupBy("received_date", "model_name")
             .agg(F.sum("n_windows").alias("n_windows"), F.sum("n_wrong").alias("n_wrong"))
         )
-        daily.apply(batch_no, totals.withColumn("error_rate", F.col("n_wrong") / F.col("n_windows")))
+        error_rate = F.col("n_wrong") / F.col("n_windows")
+        daily.apply(batch_no, totals.withColumn("error_rate", error_rate))
 
-    return start(uploads, track, output_location, every)
+    return intake.start(intake.rows(spark, input_location, UPLOADS), track, output_location)

@@ -1,49 +1,71 @@
-"""Start a streaming job, or replay a finished log through one."""
+"""Start a streaming job on a growing folder, or replay a finished log through one."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from kinelake.runtime import scratch_location
+from kinelake.sources.bodies import read_bodies
 from kinelake.sources.tables import scan
 
 
-def start(
-    stream: DataFrame,
-    handle_batch: Callable[[DataFrame, int], None],
-    location: str,
-    every: str | None,
-) -> StreamingQuery:
-    """Hand each micro-batch and its number to a function, with the checkpoint under ``location``.
+@dataclass(frozen=True)
+class Intake:
+    """How a streaming job takes in its folder.
 
-    ``every`` is an interval such as "1 minute". Without one, the job takes in what has arrived
-    and stops, and the next start goes on from there.
+    ``every`` is an interval such as "1 minute". Without one, the job works through what has
+    arrived and stops, and the next start goes on from there. ``max_files`` limits a micro-batch.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(handle_batch)
-        .option("checkpointLocation", f"{location}/_checkpoint")
-        .trigger(**trigger)
-        .start()
-    )
 
+    every: str | None = None
+    max_files: int | None = None
+    source_format: str = "parquet"
 
-def replay(logs: Sequence[DataFrame], deliveries: int = 2) -> Iterator[list[DataFrame]]:
+    def rows(self, spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+        """The rows that arrive at ``location``."""
+        return scan(spark, location, schema, **self._reader_options())
+
+    def bodies(self, spark: SparkSession, location: str, endpoint: str) -> DataFrame:
+        """The JSON bodies that arrive at ``location`` for one endpoint."""
+        return read_bodies(spark, location, endpoint, **self._reader_options())
+
+    def start(
+        self, stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], location: str
+    ) -> StreamingQuery:
+        """Hand each micro-batch and its number to a function, checkpointing under ``location``."""
+        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        return (
+            stream.writeStream.foreachBatch(handle_batch)
+            .option("checkpointLocation", f"{location}/_checkpoint")
+            .trigger(**trigger)
+            .start()
+        )
+
+    def _reader_options(self) -> dict:
+        limit = {"maxFilesPerTrigger": str(self.max_files)} if self.max_files else {}
+        return {"source_format": self.source_format, "streaming": True, **limit}
+
+
+CATCH_UP = Intake()
+
+
+def replay(logs: Sequence[DataFrame], deliveries: int = 2) -> Iterator[list[str]]:
     """Deliver finished request logs in arrival order, as when backfilling a streaming job.
 
-    The logs are cut at common arrival times. After each delivery has reached the inboxes, this
-    yields one stream per log, for the caller to run its jobs on until they have caught up.
+    The logs are cut at common arrival times, and their rows are not changed. After each delivery
+    this yields the logs' inbox folders, for the caller to let its jobs catch up.
     """
-    spark = logs[0].sparkSession
-    inboxes = [(log, scratch_location(spark, "inbox")) for log in logs]
+    inboxes = [scratch_location(log.sparkSession, "inbox") for log in logs]
     for due in _arrival_ranges(logs[0], deliveries):
-        for log, inbox in inboxes:
+        for log, inbox in zip(logs, inboxes):
             log.where(due).write.mode("append").parquet(inbox)
-        yield [scan(spark, inbox, log.schema, streaming=True) for log, inbox in inboxes]
+        yield inboxes
 
 
 def _arrival_ranges(log: DataFrame, count: int) -> list[Column]:

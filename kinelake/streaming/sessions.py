@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kinelake.jobs.history import SessionTable
 from kinelake.operators.requests import offered_readings
 from kinelake.runtime import materialize
-from kinelake.schemas import INT, LONG, SERIES_KEY, struct
+from kinelake.schemas import INT, LONG, SERIES_KEY, UPLOADS, struct
 from kinelake.settings import GAP_MS
 from kinelake.storage.table import ChangeTable, TableSpec
-from kinelake.streaming.runner import start
+from kinelake.streaming.runner import CATCH_UP, Intake
 
 _TIMES = TableSpec(
     struct(imei=LONG, activity=INT, timestamp_ms=LONG),
@@ -21,17 +21,23 @@ _TIMES = TableSpec(
 
 
 def start_sessions(
-    uploads: DataFrame, output_location: str, *, gap_ms: int = GAP_MS, every: str | None = None
+    spark: SparkSession,
+    input_location: str,
+    output_location: str,
+    intake: Intake = CATCH_UP,
+    *,
+    gap_ms: int = GAP_MS,
 ) -> StreamingQuery:
-    """Keep the ``SessionTable`` at ``output_location`` current, however late a reading is.
+    """Keep the recording sessions of decoded uploads current, however late a reading is.
 
-    A session counts distinct times, so the times seen so far are kept in a side table.
+    The output is a ``SessionTable``. A session counts distinct times, so the times seen so far
+    are kept in a side table.
     """
-    sessions = SessionTable(uploads.sparkSession, output_location, gap_ms=gap_ms)
-    seen = ChangeTable(uploads.sparkSession, f"{output_location}/_times", _TIMES)
+    sessions = SessionTable(spark, output_location, gap_ms=gap_ms)
+    seen = ChangeTable(spark, f"{output_location}/_times", _TIMES)
 
     def merge(batch: DataFrame, batch_no: int) -> None:
         times = offered_readings(batch).select(*_TIMES.key).distinct()
         sessions.add_samples(batch_no, seen.first_seen(batch_no, materialize(times)))
 
-    return start(uploads, merge, output_location, every)
+    return intake.start(intake.rows(spark, input_location, UPLOADS), merge, output_location)

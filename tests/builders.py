@@ -99,7 +99,7 @@ def frame(spark: SparkSession, rows: list[dict], schema: StructType) -> DataFram
 
 
 def deliver(folder: Path, rows: list[dict], schema: StructType) -> str:
-    """Add one Parquet file to a folder. It is hidden until complete, as a stream may be watching."""
+    """Add one Parquet file to a folder. It stays hidden until complete, as streams require."""
     folder.mkdir(parents=True, exist_ok=True)
     name = f"{uuid.uuid4().hex}.parquet"
     pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), folder / f".{name}")

@@ -41,7 +41,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         else:
             pairs = enumerate(zip(got.to_pylist(), wanted.to_pylist()))
             row = next((index for index, (one, other) in pairs if one != other), None)
-            assert row is None, (name, *(rows.slice(row, 1).to_pylist() for rows in (actual, expected)))
+            assert row is None, [rows.slice(row, 1).to_pylist() for rows in (actual, expected)]
 
 
 def _signature(rows: pa.Table) -> list[tuple[str, str]]:

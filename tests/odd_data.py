@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
 from kinelake.models.trees import LEAF, Node, TreeModel
 from kinelake.operators.ordering import BLOCK_BITS
@@ -71,11 +72,11 @@ ACCEPTED_BODIES = [
 
 def odd_tables() -> dict[str, list[dict]]:
     uploads = _uploads()
-    texts = enumerate([*REJECTED_BODIES, *ACCEPTED_BODIES])
+    posted = product([*REJECTED_BODIES, *ACCEPTED_BODIES], ["/data", "/recognize", "/data "])
     bodies = [
         *(as_body(row) for row in uploads),
         *(as_body(row, "/recognize", id_offset=100) for row in uploads),
-        *(body(1000 * side + no, text, endpoint) for no, text in texts for side, endpoint in _SIDES),
+        *(body(no, text, endpoint) for no, (text, endpoint) in enumerate(posted, 1000)),
     ]
     return {
         "stored_samples": _samples(),
@@ -89,9 +90,6 @@ def odd_tables() -> dict[str, list[dict]]:
     }
 
 
-_SIDES = [(1, "/data"), (2, "/recognize"), (3, "/data ")]
-
-
 def _samples() -> list[dict]:
     return [
         # One session over several blocks, at exactly the longest step that doesn't split.
@@ -100,7 +98,7 @@ def _samples() -> list[dict]:
         *readings([*range(0, 23_001, 200), *range(24_100, 32_000, 100), 60_000], imei=2),
         reading(24_000, imei=2, activity=1),
         # Two labels in turn, so that all samples are shared, with a stuck axis.
-        *(reading(MIDNIGHT + 90 * no, imei=3, activity=no % 2 * 7, y=-1.5) for no in range(-150, 150)),
+        *(reading(MIDNIGHT + 90 * n, imei=3, activity=n % 2 * 7, y=-1.5) for n in range(-150, 150)),
         # Exactly 100 samples, and 101.
         *readings(range(0, 20_000, 200), imei=4),
         *readings(range(0, 20_001, 200), imei=WIDE_IMEI, activity=2),

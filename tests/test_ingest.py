@@ -71,7 +71,8 @@ def test_the_counter_carries_over_to_the_next_run(spark, tmp_path, locations):
 
 
 def test_replies_need_a_model_and_are_written_once(spark, tmp_path):
-    asked = [windows_body(1, 2, "/recognize"), body(2, "[]", "/recognize"), body(3, "", "/recognize")]
+    bodies = [windows_body(1, 2), body(2, "[]"), body(3, "")]
+    asked = [{**row, "endpoint": "/recognize"} for row in bodies]
     inbox, models = deliver(tmp_path / "inbox", asked * 2, REQUEST_BODIES), str(tmp_path / "models")
 
     def replies(output):

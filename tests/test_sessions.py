@@ -72,7 +72,10 @@ def test_gaps(spark, times, gaps):
 @pytest.mark.parametrize(
     ("times", "expected"),
     [
-        (PAUSED, [(100, 700, 1), (1600, 2000, 1), (3000, 3800, 2), (4800, 5000, 0), (6000, 6400, 1)]),
+        (
+            PAUSED,
+            [(100, 700, 1), (1600, 2000, 1), (3000, 3800, 2), (4800, 5000, 0), (6000, 6400, 1)],
+        ),
         pytest.param([0, 400, 800], [(0, 800, 1)], id="an only session has whole windows"),
         pytest.param([0, 400, 800, 2000], [(0, 800, 2), (2000, 2000, 0)], id="others the nearest"),
         pytest.param([0, 250, 900, 1149], [(0, 250, 1), (900, 1149, 0)], id="a half goes up"),

@@ -79,7 +79,7 @@ def test_a_session_with_an_empty_catalog_finds_rows_and_layout(spark, tmp_path,
         spark.sql(f"DROP TABLE {table.name}")
 
     configure(PERIOD_DAYS_SETTING, "90")
-    second = Store(spark, str(tmp_path), "reopened")
+    second = Store(spark, str(tmp_path))
     second.load(samples=samples(spark, *readings([DAY_MS, 2 * DAY_MS])))
     assert second.samples.periods() == [0, 1, 2]
     assert spark.sql("SELECT * FROM reopened.samples").count() == 3
@@ -89,6 +89,8 @@ def test_a_namespace_serves_one_location_only(spark, tmp_path):
     Store(spark, str(tmp_path / "one"), "taken")
     with pytest.raises(ValueError, match="is not the table at"):
         Store(spark, str(tmp_path / "other"), "taken")
+    with pytest.raises(ValueError, match="is called 'taken' already"):
+        Store(spark, str(tmp_path / "one"), "renamed")
     with pytest.raises(ValueError, match="valid namespace"):
         Store(spark, str(tmp_path / "other"), "two words")
 

@@ -29,12 +29,15 @@ from kinelake.streaming.recognition import (
     start_error_tracking,
     start_recognition,
 )
+from kinelake.streaming.runner import Intake
 from kinelake.streaming.sessions import start_sessions
 from tests.builders import as_request, constant_model, deliver, readings, tuples, upload
 from tests.comparison import assert_same_rows, run_sql
 from tests.faults import failing_after
 from tests.odd_data import odd_tables
 
+NONSTOP = Intake(every="0 seconds")
+
 
 @pytest.fixture
 def output(tmp_path):
@@ -58,11 +61,10 @@ def rough_ride(spark, tmp_path):
         early, late = len(rows) // 8, len(rows) * 7 // 8
         for no, delivery in enumerate([rows[:early], rows[early:late], rows[late:] + rows[::2]]):
             inbox = deliver(tmp_path / "inbox", delivery, schema)
-            stream = scan(spark, inbox, schema, streaming=True)
             if no == 1:
                 with fault, pytest.raises(StreamingQueryException, match="outage"):
-                    start_job(stream).awaitTermination()
-            start_job(stream).awaitTermination()
+                    start_job(spark, inbox).awaitTermination()
+            start_job(spark, inbox).awaitTermination()
 
     return run
 
@@ -115,7 +117,7 @@ def test_sessions_count_each_time_once(spark, odd_dir, output, rough_ride, faili
 def test_a_late_reading_bridges_two_sessions_while_the_stream_runs(spark, tmp_path, output):
     schema = DATA_TABLES["uploads"]
     inbox = deliver(tmp_path / "inbox", [upload(1, readings([100, 200, 1000]))], schema)
-    job = start_sessions(scan(spark, inbox, schema, streaming=True), output, every="0 seconds")
+    job = start_sessions(spark, inbox, output, NONSTOP)
 
     def current():
         job.processAllAvailable()
@@ -148,8 +150,7 @@ def test_each_window_is_labelled_once(spark, odd_dir, output, rough_ride):
 def test_a_running_stream_picks_up_each_new_forest(spark, tmp_path, output):
     registry = ModelRegistry(spark, str(tmp_path / "models"))
     inbox = deliver(tmp_path / "inbox", [], RECOGNITION_REQUESTS)
-    requests = scan(spark, inbox, RECOGNITION_REQUESTS, streaming=True)
-    job = start_recognition(requests, registry.location, output, every="0 seconds")
+    job = start_recognition(spark, inbox, registry.location, output, NONSTOP)
     try:
         for newest in range(3):
             so_far = [as_request(upload(no, readings([0, 3000]))) for no in range(newest + 1)]

@@ -98,12 +98,14 @@ def test_the_exported_forest_can_be_loaded_and_is_accurate(spark, sample_dir):
     assert nodes.groupby("feature_index").threshold.nunique().max() <= 31
     assert (nodes[nodes.feature_index == -1].threshold == 0).all()
 
-    wrong = count_errors(read_table(spark, sample_dir, "stored_features"), models_from_nodes(result))
+    records = read_table(spark, sample_dir, "stored_features")
+    wrong = count_errors(records, models_from_nodes(result))
     assert wrong["forest"] < 0.1 * run_sql(sample_dir, shared_sql.EXAMPLES).num_rows
 
 
 def test_the_features_that_tell_the_label_matter_most(spark, odd_dir):
-    rows = training.forest_feature_importance(spark, odd_dir).toPandas().sort_values("importance_rank")
+    result = training.forest_feature_importance(spark, odd_dir)
+    rows = result.toPandas().sort_values("importance_rank")
     assert list(rows.importance_rank) == list(range(1, 12))
     assert rows.importance.is_monotonic_decreasing and rows.importance.sum() == pytest.approx(1)
     assert [FEATURES[index] for index in rows.feature_index] == list(rows.feature_name)
