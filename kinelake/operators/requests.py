@@ -168,8 +168,10 @@ def window_layout(uploads: DataFrame, *, windowing: Windowing = STANDARD_WINDOWS
 
 def record_counts(uploads: DataFrame, *, windowing: Windowing = STANDARD_WINDOWS) -> DataFrame:
     """``n_records`` per distinct upload, counted inside its row so that no reading is shuffled."""
-    bounded = uploads.select(*UPLOAD_ORDER, sent_values("timestamp_ms").alias("times")).withColumns(
-        {"first_ms": F.array_min("times"), "last_ms": F.array_max("times")}
+    bounds = F.struct(F.array_min("times").alias("first_ms"), F.array_max("times").alias("last_ms"))
+    # As plain columns, the bounds would be inlined into the lambdas and found anew per reading.
+    bounded = uploads.select(*UPLOAD_ORDER, sent_values("timestamp_ms").alias("times")).select(
+        "*", F.inline(F.array(bounds))
     )
     starts = F.array_distinct(F.transform("times", windowing.start_of))
     n_records = list_length(F.filter(starts, windowing.keeps))

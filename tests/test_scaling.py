@@ -3,20 +3,24 @@
 from __future__ import annotations
 
 import re
+import time
 from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
 
 from kinelake.operators.history import history_windows
+from kinelake.operators.quality import upload_quality
 from kinelake.operators.ranges import slice_ranges
+from kinelake.operators.requests import feature_records, record_counts
 from kinelake.operators.sessions import with_steps
 from kinelake.operators.skew import Lookup, with_group_aggregates
 from kinelake.plans import decoding, history, recognition, requests, studies
 from kinelake.runtime import checkpoint_folder
-from kinelake.schemas import AXES, PROFILE
+from kinelake.schemas import AXES, PROFILE, UPLOADS
 from kinelake.storage.store import SAMPLES_SPEC
 from kinelake.storage.table import Table
+from tests.builders import frame, upload
 
 
 @pytest.fixture
@@ -95,6 +99,16 @@ def test_history_features_need_no_shuffle_after_the_join(spark, small_dir, plan_
     assert "Exchange" not in after_the_join
 
 
+@pytest.mark.parametrize("operator", [record_counts, upload_quality, feature_records])
+def test_the_work_on_a_request_is_linear_in_its_length(spark, operator):
+    # Quadratic work on this many readings would take many minutes.
+    sent = [{"timestamp_ms": 300 * no} for no in range(300_000)]
+    uploads = frame(spark, [upload(1, sent)], UPLOADS).checkpoint()
+    started = time.monotonic()
+    assert operator(uploads).collect()
+    assert time.monotonic() - started < 60
+
+
 @pytest.mark.parametrize("operator", [history_windows, with_steps])
 def test_one_long_session_spreads_over_the_tasks(one_long_session, operator):
     assert largest_share(operator(one_long_session)) < 0.25
