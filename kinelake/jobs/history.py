@@ -1,42 +1,18 @@
-"""Tables derived from the raw history, kept current as late samples arrive."""
+"""Jobs on the raw history: fill the feature table from it, and keep derived tables in step."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from kinelake.operators.first_write import without_keys
-from kinelake.operators.history import (
-    STANDARD_RULES,
-    HistoryRules,
-    history_records,
-    session_spans,
-    span_features,
-    span_windows,
-    window_spans,
-)
+from kinelake.operators.history import STANDARD_RULES, HistoryRules, history_records
 from kinelake.operators.requests import offered_readings
-from kinelake.operators.sessions import extend_sessions, sessionize
-from kinelake.operators.skew import Lookup
 from kinelake.runtime import materialize, run_together
-from kinelake.schemas import (
-    FEATURES,
-    HISTORY_WINDOWS,
-    READING_ORDER,
-    SAMPLES,
-    SESSION_KEY,
-    SESSIONS,
-    WINDOW_KEY,
-)
-from kinelake.settings import GAP_MS
+from kinelake.schemas import READING_ORDER, SAMPLES
 from kinelake.sources.tables import scan
+from kinelake.storage.derived import SessionTable, WindowTable
 from kinelake.storage.store import Store
-from kinelake.storage.table import ChangeTable, TableSpec
 from kinelake.storage.versions import Versions
 
-_SESSIONS = TableSpec(SESSIONS, SESSION_KEY, time="session_start")
-_WINDOWS = TableSpec(HISTORY_WINDOWS, WINDOW_KEY, time="window_start")
-
 
 def backfill_features(store: Store, samples: DataFrame | None = None) -> DataFrame:
     """Store the windows of the history as feature records, and return the new ones.
@@ -48,103 +24,6 @@ def backfill_features(store: Store, samples: DataFrame | None = None) -> DataFra
     return store.features.insert_absent(materialize(history_records(history)), ["activity"])
 
 
-class SessionTable(ChangeTable):
-    """Recording sessions. Updating them needs the new samples only, never the old ones."""
-
-    def __init__(self, spark: SparkSession, location: str, *, gap_ms: int = GAP_MS):
-        super().__init__(spark, location, _SESSIONS)
-        self.gap_ms = gap_ms
-
-    def build(self, samples: DataFrame) -> DataFrame:
-        """Fill the empty table as batch 0, and return the sessions with their series' totals."""
-        sessions = materialize(sessionize(samples, gap_ms=self.gap_ms))
-        self.apply(0, sessions)
-        return sessions
-
-    def add_samples(self, batch_no: int, inserted: DataFrame) -> DataFrame:
-        """Replace the sessions that new samples extend or bridge, and add those that they open.
-
-        Returns all sessions of the devices concerned, as ``extend_sessions`` describes them. The
-        touched ones have a ``change``: 'new', 'grown' or 'merged'.
-        """
-        old = self.of_owners(Lookup.of_keys(inserted, ["imei"]), before=batch_no)
-        n_old = F.col("n_old_sessions")
-        kind = F.when(n_old == 0, "new").when(n_old == 1, "grown").otherwise("merged")
-        sessions = materialize(
-            extend_sessions(old, inserted, gap_ms=self.gap_ms).withColumn(
-                "change", F.when(F.col("n_inserted") > 0, kind)
-            )
-        )
-        touched = sessions.where(F.col("change").isNotNull())
-        self.apply(batch_no, touched, removed=without_keys(old, sessions, SESSION_KEY))
-        return sessions
-
-
-class WindowTable(ChangeTable):
-    """The feature windows of the history. An update computes only those that can have changed."""
-
-    def __init__(self, spark: SparkSession, location: str, rules: HistoryRules = STANDARD_RULES):
-        super().__init__(spark, location, _WINDOWS)
-        self.rules = rules
-
-    def build(self, samples: DataFrame, sessions: DataFrame) -> None:
-        """Fill the empty table as batch 0, given the result of ``SessionTable.build``."""
-        spans = session_spans(sessions, self.rules)
-        self.apply(0, materialize(span_features(samples, spans, self.rules)))
-
-    def add_samples(
-        self, batch_no: int, inserted: DataFrame, samples: DataFrame, sessions: DataFrame
-    ) -> DataFrame:
-        """Apply and return the windows that were 'added', 'changed' or 'removed'.
-
-        ``samples`` is the whole history, ``inserted`` included, and ``sessions`` is the result of
-        ``SessionTable.add_samples``. The sessions alone say which windows exist now. Features are
-        computed just for new windows and for those next to an inserted sample.
-        """
-        old = self.of_owners(Lookup.of_keys(inserted, ["imei"]), before=batch_no).select(
-            *WINDOW_KEY, F.col("n_samples").alias("old_n_samples")
-        )
-        planned = span_windows(session_spans(sessions, self.rules), self.rules)
-        suspects = materialize(self._suspects(old, planned, inserted))
-
-        wanted = suspects.where("planned")
-        cells = Lookup.of_keys(self._with_cells(wanted), ["imei", "cell"])
-        placed = samples.withColumn("cell", self.rules.cell_of("timestamp_ms"))
-        fresh = span_features(cells.narrow(placed).drop("cell"), window_spans(wanted), self.rules)
-
-        before, after = F.col("old_n_samples"), F.col("n_samples")
-        kind = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
-        changes = materialize(
-            suspects.join(fresh.hint("merge"), list(WINDOW_KEY), "left")
-            .where(~before.eqNullSafe(after))
-            .select(*WINDOW_KEY, kind.alias("change"), before, after, *FEATURES)
-        )
-        is_removal = after.isNull()
-        self.apply(batch_no, changes.where(~is_removal), removed=changes.where(is_removal))
-        return changes
-
-    def _suspects(self, old: DataFrame, planned: DataFrame, inserted: DataFrame) -> DataFrame:
-        """Windows that are only old, only ``planned``, or in a cell with an inserted sample."""
-        windows = planned.withColumn("planned", F.lit(True)).join(old, list(WINDOW_KEY), "full")
-        busy = inserted.select(
-            "imei", self.rules.cell_of("timestamp_ms").alias("cell"), F.lit(True).alias("busy")
-        ).distinct()
-        return (
-            self._with_cells(windows)
-            .join(busy.hint("merge"), ["imei", "cell"], "left")
-            .where(F.col("planned").isNull() | F.col("old_n_samples").isNull() | F.col("busy"))
-            .select(*windows.columns)
-            .distinct()
-        )
-
-    def _with_cells(self, windows: DataFrame) -> DataFrame:
-        """Each window once for every ``cell`` that it overlaps: one or two."""
-        start = F.col("window_start")
-        end = F.coalesce(F.try_add(start, F.lit(self.rules.window_ms - 1)), start)
-        cells = F.sequence(self.rules.cell_of(start), self.rules.cell_of(end))
-        return windows.withColumn("cell", F.explode(cells))
-
-
 class DerivedHistory:
     """The session and window tables of a store, kept in step with the samples added through here.
 
@@ -180,7 +59,7 @@ class DerivedHistory:
         inserted = scan(self.store.spark, arrival.folder, SAMPLES)
         sessions, _ = run_together(
             self.store.spark,
-            lambda: self.sessions.add_samples(arrival.number, inserted),
+            lambda: self.sessions.add_samples(arrival.number, inserted, whole_devices=True),
             lambda: self.store.samples.insert_absent(inserted),
         )
         self.windows.add_samples(arrival.number, inserted, self.store.samples.read(), sessions)

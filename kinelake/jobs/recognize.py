@@ -16,7 +16,7 @@ from kinelake.settings import FOREST, RECOGNITION_ENDPOINT
 from kinelake.sources.bodies import decode_bodies, read_bodies
 from kinelake.storage.table import Table, TableSpec
 
-REPLIES = TableSpec(
+_REPLIES = TableSpec(
     struct(body_id=LONG, received_at=TIMESTAMP, accepted=BOOLEAN, activities=ArrayType(INT)),
     ["body_id"],
     time="received_at",
@@ -35,11 +35,16 @@ def recognize(
     """Write one reply per JSON request that has none yet, and return the table of replies."""
     bodies = read_bodies(spark, input_location, RECOGNITION_ENDPOINT, source_format=source_format)
     model = ModelRegistry(spark, model_location).load(model_name)
-    output = Table(spark, output_location, REPLIES)
+    output = replies_table(spark, output_location)
     output.insert_absent(materialize(replies(bodies, model)))
     return output.read()
 
 
+def replies_table(spark: SparkSession, location: str) -> Table:
+    """The output of recognition, in batches or as a stream: one reply per request."""
+    return Table(spark, location, _REPLIES)
+
+
 def label_windows(requests: DataFrame, id_column: str, model: TreeModel | None) -> DataFrame:
     """The kept windows of decoded requests, with their features and the ``predicted`` label."""
     return with_prediction(request_features(requests, id_column), model)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinelake.functions.motion import magnitude
-from kinelake.jobs.history import SessionTable, WindowTable, backfill_features
+from kinelake.jobs.history import backfill_features
 from kinelake.operators.first_write import first_per_key, without_keys
 from kinelake.operators.history import CLIPPED_RULES, history_windows, window_mixing
 from kinelake.operators.profiles import daily_devices, describe_series, sampling_intervals
@@ -25,6 +25,7 @@ from kinelake.schemas import (
     SESSIONS,
 )
 from kinelake.sources.tables import read_table
+from kinelake.storage.derived import SessionTable, WindowTable
 from kinelake.storage.store import SAMPLES_SPEC
 
 
@@ -112,7 +113,7 @@ def update_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     _, new_sessions = run_together(
         spark,
         lambda: windows.build(samples, old_sessions),
-        lambda: sessions.add_samples(1, inserted),
+        lambda: sessions.add_samples(1, inserted, whole_devices=True),
     )
     return windows.add_samples(1, inserted, samples.unionByName(inserted), new_sessions)
 

@@ -11,11 +11,12 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinelake.jobs.history import SessionTable
+from kinelake.jobs.recognize import replies_table
 from kinelake.plans.inputs import new_registry, new_store
 from kinelake.runtime import run_together, scratch_location
 from kinelake.schemas import RECORD_KEY, RECORDS
 from kinelake.sources.tables import read_table, table_location
+from kinelake.storage.derived import SessionTable
 from kinelake.streaming.ingest import (
     firings_table,
     first_samples_table,
@@ -29,6 +30,7 @@ from kinelake.streaming.recognition import (
     labels_table,
     start_error_tracking,
     start_recognition,
+    start_replies,
 )
 from kinelake.streaming.runner import replay
 from kinelake.streaming.sessions import start_sessions
@@ -54,6 +56,14 @@ def stream_recognize(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels_table(spark, output).read().select("request_id", "window_start", "predicted")
 
 
+def stream_recognize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer raw JSON requests as they arrive, each exactly once, with its list of activities."""
+    models, output = table_location(data_dir, "model_nodes"), scratch_location(spark, "replies")
+    for (bodies,) in _replay(spark, data_dir, "request_bodies"):
+        start_replies(spark, bodies, models, output).awaitTermination()
+    return replies_table(spark, output).read().drop("received_at")
+
+
 def stream_recognize_while_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run ingest and recognition side by side, and show which forest answered each window.
 

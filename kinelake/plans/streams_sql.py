@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from kinelake.plans import shared_sql as sql
-from kinelake.plans.recognition_sql import RECOGNIZED_WINDOWS
+from kinelake.plans.recognition_sql import RECOGNIZE_REQUESTS, RECOGNIZED_WINDOWS
 from kinelake.plans.requests_sql import COUNTED_UPLOADS
 from kinelake.plans.store_sql import POSTED_READINGS
 
@@ -16,6 +16,8 @@ STREAM_RECOGNIZE = f"""
     SELECT id AS request_id, window_start, forest_predicted AS predicted
     FROM ({RECOGNIZED_WINDOWS})"""
 
+STREAM_RECOGNIZE_REQUESTS = RECOGNIZE_REQUESTS
+
 STREAM_RETRAIN_TRIGGER = f"""
     SELECT row_number() OVER (ORDER BY seq_no) AS firing_no, id AS upload_id,
            seq_no - lag(seq_no, 1, 0) OVER (ORDER BY seq_no) AS n_uploads, reached AS n_records

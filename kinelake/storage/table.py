@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from kinelake.functions.time import DAY_MS, floor_div
 from kinelake.operators.first_write import first_per_key, without_keys
 from kinelake.operators.skew import Lookup
 from kinelake.runtime import local_frame, materialize
-from kinelake.schemas import BOOLEAN, LONG, struct
+from kinelake.schemas import LONG
 from kinelake.storage import files
 
 # How many days share a partition in tables that are still empty. Large stores should use 1.
@@ -144,51 +144,3 @@ class Table:
     def _folders(self) -> list[re.Match]:
         matches = map(_PERIOD_FOLDER.fullmatch, files.list_names(self.spark, self.location))
         return [match for match in matches if match]
-
-
-class ChangeTable:
-    """A table whose rows can be replaced and removed, kept as a log of numbered changes.
-
-    A batch costs what it changes, however late its data is, and no file is rewritten. Batch ``n``
-    works from the table as it was before ``n``. Repeating it after a failure therefore logs the
-    same changes again, and reading collapses them.
-    """
-
-    def __init__(self, spark: SparkSession, location: str, spec: TableSpec):
-        self.spec = spec
-        logged = struct(spec.schema, _batch_no=LONG, _removed=BOOLEAN)
-        self._log = Table(spark, location, replace(spec, schema=logged))
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self._resolve(self._log.read(), None)
-
-    def of_owners(self, owners: Lookup, *, before: int) -> DataFrame:
-        """The rows of the given owners as they were before a batch, materialized."""
-        log = owners.join(self._log.read(), "left_semi", spread_by=self.spec.time)
-        return materialize(self._resolve(log, before))
-
-    def near(self, rows: DataFrame, *, before: int) -> DataFrame:
-        """As ``Table.near``, on the table as it was before a batch."""
-        return self._resolve(self._log.near(rows), before)
-
-    def apply(self, batch_no: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
-        """Add or replace ``rows``, and remove the other keys that are given in ``removed``."""
-        changes = rows.select(*self.spec.schema.names, F.lit(False).alias("_removed"))
-        if removed is not None:
-            identity = dict.fromkeys([*self.spec.key, self.spec.time])
-            removals = removed.select(*identity, F.lit(True).alias("_removed"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._log.append(changes.withColumn("_batch_no", F.lit(batch_no)))
-
-    def first_seen(self, batch_no: int, rows: DataFrame) -> DataFrame:
-        """Record and return those of the unique ``rows`` whose key no earlier batch has brought."""
-        new = materialize(without_keys(rows, self.near(rows, before=batch_no), self.spec.key))
-        self.apply(batch_no, new)
-        return new
-
-    def _resolve(self, log: DataFrame, before: int | None) -> DataFrame:
-        if before is not None:
-            log = log.where(F.col("_batch_no") < before)
-        latest = first_per_key(log, self.spec.key, [F.desc("_batch_no")])
-        return latest.where(~F.col("_removed")).select(*self.spec.schema.names)

@@ -22,8 +22,9 @@ from kinelake.schemas import (
     struct,
 )
 from kinelake.settings import RETRAIN_AFTER, UPLOAD_ENDPOINT
+from kinelake.storage.changes import ChangeTable
 from kinelake.storage.ledger import RetrainLedger
-from kinelake.storage.table import ChangeTable, Table, TableSpec
+from kinelake.storage.table import Table, TableSpec
 from kinelake.streaming.runner import CATCH_UP, Intake
 
 _FIRST_SAMPLES = TableSpec(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kinelake.jobs.recognize import REPLIES, label_windows, replies
+from kinelake.jobs.recognize import label_windows, replies, replies_table
 from kinelake.models.evaluation import error_counts
 from kinelake.models.registry import ModelRegistry
 from kinelake.operators.requests import request_features
@@ -24,7 +24,8 @@ from kinelake.schemas import (
     struct,
 )
 from kinelake.settings import FOREST, LEARNERS, RECOGNITION_ENDPOINT
-from kinelake.storage.table import ChangeTable, Table, TableSpec
+from kinelake.storage.changes import ChangeTable
+from kinelake.storage.table import Table, TableSpec
 from kinelake.streaming.runner import CATCH_UP, Intake
 
 _LABELS = TableSpec(
@@ -79,7 +80,7 @@ def start_replies(
 ) -> StreamingQuery:
     """Answer a stream of raw JSON requests, each once, with its list of activities."""
     registry = ModelRegistry(spark, model_location)
-    output = Table(spark, output_location, REPLIES)
+    output = replies_table(spark, output_location)
 
     def answer(batch: DataFrame, _: int) -> None:
         output.insert_absent(materialize(replies(batch, registry.load(FOREST.name))))

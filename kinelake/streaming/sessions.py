@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from kinelake.jobs.history import SessionTable
 from kinelake.operators.requests import offered_readings
 from kinelake.runtime import materialize
 from kinelake.schemas import INT, LONG, SERIES_KEY, UPLOADS, struct
 from kinelake.settings import GAP_MS
-from kinelake.storage.table import ChangeTable, TableSpec
+from kinelake.storage.changes import ChangeTable
+from kinelake.storage.derived import SessionTable
+from kinelake.storage.table import TableSpec
 from kinelake.streaming.runner import CATCH_UP, Intake
 
 _TIMES = TableSpec(

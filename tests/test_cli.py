@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 
 from kinelake.cli import QUERIES, main
-from kinelake.jobs.history import SessionTable
 from kinelake.schemas import AXES
 from kinelake.sources.tables import table_location
+from kinelake.storage.derived import SessionTable
 from tests.builders import as_json, readings, tuples
 
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import pytest
 
-from kinelake.jobs.history import DerivedHistory, WindowTable, backfill_features
+from kinelake.functions.time import DAY_MS
+from kinelake.jobs.history import DerivedHistory, backfill_features
 from kinelake.operators.history import CLIPPED_RULES, HistoryRules, history_windows, window_mixing
 from kinelake.operators.sessions import sessionize
 from kinelake.plans.store_sql import INSERT_SAMPLES_IF_ABSENT
 from kinelake.schemas import HISTORY_WINDOWS, SAMPLES, SESSIONS
 from kinelake.sources.tables import read_table
+from kinelake.storage.derived import SessionTable, WindowTable
 from kinelake.storage.store import Store
 from tests.builders import frame, reading, readings, tuples
 from tests.comparison import assert_same_rows, run_sql
@@ -62,6 +64,22 @@ def test_backfill_prefers_the_lowest_label_and_runs_only_once(spark, tmp_path):
     ]
 
 
+def test_an_update_finds_sessions_that_began_long_before_and_skips_distant_ones(spark, tmp_path):
+    def session(start, end):
+        return dict(zip(SESSIONS.names, (1, 0, start, end, 1)))
+
+    midnight = 100 * DAY_MS
+    known = [session(0, midnight - 300), session(midnight + 300, midnight + 300)]
+    distant = session(2 * midnight, 2 * midnight)
+    table = SessionTable(spark, str(tmp_path))
+    table.apply(0, frame(spark, [*known, distant], SESSIONS))
+
+    for batch_no, (time, change) in enumerate([(midnight, "merged"), (midnight // 2, "grown")], 1):
+        updated = table.add_samples(batch_no, frame(spark, [reading(time)], SAMPLES))
+        assert tuples(updated, "session_start", "change") == [(0, change)]
+    assert tuples(table.read()) == [(1, 0, 0, midnight + 300, 4), tuple(distant.values())]
+
+
 def test_derived_tables_equal_a_recomputation_even_after_a_failure(spark, odd_dir, tmp_path):
     store = Store(spark, str(tmp_path / "store"))
     store.load(samples=read_table(spark, odd_dir, "stored_samples"))

@@ -8,8 +8,9 @@ from kinelake.functions.time import DAY_MS
 from kinelake.jobs.ingest import store_readings, store_records
 from kinelake.jobs.startup import start_up
 from kinelake.schemas import RECORDS, SAMPLES, UPLOADS
+from kinelake.storage.changes import ChangeTable
 from kinelake.storage.store import SAMPLES_SPEC, Store
-from kinelake.storage.table import PERIOD_DAYS_SETTING, ChangeTable, Table
+from kinelake.storage.table import PERIOD_DAYS_SETTING, Table
 from kinelake.storage.versions import Versions
 from tests.builders import deliver, frame, reading, readings, record, tuples, upload
 from tests.comparison import assert_same_rows

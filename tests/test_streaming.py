@@ -7,14 +7,15 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from kinelake.jobs.history import SessionTable
 from kinelake.jobs.ingest import Ingestion
 from kinelake.models.registry import ModelRegistry
 from kinelake.plans import shared_sql, store_sql, streams_sql
 from kinelake.schemas import RECOGNITION_REQUESTS
 from kinelake.sources.tables import DATA_TABLES, scan, table_location
+from kinelake.storage.changes import ChangeTable
+from kinelake.storage.derived import SessionTable
 from kinelake.storage.store import DeviceTable
-from kinelake.storage.table import ChangeTable, Table
+from kinelake.storage.table import Table
 from kinelake.storage.versions import Versions
 from kinelake.streaming.ingest import (
     firings_table,
