@@ -2,14 +2,15 @@
 
 The trees of a model grow in step, as a list of *levels*. The nodes of a level are numbered across
 all trees: the roots are 0, 1, 2 and so on, and node ``i`` has the children ``2i`` and ``2i + 1``.
-A leaf sends every row to its first child, so all rows end up on the last level.
+A leaf sends every row to its first child, so all rows end up below the last level.
 
-This module travels inside the tasks, and so imports nothing but NumPy.
+This module travels inside the tasks, and so depends on nothing but NumPy.
 """
 
 from __future__ import annotations
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 
@@ -19,10 +20,109 @@ LEVEL = np.dtype([("feature", "u1"), ("edge", "u1"), ("label", "u1", 2), ("open"
 MAX_BINS = 256
 
 
-def unpack_rows(bins: bytes, labels: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """A shard's bins, one row per example and one column per feature, and its labels."""
-    classes = np.frombuffer(labels, "u1").astype(np.intp)
-    return np.frombuffer(bins, "u1").reshape(len(classes), -1), classes
+class Design(NamedTuple):
+    """A learner and the indexes of the features that it may use."""
+
+    features: tuple[int, ...]
+    n_trees: int
+    max_depth: int
+    n_bins: int
+    n_classes: int
+    seed: int
+
+
+class Shard:
+    """Binned examples. Shards with the same rows and ``identity`` make the same random draws."""
+
+    def __init__(self, bins: bytes, labels: bytes, *identity: int):
+        self.labels = np.frombuffer(labels, "u1").astype(np.intp)
+        self.bins = np.frombuffer(bins, "u1").reshape(len(self.labels), -1)
+        self._identity = identity
+        self._draws: dict[tuple[int, int], tuple[np.ndarray, ...]] = {}
+
+    def draws(self, n_trees: int, seed: int) -> tuple[np.ndarray, ...]:
+        """The tree, row and weight of each draw. A lone tree takes every row, and a forest bags."""
+        if (n_trees, seed) not in self._draws:
+            size = n_trees, len(self.labels)
+            random = np.random.default_rng([seed, *self._identity])
+            weights = np.ones(size) if n_trees == 1 else random.poisson(1.0, size).astype(float)
+            self._draws[n_trees, seed] = *np.nonzero(weights), weights[weights > 0]
+        return self._draws[n_trees, seed]
+
+    def descend(self, levels: list[np.ndarray], trees: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The node below the last level at which each pair of tree and row arrives."""
+        nodes, row_starts = trees.copy(), rows * self.bins.shape[1]
+        for level in levels:
+            tested = self.bins.take(row_starts + level["feature"].astype(np.intp).take(nodes))
+            goes_second = tested > level["edge"].take(nodes)
+            nodes += nodes
+            nodes += goes_second
+        return nodes
+
+    def count_wrong(self, levels: list[np.ndarray], design: Design) -> int:
+        """On how many rows the majority of the trees, the lowest label on ties, is wrong."""
+        given = levels[0]["label"].ravel()
+        for above, level in zip(levels, levels[1:]):
+            given = np.where(above["open"].reshape(-1, 1), level["label"], given[:, None]).ravel()
+        rows = np.arange(len(self.labels))
+        votes = np.zeros((len(rows), design.n_classes), np.int32)
+        for tree in range(design.n_trees):
+            votes[rows, given.take(self.descend(levels, np.full(len(rows), tree), rows))] += 1
+        return int((votes.argmax(axis=1) != self.labels).sum())
+
+
+class Frontier:
+    """The open nodes of one trial and the features that each may test, alike in every task."""
+
+    def __init__(self, design: Design, levels: list[np.ndarray], split_no: int):
+        self.design, self.levels = design, levels
+        worthwhile = levels[-1]["open"].ravel() if levels else np.ones(design.n_trees, bool)
+        self.is_open = worthwhile & (len(levels) < design.max_depth)
+        self.n_open = int(self.is_open.sum())
+
+        # One column per open node: all features, or in a forest a random square root of them.
+        self.candidates = np.tile(np.array(design.features)[:, None], self.n_open)
+        if design.n_trees > 1:
+            random = np.random.default_rng([design.seed, split_no, len(levels), *design.features])
+            n_candidates = math.ceil(math.sqrt(len(design.features)))
+            self.candidates = random.permuted(self.candidates, axis=0)[:n_candidates]
+
+    def count(self, shard: Shard) -> np.ndarray:
+        """A shard's class counts, laid out by candidate, label, bin and open node."""
+        trees, rows, weights = shard.draws(self.design.n_trees, self.design.seed)
+        nodes = shard.descend(self.levels, trees, rows)
+        live = np.flatnonzero(self.is_open.take(nodes))
+        rows, weights = rows.take(live), weights.take(live)
+        slots = (np.cumsum(self.is_open) - 1).take(nodes.take(live))
+
+        per_label = self.design.n_bins * self.n_open
+        cells, row_starts = slots + shard.labels.take(rows) * per_label, rows * shard.bins.shape[1]
+        counts = np.empty((len(self.candidates), self.design.n_classes * per_label), np.uint32)
+        for index, tested in enumerate(self.candidates):
+            bins = shard.bins.take(row_starts + tested.take(slots)).astype(np.intp)
+            counts[index] = np.bincount(cells + bins * self.n_open, weights, counts.shape[1])
+        return counts
+
+    def split(self, counts: np.ndarray) -> np.ndarray:
+        """The next level, given the counts of all shards: the splits of least Gini impurity."""
+        n_bins, slots = self.design.n_bins, np.arange(self.n_open)
+        first = counts.reshape(len(self.candidates), -1, n_bins, self.n_open).cumsum(2, float)
+        second = first[:, :, -1:] - first
+        purity = _purity(first) + _purity(second)
+        best, edge = np.divmod(purity.reshape(-1, self.n_open).argmax(axis=0), n_bins)
+
+        # The last edge keeps all rows together. A split must beat it by more than float noise.
+        useful = purity[best, edge, slots] > purity[0, -1] * (1 + 1e-12)
+        edge = np.where(useful, edge, n_bins - 1)
+        children = np.stack([side[best, :, edge, slots] for side in (first, second)], axis=1)
+
+        level = np.zeros(len(self.is_open), LEVEL)
+        level["edge"] = MAX_BINS - 1
+        level["feature"][self.is_open] = self.candidates[best, slots]
+        level["edge"][self.is_open] = edge
+        level["label"][self.is_open] = children.argmax(axis=2)
+        level["open"][self.is_open] = useful[:, None] & (np.count_nonzero(children, axis=2) > 1)
+        return level
 
 
 def pack_counts(counts: np.ndarray) -> bytes:
@@ -37,94 +137,6 @@ def add_counts(parts: list[bytes]) -> np.ndarray:
     return sum((part.astype(np.uint64) for part in others), first)
 
 
-def draw_rows(n_rows: int, n_trees: int, seed: list[int]) -> tuple[np.ndarray, ...]:
-    """The tree, row and weight of every draw. A lone tree takes each row once, a forest bags."""
-    if n_trees == 1:
-        weights = np.ones((1, n_rows))
-    else:
-        weights = np.random.default_rng(seed).poisson(1.0, (n_trees, n_rows)).astype(float)
-    trees, rows = np.nonzero(weights)
-    return trees, rows, weights[trees, rows]
-
-
-def open_nodes(levels: list[np.ndarray], n_trees: int) -> np.ndarray:
-    """For each node of the next level, whether it may be split."""
-    return levels[-1]["open"].ravel() if levels else np.ones(n_trees, bool)
-
-
-def draw_candidates(features: list[int], n_nodes: int, n_trees: int, seed: list[int]) -> np.ndarray:
-    """Per node, a column of the features it may test: all, or in a forest the root of that many."""
-    everything = np.tile(np.array(features)[:, None], n_nodes)
-    if n_trees == 1:
-        return everything
-    shuffled = np.random.default_rng(seed).permuted(everything, axis=0)
-    return shuffled[: math.ceil(math.sqrt(len(features)))]
-
-
-def descend(levels: list[np.ndarray], bins: np.ndarray, trees: np.ndarray, rows: np.ndarray):
-    """The node below the last level at which each pair of tree and row arrives."""
-    nodes, row_starts = trees.copy(), rows * bins.shape[1]
-    for level in levels:
-        tested = bins.take(row_starts + level["feature"].astype(np.intp).take(nodes))
-        goes_second = tested > level["edge"].take(nodes)
-        nodes += nodes
-        nodes += goes_second
-    return nodes
-
-
-def count_classes(levels, is_open, candidates, draws, bins, labels, shape) -> np.ndarray:
-    """A shard's class counts, indexed by candidate, label, bin and open node."""
-    trees, rows, weights = draws
-    nodes = descend(levels, bins, trees, rows)
-    live = np.flatnonzero(is_open.take(nodes))
-    rows, weights = rows.take(live), weights.take(live)
-    (n_classes, n_bins), n_open = shape, candidates.shape[1]
-
-    row_starts = rows * bins.shape[1]
-    slots = (np.cumsum(is_open) - 1).take(nodes.take(live))
-    cells = slots + labels.take(rows) * (n_bins * n_open)
-    counts = np.empty((len(candidates), n_classes * n_bins * n_open), np.uint32)
-    for index, tested in enumerate(candidates):
-        binned = bins.take(row_starts + tested.take(slots)).astype(np.intp)
-        counts[index] = np.bincount(cells + binned * n_open, weights, counts.shape[1])
-    return counts
-
-
-def best_splits(counts: np.ndarray, is_open: np.ndarray, candidates: np.ndarray, shape):
-    """The next level, given the class counts of all shards: the splits of least Gini impurity."""
-    n_candidates, n_open = candidates.shape
-    first = counts.reshape(n_candidates, *shape, n_open).cumsum(axis=2, dtype=float)
-    second = first[:, :, -1:] - first
-    purity = _purity(first) + _purity(second)
-    best, slots = purity.reshape(-1, n_open).argmax(axis=0), np.arange(n_open)
-    candidate, edge = np.divmod(best, shape[1])
-
-    # The last edge keeps all rows together. A split must beat it by more than rounding noise.
-    useful = purity[candidate, edge, slots] > purity[0, -1] * (1 + 1e-12)
-    edge = np.where(useful, edge, shape[1] - 1)
-    children = np.stack([side[candidate, :, edge, slots] for side in (first, second)], axis=1)
-
-    level = np.zeros(len(is_open), LEVEL)
-    level["edge"] = MAX_BINS - 1
-    level["feature"][is_open] = candidates[candidate, slots]
-    level["edge"][is_open] = edge
-    level["label"][is_open] = children.argmax(axis=2)
-    level["open"][is_open] = useful[:, None] & (np.count_nonzero(children, axis=2) > 1)
-    return level
-
-
-def predict(levels: list[np.ndarray], bins: np.ndarray, n_classes: int) -> np.ndarray:
-    """The label that most trees give each row, the lowest on ties."""
-    labels = levels[0]["label"].ravel()
-    for above, level in zip(levels, levels[1:]):
-        labels = np.where(above["open"].reshape(-1, 1), level["label"], labels[:, None]).ravel()
-    rows = np.arange(len(bins))
-    votes = np.zeros((len(bins), n_classes), np.int32)
-    for tree in range(len(levels[0])):
-        votes[rows, labels.take(descend(levels, bins, np.full(len(bins), tree), rows))] += 1
-    return votes.argmax(axis=1)
-
-
 def _purity(counts: np.ndarray) -> np.ndarray:
     """Size times one minus Gini impurity, for class counts along the second axis."""
     return np.einsum("cl...,cl...->c...", counts, counts) / np.maximum(counts.sum(axis=1), 1)

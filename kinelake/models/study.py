@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +26,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructType
 
 from kinelake.models import histograms
+from kinelake.models.histograms import LEVEL, Design, Frontier, Shard, add_counts, pack_counts
 from kinelake.operators.profiles import bin_edges
 from kinelake.runtime import local_frame, materialize
 from kinelake.schemas import BOOLEAN, FEATURES, INT, LONG, RECORD_KEY, STRING, struct
@@ -41,12 +41,15 @@ _FAN_IN = 32
 _MAX_MODEL_BYTES = 256 * 2**20
 
 _BINARY = BinaryType()
-_SHARDS = struct(split_no=INT, shard=INT, is_train=BOOLEAN, bins=_BINARY, labels=_BINARY)
-_COUNTS = struct(split_no=INT, design_no=INT, shard=INT, counts=_BINARY)
+_SHARDS = struct(split_no=INT, shard_no=INT, is_train=BOOLEAN, bins=_BINARY, labels=_BINARY)
+_COUNTS = struct(split_no=INT, design_no=INT, shard_no=INT, counts=_BINARY)
 _LEVELS = struct(split_no=INT, design_no=INT, level=_BINARY)
 _SCORES = struct(split_no=INT, design_no=INT, n_train=LONG, n_test=LONG, n_wrong=LONG)
 _TRIALS = struct(split_no=INT, design_no=INT, feature_set=STRING, model_name=STRING)
 
+# The levels of every trial so far, by split and design number.
+Grown = dict[tuple[int, int], list[np.ndarray]]
+
 
 def score_trials(
     examples: DataFrame,
@@ -63,12 +66,23 @@ def score_trials(
     """
     spark = examples.sparkSession
     named = [(name, learner) for name in feature_sets for learner in learners]
-    study = _Study.of([(feature_sets[name], learner) for name, learner in named], repeats)
-    n_shards = max(1, math.ceil(examples.count() / examples_per_shard))
+    designs = [_design(feature_sets[name], learner) for name, learner in named]
+    _check(designs, repeats)
 
-    shards = study.shard(examples, on_training_side, n_shards).persist()
+    n_shards = max(1, math.ceil(examples.count() / examples_per_shard))
+    n_tasks = max(n_shards, spark.sparkContext.defaultParallelism)
+    sided = (
+        examples.withColumn("id", F.xxhash64(*RECORD_KEY))
+        .repartition(n_tasks, "id")
+        .withColumn("split_no", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
+        .withColumn("is_train", on_training_side(F.col("split_no")))
+        .select("split_no", "is_train", "id", "activity", *FEATURES)
+    )
+    shards = _binned_shards(sided, designs[0].n_bins, n_shards, n_tasks).persist()
     try:
-        scores = study.grow_and_test(shards, n_shards)
+        grown = spark.sparkContext.broadcast(_grow(shards, n_shards, designs))
+        scores = materialize(_scores(shards, designs, grown))
+        grown.unpersist()
     finally:
         shards.unpersist()
 
@@ -81,153 +95,125 @@ def score_trials(
     return everything.fillna(0).drop("design_no")
 
 
-@dataclass(frozen=True)
-class _Study:
-    """What is fitted in every split. A *design* is (feature indexes, trees, depth, seed).
+def _design(features: Sequence[str], learner: Learner) -> Design:
+    return Design(
+        features=tuple(map(FEATURES.index, features)),
+        n_trees=learner.n_trees,
+        max_depth=learner.max_depth,
+        n_bins=learner.max_bins,
+        n_classes=len(ACTIVITIES),
+        seed=learner.seed % 2**64,
+    )
+
+
+def _check(designs: Sequence[Design], repeats: int) -> None:
+    if repeats < 1 or any(design.max_depth < 1 or not design.features for design in designs):
+        raise ValueError("A trial needs a split, a feature and a depth of at least 1.")
+    bin_counts = {design.n_bins for design in designs}
+    if len(bin_counts) != 1 or max(bin_counts) > histograms.MAX_BINS:
+        raise ValueError(f"Learners must share a bin count of at most {histograms.MAX_BINS}.")
+    n_nodes = repeats * sum(design.n_trees * 2**design.max_depth for design in designs)
+    if n_nodes * LEVEL.itemsize > _MAX_MODEL_BYTES:
+        raise ValueError("Too many trials for one study. Pass fewer feature sets at a time.")
+
+
+def _binned_shards(sided: DataFrame, n_bins: int, n_shards: int, n_tasks: int) -> DataFrame:
+    """One row per split, shard and side, binned at the edges of that split's training side."""
+    all_edges = F.array(*(bin_edges(name, n_bins, accuracy=8 * n_bins) for name in FEATURES))
+    edges = dict(sided.where("is_train").groupBy("split_no").agg(all_edges).collect())
+    no_edges = [[] for _ in FEATURES]
+    schema = to_arrow_schema(_SHARDS)
+
+    def pack(key, table):
+        split_no, shard_no = divmod(key[0].as_py(), n_shards)
+        # Bagging draws by position, so a recomputed shard must come out in the same order.
+        table = table.sort_by("id")
+        columns = zip(FEATURES, edges.get(split_no, no_edges))
+        bins = np.column_stack([np.searchsorted(at, table[name]) for name, at in columns])
+        bins, labels = bins.astype("u1"), table["activity"].to_numpy().astype("u1")
+        is_train = table["is_train"].to_numpy()
+        rows = [
+            (split_no, shard_no, side, bins[mask].tobytes(), labels[mask].tobytes())
+            for side, mask in ((True, is_train), (False, ~is_train))
+            if mask.any()
+        ]
+        return pa.table([list(column) for column in zip(*rows)], schema)
+
+    unit = (F.col("split_no") * n_shards + F.pmod("id", F.lit(n_shards))).cast("int")
+    dealt = sided.withColumn("unit", unit).repartitionById(n_tasks, "unit")
+    return dealt.groupBy("unit").applyInArrow(pack, _SHARDS)
+
+
+def _grow(shards: DataFrame, n_shards: int, designs: Sequence[Design]) -> Grown:
+    """Grow the trees of all trials, one level per job."""
+    grown: Grown = {}
+    training = shards.where("is_train").drop("is_train")
+    for _ in range(max(design.max_depth for design in designs)):
+        so_far = shards.sparkSession.sparkContext.broadcast(grown)
+        next_levels = _next_levels(training, n_shards, designs, so_far).collect()
+        so_far.destroy()
+        if not next_levels:
+            break
+        for split_no, design_no, level in next_levels:
+            grown.setdefault((split_no, design_no), []).append(np.frombuffer(level, LEVEL))
+    return grown
+
+
+def _next_levels(
+    training: DataFrame, n_shards: int, designs: Sequence[Design], grown: Broadcast[Grown]
+) -> DataFrame:
+    """One more level for every trial that still has an open node."""
 
-    The task functions capture plain values only, never this object.
-    """
+    def frontier_of(split_no: int, design_no: int) -> Frontier:
+        return Frontier(designs[design_no], grown.value.get((split_no, design_no), []), split_no)
 
-    designs: list[tuple[list[int], int, int, int]]
-    repeats: int
-    n_bins: int
-
-    @classmethod
-    def of(cls, pairs: Sequence[tuple[Sequence[str], Learner]], repeats: int) -> _Study:
-        bin_counts = {learner.max_bins for _, learner in pairs}
-        if len(bin_counts) != 1 or max(bin_counts) > histograms.MAX_BINS:
-            raise ValueError(f"Learners must share a bin count of at most {histograms.MAX_BINS}.")
-        n_nodes = repeats * sum(learner.n_trees * 2**learner.max_depth for _, learner in pairs)
-        if n_nodes * histograms.LEVEL.itemsize > _MAX_MODEL_BYTES:
-            raise ValueError("Too many trials for one study. Pass fewer feature sets at a time.")
-        designs = [
-            ([FEATURES.index(name) for name in names], one.n_trees, one.max_depth, one.seed % 2**64)
-            for names, one in pairs
-        ]
-        return cls(designs, repeats, bin_counts.pop())
-
-    def shard(
-        self, examples: DataFrame, on_training_side: Callable[[Column], Column], n_shards: int
-    ) -> DataFrame:
-        """One row per split, shard and side, binned at the edges of that split's training side."""
-        parallelism = max(n_shards, examples.sparkSession.sparkContext.defaultParallelism)
-        sided = (
-            examples.withColumn("id", F.xxhash64(*RECORD_KEY))
-            .repartition(parallelism, "id")
-            .withColumn("split_no", F.explode(F.sequence(F.lit(1), F.lit(self.repeats))))
-            .withColumn("is_train", on_training_side(F.col("split_no")))
-            .select("split_no", "is_train", "id", "activity", *FEATURES)
-        )
-        all_edges = F.array(*(bin_edges(name, self.n_bins, 8 * self.n_bins) for name in FEATURES))
-        edges = dict(sided.where("is_train").groupBy("split_no").agg(all_edges).collect())
-        no_edges = [[] for _ in FEATURES]
-        schema = to_arrow_schema(_SHARDS)
-
-        def pack(key, table):
-            split_no, shard = divmod(key[0].as_py(), n_shards)
-            # Bagging draws by position, so a recomputed shard must come out in the same order.
-            table = table.sort_by("id")
-            columns = zip(FEATURES, edges.get(split_no, no_edges))
-            bins = np.column_stack([np.searchsorted(at, table[name]) for name, at in columns])
-            bins, labels = bins.astype("u1"), table["activity"].to_numpy().astype("u1")
-            is_train = table["is_train"].to_numpy()
-            rows = [
-                (split_no, shard, side, bins[mask].tobytes(), labels[mask].tobytes())
-                for side, mask in ((True, is_train), (False, ~is_train))
-                if mask.any()
-            ]
-            return pa.table([list(column) for column in zip(*rows)], schema)
-
-        unit = (F.col("split_no") * n_shards + F.pmod("id", F.lit(n_shards))).cast("int")
-        placed = sided.withColumn("unit", unit).repartitionById(parallelism, "unit")
-        return placed.groupBy("unit").applyInArrow(pack, _SHARDS)
-
-    def grow_and_test(self, shards: DataFrame, n_shards: int) -> DataFrame:
-        """Grow all trees level by level, then count each trial's errors on its test side."""
-        context = shards.sparkSession.sparkContext
-        grown: dict[tuple[int, int], list[np.ndarray]] = {}
-        for depth in range(max(max_depth for _, _, max_depth, _ in self.designs)):
-            so_far = context.broadcast(grown)
-            for row in self._next_levels(shards, n_shards, so_far, depth).collect():
-                level = np.frombuffer(row.level, histograms.LEVEL)
-                grown.setdefault((row.split_no, row.design_no), []).append(level)
-            so_far.destroy()
-        finished = context.broadcast(grown)
-        scores = materialize(self._scores(shards, finished))
-        finished.unpersist()
-        return scores
-
-    def _next_levels(
-        self, shards: DataFrame, n_shards: int, grown: Broadcast, depth: int
-    ) -> DataFrame:
-        designs, shape = self.designs, (len(ACTIVITIES), self.n_bins)
-
-        def frontier(split_no: int, design_no: int):
-            """A trial's levels, open nodes and their candidate features, alike in every task."""
-            features, n_trees, max_depth, seed = designs[design_no]
-            levels = grown.value.get((split_no, design_no), [])
-            is_open = histograms.open_nodes(levels, n_trees) & (depth < max_depth)
-            entropy = [seed, split_no, depth, *features]
-            candidates = histograms.draw_candidates(features, is_open.sum(), n_trees, entropy)
-            return levels, is_open, candidates
-
-        def count(split_no: int, shard: int, bins: bytes, labels: bytes) -> Iterator[tuple]:
-            bins, labels = histograms.unpack_rows(bins, labels)
-            draws = {
-                (n_trees, seed): histograms.draw_rows(len(labels), n_trees, [seed, split_no, shard])
-                for n_trees, seed in {(n_trees, seed) for _, n_trees, _, seed in designs}
-            }
-            for design_no, (_, n_trees, _, seed) in enumerate(designs):
-                levels, is_open, candidates = frontier(split_no, design_no)
-                if is_open.any():
-                    counts = histograms.count_classes(
-                        levels, is_open, candidates, draws[n_trees, seed], bins, labels, shape
-                    )
-                    yield split_no, design_no, shard, histograms.pack_counts(counts)
-
-        def add(split_no: int, design_no: int, shard: int, parts: list[bytes]) -> Iterator[tuple]:
-            yield split_no, design_no, shard, histograms.pack_counts(histograms.add_counts(parts))
-
-        def choose(split_no: int, design_no: int, _: int, parts: list[bytes]) -> Iterator[tuple]:
-            _, is_open, candidates = frontier(split_no, design_no)
-            level = histograms.best_splits(histograms.add_counts(parts), is_open, candidates, shape)
-            yield split_no, design_no, level.tobytes()
-
-        gathered = _gather(_map_rows(shards.where("is_train").drop("is_train"), count, _COUNTS))
-        while (n_shards := math.ceil(n_shards / _FAN_IN)) > 1:
-            gathered = _gather(_map_rows(gathered, add, _COUNTS))
-        return _map_rows(gathered, choose, _LEVELS)
-
-    def _scores(self, shards: DataFrame, grown: Broadcast) -> DataFrame:
-        n_designs, n_classes = len(self.designs), len(ACTIVITIES)
-
-        def score(split_no: int, is_train: bool, bins: bytes, labels: bytes) -> Iterator[tuple]:
-            bins, labels = histograms.unpack_rows(bins, labels)
-            for design_no in range(n_designs):
-                levels = grown.value.get((split_no, design_no))
-                if is_train:
-                    yield split_no, design_no, len(labels), 0, 0
-                else:
-                    given = histograms.predict(levels, bins, n_classes) if levels else labels
-                    yield split_no, design_no, 0, len(labels), int((given != labels).sum())
-
-        return (
-            _map_rows(shards.drop("shard"), score, _SCORES)
-            .groupBy("split_no", "design_no")
-            .agg(*(F.sum(name).alias(name) for name in ("n_train", "n_test", "n_wrong")))
-        )
+    def count(split_no: int, shard_no: int, bins: bytes, labels: bytes) -> Iterator[tuple]:
+        shard = Shard(bins, labels, split_no, shard_no)
+        for design_no in range(len(designs)):
+            frontier = frontier_of(split_no, design_no)
+            if frontier.n_open:
+                yield split_no, design_no, shard_no, pack_counts(frontier.count(shard))
+
+    def add(split_no: int, design_no: int, shard_no: int, parts: list[bytes]) -> Iterator[tuple]:
+        yield split_no, design_no, shard_no, pack_counts(add_counts(parts))
+
+    def split(split_no: int, design_no: int, _: int, parts: list[bytes]) -> Iterator[tuple]:
+        level = frontier_of(split_no, design_no).split(add_counts(parts))
+        yield split_no, design_no, level.tobytes()
+
+    gathered = _gather(_map_rows(training, count, _COUNTS))
+    while (n_shards := math.ceil(n_shards / _FAN_IN)) > 1:
+        gathered = _gather(_map_rows(gathered, add, _COUNTS))
+    return _map_rows(gathered, split, _LEVELS)
+
+
+def _scores(shards: DataFrame, designs: Sequence[Design], grown: Broadcast[Grown]) -> DataFrame:
+    """The sizes of both sides of every trial, and its errors on the test side."""
+
+    def score(split_no: int, is_train: bool, bins: bytes, labels: bytes) -> Iterator[tuple]:
+        shard = Shard(bins, labels)
+        sizes = (len(labels), 0) if is_train else (0, len(labels))
+        for design_no, design in enumerate(designs):
+            levels = None if is_train else grown.value.get((split_no, design_no))
+            yield split_no, design_no, *sizes, shard.count_wrong(levels, design) if levels else 0
+
+    return (
+        _map_rows(shards.drop("shard_no"), score, _SCORES)
+        .groupBy("split_no", "design_no")
+        .agg(*(F.sum(name).alias(name) for name in ("n_train", "n_test", "n_wrong")))
+    )
 
 
 def _gather(counts: DataFrame) -> DataFrame:
     """Bring together a trial's counts from a bounded number of shards."""
-    group = (F.col("shard") / _FAN_IN).cast("int").alias("shard")
+    group = (F.col("shard_no") / _FAN_IN).cast("int").alias("shard_no")
     return counts.groupBy("split_no", "design_no", group).agg(F.collect_list("counts"))
 
 
 def _map_rows(
     rows: DataFrame, function: Callable[..., Iterable[tuple]], schema: StructType
 ) -> DataFrame:
-    """Flat-map rows that each hold a whole shard or histogram, keeping one in memory at a time."""
+    """Flat-map rows that each hold a whole shard or histogram, sending results on one by one."""
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
