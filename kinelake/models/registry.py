@@ -33,16 +33,19 @@ class ModelRegistry:
     """Saved models, as node tables under ``<location>/<name>/<version>``.
 
     Saving publishes a new version, so recognition can go on while a model is replaced. The
-    location may instead be a plain node table, such as an export. Its models count as version 0.
+    location may instead be a plain node table, which is only read. Its models count as version 0.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
+        self._saved: dict[str, Versions] = {}
         self._loaded: dict[str, Deployment] = {}
 
     def save(self, *models: TreeModel) -> None:
         """Put each model in the place of the earlier one of its name."""
+        if files.holds_data_files(self.spark, self.location):
+            raise ValueError(f"{self.location} is a plain node table. Save to a folder of its own.")
 
         def publish(model: TreeModel) -> None:
             nodes = model.to_frame(self.spark).coalesce(1)
@@ -70,11 +73,12 @@ class ModelRegistry:
         return scan(self.spark, latest.folder, MODEL_NODES)
 
     def _refresh(self, name: str, held: Deployment) -> Deployment:
+        if files.holds_data_files(self.spark, self.location):
+            model = self._read(self.location).get(name)
+            return Deployment(model, 0) if model else Deployment()
         latest = self._versions(name).latest()
         if latest is None:
-            is_node_table = files.holds_data_files(self.spark, self.location)
-            model = self._read(self.location).get(name) if is_node_table else None
-            return Deployment(model, 0) if model else Deployment()
+            return Deployment()
         if latest.number == held.version:
             return held
         model = self._read(latest.folder).get(name)
@@ -86,4 +90,4 @@ class ModelRegistry:
         return models_from_nodes(scan(self.spark, location, MODEL_NODES))
 
     def _versions(self, name: str) -> Versions:
-        return Versions(self.spark, f"{self.location}/{name}")
+        return self._saved.setdefault(name, Versions(self.spark, f"{self.location}/{name}"))

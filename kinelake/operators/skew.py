@@ -9,22 +9,20 @@ from pyspark.sql import functions as F
 
 from kinelake.runtime import materialize
 
-# The most rows that are ever broadcast. Lookups have a few fixed-width columns, so the default
-# stays below about 100 MB.
+# The most rows that a lookup may have to be broadcast. Lookups have only a few fixed-width
+# columns, so this bounds their bytes too.
 BROADCAST_ROWS_SETTING = "spark.kinelake.maxBroadcastRows"
 _DEFAULT_BROADCAST_ROWS = 1_000_000
 
-# A lookup that is too large to broadcast is copied this often.
-_LOOKUP_COPIES = 64
-# A group is aggregated in at most this many parts. Small groups pay nothing for it.
-_GROUP_PARTS = 4096
+# Even a key that held all rows would be split into no more parts than this.
+_MAX_PARTS = 4096
 
 
 class Lookup:
     """A narrow table with one row per key, computed and counted once, to join onto skewed rows.
 
-    It is broadcast if its count allows that. Otherwise it is salted, so that the rows of a hot
-    key still meet it in many tasks.
+    It is broadcast if its count allows that. Otherwise the join is shuffled, and the hot keys are
+    salted so that their rows still meet the lookup in many tasks.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
@@ -42,9 +40,15 @@ class Lookup:
         """Join ``rows`` with the lookup. ``spread_by`` is a column that varies within a key."""
         if self._is_small:
             return rows.join(F.broadcast(self.rows), self.keys, how)
-        salts = F.sequence(F.lit(0), F.lit(_LOOKUP_COPIES - 1))
-        copies = self.rows.withColumn("_salt", F.explode(salts))
-        salted = rows.withColumn("_salt", salt(spread_by, _LOOKUP_COPIES))
+        hot_keys = F.broadcast(_hot_keys(rows, self.keys))
+        n_parts = F.coalesce("_n_parts", F.lit(1))
+
+        def with_salt(side: DataFrame, value: Column) -> DataFrame:
+            marked = side.join(hot_keys, self.keys, "left")
+            return marked.withColumn("_salt", value).drop("_n_parts")
+
+        copies = with_salt(self.rows, F.explode(F.sequence(F.lit(0), n_parts - 1)))
+        salted = with_salt(rows, _salt(spread_by, n_parts))
         return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
     def narrow(self, rows: DataFrame) -> DataFrame:
@@ -54,11 +58,6 @@ class Lookup:
         return rows.join(F.broadcast(self.rows), self.keys, "left_semi").select(*rows.columns)
 
 
-def salt(column: str, parts: int | Column) -> Column:
-    """A number below ``parts`` that depends on the row alone, so that a retried task repeats it."""
-    return F.pmod(F.xxhash64(column), F.lit(parts)).cast("int")
-
-
 def with_group_aggregates(
     rows: DataFrame,
     keys: Sequence[str],
@@ -71,7 +70,7 @@ def with_group_aggregates(
     ``aggregates`` maps a new column to a function and its input. The function must be able to
     combine its own results, as ``sum``, ``min`` and ``max`` can. Keys must not be null.
     """
-    salted = rows.withColumn("_salt", salt(spread_by, _GROUP_PARTS))
+    salted = rows.withColumn("_salt", _salt(spread_by, _MAX_PARTS))
     parts = salted.groupBy(*keys, "_salt").agg(
         *(function(value).alias(name) for name, (function, value) in aggregates.items())
     )
@@ -80,3 +79,19 @@ def with_group_aggregates(
         {name: function(F.col(name)).over(group) for name, (function, _) in aggregates.items()}
     )
     return salted.join(totals.hint("merge"), [*keys, "_salt"]).drop("_salt")
+
+
+def _salt(column: str, n_parts: int | Column) -> Column:
+    """A number below ``n_parts`` that depends on the row alone, so a retried task repeats it."""
+    return F.pmod(F.xxhash64(column), F.lit(n_parts)).cast("int")
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with more than one part's share of the rows, and ``_n_parts`` to split them into.
+
+    The shares add up to at most the whole, so there are fewer than ``_MAX_PARTS`` such keys.
+    """
+    sizes = materialize(rows.groupBy(*keys).agg(F.count("*").alias("size")))
+    share = (sizes.agg(F.sum("size")).first()[0] or 0) // _MAX_PARTS + 1
+    n_parts = F.ceil(F.col("size") / share).cast("int")
+    return sizes.where(F.col("size") > share).select(*keys, n_parts.alias("_n_parts"))

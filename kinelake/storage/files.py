@@ -14,6 +14,12 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a location."""
+    file_system, path = _resolve(spark, location)
+    return file_system.exists(path)
+
+
 def list_names(spark: SparkSession, location: str) -> list[str]:
     """The names in a folder, or none if it doesn't exist."""
     return [entry.getPath().getName() for entry in _entries(spark, location)]

@@ -107,7 +107,7 @@ class Table:
         """The offers that an insert would accept, materialized, with all their columns.
 
         Offers that share a key are ranked by ``order``, which unique offers can leave out. They
-        are read twice, so materialize costly ones first.
+        are read twice, so materialize costly ones first. A key with a null can't be stored.
         """
         keyed = offers.dropna(subset=list(self.spec.key))
         first = first_per_key(keyed, self.spec.key, order) if order else keyed

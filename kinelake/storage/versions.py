@@ -29,16 +29,17 @@ class Versions:
     """Replace something by publishing its next version, so that no reader sees half of one.
 
     A version counts once its marker exists, which is written last. Only the latest version is
-    ever read, so older folders can be expired freely.
+    ever read, so the others can be expired, oldest first.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
+        self._highest = 0
 
     def latest(self) -> Version | None:
         """The newest published version. Folders left by interrupted writers are passed over."""
-        for number in sorted(self._numbers(), reverse=True):
+        for number in range(self._highest_number(), 0, -1):
             note = files.read_text(self.spark, f"{self._folder(number)}/{_MARKER}")
             if note is not None:
                 return Version(number, self._folder(number), json.loads(note))
@@ -46,16 +47,21 @@ class Versions:
 
     def publish(self, write: Callable[[str], None] | None = None, **note: Any) -> Version:
         """Let ``write`` fill a new folder, then make it the latest version."""
-        number = max(self._numbers(), default=0) + 1
+        number = self._highest_number() + 1
         version = Version(number, self._folder(number), note)
         if write is not None:
             write(version.folder)
         files.write_text(self.spark, f"{version.folder}/{_MARKER}", json.dumps(note))
         return version
 
-    def _numbers(self) -> list[int]:
-        matches = map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.location))
-        return [int(match[1]) for match in matches if match]
+    def _highest_number(self) -> int:
+        """List the folders once and then look only ahead, so that a long stream stays fast."""
+        if not files.exists(self.spark, self._folder(self._highest)):
+            matches = map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.location))
+            self._highest = max((int(match[1]) for match in matches if match), default=0)
+        while files.exists(self.spark, self._folder(self._highest + 1)):
+            self._highest += 1
+        return self._highest
 
     def _folder(self, number: int) -> str:
         return f"{self.location}/v{number:08d}"

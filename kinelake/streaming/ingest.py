@@ -111,7 +111,7 @@ def start_retrain_trigger(
     ledger = RetrainLedger(spark, f"{output_location}/_counter", retrain_after)
 
     def count(batch: DataFrame, _: int) -> None:
-        with ledger.counting(record_counts(batch)) as counted:
+        with ledger.counting(ledger.uncounted(materialize(record_counts(batch)))) as counted:
             if counted.fired:
                 firings.insert_absent(list_firings(counted.uploads, counted.before))
 

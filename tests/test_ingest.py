@@ -63,6 +63,25 @@ def test_a_failed_run_is_completed_by_the_next(spark, tmp_path, locations, step,
     assert_complete(Ingestion(spark, *locations), model_versions)
 
 
+def test_other_input_may_come_between_a_failure_and_its_repeat(spark, tmp_path, locations):
+    failed = deliver(tmp_path / "failed", [windows_body(1, 60)], REQUEST_BODIES)
+    with failing_after(DeviceTable, "append"), pytest.raises(Outage):
+        ingest(spark, failed, *locations)
+
+    other = deliver(tmp_path / "other", [windows_body(2, 50, imei=2)], REQUEST_BODIES)
+    assert tuples(ingest(spark, other, *locations)) == [(2, True, 51, 51, 50, 50, False)]
+    assert tuples(ingest(spark, failed, *locations))[0] == (1, True, 61, 61, 60, 60, True)
+
+
+def test_a_redelivery_does_not_bring_back_a_deleted_device(spark, tmp_path, locations):
+    inbox = deliver(tmp_path / "inbox", [windows_body(1, 2)], REQUEST_BODIES)
+    ingest(spark, inbox, *locations)
+    samples = Ingestion(spark, *locations).store.samples
+    samples.delete_devices(samples.read())
+    ingest(spark, inbox, *locations)
+    assert samples.is_empty()
+
+
 def test_the_counter_carries_over_to_the_next_run(spark, tmp_path, locations):
     ingest(spark, deliver(tmp_path / "monday", BODIES[:2], REQUEST_BODIES), *locations)
     assert Ingestion(spark, *locations).registry.load("forest") is None

@@ -9,6 +9,7 @@ from unittest.mock import MagicMock
 import pytest
 from pyspark.sql import functions as F
 
+from kinelake.operators.first_write import first_per_key
 from kinelake.operators.history import history_windows
 from kinelake.operators.quality import upload_quality
 from kinelake.operators.ranges import slice_ranges
@@ -38,12 +39,13 @@ def plan_of(capsys, configure):
 def one_long_session(spark, configure):
     """A history that is one session of one device, with partitions left as they are hashed."""
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    return spark.range(60_000).select(
+    samples = spark.range(60_000).select(
         F.lit(1).cast("long").alias("imei"),
         *(F.lit(0).alias(name) for name in (*PROFILE, "activity")),
         (F.col("id") * 400).alias("timestamp_ms"),
         *(F.sin("id").cast("float").alias(axis) for axis in AXES),
     )
+    return samples.checkpoint()
 
 
 def largest_share(rows, part=F.spark_partition_id):
@@ -114,6 +116,12 @@ def test_one_long_session_spreads_over_the_tasks(one_long_session, operator):
     assert largest_share(operator(one_long_session)) < 0.25
 
 
+def test_rivals_for_a_key_are_thinned_out_before_the_shuffle(one_long_session, plan_of):
+    first = first_per_key(one_long_session, ["x"], ["timestamp_ms"])
+    _, before_the_shuffle = plan_of(first).split("Exchange")
+    assert "WindowGroupLimit" in before_the_shuffle
+
+
 def test_one_device_spreads_over_the_files(spark, tmp_path, one_long_session):
     table = Table(spark, str(tmp_path), SAMPLES_SPEC)
     table.append(one_long_session)
@@ -129,7 +137,7 @@ def test_many_tickets_for_one_moment_spread_over_the_tasks(spark, one_long_sessi
 def test_a_hot_key_spreads_when_its_lookup_is_too_large(one_long_session, no_broadcasts, plan_of):
     devices = Lookup.of_keys(one_long_session, ["imei"])
     joined = devices.join(one_long_session, spread_by="timestamp_ms")
-    assert "Broadcast" not in plan_of(joined)
+    assert re.search(r"SortMergeJoin \[imei#\w+, _salt#", plan_of(joined))
     assert joined.count() == 60_000 and largest_share(joined) < 0.3
 
 

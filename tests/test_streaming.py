@@ -59,7 +59,7 @@ def rough_ride(spark, tmp_path):
             key=lambda row: (row["received_at"], row[schema.names[0]]),
             reverse=newest_first,
         )
-        early, late = len(rows) // 8, len(rows) * 7 // 8
+        early, late = len(rows) // 8, len(rows) - 1
         for no, delivery in enumerate([rows[:early], rows[early:late], rows[late:] + rows[::2]]):
             inbox = deliver(tmp_path / "inbox", delivery, schema)
             if no == 1:
@@ -91,10 +91,17 @@ def test_ingest_ends_as_the_batch_job_does(spark, odd_dir, tmp_path, rough_ride)
     assert ingestion.registry.load("forest") and ingestion.registry.load("tree")
 
 
-@pytest.mark.parametrize("step", [(Table, "append"), (Versions, "publish")])
-def test_each_firing_is_written_once(spark, odd_dir, output, rough_ride, step):
+@pytest.mark.parametrize(
+    ("step", "call"),
+    [
+        pytest.param((Table, "append"), 1, id="after the entries"),
+        pytest.param((Table, "append"), 2, id="after the firings"),
+        pytest.param((Versions, "publish"), 2, id="after the counter"),
+    ],
+)
+def test_each_firing_is_written_once(spark, odd_dir, output, rough_ride, step, call):
     job = partial(start_retrain_trigger, output_location=output)
-    rough_ride("uploads", job, failing_after(*step), newest_first=False)
+    rough_ride("uploads", job, failing_after(*step, call=call), newest_first=False)
     expected = run_sql(odd_dir, streams_sql.STREAM_RETRAIN_TRIGGER)
     assert expected.num_rows > 1
     assert_same_rows(firings_table(spark, output).read().drop("received_at"), expected)
