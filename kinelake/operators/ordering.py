@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from kinelake.runtime import local_frame, materialize
 from kinelake.schemas import INT, LONG, struct
 
-# A series is handled in blocks of 2**17 ms, a little over two minutes. So a block holds at most
-# 131,072 distinct times, and a year of unbroken recording has 241,000 blocks.
+# A series is handled in blocks of 2**17 positions. As times, that is a little over two minutes.
 BLOCK_BITS = 17
+# A series with more blocks than this, some 200 days of unbroken recording, gets blocks of blocks.
+MAX_BLOCKS_PER_TASK = 2**BLOCK_BITS
 
 
 def block_of(column: str) -> Column:
@@ -27,29 +28,46 @@ def sum_before(value: Column, ordered: WindowSpec) -> Column:
     return F.coalesce(F.sum(value).over(earlier), F.lit(0))
 
 
+def has_long_series(blocks: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether any series has too many blocks, given one row for each, to sort them in one task."""
+    sizes = blocks.groupBy(*keys).count()
+    return not sizes.where(F.col("count") > MAX_BLOCKS_PER_TASK).isEmpty()
+
+
 def in_series_order(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Add ``seq_no``, a row's place in its series from 1, and ``previous``, the prior ``order``.
 
-    ``order`` is an integer column that is unique within a series. Rows are sorted block by block.
-    Only one summary row per block is sorted per series, to tell each block what precedes it.
+    ``order`` is an integer column that is unique within a series. Rows are sorted block by block,
+    and one summary row per block tells it what precedes it.
     """
-    blocked = rows.withColumn("_block", block_of(order))
-    across = Window.partitionBy(*keys).orderBy("_block")
-    preceding = (
-        blocked.groupBy("_block", *keys)
-        .agg(F.count("*").alias("size"), F.max(order).alias("last"))
-        .select(
-            "_block",
-            *keys,
-            sum_before(F.col("size"), across).alias("_rows_before"),
-            F.lag("last").over(across).alias("_last_before"),
-        )
+    scanned = _with_preceding(rows, keys, order, size=F.lit(1), last=F.col(order))
+    return scanned.select(*rows.columns, (F.col("_before") + 1).alias("seq_no"), "previous")
+
+
+def _with_preceding(
+    items: DataFrame, keys: Sequence[str], order: str, *, size: Column, last: Column
+) -> DataFrame:
+    """Add ``_before``, the total ``size`` of earlier items, and the ``previous`` one's ``last``."""
+    blocks = materialize(
+        items.select(*keys, block_of(order).alias("_no"), size.alias("_size"), last.alias("_last"))
+        .groupBy("_no", *keys)
+        .agg(F.sum("_size").alias("_size"), F.max("_last").alias("_last"))
     )
+    if has_long_series(blocks, keys):
+        blocks = _with_preceding(blocks, keys, "_no", size=F.col("_size"), last=F.col("_last"))
+    else:
+        across = Window.partitionBy(*keys).orderBy("_no")
+        blocks = blocks.withColumns(
+            {"_before": sum_before(F.col("_size"), across), "previous": F.lag("_last").over(across)}
+        )
+    outer = blocks.select(F.col("_no").alias("_block"), *keys, "_before", "previous")
+
     within = Window.partitionBy("_block", *keys).orderBy(order)
-    return blocked.join(preceding.hint("shuffle_hash"), ["_block", *keys]).select(
-        *rows.columns,
-        (F.col("_rows_before") + F.row_number().over(within)).alias("seq_no"),
-        F.coalesce(F.lag(order).over(within), F.col("_last_before")).alias("previous"),
+    blocked = items.withColumn("_block", block_of(order))
+    return blocked.join(outer.hint("shuffle_hash"), ["_block", *keys]).select(
+        *items.columns,
+        (F.col("_before") + sum_before(size, within)).alias("_before"),
+        F.coalesce(F.lag(last).over(within), F.col("previous")).alias("previous"),
     )
 
 
@@ -80,9 +98,10 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column]) -> tuple[DataFra
 def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
     """Repeat each row for every integer from ``first`` to ``last``, which must not be smaller.
 
-    The range is walked in strides, so that a very long one never becomes a single huge array.
+    A range is cut into strides, which are spread out before they are filled in. So a very long
+    one is neither a huge array nor the work of a single task.
     """
     stride = 4096
     strides = rows.withColumn("_from", F.explode(F.sequence(first, last, F.lit(stride))))
     values = F.sequence("_from", F.least(F.col("_from") + (stride - 1), last))
-    return strides.withColumn(name, F.explode(values)).drop("_from")
+    return strides.repartition(*strides.columns).withColumn(name, F.explode(values)).drop("_from")

@@ -17,6 +17,7 @@ from kinelake.operators.ordering import (
     BLOCK_BITS,
     block_of,
     explode_range,
+    has_long_series,
     in_series_order,
     sum_before,
 )
@@ -149,8 +150,20 @@ def _cut_at_blocks(sessions: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _stitch(
     pieces: DataFrame, keys: Sequence[str], counts: Sequence[str], gap_ms: int
 ) -> DataFrame:
-    """Number the pieces by session across blocks, and merge those that share a number."""
+    """Merge pieces into sessions, by way of coarser blocks for as long as a series has too many."""
     pieces = materialize(pieces)
+    while has_long_series(pieces.where(F.col("piece_no") == 1), keys):
+        nested = pieces.withColumn("coarse", block_of("block"))
+        merged = _merge_across_blocks(nested, [*keys, "coarse"], counts, gap_ms)
+        renamed = merged.withColumnsRenamed({"coarse": "block", "session_no": "piece_no"})
+        pieces = materialize(renamed.select(*pieces.columns))
+    return _merge_across_blocks(pieces, keys, counts, gap_ms)
+
+
+def _merge_across_blocks(
+    pieces: DataFrame, keys: Sequence[str], counts: Sequence[str], gap_ms: int
+) -> DataFrame:
+    """Number the pieces by session across blocks, and merge those that share a number."""
     series = Window.partitionBy(*keys)
     across = series.orderBy("block")
     continues = ~is_gap(F.lag("session_end").over(across), F.col("session_start"), gap_ms)

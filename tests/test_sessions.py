@@ -92,9 +92,7 @@ def test_the_gap_may_be_longer_than_a_block(spark):
     assert tuples(sessions, "session_start", "n_samples") == [(0, 2), (7 * BLOCK, 1)]
 
 
-@FEW_EXAMPLES
-@given(MANY_SERIES)
-def test_order_within_a_series_ignores_block_boundaries(spark, series):
+def assert_order_matches_plain_python(spark, series):
     ordered = in_series_order(samples_of(spark, *series), ["imei"], "timestamp_ms")
     assert tuples(ordered, "imei", "seq_no", "previous", "timestamp_ms") == [
         (imei, seq_no, *pair)
@@ -103,9 +101,7 @@ def test_order_within_a_series_ignores_block_boundaries(spark, series):
     ]
 
 
-@FEW_EXAMPLES
-@given(MANY_SERIES)
-def test_sessions_match_plain_python(spark, series):
+def assert_sessions_match_plain_python(spark, series):
     columns = "imei session_no session_start session_end n_samples series_sessions series_samples"
     assert tuples(sessionize(samples_of(spark, *series)), *columns.split()) == [
         (imei, no, session[0], session[-1], len(session), len(plain_sessions(times)), len(times))
@@ -114,6 +110,24 @@ def test_sessions_match_plain_python(spark, series):
     ]
 
 
+@FEW_EXAMPLES
+@given(MANY_SERIES)
+def test_order_and_sessions_ignore_block_boundaries(spark, series):
+    assert_order_matches_plain_python(spark, series)
+    assert_sessions_match_plain_python(spark, series)
+
+
+def test_a_series_with_too_many_blocks_is_handled_level_by_level(spark, monkeypatch):
+    monkeypatch.setattr("kinelake.operators.ordering.MAX_BLOCKS_PER_TASK", 4)
+    boundaries = [-(BLOCK**2), 0, BLOCK, BLOCK**2, BLOCK**2 + BLOCK, 5 * BLOCK**2, BLOCK**3]
+    series = [
+        [boundary + offset for boundary in boundaries for offset in offsets]
+        for offsets in ([-900, -200, 200, 700], [-201, 200], [0])
+    ]
+    assert_order_matches_plain_python(spark, series)
+    assert_sessions_match_plain_python(spark, series)
+
+
 @FEW_EXAMPLES
 @given(MANY_SERIES)
 @example([list(range(-BLOCK - 50, 2 * BLOCK, 190))])
