@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -23,10 +24,26 @@ def _check(spark, name: str, data_dir: str) -> None:
     assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, _statement(name)))
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, run a few at a time because each leaves most cores idle."""
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["data"])
+        for item in request.session.items
+        if item.function is test_query_matches_its_sql
+    ]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {
+            (name, data): pool.submit(_check, spark, name, request.getfixturevalue(data))
+            for name, data in selected
+        }
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("data", ["sample_dir", "odd_dir", "empty_dir"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, request, name, data):
-    _check(spark, name, request.getfixturevalue(data))
+def test_query_matches_its_sql(comparisons, name, data):
+    comparisons[name, data].result()
 
 
 @pytest.mark.parametrize(
