@@ -62,5 +62,5 @@ class DerivedHistory:
             lambda: self.sessions.add_samples(arrival.number, inserted, whole_devices=True),
             lambda: self.store.samples.insert_absent(inserted),
         )
-        self.windows.add_samples(arrival.number, inserted, self.store.samples.read(), sessions)
+        self.windows.add_samples(arrival.number, inserted, self.store.samples, sessions)
         self._progress.publish(batch_no=arrival.number)

@@ -4,7 +4,7 @@ A *trial* is one learner on one feature set in one random split. Comparing the f
 1,550 of them. Spark ML fits one model at a time, at about a dozen jobs each, which would be some
 twenty thousand jobs. Here all trials advance together, one job per tree level:
 
-1. The examples of each split are binned once, and hashed into shards of bounded size.
+1. The examples are hashed into shards of bounded size, and binned once for each split.
 2. Each shard counts its training rows by trial, node, feature, bin and label.
 3. Spark adds up the counts per trial, and the best splits follow from the sums.
 
@@ -70,15 +70,13 @@ def score_trials(
     _check(designs, repeats)
 
     n_shards = max(1, math.ceil(examples.count() / examples_per_shard))
-    n_tasks = max(n_shards, spark.sparkContext.defaultParallelism)
+    sides = F.transform(F.sequence(F.lit(1), F.lit(repeats)), lambda no: on_training_side(no))
     sided = (
         examples.withColumn("id", F.xxhash64(*RECORD_KEY))
-        .repartition(n_tasks, "id")
-        .withColumn("split_no", F.explode(F.sequence(F.lit(1), F.lit(repeats))))
-        .withColumn("is_train", on_training_side(F.col("split_no")))
-        .select("split_no", "is_train", "id", "activity", *FEATURES)
+        .repartition(max(n_shards, spark.sparkContext.defaultParallelism), "id")
+        .select("id", sides.alias("sides"), "activity", *FEATURES)
     )
-    shards = _binned_shards(sided, designs[0].n_bins, n_shards, n_tasks).persist()
+    shards = _binned_shards(sided, repeats, designs[0].n_bins, n_shards).persist()
     try:
         grown = spark.sparkContext.broadcast(_grow(shards, n_shards, designs))
         scores = materialize(_scores(shards, designs, grown))
@@ -117,30 +115,45 @@ def _check(designs: Sequence[Design], repeats: int) -> None:
         raise ValueError("Too many trials for one study. Pass fewer feature sets at a time.")
 
 
-def _binned_shards(sided: DataFrame, n_bins: int, n_shards: int, n_tasks: int) -> DataFrame:
-    """One row per split, shard and side, binned at the edges of that split's training side."""
+def _training_edges(sided: DataFrame, n_bins: int) -> dict[int, list[list[float]]]:
+    """Per split, the bin edges of every feature, from the training side alone."""
     all_edges = F.array(*(bin_edges(name, n_bins, accuracy=8 * n_bins) for name in FEATURES))
-    edges = dict(sided.where("is_train").groupBy("split_no").agg(all_edges).collect())
-    no_edges = [[] for _ in FEATURES]
+    training = sided.select(*FEATURES, F.posexplode("sides").alias("index", "is_train"))
+    return dict(training.where("is_train").groupBy(F.col("index") + 1).agg(all_edges).collect())
+
+
+def _binned_shards(sided: DataFrame, repeats: int, n_bins: int, n_shards: int) -> DataFrame:
+    """One row per split, shard and side.
+
+    One task bins a shard for all splits. Only while there are fewer shards than cores is each
+    copied to several *lanes*, which share out the splits.
+    """
+    edges, no_edges = _training_edges(sided, n_bins), [[] for _ in FEATURES]
+    cores = sided.sparkSession.sparkContext.defaultParallelism
+    n_lanes = min(repeats, math.ceil(cores / n_shards))
     schema = to_arrow_schema(_SHARDS)
 
     def pack(key, table):
-        split_no, shard_no = divmod(key[0].as_py(), n_shards)
+        shard_no, lane = divmod(key[0].as_py(), n_lanes)
         # Bagging draws by position, so a recomputed shard must come out in the same order.
         table = table.sort_by("id")
-        columns = zip(FEATURES, edges.get(split_no, no_edges))
-        bins = np.column_stack([np.searchsorted(at, table[name]) for name, at in columns])
-        bins, labels = bins.astype("u1"), table["activity"].to_numpy().astype("u1")
-        is_train = table["is_train"].to_numpy()
-        rows = [
-            (split_no, shard_no, side, bins[mask].tobytes(), labels[mask].tobytes())
-            for side, mask in ((True, is_train), (False, ~is_train))
-            if mask.any()
-        ]
+        labels = table["activity"].to_numpy().astype("u1")
+        sides = np.asarray(table["sides"].combine_chunks().flatten()).reshape(-1, repeats)
+        rows = []
+        for split_no in range(1 + lane, 1 + repeats, n_lanes):
+            columns = zip(FEATURES, edges.get(split_no, no_edges))
+            bins = np.column_stack([np.searchsorted(at, table[name]) for name, at in columns])
+            bins, is_train = bins.astype("u1"), sides[:, split_no - 1]
+            rows += [
+                (split_no, shard_no, side, bins[mask].tobytes(), labels[mask].tobytes())
+                for side, mask in ((True, is_train), (False, ~is_train))
+                if mask.any()
+            ]
         return pa.table([list(column) for column in zip(*rows)], schema)
 
-    unit = (F.col("split_no") * n_shards + F.pmod("id", F.lit(n_shards))).cast("int")
-    dealt = sided.withColumn("unit", unit).repartitionById(n_tasks, "unit")
+    first_unit = F.pmod("id", F.lit(n_shards)).cast("int") * n_lanes
+    copies = sided.withColumn("unit", F.explode(F.sequence(first_unit, first_unit + n_lanes - 1)))
+    dealt = copies.repartitionById(n_shards * n_lanes, "unit")
     return dealt.groupBy("unit").applyInArrow(pack, _SHARDS)
 
 

@@ -23,7 +23,7 @@ from kinelake.runtime import materialize
 from kinelake.schemas import FEATURES, HISTORY_WINDOWS, SESSION_KEY, SESSIONS, WINDOW_KEY
 from kinelake.settings import GAP_MS
 from kinelake.storage.changes import ChangeTable
-from kinelake.storage.table import TableSpec
+from kinelake.storage.table import Table, TableSpec
 
 _SESSIONS = TableSpec(SESSIONS, SESSION_KEY, time="session_start")
 _WINDOWS = TableSpec(HISTORY_WINDOWS, WINDOW_KEY, time="window_start")
@@ -92,11 +92,11 @@ class WindowTable(ChangeTable):
         self.apply(0, materialize(span_features(samples, spans, self.rules)))
 
     def add_samples(
-        self, batch_no: int, inserted: DataFrame, samples: DataFrame, sessions: DataFrame
+        self, batch_no: int, inserted: DataFrame, history: Table | DataFrame, sessions: DataFrame
     ) -> DataFrame:
         """Apply and return the windows that were 'added', 'changed' or 'removed'.
 
-        ``samples`` is the whole history, ``inserted`` included, and ``sessions`` is the result of
+        ``history`` has all samples, ``inserted`` included, and ``sessions`` is the result of
         ``SessionTable.add_samples`` for whole devices. The sessions alone say which windows exist
         now. Features are computed just for new windows and for those next to an inserted sample.
         """
@@ -107,9 +107,7 @@ class WindowTable(ChangeTable):
         suspects = materialize(self._suspects(old, planned, inserted))
 
         wanted = suspects.where("planned")
-        cells = Lookup.of_keys(self._with_cells(wanted), ["imei", "cell"])
-        placed = samples.withColumn("cell", self.rules.cell_of("timestamp_ms"))
-        fresh = span_features(cells.narrow(placed).drop("cell"), window_spans(wanted), self.rules)
+        fresh = span_features(self._samples_near(history, wanted), window_spans(wanted), self.rules)
 
         before, after = F.col("old_n_samples"), F.col("n_samples")
         kind = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
@@ -129,16 +127,23 @@ class WindowTable(ChangeTable):
             "imei", self.rules.cell_of("timestamp_ms").alias("cell"), F.lit(True).alias("busy")
         ).distinct()
         return (
-            self._with_cells(windows)
+            self._with_probes(windows)
             .join(busy.hint("merge"), ["imei", "cell"], "left")
             .where(F.col("planned").isNull() | F.col("old_n_samples").isNull() | F.col("busy"))
             .select(*windows.columns)
             .distinct()
         )
 
-    def _with_cells(self, windows: DataFrame) -> DataFrame:
-        """Each window once for every ``cell`` that it overlaps: one or two."""
-        start = F.col("window_start")
-        end = F.coalesce(F.try_add(start, F.lit(self.rules.window_ms - 1)), start)
-        cells = F.sequence(self.rules.cell_of(start), self.rules.cell_of(end))
-        return windows.withColumn("cell", F.explode(cells))
+    def _samples_near(self, history: Table | DataFrame, windows: DataFrame) -> DataFrame:
+        """Few samples, but among them all of these windows. A table is read only in part."""
+        probes = self._with_probes(windows)
+        samples = history.near(probes) if isinstance(history, Table) else history
+        placed = samples.withColumn("cell", self.rules.cell_of("timestamp_ms"))
+        return Lookup.of_keys(probes, ["imei", "cell"]).narrow(placed).drop("cell")
+
+    def _with_probes(self, windows: DataFrame) -> DataFrame:
+        """Each window with a ``timestamp_ms`` in every day and every ``cell`` that it overlaps."""
+        offsets = [*range(0, self.rules.window_ms, DAY_MS), self.rules.window_ms - 1]
+        times = F.array(*(F.try_add("window_start", F.lit(offset)) for offset in offsets))
+        timed = windows.withColumn("timestamp_ms", F.explode(times))
+        return timed.withColumn("cell", self.rules.cell_of("timestamp_ms"))
