@@ -1,12 +1,15 @@
-"""The ingest and recognition jobs."""
+"""The ingest and recognition jobs. The bodies, broken ones included, are made up."""
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import pytest
 
 from kinelake.jobs import ingest as ingest_module
 from kinelake.jobs.ingest import Ingestion, ingest
 from kinelake.jobs.recognize import recognize
+from kinelake.jobs.validate import Quarantine
 from kinelake.models.registry import ModelRegistry
 from kinelake.schemas import REQUEST_BODIES
 from kinelake.storage.store import DeviceTable
@@ -63,6 +66,14 @@ def test_a_failed_run_is_completed_by_the_next(spark, tmp_path, locations, step,
     assert_complete(Ingestion(spark, *locations), model_versions)
 
 
+def test_a_rejected_body_gets_no_receipt_until_it_is_in_quarantine(spark, tmp_path, locations):
+    inbox = deliver(tmp_path / "inbox", [body(2, "[oops")], REQUEST_BODIES)
+    with patch.object(Quarantine, "set_aside", side_effect=Outage), pytest.raises(Outage):
+        ingest(spark, inbox, *locations)
+    ingest(spark, inbox, *locations)
+    assert tuples(Ingestion(spark, *locations).quarantine.read(), "body") == [("[oops",)]
+
+
 def test_other_input_may_come_between_a_failure_and_its_repeat(spark, tmp_path, locations):
     failed = deliver(tmp_path / "failed", [windows_body(1, 60)], REQUEST_BODIES)
     with failing_after(DeviceTable, "append"), pytest.raises(Outage):
