@@ -29,7 +29,8 @@ class Lookup:
         self.rows = materialize(rows)
         self.keys = list(keys)
         limit = rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(_DEFAULT_BROADCAST_ROWS))
-        self._is_small = self.rows.count() <= int(limit)
+        self.count = self.rows.count()
+        self._is_small = self.count <= int(limit)
 
     @classmethod
     def of_keys(cls, rows: DataFrame, keys: Sequence[str]) -> Lookup:
