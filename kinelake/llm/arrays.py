@@ -115,11 +115,11 @@ def to_binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def eight_bytes(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each position on as one number, with zeros beyond the end."""
     padded = np.concatenate((data, np.zeros(8, np.uint8)))
-    return np.ndarray(len(data), "<u8", padded, strides=(1,))
+    return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of the bytes of each non-empty span."""
+    """A 64-bit hash of the bytes of each span."""
     loads = eight_bytes(data)
     hashes = loads[starts] & _LOW_BYTES[np.minimum(sizes, 8)]
     long = np.flatnonzero(sizes > 8)

@@ -21,6 +21,8 @@ Columns = Mapping[str, np.ndarray | pa.Array | list]
 
 # Text is handled in chunks of about this size, so that a task's memory doesn't follow its input.
 CHUNK_BYTES = 1 << 20
+# What a row counts for besides its text, so that a chunk of tiny texts stays small too.
+_ROW_BYTES = 256
 
 
 def whole_text(name: str = "text") -> Column:
@@ -75,7 +77,8 @@ def map_chunks(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end in row_slices(flat_bytes(batch["text"])[1], chunk_bytes):
+            bounds = flat_bytes(batch["text"])[1] + _ROW_BYTES * np.arange(len(batch) + 1)
+            for start, end in row_slices(bounds, chunk_bytes):
                 yield from as_table(function(batch.slice(start, end - start))).to_batches()
 
     return rows.mapInArrow(run, schema)
@@ -103,7 +106,7 @@ def map_cogroups(
 
 
 def tabulated(spark: SparkSession, schema: str) -> Callable[[Columns], pa.Table]:
-    """A function for tasks that gives their columns the types of ``schema``. None means no rows."""
+    """A function for tasks that gives columns the types of ``schema``. No columns, no rows."""
     _let_workers_import(spark)
     types = to_arrow_schema(StructType.fromDDL(schema))
 
