@@ -46,9 +46,14 @@ def connected_components(
         return map_groups(links.withColumn("rest", F.lit(True)), ["rest"], _finish, schema)
 
     ends = F.array("one", "other")
-    first = F.array_min(F.transform(ends, lambda n: F.struct(F.xxhash64(F.lit(seed), n), n.alias("n"))))
+    first = F.least(
+        *(
+            F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("node"))
+            for end in ("one", "other")
+        )
+    )
     neighbours = links.select(F.explode(ends).alias("node"), first.alias("first"))
-    merged = Lookup(neighbours.groupBy("node").agg(F.min("first")["n"].alias("into")), ["node"])
+    merged = Lookup(neighbours.groupBy("node").agg(F.min("first")["node"].alias("into")), ["node"])
     for end, opposite in (("one", "other"), ("other", "one")):
         renamed = merged.join(links.withColumnRenamed(end, "node"), spread_by=opposite)
         links = renamed.select(F.col("into").alias(end), opposite)
