@@ -42,8 +42,8 @@ class Training:
     max_examples: int = 30_000
     max_bytes: int = 128 << 20
     max_features: int = 5_000
-    min_evidence: float = 6.0
-    penalty: float = 0.1
+    min_evidence: float = 3.0
+    penalty: float = 0.05
     n_steps: int = 400
     step_size: float = 0.2
 
