@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from kinelake.models.trees import LEAF, ROOT, Node, TreeModel
-from kinelake.runtime import local_frame, run_together, scratch_location
+from kinelake.runtime import cached, local_frame, run_together, scratch_location
 from kinelake.schemas import DOUBLE, FEATURES, INT, LONG, STRING, struct
 from kinelake.settings import ACTIVITIES, FOREST, LEARNERS, Learner
 
@@ -55,7 +55,8 @@ def with_vectors(windows: DataFrame) -> DataFrame:
 def fit_models(windows: DataFrame, learners: Sequence[Learner] = LEARNERS) -> Fit:
     """Fit all learners side by side on the same examples. ``windows`` is read twice."""
     spark = windows.sparkSession
-    with _training_set(windows) as (training_set, n_examples):
+    with arranged_examples(windows) as (examples, n_examples):
+        training_set = to_ml_input(examples)
 
         def fit(learner: Learner) -> TreeModel:
             return to_tree_model(spark, learner.name, estimator(learner).fit(training_set))
@@ -67,7 +68,8 @@ def fit_models(windows: DataFrame, learners: Sequence[Learner] = LEARNERS) -> Fi
 def feature_importances(windows: DataFrame, learner: Learner = FOREST) -> DataFrame:
     """Rank the features by their share of the impurity decrease in a freshly fitted model."""
     shares = [0.0] * len(FEATURES)
-    with _training_set(windows) as (training_set, n_examples):
+    with arranged_examples(windows) as (examples, n_examples):
+        training_set = to_ml_input(examples)
         if n_examples:
             shares = estimator(learner).fit(training_set).featureImportances.toArray().tolist()
     ranked = sorted(range(len(FEATURES)), key=lambda index: (-shares[index], index))
@@ -91,13 +93,13 @@ def estimator(learner: Learner) -> DecisionTreeClassifier | RandomForestClassifi
     return RandomForestClassifier(numTrees=learner.n_trees, featureSubsetStrategy="sqrt", **shared)
 
 
-def to_ml_input(windows: DataFrame) -> DataFrame:
+def to_ml_input(windows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The examples as Spark ML takes them. There are three classes even if one doesn't occur."""
     classes = {"ml_attr": {"type": "nominal", "num_vals": len(ACTIVITIES)}}
-    width = {"ml_attr": {"num_attrs": len(FEATURES)}}
-    return with_vectors(windows).select(
-        F.col("label").alias("label", metadata=classes),
-        array_to_vector(F.col("features")).alias("features", metadata=width),
+    width = {"ml_attr": {"num_attrs": len(features)}}
+    return examples_of(windows).select(
+        F.col("activity").cast("double").alias("label", metadata=classes),
+        array_to_vector(F.array(*features)).alias("features", metadata=width),
     )
 
 
@@ -124,7 +126,9 @@ def _renumber(saved: dict[int, Row], node_id: int, node_no: int) -> Iterator[tup
 
 
 @contextmanager
-def _training_set(windows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+def arranged_examples(
+    windows: DataFrame, *, min_partitions: int = _MIN_PARTITIONS
+) -> Iterator[tuple[DataFrame, int]]:
     """The examples in a fixed arrangement, cached for the length of the block, and their number.
 
     The forest draws its samples by position. With rows placed and sorted by content, a partition
@@ -132,14 +136,11 @@ def _training_set(windows: DataFrame) -> Iterator[tuple[DataFrame, int]]:
     """
     examples = examples_of(windows)
     n_examples = examples.count()
-    n_partitions = max(_MIN_PARTITIONS, n_examples // _EXAMPLES_PER_PARTITION)
+    n_partitions = max(min_partitions, n_examples // _EXAMPLES_PER_PARTITION)
     arranged = (
         examples.select(F.xxhash64(*sorted(windows.columns)).alias("place"), "activity", *FEATURES)
         .repartition(n_partitions, "place")
         .sortWithinPartitions("place")
     )
-    training_set = to_ml_input(arranged).persist()
-    try:
-        yield training_set, n_examples
-    finally:
-        training_set.unpersist()
+    with cached(arranged.drop("place")) as rows:
+        yield rows, n_examples
