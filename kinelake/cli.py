@@ -11,8 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kinelake import schemas
 from kinelake.jobs.history import DerivedHistory, backfill_features
-from kinelake.jobs.ingest import ingest
+from kinelake.jobs.ingest import ingest, store_readings
 from kinelake.jobs.recognize import recognize
+from kinelake.jobs.serve import look_up, serve
 from kinelake.jobs.startup import start_up
 from kinelake.jobs.train import load_or_train, train
 from kinelake.jobs.validate import validate
@@ -63,6 +64,8 @@ _ARGUMENTS = {
     "--quarantine": {"required": True, "help": "where unusable bodies go"},
     "--data": {"required": True, "help": "a folder of <table>.parquet files or folders"},
     "--save": {"help": "write the result to this new folder instead of showing its first rows"},
+    "--train-from": {"help": "a store to train the model from, if none can be loaded"},
+    "--uploads": {"help": "a log of decoded uploads to take in"},
     "--namespace": {"help": "the name of the store in the catalog"},
     "--samples": {"help": "existing samples to take over"},
     "--features": {"help": "existing feature records to take over"},
@@ -71,6 +74,7 @@ _ARGUMENTS = {
     "--every": {"help": "keep running, with a batch at this interval, such as '1 minute'"},
     "--max-files": {"type": int, "help": "the most files that one batch takes"},
     "imei": {"type": int, "nargs": "+"},
+    "device": {"type": int, "metavar": "imei"},
     "table": {"choices": ["samples", "features"]},
     "query": {"choices": list(QUERIES), "metavar": "query"},
 }
@@ -140,7 +144,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     ingest(spark, args.input, args.store, args.models, source_format=args.format)
 
 
-@_command("recognize", "--input", "--models", "--output", "--format", "--model")
+@_command("recognize", "--input", "--models", "--output", "--format", "--model", "--train-from")
 def _recognize(spark: SparkSession, args: Namespace) -> None:
     """Answer JSON recognition requests."""
     recognize(
@@ -148,7 +152,8 @@ def _recognize(spark: SparkSession, args: Namespace) -> None:
         args.input,
         args.models,
         args.output,
-        model_name=args.model,
+        store_location=args.train_from,
+        learner=next(learner for learner in LEARNERS if learner.name == args.model),
         source_format=args.format,
     )
 
@@ -174,11 +179,25 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     print(f"{backfill_features(Store(spark, args.store)).count()} records inserted")
 
 
-@_command("update-history", "--input", "--store", "--output")
+@_command("update-history", "--store", "--output", "--uploads")
 def _update_history(spark: SparkSession, args: Namespace) -> None:
-    """Store the readings of decoded uploads, and update the session and window tables."""
-    derived = DerivedHistory(Store(spark, args.store), args.output)
-    derived.add_uploads(scan(spark, args.input, schemas.UPLOADS))
+    """Bring the session and window tables in step with the store, after storing any readings."""
+    opened = Store(spark, args.store)
+    if args.uploads:
+        store_readings(opened, scan(spark, args.uploads, schemas.UPLOADS))
+    DerivedHistory(opened, args.output).catch_up()
+
+
+@_command("look-up", "--store", "table", "device", "--save")
+def _look_up(spark: SparkSession, args: Namespace) -> None:
+    """Read one device's samples or feature records from the store."""
+    _save_or_show(look_up(spark, args.store, args.table, args.device), args.save)
+
+
+@_command("serve", "--input", "--store", "--output", "--uploads")
+def _serve(spark: SparkSession, args: Namespace) -> None:
+    """Answer lookup and deletion tickets, each from the store as it stood on arrival."""
+    serve(spark, args.input, args.store, args.output, upload_location=args.uploads)
 
 
 @_command("delete-devices", "--store", "imei")
@@ -194,20 +213,26 @@ def _truncate(spark: SparkSession, args: Namespace) -> None:
     Store(spark, args.store).tables[args.table].truncate()
 
 
-def _stream_command(name: str, start: Callable[..., StreamingQuery], *locations: str) -> None:
+def _stream_command(
+    name: str, start: Callable[..., StreamingQuery], *locations: str, can_train: bool = False
+) -> None:
     """Register a streaming job that takes the session, the locations and an ``Intake``."""
 
     def run(spark: SparkSession, args: Namespace) -> None:
         places = [getattr(args, location.removeprefix("--")) for location in locations]
-        start(spark, *places, Intake(args.every, args.max_files, args.format)).awaitTermination()
+        options = {"store_location": args.train_from} if can_train else {}
+        intake = Intake(args.every, args.max_files, args.format)
+        start(spark, *places, intake, **options).awaitTermination()
 
     run.__doc__ = _summary(start)
-    _command(name, *locations, "--format", "--every", "--max-files")(run)
+    optional = ["--train-from"] if can_train else []
+    _command(name, *locations, "--format", "--every", "--max-files", *optional)(run)
 
 
+_RECOGNITION = ("--input", "--models", "--output")
 _stream_command("stream-ingest", start_ingest, "--input", "--store", "--models")
-_stream_command("stream-recognize", start_replies, "--input", "--models", "--output")
-_stream_command("stream-labels", start_recognition, "--input", "--models", "--output")
+_stream_command("stream-recognize", start_replies, *_RECOGNITION, can_train=True)
+_stream_command("stream-labels", start_recognition, *_RECOGNITION, can_train=True)
 _stream_command("stream-errors", start_error_tracking, "--input", "--models", "--output")
 _stream_command("stream-samples", start_first_samples, "--input", "--output")
 _stream_command("stream-sessions", start_sessions, "--input", "--output")
@@ -217,8 +242,11 @@ _stream_command("stream-trigger", start_retrain_trigger, "--input", "--output")
 @_command("query", "query", "--data", "--save")
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a data folder."""
-    result = QUERIES[args.query](spark, args.data)
-    if args.save:
-        result.write.parquet(args.save)
+    _save_or_show(QUERIES[args.query](spark, args.data), args.save)
+
+
+def _save_or_show(result: DataFrame, location: str | None) -> None:
+    if location:
+        result.write.parquet(location)
     else:
         result.show(truncate=False)

@@ -76,11 +76,12 @@ def motion_aggregates() -> list[Column]:
 
 
 def mean_peak_interval(is_peak: Column) -> Column:
-    """The feature ``avg_time_peak``, given a flag that is set at most once per time.
-
-    Consecutive steps add up to the last peak time minus the first, so no ordering is needed.
-    """
+    """The feature ``avg_time_peak``, given a flag that is set at most once per time."""
     time = F.when(is_peak, F.col("timestamp_ms"))
-    span = F.max(time).cast("decimal(20,0)") - F.min(time).cast("decimal(20,0)")
-    steps = F.count(time) - 1
-    return F.when(steps > 0, span.cast("double") / steps).otherwise(0.0).alias("avg_time_peak")
+    return peak_interval(F.min(time), F.max(time), F.count(time))
+
+
+def peak_interval(first: Column, last: Column, n_peaks: Column) -> Column:
+    """Consecutive steps add up to the last peak time minus the first, so no order is needed."""
+    span = (last.cast("decimal(20,0)") - first.cast("decimal(20,0)")).cast("double")
+    return F.when(n_peaks > 1, span / (n_peaks - 1)).otherwise(0.0).alias("avg_time_peak")

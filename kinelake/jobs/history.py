@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kinelake.operators.history import STANDARD_RULES, HistoryRules, history_records
-from kinelake.operators.requests import offered_readings
-from kinelake.runtime import materialize, run_together
-from kinelake.schemas import READING_ORDER, SAMPLES
-from kinelake.sources.tables import scan
-from kinelake.storage.derived import SessionTable, WindowTable
+from kinelake.operators.skew import Lookup
+from kinelake.runtime import materialize
+from kinelake.schemas import LONG, SAMPLE_KEY, struct
+from kinelake.storage.derived import HistoryTables
 from kinelake.storage.store import Store
-from kinelake.storage.versions import Versions
+from kinelake.storage.versions import Version, Versions
 
 
 def backfill_features(store: Store, samples: DataFrame | None = None) -> DataFrame:
@@ -24,43 +24,52 @@ def backfill_features(store: Store, samples: DataFrame | None = None) -> DataFra
     return store.features.insert_absent(materialize(history_records(history)), ["activity"])
 
 
-class DerivedHistory:
-    """The session and window tables of a store, kept in step with the samples added through here.
-
-    They are built from the store on first use. If samples are added or deleted in any other way,
-    start again at a new location.
-    """
+class DerivedHistory(HistoryTables):
+    """The session and window tables of a store. They follow the journal of its samples table."""
 
     def __init__(self, store: Store, location: str, rules: HistoryRules = STANDARD_RULES):
-        self.store = store
-        self.sessions = SessionTable(store.spark, f"{location}/sessions", gap_ms=rules.gap_ms)
-        self.windows = WindowTable(store.spark, f"{location}/windows", rules)
-        self._arrivals = Versions(store.spark, f"{location}/arrivals")
+        super().__init__(store.spark, location, rules)
+        self._samples = store.samples
         self._progress = Versions(store.spark, f"{location}/progress")
 
-    def add_uploads(self, uploads: DataFrame) -> None:
-        """Insert the uploads' new readings into the store, and update both tables."""
-        self.catch_up()
-        # Once in the store, these rows can't be told from older ones. So they are saved first.
-        new = self.store.samples.absent(offered_readings(uploads), READING_ORDER)
-        self._arrivals.publish(new.select(*SAMPLES.names).write.parquet)
-        self.catch_up()
-
     def catch_up(self) -> None:
-        """Build the tables if need be, and finish an update that was interrupted."""
-        done = self._progress.latest()
-        if done is None:
-            samples = self.store.samples.read()
-            self.windows.build(samples, self.sessions.build(samples))
-            done = self._progress.publish(batch_no=0)
-        arrival = self._arrivals.latest()
-        if arrival is None or arrival.number == done.note["batch_no"]:
+        """Build the tables, or apply all that was ingested and deleted since the last call.
+
+        Like any writer, this must not run while the store is being changed.
+        """
+        latest = self._progress.latest()
+        note = latest.note if latest else {"batch_no": 0, "position": None, "running": False}
+        batch_no, position, journal = note["batch_no"], note["position"], self._samples.journal
+        if position is None:
+            entries = [journal.latest() or journal.publish()]
+        elif not (entries := journal.after(position)):
             return
-        inserted = scan(self.store.spark, arrival.folder, SAMPLES)
-        sessions, _ = run_together(
-            self.store.spark,
-            lambda: self.sessions.add_samples(arrival.number, inserted, whole_devices=True),
-            lambda: self.store.samples.insert_absent(inserted),
-        )
-        self.windows.add_samples(arrival.number, inserted, self.store.samples, sessions)
-        self._progress.publish(batch_no=arrival.number)
+
+        for table in self.all:
+            # The store may have changed since a failed attempt, so what that logged has to go.
+            if note["running"]:
+                table.fold(before=batch_no)
+            table.fold_if_due(batch_no)
+        self._progress.publish(batch_no=batch_no, position=position, running=True)
+        if position is None:
+            self.build(self._samples.read(), batch_no)
+        else:
+            self._follow(entries, batch_no)
+        self._progress.publish(batch_no=batch_no + 2, position=entries[-1].number, running=False)
+
+    def _follow(self, entries: list[Version], batch_no: int) -> None:
+        """Forget the deleted devices in one batch, and add the new samples in the next.
+
+        An announced change can have failed, so the table itself says what is there.
+        """
+        reader = self.spark.read.schema(struct(imei=LONG, timestamp_ms=LONG))
+        announced = reader.parquet(*(entry.folder for entry in entries))
+        deleted = Lookup.of_keys(announced.where(F.col("timestamp_ms").isNull()), ["imei"])
+        keys = deleted.join(announced, "left_anti", spread_by="timestamp_ms")
+        inserted = self._samples.near(keys).join(keys.hint("merge"), list(SAMPLE_KEY), "left_semi")
+        if deleted.count:
+            for table in self.all:
+                table.remove_owners(batch_no, deleted)
+            inserted = inserted.unionByName(self._samples.of_devices(deleted.rows))
+        inserted = materialize(inserted.select(*SAMPLE_KEY, "activity"))
+        self.add_samples(batch_no + 1, inserted, self._samples)

@@ -1,4 +1,4 @@
-"""Answer recognition requests with a deployed model. Recognition never touches the store."""
+"""Answer recognition requests with a deployed model. Recognition never changes the store."""
 
 from __future__ import annotations
 
@@ -6,21 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from kinelake.jobs.train import model_for_recognition
 from kinelake.models.registry import ModelRegistry
 from kinelake.models.trees import TreeModel, with_prediction
-from kinelake.operators.requests import request_features
-from kinelake.operators.timelines import label_lists
+from kinelake.operators.features import features_per_window
+from kinelake.operators.first_write import without_keys
+from kinelake.operators.requests import request_features, windowed_readings
 from kinelake.runtime import materialize
-from kinelake.schemas import BOOLEAN, INT, LONG, TIMESTAMP, struct
-from kinelake.settings import FOREST, RECOGNITION_ENDPOINT
+from kinelake.schemas import BOOLEAN, INT, LONG, SAMPLES, TIMESTAMP, struct
+from kinelake.settings import FOREST, RECOGNITION_ENDPOINT, Learner
 from kinelake.sources.bodies import decode_bodies, read_bodies
-from kinelake.storage.table import Table, TableSpec
+from kinelake.storage.layout import TableSpec
+from kinelake.storage.table import Table
 
-_REPLIES = TableSpec(
-    struct(body_id=LONG, received_at=TIMESTAMP, accepted=BOOLEAN, activities=ArrayType(INT)),
-    ["body_id"],
-    time="received_at",
+_REPLY = struct(
+    body_id=LONG, received_at=TIMESTAMP, accepted=BOOLEAN, n_windows=LONG, activities=ArrayType(INT)
 )
+_REPLIES = TableSpec(_REPLY, ["body_id"], time="received_at")
 
 
 def recognize(
@@ -29,20 +31,48 @@ def recognize(
     model_location: str,
     output_location: str,
     *,
-    model_name: str = FOREST.name,
+    store_location: str | None = None,
+    learner: Learner = FOREST,
     source_format: str = "parquet",
 ) -> DataFrame:
-    """Write one reply per JSON request that has none yet, and return the table of replies."""
+    """Answer each JSON request that has no final reply yet, and return all replies.
+
+    Given a store, a model that is missing or unreadable is first trained from it and saved.
+    """
     bodies = read_bodies(spark, input_location, RECOGNITION_ENDPOINT, source_format=source_format)
-    model = ModelRegistry(spark, model_location).load(model_name)
-    output = replies_table(spark, output_location)
-    output.insert_absent(materialize(replies(bodies, model)))
+    deployed = model_for_recognition(ModelRegistry(spark, model_location), learner, store_location)
+    output = Replies(spark, output_location)
+    output.answer(bodies, deployed.model)
     return output.read()
 
 
-def replies_table(spark: SparkSession, location: str) -> Table:
-    """The output of recognition, in batches or as a stream: one reply per request."""
-    return Table(spark, location, _REPLIES)
+class Replies:
+    """The output of recognition, in batches or as a stream: one reply per request.
+
+    A reply that is null for want of a model is kept apart, and counts only until the request is
+    offered again with a model in service.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._final = Table(spark, location, _REPLIES)
+        self._waiting = Table(spark, f"{location}/_waiting", _REPLIES)
+
+    def read(self) -> DataFrame:
+        if not self._waiting.periods():
+            return self._final.read()
+        return self._final.read().unionByName(self.unanswered(self._waiting.read()))
+
+    def unanswered(self, bodies: DataFrame) -> DataFrame:
+        """Those of the ``bodies`` that have no final reply."""
+        return without_keys(bodies.dropDuplicates(["body_id"]), self._final.near(bodies), ["body_id"])
+
+    def answer(self, bodies: DataFrame, model: TreeModel | None) -> None:
+        """Reply to the unanswered ones among ``bodies``. The others are not even decoded."""
+        fresh = materialize(replies(self.unanswered(bodies), model))
+        if model is None:
+            self._waiting.insert_absent(fresh.where("accepted"))
+            fresh = fresh.where("NOT accepted")
+        self._final.append(fresh)
 
 
 def label_windows(requests: DataFrame, id_column: str, model: TreeModel | None) -> DataFrame:
@@ -51,16 +81,29 @@ def label_windows(requests: DataFrame, id_column: str, model: TreeModel | None)
 
 
 def replies(bodies: DataFrame, model: TreeModel | None) -> DataFrame:
-    """Per distinct body, the ``activities`` of its windows in time order.
+    """Per distinct body, ``n_windows`` and the ``activities`` of those in time order.
 
     The list is empty for a body that is too short for a window, and null for a rejected body or
     if there is no model.
     """
-    decoded = decode_bodies(bodies).withColumn("accepted", F.col("reason").isNull())
-    requests = materialize(decoded.select("body_id", "received_at", "accepted", "readings"))
-    labels = label_lists(label_windows(requests, "body_id", model), "body_id")
+    # A lone blank reading keeps no window, but it carries a body without readings through.
+    blank = F.array(F.lit(None).cast(SAMPLES))
+    sent = F.when(F.array_size("readings") > 0, F.col("readings")).otherwise(blank)
+    readings = windowed_readings(
+        decode_bodies(bodies).withColumn("readings", sent),
+        "body_id",
+        carried=[F.col("reason").isNull().alias("accepted")],
+        distinct=True,
+    )
+    header = [F.first(name).alias(name) for name in ("received_at", "accepted", "kept")]
+    windows = features_per_window(readings, ["window_start", "body_id"], extra=header)
+    labels = F.collect_list(F.when(F.col("kept"), F.struct("window_start", "predicted")))
     answered = F.col("accepted") & F.lit(model is not None)
-    activities = F.when(answered, F.coalesce("activities", F.array().cast("array<int>")))
-    return requests.join(labels.hint("merge"), "body_id", "left").select(
-        "body_id", "received_at", "accepted", activities.alias("activities")
+    return (
+        with_prediction(windows, model)
+        .groupBy("body_id", "received_at", "accepted")
+        .agg(
+            F.count_if("kept").alias("n_windows"),
+            F.when(answered, F.sort_array(labels)["predicted"]).alias("activities"),
+        )
     )

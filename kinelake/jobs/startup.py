@@ -18,10 +18,12 @@ def start_up(
 ) -> Store:
     """Create the store if it is missing, and take over the rows that exist from before.
 
-    Each table takes them over once. A start that was interrupted is completed by the next, and
-    later starts change nothing, so they can't bring back rows that have been deleted since.
+    Each table takes them over once. A start or a deletion that was interrupted is completed, and
+    beyond that later starts change nothing, so they can't bring back rows that have been deleted.
     """
     store = Store(spark, store_location, namespace)
+    for table in store.tables.values():
+        table.recover()
     markers = {name: f"{store.location}/_{name}_taken_over" for name in store.tables}
     pending = {
         name: rows

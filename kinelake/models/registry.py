@@ -5,8 +5,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from kinelake.models.trees import InvalidModel, TreeModel, models_from_nodes
@@ -18,7 +18,7 @@ from kinelake.storage.versions import Versions
 
 
 class UnreadableModel(RuntimeError):
-    """A model was saved, but can't be loaded."""
+    """A model was saved, but its files are missing or damaged. Failed storage raises otherwise."""
 
 
 @dataclass(frozen=True)
@@ -44,7 +44,7 @@ class ModelRegistry:
 
     def save(self, *models: TreeModel) -> None:
         """Put each model in the place of the earlier one of its name."""
-        if files.holds_data_files(self.spark, self.location):
+        if files.data_files(self.spark, self.location):
             raise ValueError(f"{self.location} is a plain node table. Save to a folder of its own.")
 
         def publish(model: TreeModel) -> None:
@@ -61,7 +61,7 @@ class ModelRegistry:
         """The newest model with its version. It is read again only when the version changes."""
         try:
             self._loaded[name] = self._refresh(name, self._loaded.get(name, Deployment()))
-        except (PySparkException, Py4JJavaError, ValueError) as error:
+        except ValueError as error:
             raise UnreadableModel(f"Can't load model {name!r} from {self.location}.") from error
         return self._loaded[name]
 
@@ -73,7 +73,7 @@ class ModelRegistry:
         return scan(self.spark, latest.folder, MODEL_NODES)
 
     def _refresh(self, name: str, held: Deployment) -> Deployment:
-        if files.holds_data_files(self.spark, self.location):
+        if files.data_files(self.spark, self.location):
             model = self._read(self.location).get(name)
             return Deployment(model, 0) if model else Deployment()
         latest = self._versions(name).latest()
@@ -87,7 +87,14 @@ class ModelRegistry:
         return Deployment(model, latest.number)
 
     def _read(self, location: str) -> dict[str, TreeModel]:
-        return models_from_nodes(scan(self.spark, location, MODEL_NODES))
+        """Fetch first and decode from memory, so that an outage can't pass for damage."""
+        paths = files.data_files(self.spark, location)
+        contents = [files.read_bytes(self.spark, path) or b"" for path in paths]
+        try:
+            nodes = pa.concat_tables(pq.ParquetFile(pa.py_buffer(one)).read() for one in contents)
+        except (OSError, pa.ArrowInvalid) as error:
+            raise InvalidModel(f"{location} holds no sound Parquet files.") from error
+        return models_from_nodes(nodes)
 
     def _versions(self, name: str) -> Versions:
         return self._saved.setdefault(name, Versions(self.spark, f"{self.location}/{name}"))

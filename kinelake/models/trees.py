@@ -13,6 +13,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +24,6 @@ from kinelake.settings import ACTIVITIES
 
 LEAF = -1
 ROOT = 1
-# Models are compiled into the query, so their size is checked. Ten full trees of depth 9 have
-# 10,230 nodes.
-MAX_NODES = 100_000
 
 
 class InvalidModel(ValueError):
@@ -105,11 +103,12 @@ def leaf_of(model: TreeModel | None) -> Column:
     return model.leaves()[0] if model else F.lit(None).cast("long")
 
 
-def models_from_nodes(nodes: DataFrame) -> dict[str, TreeModel]:
-    """The models of a node table, by name."""
-    rows = nodes.select(*MODEL_NODES.names).take(MAX_NODES + 1)
-    if len(rows) > MAX_NODES:
-        raise InvalidModel(f"The node table has more than {MAX_NODES} rows.")
+def models_from_nodes(nodes: DataFrame | pa.Table) -> dict[str, TreeModel]:
+    """The models of a node table, by name. Its size follows the learner, never the examples."""
+    if isinstance(nodes, DataFrame):
+        rows = nodes.select(*MODEL_NODES.names).collect()
+    else:
+        rows = [tuple(map(row.get, MODEL_NODES.names)) for row in nodes.to_pylist()]
     if any(None in tuple(row) for row in rows):
         raise InvalidModel("The node table has missing values.")
     models: dict[str, dict[int, dict[int, Node]]] = defaultdict(lambda: defaultdict(dict))

@@ -57,14 +57,19 @@ def explode_readings(
     id_column: str,
     fields: Sequence[str] = tuple(SAMPLES.names),
     per_request: Sequence[Column] = (),
+    *,
+    distinct: bool = False,
 ) -> DataFrame:
     """One row per reading of each distinct request, with its list position ``pos``.
 
     Rows have the id, ``received_at``, the ``per_request`` columns, ``pos`` and the ``fields``.
+    Requests that are known to be ``distinct`` are not compared again.
     """
     lists = requests.select(
         id_column, "received_at", *per_request, *(f"readings.{field}" for field in fields)
-    ).dropDuplicates([id_column])
+    )
+    if not distinct:
+        lists = lists.dropDuplicates([id_column])
     header = [name for name in lists.columns if name not in fields]
     return lists.select(
         *header, F.posexplode(F.arrays_zip(*fields)).alias("pos", "reading")
@@ -90,11 +95,13 @@ def windowed_readings(
     fields: Sequence[str] = _MOTION_FIELDS,
     *,
     windowing: Windowing = STANDARD_WINDOWS,
+    carried: Sequence[Column] = (),
+    distinct: bool = False,
 ) -> DataFrame:
     """The readings with their ``window_start`` and whether that window is ``kept``.
 
     A request is one series, described by its first list element: the wearer's columns come from
-    there, and ``head_ms`` is that element's time.
+    there, and ``head_ms`` is that element's time. More of its columns can be ``carried`` along.
     """
     times = sent_values("timestamp_ms")
     per_request = [
@@ -102,8 +109,10 @@ def windowed_readings(
         _head("timestamp_ms").alias("head_ms"),
         F.array_min(times).alias("first_ms"),
         F.array_max(times).alias("last_ms"),
+        *carried,
     ]
-    return windowing.assign(explode_readings(requests, id_column, fields, per_request))
+    readings = explode_readings(requests, id_column, fields, per_request, distinct=distinct)
+    return windowing.assign(readings)
 
 
 def request_features(
@@ -112,11 +121,13 @@ def request_features(
     *,
     windowing: Windowing = STANDARD_WINDOWS,
     peaks: PeakRule = PEAKS_ON_TRUNCATED_X,
+    distinct: bool = False,
 ) -> DataFrame:
     """One row per kept window with its features, and the request's arrival time and wearer."""
-    readings = windowed_readings(requests, id_column, windowing=windowing).where("kept")
+    readings = windowed_readings(requests, id_column, windowing=windowing, distinct=distinct)
+    kept = readings.where("kept")
     header = [F.first(name).alias(name) for name in ("received_at", *WEARER, "head_ms")]
-    return features_per_window(readings, ["window_start", id_column], peaks=peaks, extra=header)
+    return features_per_window(kept, ["window_start", id_column], peaks=peaks, extra=header)
 
 
 def feature_records(
@@ -124,9 +135,12 @@ def feature_records(
     *,
     windowing: Windowing = STANDARD_WINDOWS,
     peaks: PeakRule = PEAKS_ON_TRUNCATED_X,
+    distinct: bool = False,
 ) -> DataFrame:
     """The rows that uploads offer to the feature table, with ``received_at`` and ``upload_id``."""
-    windows = request_features(uploads, "upload_id", windowing=windowing, peaks=peaks)
+    windows = request_features(
+        uploads, "upload_id", windowing=windowing, peaks=peaks, distinct=distinct
+    )
     stamped = _with_stamps(windows, _counted_stamp(windowing), windowing)
     return stamped.select(*UPLOAD_ORDER, *RECORDS.names)
 

@@ -16,6 +16,8 @@ _DEFAULT_BROADCAST_ROWS = 1_000_000
 
 # Even a key that held all rows would be split into no more parts than this.
 _MAX_PARTS = 4096
+# The 64-bit words of the bitmap in ``narrow``. Only those with a bit set are broadcast.
+_BITMAP_WORDS = 2**20
 
 
 class Lookup:
@@ -52,11 +54,19 @@ class Lookup:
         salted = with_salt(rows, _salt(spread_by, n_parts))
         return salted.join(copies.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
 
-    def narrow(self, rows: DataFrame) -> DataFrame:
-        """Keep only the rows with a matching key if that needs no shuffle, and else all of them."""
-        if not self._is_small:
-            return rows
-        return rows.join(F.broadcast(self.rows), self.keys, "left_semi").select(*rows.columns)
+
+def narrow(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows whose key is among the ``wanted``, and a few others, without shuffling them.
+
+    The wanted keys set bits in a bitmap of fixed size, so the broadcast is bounded however many
+    they are. A million of them let 1.5% of the other keys through, and ten million 14%.
+    """
+    hashed = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
 def with_group_aggregates(

@@ -1,4 +1,4 @@
-"""Turn windows with a ``predicted`` label into replies, timelines and reports."""
+"""Turn windows with a ``predicted`` label into timelines and reports."""
 
 from __future__ import annotations
 
@@ -18,12 +18,6 @@ def number_windows(windows: DataFrame, id_column: str) -> DataFrame:
     return windows.withColumn("window_no", F.row_number().over(ordered) - 1)
 
 
-def label_lists(windows: DataFrame, id_column: str) -> DataFrame:
-    """Per request, ``activities``: the labels of its windows in time order."""
-    in_order = F.sort_array(F.collect_list(F.struct("window_start", "predicted")))
-    return windows.groupBy(id_column).agg(in_order["predicted"].alias("activities"))
-
-
 def activity_runs(windows: DataFrame, id_column: str, *, window_ms: int = WINDOW_MS) -> DataFrame:
     """One row per longest stretch of touching windows of a request that share a label."""
     ordered = Window.partitionBy(id_column).orderBy("window_start")

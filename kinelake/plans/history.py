@@ -25,7 +25,7 @@ from kinelake.schemas import (
     SESSIONS,
 )
 from kinelake.sources.tables import read_table
-from kinelake.storage.derived import SessionTable, WindowTable
+from kinelake.storage.derived import HistoryTables, SessionTable
 from kinelake.storage.store import SAMPLES_SPEC
 
 
@@ -105,17 +105,11 @@ def update_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def update_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a table of history features, merge the uploads into it, and return what changed."""
     samples = _samples(spark, data_dir)
-    sessions = SessionTable(spark, scratch_location(spark, "sessions"))
-    windows = WindowTable(spark, scratch_location(spark, "windows"))
-    old_sessions, inserted = run_together(
-        spark, lambda: sessions.build(samples), lambda: _new_readings(spark, data_dir)
-    )
-    _, new_sessions = run_together(
-        spark,
-        lambda: windows.build(samples, old_sessions),
-        lambda: sessions.add_samples(1, inserted, whole_devices=True),
+    tables = HistoryTables(spark, scratch_location(spark, "history"))
+    _, inserted = run_together(
+        spark, lambda: tables.build(samples), lambda: _new_readings(spark, data_dir)
     )
-    return windows.add_samples(1, inserted, samples.unionByName(inserted), new_sessions)
+    return tables.add_samples(1, inserted, samples.unionByName(inserted))
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +119,6 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def _new_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded readings that the stored samples would accept."""
     readings = offered_readings(read_table(spark, data_dir, "uploads"))
-    held = SAMPLES_SPEC.narrow(_samples(spark, data_dir), SAMPLES_SPEC.footprint(readings))
+    held = SAMPLES_SPEC.narrow(_samples(spark, data_dir), readings)
     new = without_keys(first_per_key(readings, SAMPLE_KEY, READING_ORDER), held, SAMPLE_KEY)
     return materialize(new.select(*SAMPLES.names))

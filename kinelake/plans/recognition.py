@@ -31,7 +31,7 @@ def recognize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
         table_location(data_dir, "model_nodes"),
         scratch_location(spark, "replies"),
     )
-    return replies.drop("received_at")
+    return replies.drop("received_at", "n_windows")
 
 
 def recognize_with_tree(spark: SparkSession, data_dir: str) -> DataFrame:

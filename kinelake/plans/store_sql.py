@@ -61,6 +61,42 @@ DELETE_DEVICE_SAMPLES = """
     FULL JOIN (SELECT DISTINCT imei, true AS named FROM store_requests
                WHERE kind = 'delete' AND imei IS NOT NULL) USING (imei)"""
 
+# Every sample that is ever stored, with the deletions of its device before it as its ``epoch``.
+SAMPLE_VERSIONS = f"""
+    SELECT * FROM (
+        SELECT *, 0 AS epoch FROM stored_samples
+        UNION ALL BY NAME
+        SELECT *, (SELECT count(DISTINCT ticket_id) FROM store_requests d
+                   WHERE d.kind = 'delete' AND d.imei = r.imei
+                     AND d.received_at < r.received_at) AS epoch
+        FROM ({sql.UPLOAD_READINGS}) r)
+    QUALIFY row_number() OVER (
+        PARTITION BY imei, timestamp_ms, epoch ORDER BY received_at NULLS FIRST, id, pos) = 1"""
+
+SERVE_STORE_REQUESTS = f"""
+    WITH tickets AS (
+        SELECT *, (SELECT count(DISTINCT ticket_id) FROM store_requests d
+                   WHERE d.kind = 'delete' AND d.imei = t.imei
+                     AND (d.received_at, d.ticket_id) < (t.received_at, t.ticket_id)) AS epoch
+        FROM (SELECT DISTINCT * FROM store_requests) t),
+    matches AS (
+        SELECT ticket_id, id, timestamp_ms AS time,
+               sqrt(x::DOUBLE ** 2 + y::DOUBLE ** 2 + z::DOUBLE ** 2) AS magnitude
+        FROM tickets t JOIN ({SAMPLE_VERSIONS}) s USING (imei, epoch)
+        WHERE (id IS NULL OR s.received_at <= t.received_at)
+          AND (kind IN ('get_samples', 'delete')
+               OR kind = 'get_times' AND s.activity = t.activity
+               OR kind = 'get_range' AND from_ms <= timestamp_ms AND timestamp_ms < to_ms)
+        UNION ALL
+        SELECT ticket_id, id, timestamp_start, resultant
+        FROM tickets t
+        JOIN (FROM stored_features UNION ALL BY NAME ({sql.new_records(sql.UPLOAD_RECORDS)})) r
+        USING (imei)
+        WHERE (id IS NULL OR r.received_at <= t.received_at) AND kind = 'get_features')
+    SELECT ticket_id, kind, imei, count(time) AS n_rows, count(id) AS n_uploaded,
+           min(time) AS first_ms, max(time) AS last_ms, avg(magnitude) AS mean_magnitude
+    FROM tickets LEFT JOIN matches USING (ticket_id) GROUP BY ALL"""
+
 TRUNCATE_STORE_TABLES = """
     SELECT stage_no, table_name, if(list_contains(emptied, stage_no), 0, n) AS n_rows,
            n_rows = 0 AS is_empty, n_columns

@@ -7,17 +7,17 @@ from pyspark.sql import functions as F
 
 from kinelake.functions.labels import majority, vote_columns
 from kinelake.jobs.ingest import store_readings, store_records
-from kinelake.jobs.recognize import label_windows
-from kinelake.jobs.train import fit_and_save, train
-from kinelake.models.evaluation import count_errors, with_predictions
+from kinelake.jobs.recognize import label_windows, recognize
+from kinelake.jobs.train import fit_and_save, train, training_windows
+from kinelake.models.evaluation import count_errors, error_counts, with_predictions
 from kinelake.models.training import examples_of, feature_importances
 from kinelake.models.trees import TreeModel, leaf_of, with_prediction, with_votes
 from kinelake.operators.history import history_windows
 from kinelake.plans.inputs import deployed_models, new_registry, new_store
-from kinelake.runtime import local_frame, materialize, run_together
+from kinelake.runtime import local_frame, materialize, run_together, scratch_location
 from kinelake.schemas import HISTORY_WINDOWS, LONG, RECORD_KEY, STRING, WINDOW_KEY, struct
 from kinelake.settings import FOREST, TREE, Learner
-from kinelake.sources.tables import read_table
+from kinelake.sources.tables import read_table, table_location
 
 _COMPARISON = struct(
     model_name=STRING, n_examples=LONG, n_new_examples=LONG, old_wrong=LONG, new_wrong=LONG
@@ -72,6 +72,27 @@ def cold_start_recognition(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recognize_or_train(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every JSON request with no model saved, so that the job trains one from the store."""
+    store, registry = new_store(spark, data_dir, "samples", "features"), new_registry(spark)
+    replies = recognize(
+        spark,
+        table_location(data_dir, "request_bodies"),
+        registry.location,
+        scratch_location(spark, "replies"),
+        store_location=store.location,
+    )
+    source, windows = training_windows(store)
+    fit = error_counts(windows, {"forest": registry.load(FOREST.name)}).first()
+    return replies.drop("received_at").withColumns(
+        {
+            "source": F.lit(source),
+            "n_examples": F.lit(fit.n_windows).cast("long"),
+            "n_wrong": F.lit(fit.forest_wrong).cast("long"),
+        }
+    )
+
+
 def refresh_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the uploads, replace the deployed models with fresh ones, and compare their errors."""
     store, registry = new_store(spark, data_dir, "features"), new_registry(spark, data_dir)

@@ -52,6 +52,14 @@ _FEATURES = dict.fromkeys(FEATURES, DOUBLE)
 SAMPLES = struct(_WEARER, timestamp_ms=LONG, **_AXES)
 RECORDS = struct(_WEARER, **_FEATURES, timestamp_start=LONG, timestamp_stop=LONG)
 SESSIONS = struct(imei=LONG, activity=INT, session_start=LONG, session_end=LONG, n_samples=LONG)
+SERIES_TOTALS = struct(
+    imei=LONG,
+    activity=INT,
+    series_sessions=LONG,
+    series_samples=LONG,
+    unsettled_starts=T.ArrayType(LONG),
+    shelf=LONG,
+)
 HISTORY_WINDOWS = struct(imei=LONG, activity=INT, window_start=LONG, n_samples=LONG, **_FEATURES)
 
 # A reading as phones send it: a sample whose time field is named ``timestamp``.

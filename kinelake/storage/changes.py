@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,37 +10,47 @@ from pyspark.sql import functions as F
 
 from kinelake.operators.first_write import first_per_key, without_keys
 from kinelake.operators.skew import Lookup
-from kinelake.runtime import materialize
+from kinelake.runtime import local_frame, materialize
 from kinelake.schemas import BOOLEAN, LONG, struct
-from kinelake.storage.table import Table, TableSpec
+from kinelake.storage.layout import Layout, TableSpec
+from kinelake.storage.table import Table
+from kinelake.storage.versions import Versions
+
+# How many batches a log may hold before ``fold_if_due`` folds it.
+FOLD_EVERY_SETTING = "spark.kinelake.foldEveryBatches"
+_DEFAULT_FOLD_EVERY = 16
 
 
 class ChangeTable:
-    """A table that is kept as a log of numbered changes, of which the latest per key counts.
+    """A snapshot per period, and a log of numbered changes since. The latest per key counts.
 
     A batch costs what it changes, however late its data is, and no file is rewritten. Batch ``n``
     works from the table as it was before ``n``. Repeating it after a failure therefore logs the
     same changes again, and reading collapses them.
+
+    Folding writes new snapshots of just the periods that have changed, and starts an empty log.
+    Folders that the latest fold doesn't name are never read again.
     """
 
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec):
+        self.spark = spark
+        self.location = location
         self.spec = spec
-        logged = struct(spec.schema, _batch_no=LONG, _removed=BOOLEAN)
-        self._log = Table(spark, location, replace(spec, schema=logged))
+        self._logged = replace(spec, schema=struct(spec.schema, _batch_no=LONG, _removed=BOOLEAN))
+        self._folds = Versions(spark, f"{location}/_folds")
+        self._open()
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self._resolve(self._log.read(), None)
-
-    def of_owners(self, rows: DataFrame, *, before: int) -> DataFrame:
-        """All that the owners of ``rows`` had in the table before a batch."""
-        owners = Lookup.of_keys(rows, [self.spec.owner])
-        log = owners.join(self._log.read(), "left_semi", spread_by=self.spec.time)
-        return self._resolve(log, before)
+        """The current rows. Only periods with unfolded changes are shuffled."""
+        self._open()
+        changed = set(self._log.periods())
+        settled = self._snapshots(self._homes.keys() - changed).select(*self.spec.schema.names)
+        return settled.unionByName(self._resolve(self._entries(changed), None))
 
     def near(self, rows: DataFrame, *, before: int) -> DataFrame:
         """As ``Table.near``, on the table as it was before a batch."""
-        return self._resolve(self._log.near(rows), before)
+        entries = self._log.layout.near(rows, self._entries) if self._homes else self._log.near(rows)
+        return self._resolve(entries, before)
 
     def apply(self, batch_no: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Add or replace ``rows``, and take out the other keys of the ``removed`` rows."""
@@ -55,8 +66,59 @@ class ChangeTable:
         self.apply(batch_no, new)
         return new
 
-    def _resolve(self, log: DataFrame, before: int | None) -> DataFrame:
+    def remove_owners(self, batch_no: int, owners: Lookup) -> None:
+        """Take out all rows of some owners. This scans every period."""
+        entries = self._entries({*self._homes, *self._log.periods()})
+        theirs = self._resolve(owners.join(entries, "left_semi", spread_by=self.spec.time), batch_no)
+        self.apply(batch_no, theirs.limit(0), removed=materialize(theirs))
+
+    def fold(self, *, before: int) -> None:
+        """Make the batches before this one final. What later ones have logged is discarded."""
+        changed = self._log.periods()
+        current = self._resolve(self._entries(changed), before)
+        rows = current.withColumns({"_batch_no": F.lit(before - 1), "_removed": F.lit(False)})
+        self._folds.publish(
+            self._log.layout.writer(rows).parquet,
+            before=before,
+            period_days=self._log.layout.period_days,
+            older=[home for home in self._homes.items() if home[0] not in changed],
+        )
+        self._open()
+
+    def fold_if_due(self, batch_no: int) -> None:
+        """Call this as a batch begins, when all earlier ones are known to have finished."""
+        every = int(self.spark.conf.get(FOLD_EVERY_SETTING, str(_DEFAULT_FOLD_EVERY)))
+        if batch_no - self._folded_before >= every:
+            self.fold(before=batch_no)
+
+    def _open(self) -> None:
+        """Find the current log, and for each period the fold that holds its snapshot."""
+        fold = self._folds.latest()
+        if fold is None:
+            self._log = Table(self.spark, self.location, self._logged)
+            self._homes, self._folded_before = {}, 0
+        else:
+            layout = Layout(self._logged, fold.note["period_days"])
+            self._log = Table(self.spark, f"{fold.folder}/_log", self._logged, layout)
+            written = Table(self.spark, fold.folder, self._logged, layout).periods()
+            self._homes = dict(fold.note["older"]) | dict.fromkeys(written, fold.number)
+            self._folded_before = fold.note["before"]
+
+    def _snapshots(self, periods: Collection[int]) -> DataFrame:
+        folders = [
+            "/".join([self._folds.folder(fold_no), *self._log.layout.levels(period)])
+            for period, fold_no in self._homes.items()
+            if period in periods
+        ]
+        if not folders:
+            return local_frame(self.spark, [], self._logged.schema)
+        return self.spark.read.schema(self._logged.schema).parquet(*folders)
+
+    def _entries(self, periods: Collection[int]) -> DataFrame:
+        return self._snapshots(periods).unionByName(self._log.read(periods))
+
+    def _resolve(self, entries: DataFrame, before: int | None) -> DataFrame:
         if before is not None:
-            log = log.where(F.col("_batch_no") < before)
-        latest = first_per_key(log, self.spec.key, [F.desc("_batch_no")])
+            entries = entries.where(F.col("_batch_no") < before)
+        latest = first_per_key(entries, self.spec.key, [F.desc("_batch_no")])
         return latest.where(~F.col("_removed")).select(*self.spec.schema.names)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinelake.functions.time import DAY_MS, floor_div
@@ -18,15 +18,29 @@ from kinelake.operators.history import (
     window_spans,
 )
 from kinelake.operators.sessions import extend_sessions, sessionize
-from kinelake.operators.skew import Lookup
-from kinelake.runtime import materialize
-from kinelake.schemas import FEATURES, HISTORY_WINDOWS, SESSION_KEY, SESSIONS, WINDOW_KEY
+from kinelake.operators.skew import Lookup, narrow
+from kinelake.runtime import materialize, run_together
+from kinelake.schemas import (
+    FEATURES,
+    HISTORY_WINDOWS,
+    SAMPLE_KEY,
+    SERIES_KEY,
+    SERIES_TOTALS,
+    SESSION_KEY,
+    SESSIONS,
+    WINDOW_KEY,
+)
 from kinelake.settings import GAP_MS
 from kinelake.storage.changes import ChangeTable
-from kinelake.storage.table import Table, TableSpec
+from kinelake.storage.layout import TableSpec
+from kinelake.storage.table import Table
+from kinelake.storage.versions import Versions
 
 _SESSIONS = TableSpec(SESSIONS, SESSION_KEY, time="session_start")
 _WINDOWS = TableSpec(HISTORY_WINDOWS, WINDOW_KEY, time="window_start")
+# A series has no time to be partitioned by, so a hash of its device picks one of so many days.
+_SERIES = TableSpec(SERIES_TOTALS, SERIES_KEY, time="shelf")
+_N_SHELVES = 256
 
 
 class SessionTable(ChangeTable):
@@ -35,38 +49,44 @@ class SessionTable(ChangeTable):
     def __init__(self, spark: SparkSession, location: str, *, gap_ms: int = GAP_MS):
         super().__init__(spark, location, _SESSIONS)
         self.gap_ms = gap_ms
+        self._longest = Versions(spark, f"{location}/_longest")
 
-    def build(self, samples: DataFrame) -> DataFrame:
-        """Fill the empty table as batch 0, and return the sessions with their series' totals."""
+    def build(self, samples: DataFrame, batch_no: int = 0) -> DataFrame:
+        """Fill the empty table, and return the sessions with their series' totals."""
         sessions = materialize(sessionize(samples, gap_ms=self.gap_ms))
-        self.apply(0, sessions)
+        self.apply(batch_no, sessions)
         return sessions
 
-    def around(self, samples: DataFrame, *, before: int) -> DataFrame:
-        """Few sessions, but among them all that ``samples`` could join, as before a batch.
+    def apply(self, batch_no: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
+        n_days = floor_div(F.col("session_end"), DAY_MS) - self.spec.day()
+        longest = rows.agg(F.max(n_days)).first()[0] or 0
+        if longest > self._longest_days():
+            self._longest.publish(days=longest)
+        super().apply(batch_no, rows, removed)
+
+    def around(self, samples: DataFrame, *, before: int, margin_ms: int = 0) -> DataFrame:
+        """Few sessions, but among them all within a gap or a margin of ``samples``.
 
-        A session only ever grows. So if one of its logged versions is near a sample, the latest
-        is too, and the log can be narrowed before it is shuffled.
+        Sessions are filed by their start, so this looks back as far as the longest has lasted.
         """
-        margin = math.ceil(self.gap_ms / DAY_MS)
-        first_day, last_day = self.spec.day(), floor_div(F.col("session_end"), DAY_MS)
-        days = F.explode(F.sequence(first_day - margin, last_day + margin))
-        near = self.spec.footprint(samples.withColumnRenamed("timestamp_ms", self.spec.time)).join(
-            self._log.read().withColumn("_day", days), "left_semi", spread_by=self.spec.time
-        )
-        return self._resolve(near, before)
+        margin = math.ceil(max(self.gap_ms, margin_ms) / DAY_MS)
+        days = samples.groupBy("imei", floor_div(F.col("timestamp_ms"), DAY_MS))
+        shifts = F.sequence(F.lit(-self._longest_days() - margin).cast("long"), F.lit(margin))
+        shifted = days.agg(F.min("timestamp_ms").alias("time")).withColumn("by", F.explode(shifts))
+        moved = F.try_add("time", F.col("by") * DAY_MS)
+        limit = F.when(F.col("by") > 0, 2**63 - 1).otherwise(-(2**63))
+        return self.near(shifted.withColumn(self.spec.time, F.coalesce(moved, limit)), before=before)
 
     def add_samples(
-        self, batch_no: int, inserted: DataFrame, *, whole_devices: bool = False
+        self, batch_no: int, inserted: DataFrame, old: DataFrame | None = None
     ) -> DataFrame:
         """Replace the sessions that new samples extend or bridge, and add those that they open.
 
-        Returns the sessions around the samples, as ``extend_sessions`` describes them. The touched
-        ones have a ``change``: 'new', 'grown' or 'merged'. With ``whole_devices``, all sessions of
-        the devices concerned are returned, and only then do series totals cover the whole series.
+        Returns what has become of the ``old`` sessions, by default those around the samples, as
+        ``extend_sessions`` describes it. Touched ones have a ``change``: 'new', 'grown' or 'merged'.
         """
-        read_old = self.of_owners if whole_devices else self.around
-        old = materialize(read_old(inserted, before=batch_no))
+        if old is None:
+            old = materialize(self.around(inserted, before=batch_no))
         n_old = F.col("n_old_sessions")
         kind = F.when(n_old == 0, "new").when(n_old == 1, "grown").otherwise("merged")
         sessions = materialize(
@@ -78,59 +98,112 @@ class SessionTable(ChangeTable):
         self.apply(batch_no, touched, removed=without_keys(old, sessions, SESSION_KEY))
         return sessions
 
+    def _longest_days(self) -> int:
+        noted = self._longest.latest()
+        return noted.note["days"] if noted else 0
+
+
+class HistoryTables:
+    """The ``sessions`` and feature ``windows`` of a history. An update stays near its samples.
 
-class WindowTable(ChangeTable):
-    """The feature windows of the history. An update computes only those that can have changed."""
+    Which windows a session yields depends on its whole series: on whether that has enough samples,
+    and more than one session. So the totals of each series are kept too. While either could still
+    change, the series has few sessions, and lists their starts for a later update to find them.
+    """
 
     def __init__(self, spark: SparkSession, location: str, rules: HistoryRules = STANDARD_RULES):
-        super().__init__(spark, location, _WINDOWS)
+        self.spark = spark
         self.rules = rules
-
-    def build(self, samples: DataFrame, sessions: DataFrame) -> None:
-        """Fill the empty table as batch 0, given the result of ``SessionTable.build``."""
-        spans = session_spans(sessions, self.rules)
-        self.apply(0, materialize(span_features(samples, spans, self.rules)))
+        self.sessions = SessionTable(spark, f"{location}/sessions", gap_ms=rules.gap_ms)
+        self.windows = ChangeTable(spark, f"{location}/windows", _WINDOWS)
+        self._series = ChangeTable(spark, f"{location}/series", _SERIES)
+
+    @property
+    def all(self) -> tuple[ChangeTable, ...]:
+        return self.sessions, self.windows, self._series
+
+    def build(self, samples: DataFrame, batch_no: int = 0) -> None:
+        """Fill the empty tables."""
+        sessions = self.sessions.build(samples, batch_no)
+        windows = span_features(samples, session_spans(sessions, self.rules), self.rules)
+        run_together(
+            self.spark,
+            lambda: self.windows.apply(batch_no, materialize(windows)),
+            lambda: self._save_totals(batch_no, sessions),
+        )
 
     def add_samples(
-        self, batch_no: int, inserted: DataFrame, history: Table | DataFrame, sessions: DataFrame
+        self, batch_no: int, inserted: DataFrame, history: Table | DataFrame
     ) -> DataFrame:
-        """Apply and return the windows that were 'added', 'changed' or 'removed'.
+        """Update the tables, and return the windows that were 'added', 'changed' or 'removed'.
 
-        ``history`` has all samples, ``inserted`` included, and ``sessions`` is the result of
-        ``SessionTable.add_samples`` for whole devices. The sessions alone say which windows exist
-        now. Features are computed just for new windows and for those next to an inserted sample.
+        ``history`` has all samples, ``inserted`` included. The sessions alone say which windows
+        exist. Features are computed just for new windows and for those next to an inserted sample.
         """
-        old = self.of_owners(inserted, before=batch_no).select(
-            *WINDOW_KEY, F.col("n_samples").alias("old_n_samples")
-        )
-        planned = span_windows(session_spans(sessions, self.rules), self.rules)
-        suspects = materialize(self._suspects(old, planned, inserted))
-
+        old, new = self._update_sessions(batch_no, inserted)
+        suspects = materialize(self._suspects(old, new, inserted))
         wanted = suspects.where("planned")
         fresh = span_features(self._samples_near(history, wanted), window_spans(wanted), self.rules)
-
         before, after = F.col("old_n_samples"), F.col("n_samples")
+        held = self.windows.near(suspects, before=batch_no).select(
+            *WINDOW_KEY, after.alias("old_n_samples")
+        )
         kind = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
         changes = materialize(
-            suspects.join(fresh.hint("merge"), list(WINDOW_KEY), "left")
+            suspects.join(held.hint("merge"), list(WINDOW_KEY), "left")
+            .join(fresh.hint("merge"), list(WINDOW_KEY), "left")
             .where(~before.eqNullSafe(after))
             .select(*WINDOW_KEY, kind.alias("change"), before, after, *FEATURES)
         )
         is_removal = after.isNull()
-        self.apply(batch_no, changes.where(~is_removal), removed=changes.where(is_removal))
+        self.windows.apply(batch_no, changes.where(~is_removal), removed=changes.where(is_removal))
         return changes
 
-    def _suspects(self, old: DataFrame, planned: DataFrame, inserted: DataFrame) -> DataFrame:
-        """Windows that are only old, only ``planned``, or in a cell with an inserted sample."""
-        windows = planned.withColumn("planned", F.lit(True)).join(old, list(WINDOW_KEY), "full")
+    def _update_sessions(self, batch_no: int, inserted: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The sessions whose windows can change, before and after, with their series' totals."""
+        known = materialize(self._series.near(_on_shelves(inserted), before=batch_no))
+        unsettled = known.select("imei", F.explode("unsettled_starts").alias("timestamp_ms"))
+        places = inserted.select(*SAMPLE_KEY).unionByName(unsettled)
+        old = self.sessions.around(places, before=batch_no, margin_ms=self.rules.window_ms)
+        old = materialize(old)
+        new = self.sessions.add_samples(batch_no, inserted, old)
+
+        growth = {"series_sessions": 1 - F.col("n_old_sessions"), "series_samples": "n_inserted"}
+        parts = known.unionByName(new.drop(*growth), allowMissingColumns=True)
+        sums = parts.groupBy(*SERIES_KEY).agg(
+            F.struct(*(F.sum(name).alias(name) for name in growth)).alias("before"),
+            F.struct(*(_sum_of(name, growth[name]) for name in growth)).alias("after"),
+        )
+        totals = Lookup(sums, SERIES_KEY)
+        old, new = (
+            totals.join(sessions.select(*SESSIONS.names), spread_by="session_start")
+            .select("*", f"{moment}.*")
+            for moment, sessions in (("before", old), ("after", new))
+        )
+        self._save_totals(batch_no, new.where(~F.col("before").eqNullSafe(F.col("after"))))
+        return old, new
+
+    def _save_totals(self, batch_no: int, sessions: DataFrame) -> None:
+        is_small = F.col("series_samples") <= self.rules.sample_threshold
+        start = F.when(is_small | (F.col("series_sessions") == 1), F.col("session_start"))
+        series = sessions.groupBy(*SERIES_KEY, "series_sessions", "series_samples")
+        totals = series.agg(F.collect_list(start).alias("unsettled_starts"))
+        self._series.apply(batch_no, _on_shelves(totals))
+
+    def _suspects(self, old: DataFrame, new: DataFrame, inserted: DataFrame) -> DataFrame:
+        """Windows that are only old, only ``planned`` now, or in a cell with an inserted sample."""
+        were, are = (
+            span_windows(session_spans(sessions, self.rules), self.rules).withColumn(flag, F.lit(True))
+            for flag, sessions in (("was_planned", old), ("planned", new))
+        )
         busy = inserted.select(
             "imei", self.rules.cell_of("timestamp_ms").alias("cell"), F.lit(True).alias("busy")
         ).distinct()
         return (
-            self._with_probes(windows)
+            self._with_probes(are.join(were, list(WINDOW_KEY), "full"))
             .join(busy.hint("merge"), ["imei", "cell"], "left")
-            .where(F.col("planned").isNull() | F.col("old_n_samples").isNull() | F.col("busy"))
-            .select(*windows.columns)
+            .where(F.col("planned").isNull() | F.col("was_planned").isNull() | F.col("busy"))
+            .select(*WINDOW_KEY, "planned")
             .distinct()
         )
 
@@ -139,7 +212,7 @@ class WindowTable(ChangeTable):
         probes = self._with_probes(windows)
         samples = history.near(probes) if isinstance(history, Table) else history
         placed = samples.withColumn("cell", self.rules.cell_of("timestamp_ms"))
-        return Lookup.of_keys(probes, ["imei", "cell"]).narrow(placed).drop("cell")
+        return narrow(placed, probes, ["imei", "cell"]).drop("cell")
 
     def _with_probes(self, windows: DataFrame) -> DataFrame:
         """Each window with a ``timestamp_ms`` in every day and every ``cell`` that it overlaps."""
@@ -147,3 +220,12 @@ class WindowTable(ChangeTable):
         times = F.array(*(F.try_add("window_start", F.lit(offset)) for offset in offsets))
         timed = windows.withColumn("timestamp_ms", F.explode(times))
         return timed.withColumn("cell", self.rules.cell_of("timestamp_ms"))
+
+
+def _on_shelves(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("shelf", F.pmod(F.xxhash64("imei"), F.lit(_N_SHELVES)) * DAY_MS)
+
+
+def _sum_of(total: str, growth: Column | str) -> Column:
+    """The sum over rows that each have either an old total or what was added to it."""
+    return F.sum(F.coalesce(total, growth)).alias(total)

@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+class DamagedFile(ValueError):
+    """A file could be reached, but its content is not what was written."""
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The absolute form of a location, with its scheme."""
     file_system, path = _resolve(spark, location)
@@ -25,12 +32,10 @@ def list_names(spark: SparkSession, location: str) -> list[str]:
     return [entry.getPath().getName() for entry in _entries(spark, location)]
 
 
-def holds_data_files(spark: SparkSession, location: str) -> bool:
-    """Whether a location is, or directly contains, a file that Spark would read."""
-    return any(
-        entry.isFile() and not entry.getPath().getName().startswith(("_", "."))
-        for entry in _entries(spark, location)
-    )
+def data_files(spark: SparkSession, location: str) -> list[str]:
+    """The files that Spark would read at a location, not counting those in subfolders."""
+    paths = (entry.getPath() for entry in _entries(spark, location) if entry.isFile())
+    return [path.toString() for path in paths if not path.getName().startswith(("_", "."))]
 
 
 def make_folder(spark: SparkSession, location: str) -> None:
@@ -39,18 +44,38 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
-def read_text(spark: SparkSession, location: str) -> str | None:
+def read_bytes(spark: SparkSession, location: str) -> bytes | None:
     """The content of a small file, or ``None`` if there is none."""
     file_system, path = _resolve(spark, location)
     if not file_system.exists(path):
         return None
     stream = file_system.open(path)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
+    except Py4JJavaError as error:
+        if error.java_exception.getClass().getSimpleName() == "ChecksumException":
+            raise DamagedFile(f"{location} does not match its checksum.") from error
+        raise
     finally:
         stream.close()
 
 
+def read_text(spark: SparkSession, location: str) -> str | None:
+    """As ``read_bytes``, for UTF-8 text."""
+    content = read_bytes(spark, location)
+    return None if content is None else content.decode()
+
+
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder under a name of its own. It is removed again, unless the block fails."""
+    location = f"{parent}/staged-{uuid.uuid4().hex}"
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+    yield location
+    file_system.delete(path, True)
+
+
 def write_text(spark: SparkSession, location: str, text: str) -> None:
     """Create a small file, so that it appears either whole or not at all."""
     file_system, path = _resolve(spark, location)

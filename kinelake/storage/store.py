@@ -4,37 +4,50 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kinelake.operators.lookups import rows_of_devices
 from kinelake.operators.skew import Lookup
 from kinelake.runtime import local_frame, run_together
 from kinelake.schemas import RECORD_KEY, RECORDS, SAMPLE_KEY, SAMPLES
 from kinelake.storage import files
-from kinelake.storage.table import PERIOD_COLUMN, Table, TableSpec
+from kinelake.storage.layout import Layout, TableSpec
+from kinelake.storage.table import Table
+from kinelake.storage.versions import Intentions, Version, Versions
 
 SAMPLES_SPEC = TableSpec(SAMPLES, SAMPLE_KEY, time="timestamp_ms")
 FEATURES_SPEC = TableSpec(RECORDS, RECORD_KEY, time="timestamp_start")
 
 
 class DeviceTable(Table):
-    """A table of the store. It is also in Spark's catalog, where SQL can query it by ``name``."""
+    """A table of the store. It is also in Spark's catalog, where SQL can query it by ``name``.
+
+    Once somebody has published a first version of its ``journal``, every change is announced there
+    before it is made: as the device and time of each new row, or as a device with a null time if
+    that loses its rows.
+    """
 
     def __init__(self, spark: SparkSession, location: str, spec: TableSpec, name: str):
-        super().__init__(spark, location, spec)
+        super().__init__(spark, location, spec, Layout.configured(spark, spec, bucketed=True))
         self.name = name
+        self.journal = Versions(spark, f"{location}_journal")
+        self._swaps = Intentions(spark, f"{location}_swaps", self._swap)
         if spark.catalog.tableExists(name):
             self._adopt_definition()
         else:
             self._define()
 
     def append(self, rows: DataFrame) -> None:
-        super().append(rows)
-        self._register_partitions()
+        self.recover()
+        self._announce(rows.select("imei", self.spec.time))
+        if clauses := " ".join(map(self._partition_clause, self.layout.partitions_of(rows))):
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
+            super().append(rows)
+            self.spark.catalog.refreshTable(self.name)
 
     def load(self, rows: DataFrame) -> None:
         """Take over rows with unique keys, such as an export. Loading them again adds nothing."""
@@ -44,40 +57,69 @@ class DeviceTable(Table):
             self.append(rows)
 
     def of_device(self, imei: int) -> DataFrame:
-        """One device's rows. Files are sorted by device, so the scan skips most of them."""
-        return self.read().where(F.col("imei") == imei)
+        """One device's rows, from its bucket alone."""
+        rows = self._in_buckets([self.layout.bucket_of(F.lit(imei))])
+        return rows.where(F.col("imei") == imei)
 
     def of_devices(self, devices: DataFrame) -> DataFrame:
-        """The rows of all devices whose ``imei`` is in ``devices``."""
-        return rows_of_devices(self.read(), devices, self.spec.time)
+        """The rows of all devices whose ``imei`` is in ``devices``, from their buckets alone."""
+        return self._of(Lookup.of_keys(devices, ["imei"]))
 
     def delete_devices(self, devices: DataFrame) -> None:
-        """Erase the rows of the given devices by rewriting the partitions that hold any."""
-        named = devices.select("imei").dropna().distinct().withColumn("_named", F.lit(True))
-        doomed = Lookup(named, ["imei"])
-        affected = (
-            doomed.join(self.read(), "left", spread_by=self.spec.time)
-            .groupBy(self._period_of(self.spec.day()).alias("period"))
-            .agg(F.count("_named").alias("n_doomed"), F.count("*").alias("n_rows"))
-            .where(F.col("n_doomed") > 0)
-            .collect()
-        )
-        thinned = {row.period for row in affected if row.n_doomed < row.n_rows}
-        if thinned:
-            survivors = doomed.join(self.read(thinned), "left_anti", spread_by=self.spec.time)
-            writer = self._writer(survivors).option("partitionOverwriteMode", "dynamic")
-            writer.mode("overwrite").parquet(self.location)
-        # A dynamic overwrite leaves alone any partition that it has no rows for.
-        for period in {row.period for row in affected} - thinned:
-            self._overwrite_with_nothing(self.spec.schema, self._partition_clause(period))
-        self.spark.catalog.refreshTable(self.name)
+        """Erase the rows of the given devices by rewriting the partitions that hold any.
+
+        The other rows of those partitions are staged first. If the swap is interrupted, reads take
+        them from there, and the next write or start-up completes it.
+        """
+        self.recover()
+        doomed = Lookup.of_keys(devices, ["imei"])
+        if affected := self.layout.partitions_of(self._of(doomed)):
+            self._announce(doomed.rows)
+            survivors = doomed.join(self.read(affected), "left_anti", spread_by=self.spec.time)
+            self._swaps.make(self.layout.writer(survivors, shuffle=False).parquet, affected=affected)
 
     def truncate(self) -> None:
         """Remove all rows and keep the table."""
+        self.recover()
+        self._announce(self.read().select("imei").distinct())
         self._overwrite_with_nothing(self.spark.table(self.name).schema)
 
-    def _partition_clause(self, period: int) -> str:
-        return f"PARTITION ({self.period_column} = {period})"
+    def recover(self) -> None:
+        """Complete a deletion that was interrupted."""
+        self._swaps.finish()
+
+    def _announce(self, changes: DataFrame) -> None:
+        if self.journal.latest() is not None:
+            self.journal.publish(changes.write.parquet)
+
+    def _of(self, devices: Lookup) -> DataFrame:
+        buckets = devices.rows.select(self.layout.bucket_of(F.col("imei"))).distinct().collect()
+        rows = self._in_buckets([bucket for (bucket,) in buckets])
+        return devices.join(rows, "left_semi", spread_by=self.spec.time).select(*rows.columns)
+
+    def _in_buckets(self, buckets: list[Column | int]) -> DataFrame:
+        _, *bucket_column = self.layout.columns
+        wanted = F.col(*bucket_column).isin(buckets) if bucket_column else F.lit(True)
+        return self._scan().where(wanted).drop(*self.layout.columns)
+
+    def _scan(self, periods: Collection[int] | None = None) -> DataFrame:
+        rows, swap = super()._scan(periods), self._swaps.unfinished()
+        if swap is None:
+            return rows
+        unaffected = rows.where(~self.layout.in_partitions(swap.note["affected"]))
+        return unaffected.unionByName(self._scan_folder(swap.folder, periods))
+
+    def _swap(self, swap: Version) -> None:
+        writer = self.layout.writer(self._scan_folder(swap.folder, None), shuffle=False)
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.location)
+        # A dynamic overwrite leaves alone any partition that it has no rows for.
+        for partition in swap.note["affected"]:
+            if not files.exists(self.spark, "/".join([swap.folder, *self.layout.levels(partition)])):
+                self._overwrite_with_nothing(self.spec.schema, self._partition_clause(partition))
+        self.spark.catalog.refreshTable(self.name)
+
+    def _partition_clause(self, partition: int) -> str:
+        return f"PARTITION ({', '.join(self.layout.levels(partition))})"
 
     def _overwrite_with_nothing(self, schema: StructType, partition: str = "") -> None:
         statement = f"INSERT OVERWRITE TABLE {self.name} {partition} SELECT * FROM {{nothing}}"
@@ -85,29 +127,25 @@ class DeviceTable(Table):
 
     def _define(self) -> None:
         files.make_folder(self.spark, self.location)
+        partitioning = ", ".join(f"{column} INT" for column in self.layout.columns)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.name} "
-            f"({self.spec.schema.toDDL()}, {self.period_column} INT) USING parquet "
+            f"CREATE TABLE IF NOT EXISTS {self.name} ({self.spec.schema.toDDL()}) USING parquet "
             "OPTIONS (partitionOverwriteMode 'static') "
-            f"PARTITIONED BY ({self.period_column}) LOCATION {_literal(self.location)}"
+            f"PARTITIONED BY ({partitioning}) LOCATION {_literal(self.location)}"
         )
-        self._register_partitions()
+        if self.periods():
+            self.spark.catalog.recoverPartitions(self.name)
 
     def _adopt_definition(self) -> None:
-        """Take the period length from the catalog, having checked that it means these files."""
+        """Take the layout from the catalog, having checked that it means these files."""
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
         location = {row.col_name: row.data_type for row in described}.get("Location", "none")
-        *columns, partition = self.spark.table(self.name).columns
-        period = PERIOD_COLUMN.fullmatch(partition)
+        columns = self.spark.table(self.name).columns
+        layout = Layout.named(self.spec, columns)
         same_files = files.qualified(self.spark, location) == self.location
-        if not (same_files and period and columns == self.spec.schema.names):
+        if not (same_files and layout and columns == [*self.spec.schema.names, *layout.columns]):
             raise ValueError(f"{self.name} exists, but is not the table at {self.location}.")
-        self.period_days = int(period[1])
-
-    def _register_partitions(self) -> None:
-        partitions = " ".join(map(self._partition_clause, self.periods()))
-        if partitions:
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {partitions}")
+        self.layout = layout
 
 
 class Store:

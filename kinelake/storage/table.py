@@ -2,106 +2,54 @@
 
 from __future__ import annotations
 
-import random
 import re
 from collections.abc import Collection, Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from kinelake.functions.time import DAY_MS, floor_div
 from kinelake.operators.first_write import first_per_key, without_keys
-from kinelake.operators.skew import Lookup
 from kinelake.runtime import local_frame, materialize
-from kinelake.schemas import LONG
+from kinelake.schemas import INT, struct
 from kinelake.storage import files
+from kinelake.storage.layout import Layout, TableSpec
 
-# How many days share a partition in tables that are still empty. Large stores should use 1.
-PERIOD_DAYS_SETTING = "spark.kinelake.periodDays"
-_DEFAULT_PERIOD_DAYS = 32
-# Period numbers wrap around here, so that wrong clocks can't create partitions without end.
-_MAX_PERIODS = 4096
-# The partition column carries the period length in its name, so the folders describe themselves.
-PERIOD_COLUMN = re.compile(r"period_(\d+)d")
-_PERIOD_FOLDER = re.compile(PERIOD_COLUMN.pattern + r"=(\d+)")
-
-
-@dataclass(frozen=True)
-class TableSpec:
-    """A table's columns, its key, and the time that it is partitioned by.
-
-    ``time`` is in ms since 1970, a date or a timestamp, and is the same in all rows of a key. The
-    key's first column is the *owner* of a row, such as its device or request.
-    """
-
-    schema: StructType
-    key: Sequence[str]
-    time: str
-
-    @property
-    def owner(self) -> str:
-        return self.key[0]
-
-    def day(self) -> Column:
-        """The row's day, counted from 1970."""
-        if self.schema[self.time].dataType == LONG:
-            return floor_div(F.col(self.time), DAY_MS)
-        return F.unix_date(F.col(self.time).cast("date")).cast("long")
-
-    def footprint(self, rows: DataFrame) -> Lookup:
-        """The owners and days that a batch of rows touches."""
-        return Lookup.of_keys(rows.withColumn("_day", self.day()), [self.owner, "_day"])
-
-    def narrow(self, stored: DataFrame, footprint: Lookup) -> DataFrame:
-        """Drop, ahead of any shuffle, stored rows that can't share a key with a batch."""
-        return footprint.narrow(stored.withColumn("_day", self.day())).drop("_day")
+_PERIOD_FOLDER = re.compile(r"period_\d+d=(\d+)")
 
 
 class Table:
     """A table that only grows, and in which the first write of a key wins.
 
     A batch is compared only with the partitions, owners and days that it touches. An interrupted
-    insert is completed by repeating it.
+    insert is completed by repeating it. ``layout`` only counts while there are no folders yet.
     """
 
-    def __init__(self, spark: SparkSession, location: str, spec: TableSpec):
+    def __init__(
+        self, spark: SparkSession, location: str, spec: TableSpec, layout: Layout | None = None
+    ):
         self.spark = spark
         self.location = location
         self.spec = spec
-        configured = spark.conf.get(PERIOD_DAYS_SETTING, str(_DEFAULT_PERIOD_DAYS))
-        self.period_days = int(next((folder[1] for folder in self._folders()), configured))
-
-    @property
-    def period_column(self) -> str:
-        return f"period_{self.period_days}d"
+        self.layout = layout or Layout.configured(spark, spec, bucketed=False)
+        if name := next(iter(self._period_folders(location).values()), None):
+            self.layout = Layout.named(spec, [name, *files.list_names(spark, f"{location}/{name}")])
 
     def periods(self) -> list[int]:
-        """The partitions that exist."""
-        return sorted(int(folder[2]) for folder in self._folders())
+        """The periods that have a folder."""
+        return sorted(self._period_folders(self.location))
 
-    def read(self, periods: Collection[int] | None = None) -> DataFrame:
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows stored by now, in all partitions or in the given ones."""
-        folders = [
-            f"{self.location}/{self.period_column}={period}"
-            for period in self.periods()
-            if periods is None or period in periods
-        ]
-        if not folders:
-            return local_frame(self.spark, [], self.spec.schema)
-        return self.spark.read.schema(self.spec.schema).parquet(*folders)
+        if partitions is None:
+            return self._scan().drop(*self.layout.columns)
+        rows = self._scan({number // self.layout.n_buckets for number in partitions})
+        return rows.where(self.layout.in_partitions(partitions)).drop(*self.layout.columns)
 
     def is_empty(self) -> bool:
         return self.read().isEmpty()
 
     def near(self, rows: DataFrame) -> DataFrame:
         """Few stored rows, but among them all that share an owner and a day with ``rows``."""
-        if not self.periods():
-            return self.read()
-        footprint = self.spec.footprint(rows)
-        periods = footprint.rows.select(self._period_of(F.col("_day"))).distinct().collect()
-        return self.spec.narrow(self.read({period for (period,) in periods}), footprint)
+        return self.layout.near(rows, self.read) if self.periods() else self.read()
 
     def absent(self, offers: DataFrame, order: Sequence[str] = ()) -> DataFrame:
         """The offers that an insert would accept, materialized, with all their columns.
@@ -121,26 +69,23 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows whose keys are known to be new."""
-        self._writer(rows).mode("append").parquet(self.location)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """Lay rows out by ranges: busy periods and owners are split, and scans can skip files."""
-        order = list(dict.fromkeys([self.period_column, self.spec.owner, self.spec.time]))
-        arranged = (
-            rows.select(*(F.col(field.name).cast(field.dataType) for field in self.spec.schema))
-            .withColumn(self.period_column, self._period_of(self.spec.day()))
-            .repartitionByRange(*order)
-            .sortWithinPartitions(*order)
-        )
-        # Under the default attempt number, this write would also publish the finished task files
-        # that a crashed application left behind, and so double their rows.
-        attempt = random.SystemRandom().randrange(1, 2**31)
-        writer = arranged.write.option("mapreduce.job.application.attempt.id", attempt)
-        return writer.partitionBy(self.period_column)
-
-    def _period_of(self, day: Column) -> Column:
-        return F.pmod(floor_div(day, self.period_days), F.lit(_MAX_PERIODS)).cast("int")
-
-    def _folders(self) -> list[re.Match]:
-        matches = map(_PERIOD_FOLDER.fullmatch, files.list_names(self.spark, self.location))
-        return [match for match in matches if match]
+        self.layout.writer(rows).mode("append").parquet(self.location)
+
+    def _scan(self, periods: Collection[int] | None = None) -> DataFrame:
+        return self._scan_folder(self.location, periods)
+
+    def _scan_folder(self, root: str, periods: Collection[int] | None) -> DataFrame:
+        """Rows with their partition columns. Other periods than these are not even listed."""
+        schema = struct(self.spec.schema, **dict.fromkeys(self.layout.columns, INT))
+        folders = [
+            f"{root}/{name}"
+            for period, name in self._period_folders(root).items()
+            if periods is None or period in periods
+        ]
+        if not folders:
+            return local_frame(self.spark, [], schema)
+        return self.spark.read.schema(schema).option("basePath", root).parquet(*folders)
+
+    def _period_folders(self, root: str) -> dict[int, str]:
+        matches = map(_PERIOD_FOLDER.fullmatch, files.list_names(self.spark, root))
+        return {int(match[1]): match[0] for match in matches if match}

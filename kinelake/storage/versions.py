@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -28,8 +28,8 @@ class Version:
 class Versions:
     """Replace something by publishing its next version, so that no reader sees half of one.
 
-    A version counts once its marker exists, which is written last. Only the latest version is
-    ever read, so the others can be expired, oldest first.
+    A version counts once its marker exists, which is written last. Versions that nobody reads
+    any more can be expired, oldest first.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -39,29 +39,66 @@ class Versions:
 
     def latest(self) -> Version | None:
         """The newest published version. Folders left by interrupted writers are passed over."""
-        for number in range(self._highest_number(), 0, -1):
-            note = files.read_text(self.spark, f"{self._folder(number)}/{_MARKER}")
-            if note is not None:
-                return Version(number, self._folder(number), json.loads(note))
-        return None
+        return next(self._published(range(self._highest_number(), 0, -1)), None)
+
+    def after(self, number: int) -> list[Version]:
+        """The published versions that are newer than the given one, oldest first."""
+        return list(self._published(range(number + 1, self._highest_number() + 1)))
+
+    def folder(self, number: int) -> str:
+        return f"{self.location}/v{number:08d}"
 
     def publish(self, write: Callable[[str], None] | None = None, **note: Any) -> Version:
         """Let ``write`` fill a new folder, then make it the latest version."""
         number = self._highest_number() + 1
-        version = Version(number, self._folder(number), note)
+        version = Version(number, self.folder(number), note)
         if write is not None:
             write(version.folder)
         files.write_text(self.spark, f"{version.folder}/{_MARKER}", json.dumps(note))
         return version
 
+    def _published(self, numbers: Iterable[int]) -> Iterator[Version]:
+        for number in numbers:
+            note = files.read_text(self.spark, f"{self.folder(number)}/{_MARKER}")
+            if note is not None:
+                yield Version(number, self.folder(number), json.loads(note))
+
     def _highest_number(self) -> int:
         """List the folders once and then look only ahead, so that a long stream stays fast."""
-        if not files.exists(self.spark, self._folder(self._highest)):
+        if not files.exists(self.spark, self.folder(self._highest)):
             matches = map(_FOLDER_NAME.fullmatch, files.list_names(self.spark, self.location))
             self._highest = max((int(match[1]) for match in matches if match), default=0)
-        while files.exists(self.spark, self._folder(self._highest + 1)):
+        while files.exists(self.spark, self.folder(self._highest + 1)):
             self._highest += 1
         return self._highest
 
-    def _folder(self, number: int) -> str:
-        return f"{self.location}/v{number:08d}"
+
+class Intentions:
+    """Changes that are written down in full before they are made, so that a failure loses nothing.
+
+    ``carry_out`` gets the folder and the note of one, and must be safe to repeat.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, carry_out: Callable[[Version], None]):
+        self._notes = Versions(spark, location)
+        self._carry_out = carry_out
+
+    def unfinished(self) -> Version | None:
+        """The change that was written down but is not known to be complete."""
+        latest = self._notes.latest()
+        if latest is None or not latest.note:
+            return None
+        return replace(latest, folder=f"{self._notes.location}/{latest.note['staged']}")
+
+    def finish(self) -> None:
+        """Complete the change that was interrupted, if there is one."""
+        if intention := self.unfinished():
+            self._carry_out(intention)
+            self._notes.publish()
+
+    def make(self, write: Callable[[str], None], **note: Any) -> None:
+        """Let ``write`` describe a change in a new folder, and carry it out. None may be open."""
+        with files.staging_folder(self._notes.spark, self._notes.location) as folder:
+            write(f"{folder}/rows")
+            self._notes.publish(staged=f"{folder.rpartition('/')[2]}/rows", **note)
+            self.finish()

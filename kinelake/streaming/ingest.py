@@ -11,20 +11,12 @@ from kinelake.operators.counter import list_firings
 from kinelake.operators.first_write import first_per_key, sort_friendly
 from kinelake.operators.requests import offered_readings, record_counts
 from kinelake.runtime import materialize
-from kinelake.schemas import (
-    INT,
-    LONG,
-    READING_ORDER,
-    SAMPLE_KEY,
-    SAMPLES,
-    TIMESTAMP,
-    UPLOADS,
-    struct,
-)
+from kinelake.schemas import INT, LONG, READING_ORDER, SAMPLE_KEY, SAMPLES, TIMESTAMP, struct
 from kinelake.settings import RETRAIN_AFTER, UPLOAD_ENDPOINT
 from kinelake.storage.changes import ChangeTable
+from kinelake.storage.layout import TableSpec
 from kinelake.storage.ledger import RetrainLedger
-from kinelake.storage.table import Table, TableSpec
+from kinelake.storage.table import Table
 from kinelake.streaming.runner import CATCH_UP, Intake
 
 _FIRST_SAMPLES = TableSpec(
@@ -63,7 +55,7 @@ def start_decoded_ingest(
 ) -> StreamingQuery:
     """As ``start_ingest``, for a store that is fed with uploads that are decoded already."""
     ingestion = Ingestion(spark, store_location, model_location)
-    uploads = intake.rows(spark, input_location, UPLOADS)
+    uploads = intake.uploads(spark, input_location)
     location = f"{ingestion.location}/uploads"
     return intake.start(uploads, lambda batch, _: ingestion.add_uploads(batch), location)
 
@@ -81,6 +73,7 @@ def start_first_samples(
     rank = F.struct(*READING_ORDER)
 
     def keep_earliest(batch: DataFrame, batch_no: int) -> None:
+        table.fold_if_due(batch_no)
         readings = offered_readings(batch)
         held = table.near(readings, before=batch_no).select(*SAMPLE_KEY, rank.alias("held_rank"))
         winners = (
@@ -90,7 +83,7 @@ def start_first_samples(
         )
         table.apply(batch_no, materialize(winners))
 
-    return intake.start(intake.rows(spark, input_location, UPLOADS), keep_earliest, output_location)
+    return intake.start(intake.uploads(spark, input_location), keep_earliest, output_location)
 
 
 def firings_table(spark: SparkSession, location: str) -> Table:
@@ -115,4 +108,4 @@ def start_retrain_trigger(
             if counted.fired:
                 firings.insert_absent(list_firings(counted.uploads, counted.before))
 
-    return intake.start(intake.rows(spark, input_location, UPLOADS), count, output_location)
+    return intake.start(intake.uploads(spark, input_location), count, output_location)

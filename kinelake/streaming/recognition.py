@@ -6,26 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kinelake.jobs.recognize import label_windows, replies, replies_table
+from kinelake.jobs.recognize import Replies, label_windows
+from kinelake.jobs.train import model_for_recognition
 from kinelake.models.evaluation import error_counts
 from kinelake.models.registry import ModelRegistry
 from kinelake.operators.requests import request_features
 from kinelake.runtime import materialize
-from kinelake.schemas import (
-    DATE,
-    DOUBLE,
-    INT,
-    LONG,
-    RECOGNITION_REQUESTS,
-    STRING,
-    TIMESTAMP,
-    UPLOAD_ORDER,
-    UPLOADS,
-    struct,
-)
+from kinelake.schemas import DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP, UPLOAD_ORDER, struct
 from kinelake.settings import FOREST, LEARNERS, RECOGNITION_ENDPOINT
 from kinelake.storage.changes import ChangeTable
-from kinelake.storage.table import Table, TableSpec
+from kinelake.storage.layout import TableSpec
+from kinelake.storage.table import Table
 from kinelake.streaming.runner import CATCH_UP, Intake
 
 _LABELS = TableSpec(
@@ -56,18 +47,23 @@ def start_recognition(
     model_location: str,
     output_location: str,
     intake: Intake = CATCH_UP,
+    *,
+    store_location: str | None = None,
 ) -> StreamingQuery:
-    """Label the windows of decoded requests, each once, with the newest forest at the time."""
+    """Label the windows of decoded requests, each once, with the newest forest at the time.
+
+    Given a store, a forest that is missing or unreadable is trained from it.
+    """
     registry = ModelRegistry(spark, model_location)
     output = labels_table(spark, output_location)
 
     def answer(batch: DataFrame, _: int) -> None:
-        forest = registry.deployment(FOREST.name)
+        forest = model_for_recognition(registry, FOREST, store_location)
         labels = label_windows(batch, "request_id", forest.model)
         versioned = labels.withColumn("model_version", F.lit(forest.version).cast("long"))
         output.insert_absent(materialize(versioned.select(*_LABELS.schema.names)))
 
-    requests = intake.rows(spark, input_location, RECOGNITION_REQUESTS)
+    requests = intake.recognition_requests(spark, input_location)
     return intake.start(requests, answer, output_location)
 
 
@@ -77,13 +73,18 @@ def start_replies(
     model_location: str,
     output_location: str,
     intake: Intake = CATCH_UP,
+    *,
+    store_location: str | None = None,
 ) -> StreamingQuery:
-    """Answer a stream of raw JSON requests, each once, with its list of activities."""
+    """Answer a stream of raw JSON requests, each once, with its list of activities.
+
+    Given a store, a forest that is missing or unreadable is trained from it.
+    """
     registry = ModelRegistry(spark, model_location)
-    output = replies_table(spark, output_location)
+    output = Replies(spark, output_location)
 
     def answer(batch: DataFrame, _: int) -> None:
-        output.insert_absent(materialize(replies(batch, registry.load(FOREST.name))))
+        output.answer(batch, model_for_recognition(registry, FOREST, store_location).model)
 
     bodies = intake.bodies(spark, input_location, RECOGNITION_ENDPOINT)
     return intake.start(bodies, answer, output_location)
@@ -107,6 +108,8 @@ def start_error_tracking(
     scored = ChangeTable(spark, f"{output_location}/_scored", _SCORED_UPLOADS)
 
     def track(batch: DataFrame, batch_no: int) -> None:
+        daily.fold_if_due(batch_no)
+        scored.fold_if_due(batch_no)
         models = {learner.name: registry.load(learner.name) for learner in LEARNERS}
         per_upload = error_counts(request_features(batch, "upload_id"), models, by=UPLOAD_ORDER)
         additions = (
@@ -128,4 +131,4 @@ def start_error_tracking(
         error_rate = F.col("n_wrong") / F.col("n_windows")
         daily.apply(batch_no, totals.withColumn("error_rate", error_rate))
 
-    return intake.start(intake.rows(spark, input_location, UPLOADS), track, output_location)
+    return intake.start(intake.uploads(spark, input_location), track, output_location)

@@ -11,7 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from kinelake.runtime import scratch_location
-from kinelake.sources.bodies import read_bodies
+from kinelake.schemas import RECOGNITION_REQUESTS, UPLOADS
+from kinelake.settings import RECOGNITION_ENDPOINT, UPLOAD_ENDPOINT
+from kinelake.sources.bodies import parse_bodies, read_bodies
 from kinelake.sources.tables import scan
 
 
@@ -27,9 +29,13 @@ class Intake:
     max_files: int | None = None
     source_format: str = "parquet"
 
-    def rows(self, spark: SparkSession, location: str, schema: StructType) -> DataFrame:
-        """The rows that arrive at ``location``."""
-        return scan(spark, location, schema, **self._reader_options())
+    def uploads(self, spark: SparkSession, location: str) -> DataFrame:
+        """The labelled uploads that arrive at ``location``, decoded."""
+        return self._decoded(spark, location, UPLOADS, UPLOAD_ENDPOINT)
+
+    def recognition_requests(self, spark: SparkSession, location: str) -> DataFrame:
+        """The requests for recognition that arrive at ``location``, decoded."""
+        return self._decoded(spark, location, RECOGNITION_REQUESTS, RECOGNITION_ENDPOINT)
 
     def bodies(self, spark: SparkSession, location: str, endpoint: str) -> DataFrame:
         """The JSON bodies that arrive at ``location`` for one endpoint."""
@@ -47,6 +53,15 @@ class Intake:
             .start()
         )
 
+    def _decoded(
+        self, spark: SparkSession, location: str, schema: StructType, endpoint: str
+    ) -> DataFrame:
+        """A decoded log as it is, or JSON files as one. A rejected body has no readings."""
+        if self.source_format != "json":
+            return scan(spark, location, schema, **self._reader_options())
+        parsed = parse_bodies(self.bodies(spark, location, endpoint))
+        return parsed.select("body_id", "received_at", "readings").toDF(*schema.names)
+
     def _reader_options(self) -> dict:
         limit = {"maxFilesPerTrigger": str(self.max_files)} if self.max_files else {}
         return {"source_format": self.source_format, "streaming": True, **limit}

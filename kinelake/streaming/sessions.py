@@ -7,11 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kinelake.operators.requests import offered_readings
 from kinelake.runtime import materialize
-from kinelake.schemas import INT, LONG, SERIES_KEY, UPLOADS, struct
+from kinelake.schemas import INT, LONG, SERIES_KEY, struct
 from kinelake.settings import GAP_MS
 from kinelake.storage.changes import ChangeTable
 from kinelake.storage.derived import SessionTable
-from kinelake.storage.table import TableSpec
+from kinelake.storage.layout import TableSpec
 from kinelake.streaming.runner import CATCH_UP, Intake
 
 _TIMES = TableSpec(
@@ -38,7 +38,9 @@ def start_sessions(
     seen = ChangeTable(spark, f"{output_location}/_times", _TIMES)
 
     def merge(batch: DataFrame, batch_no: int) -> None:
+        sessions.fold_if_due(batch_no)
+        seen.fold_if_due(batch_no)
         times = offered_readings(batch).select(*_TIMES.key).distinct()
         sessions.add_samples(batch_no, seen.first_seen(batch_no, materialize(times)))
 
-    return intake.start(intake.rows(spark, input_location, UPLOADS), merge, output_location)
+    return intake.start(intake.uploads(spark, input_location), merge, output_location)

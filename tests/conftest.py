@@ -52,6 +52,18 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def plan_of(capsys, configure):
+    """The physical plan of a DataFrame, as text."""
+    configure("spark.sql.maxMetadataStringLength", "2000")
+
+    def explain(rows):
+        rows.explain()
+        return capsys.readouterr().out
+
+    return explain
+
+
 @pytest.fixture
 def no_broadcasts(configure):
     """Behave as if every table were too large to broadcast."""
@@ -69,6 +81,20 @@ def small_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def dirty_dir():
+    """The sample set with nulls, repeated rows and repeated keys."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("TEST_DATA_DIR has no 'odd' folder.")
+    return folder
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp("odd"), odd_tables())

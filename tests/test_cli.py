@@ -5,10 +5,12 @@ from __future__ import annotations
 import pytest
 
 from kinelake.cli import QUERIES, main
-from kinelake.schemas import AXES
+from kinelake.schemas import AXES, RECOGNITION_REQUESTS, SAMPLES, UPLOADS
 from kinelake.sources.tables import table_location
 from kinelake.storage.derived import SessionTable
-from tests.builders import as_json, readings, tuples
+from kinelake.streaming.ingest import firings_table, first_samples_table
+from kinelake.streaming.recognition import daily_errors_table, labels_table
+from tests.builders import as_json, as_request, deliver, frame, readings, tuples, upload
 
 
 @pytest.fixture
@@ -43,11 +45,55 @@ def test_uploads_teach_the_model_that_answers_requests(spark, tmp_path, run, mod
     assert tuples(spark.read.parquet(str(tmp_path / "replies")), "activities") == [([2, 1],)]
 
 
+@pytest.mark.parametrize(
+    ("command", "result"),
+    [
+        ("stream-samples", first_samples_table),
+        ("stream-sessions", SessionTable),
+        ("stream-trigger", firings_table),
+        ("stream-labels --models {models}", labels_table),
+        ("stream-errors --models {models}", daily_errors_table),
+    ],
+)
+def test_json_files_give_the_rows_of_a_decoded_log(spark, tmp_path, odd_dir, run, command, result):
+    sent = readings(range(0, 520_000, 2600))
+    post(tmp_path / "json", "one", sent)
+    schema = RECOGNITION_REQUESTS if result is labels_table else UPLOADS
+    deliver(tmp_path / "parquet", [as_request(upload(1, sent))], schema)
+
+    def rows_from(source):
+        job = command.format(models=table_location(odd_dir, "model_nodes"))
+        run(f"{job} --format {source} --input ~/{source} --output ~/from_{source}")
+        rows = result(spark, str(tmp_path / f"from_{source}")).read()
+        return tuples(rows.drop("upload_id", "request_id", "received_at", "received_date"))
+
+    assert rows_from("json") == rows_from("parquet") != []
+
+
+@pytest.mark.parametrize("mode", ["", "stream-"])
+def test_recognition_trains_its_own_model_and_a_device_is_read_back(spark, tmp_path, run, mode):
+    sent = readings(range(0, 10_000, 400), imei=7, activity=2)
+    post(tmp_path / "in", "short", sent)
+    run("ingest --format json --input ~/in --store ~/store --models ~/models")
+    assert not (tmp_path / "models").exists()
+
+    for output in ("first", "second"):
+        job = f"{mode}recognize --format json --input ~/in --models ~/models --train-from ~/store"
+        run(f"{job} --output ~/{output}")
+        assert tuples(spark.read.parquet(str(tmp_path / output)), "activities") == [([2, 2],)]
+    assert len(list((tmp_path / "models/forest").iterdir())) == 1
+
+    for table in ("samples", "features"):
+        run(f"look-up --store ~/store {table} 7 --save ~/{table}")
+    assert tuples(spark.read.parquet(str(tmp_path / "samples"))) == tuples(frame(spark, sent, SAMPLES))
+    assert spark.read.parquet(str(tmp_path / "features")).count() == 2
+
+
 def test_the_upkeep_of_a_store(spark, tmp_path, odd_dir, run):
     samples, uploads = (table_location(odd_dir, name) for name in ("stored_samples", "uploads"))
     assert "is_empty" in run(f"start-up --store ~/store --namespace upkeep --samples {samples}")
 
-    run(f"update-history --input {uploads} --store ~/store --output ~/derived")
+    run(f"update-history --uploads {uploads} --store ~/store --output ~/derived")
     sessions = SessionTable(spark, str(tmp_path / "derived/sessions")).read()
     assert sum(row.n_samples for row in sessions.collect()) == spark.table("upkeep.samples").count()
 

@@ -6,14 +6,16 @@ import pytest
 
 from kinelake.functions.time import DAY_MS
 from kinelake.jobs.history import DerivedHistory, backfill_features
+from kinelake.jobs.ingest import Ingestion, store_readings
 from kinelake.operators.history import CLIPPED_RULES, HistoryRules, history_windows, window_mixing
 from kinelake.operators.sessions import sessionize
 from kinelake.plans.store_sql import INSERT_SAMPLES_IF_ABSENT
-from kinelake.schemas import HISTORY_WINDOWS, SAMPLES, SESSIONS
+from kinelake.schemas import HISTORY_WINDOWS, SAMPLES, SESSIONS, UPLOADS
 from kinelake.sources.tables import read_table
-from kinelake.storage.derived import SessionTable, WindowTable
+from kinelake.storage.derived import HistoryTables, SessionTable
 from kinelake.storage.store import Store
-from tests.builders import frame, reading, readings, tuples
+from kinelake.storage.versions import Versions
+from tests.builders import frame, reading, readings, tuples, upload
 from tests.comparison import assert_same_rows, run_sql
 from tests.faults import Outage, failing_after
 
@@ -80,19 +82,58 @@ def test_an_update_finds_sessions_that_began_long_before_and_skips_distant_ones(
     assert tuples(table.read()) == [(1, 0, 0, midnight + 300, 4), tuple(distant.values())]
 
 
+def assert_in_step(derived, store):
+    derived.catch_up()
+    samples = store.samples.read()
+    assert_same_rows(derived.sessions.read(), sessionize(samples).select(*SESSIONS.names))
+    recomputed = history_windows(samples).select(*HISTORY_WINDOWS.names)
+    assert_same_rows(derived.windows.read(), recomputed)
+
+
 def test_derived_tables_equal_a_recomputation_even_after_a_failure(spark, odd_dir, tmp_path):
-    store = Store(spark, str(tmp_path / "store"))
+    store, location = Store(spark, str(tmp_path / "store")), str(tmp_path / "derived")
     store.load(samples=read_table(spark, odd_dir, "stored_samples"))
     uploads = read_table(spark, odd_dir, "uploads")
+    DerivedHistory(store, location).catch_up()
 
-    with failing_after(WindowTable, "add_samples"), pytest.raises(Outage):
-        early = uploads.where("received_at <= timestamp_ntz '2025-03-01 00:12:00'")
-        DerivedHistory(store, str(tmp_path / "derived")).add_uploads(early)
-    derived = DerivedHistory(store, str(tmp_path / "derived"))
-    derived.add_uploads(uploads)
+    store_readings(store, uploads.where("received_at <= timestamp_ntz '2025-03-01 00:12:00'"))
+    with failing_after(Versions, "publish"), pytest.raises(Outage):
+        store_readings(store, uploads)
+    with failing_after(HistoryTables, "add_samples"), pytest.raises(Outage):
+        DerivedHistory(store, location).catch_up()
+    store_readings(store, uploads)
 
-    samples = store.samples.read()
-    assert_same_rows(samples, run_sql(odd_dir, INSERT_SAMPLES_IF_ABSENT))
-    assert_same_rows(derived.sessions.read(), sessionize(samples).select(*SESSIONS.names))
-    recomputed = history_windows(samples).select(*HISTORY_WINDOWS.names)
-    assert_same_rows(derived.windows.read(), recomputed)
+    assert_same_rows(store.samples.read(), run_sql(odd_dir, INSERT_SAMPLES_IF_ABSENT))
+    assert_in_step(DerivedHistory(store, location), store)
+
+
+def test_derived_tables_follow_ingest_and_deletion(spark, tmp_path):
+    ingestion = Ingestion(spark, str(tmp_path / "store"), str(tmp_path / "models"))
+    store, later = ingestion.store, 400 * DAY_MS
+    # A year later, device 1 gets a second session and device 2 its hundred-and-first sample.
+    history = [readings(range(0, stop, 200), imei=no) for no, stop in enumerate([23_001, 20_000], 1)]
+    rows = [*history[0], *history[1], *readings(range(0, 30_000, 200), imei=3)]
+    store.load(samples=frame(spark, rows, SAMPLES))
+    derived = DerivedHistory(store, str(tmp_path / "derived"))
+    derived.catch_up()
+
+    sent = [upload(imei, readings([later], imei=imei)) for imei in (1, 2, 3)]
+    ingestion.add_uploads(frame(spark, sent, UPLOADS))
+    assert_in_step(derived, store)
+    store.samples.delete_devices(store.samples.of_device(3))
+    store_readings(store, frame(spark, [upload(4, readings([200, 500], imei=3))], UPLOADS))
+    assert_in_step(derived, store)
+
+
+def test_an_update_opens_no_distant_partition(spark, tmp_path):
+    times = [day * DAY_MS + step for day in (0, 200, 400) for step in range(0, 30_000, 200)]
+    old, new = (frame(spark, readings(some), SAMPLES) for some in (times, [400 * DAY_MS + 1]))
+    tables = HistoryTables(spark, str(tmp_path))
+    tables.build(old)
+    # The damage is made up for the test: opening one of these files would fail the update.
+    for name in ("sessions", "windows"):
+        for period in (0, 6):
+            for path in (tmp_path / name / f"period_32d={period}").iterdir():
+                path.write_text("not a table")
+    changes = tables.add_samples(1, new, old.union(new))
+    assert tuples(changes, "window_start", "change") == [(400 * DAY_MS, "changed")]

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from unittest.mock import patch
 
 import pytest
 
 from kinelake.jobs import ingest as ingest_module
+from kinelake.jobs import recognize as recognize_module
 from kinelake.jobs.ingest import Ingestion, ingest
 from kinelake.jobs.recognize import recognize
 from kinelake.jobs.validate import Quarantine
 from kinelake.models.registry import ModelRegistry
+from kinelake.runtime import materialize
 from kinelake.schemas import REQUEST_BODIES
 from kinelake.storage.store import DeviceTable
 from tests.builders import as_json, body, constant_model, deliver, readings, tuples
@@ -100,15 +103,48 @@ def test_the_counter_carries_over_to_the_next_run(spark, tmp_path, locations):
     assert_complete(Ingestion(spark, *locations), model_versions=1)
 
 
-def test_replies_need_a_model_and_are_written_once(spark, tmp_path):
+def test_null_replies_wait_for_a_model_and_the_others_are_final(spark, tmp_path):
     bodies = [windows_body(1, 2), body(2, "[]"), body(3, "")]
     asked = [{**row, "endpoint": "/recognize"} for row in bodies]
     inbox, models = deliver(tmp_path / "inbox", asked * 2, REQUEST_BODIES), str(tmp_path / "models")
 
-    def replies(output):
-        return tuples(recognize(spark, inbox, models, str(tmp_path / output)).drop("received_at"))
+    def replies():
+        return tuples(recognize(spark, inbox, models, str(tmp_path / "out")).drop("received_at"))
 
-    assert replies("without") == [(1, True, None), (2, True, None), (3, False, None)]
-    ModelRegistry(spark, models).save(constant_model("forest", 2))
     for _ in range(2):
-        assert replies("with") == [(1, True, [2, 2]), (2, True, []), (3, False, None)]
+        assert replies() == [(1, True, 2, None), (2, True, 0, None), (3, False, 0, None)]
+    for label in (2, 0):
+        ModelRegistry(spark, models).save(constant_model("forest", label))
+        assert replies() == [(1, True, 2, [2, 2]), (2, True, 0, []), (3, False, 0, None)]
+
+
+def test_answered_bodies_are_skipped_before_decoding_in_one_shuffle(spark, tmp_path, plan_of):
+    models = ModelRegistry(spark, str(tmp_path / "models"))
+    models.save(constant_model("forest", 1))
+    with patch.object(recognize_module, "materialize", wraps=materialize) as checkpoint:
+        for body_id in (1, 2):
+            inbox = deliver(tmp_path / "in", [windows_body(body_id, 1, "/recognize")], REQUEST_BODIES)
+            recognize(spark, inbox, models.location, str(tmp_path / "out"))
+    assert checkpoint.call_count == 2
+    after, before = plan_of(checkpoint.call_args.args[0].select("*")).split("LeftAnti")
+    assert "from_json" in after and "from_json" not in before and "Exchange" not in after
+    # One for the bodies, and one for the ids of the replies near them.
+    assert before.count("Exchange hashpartitioning(body_id") == 2
+
+
+def test_ingest_shuffles_lists_once_and_counts_in_one_aggregate(spark, tmp_path, locations, plan_of):
+    plans = []
+
+    def explained(function):
+        def run(*args, **kwargs):
+            plans.append(plan_of(result := function(*args, **kwargs)))
+            return result
+
+        return run
+
+    steps = ("feature_records", "_with_row_counts")
+    with patch.multiple(ingest_module, **{n: explained(getattr(ingest_module, n)) for n in steps}):
+        ingest(spark, deliver(tmp_path / "inbox", BODIES[:2], REQUEST_BODIES), *locations)
+    records, receipts = (plan.split("InMemoryRelation")[0] for plan in plans)
+    assert not re.search("Exchange|Join", records)
+    assert re.findall("Exchange|Join|Union", receipts) == ["Exchange", "Union"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
@@ -18,6 +19,9 @@ def _statement(name: str) -> str | None:
 
 
 WITH_SQL = [name for name in QUERIES if _statement(name)]
+DATA_SETS = ["sample_dir", "odd_dir", "empty_dir"]
+if os.path.isdir(os.path.join(os.environ["TEST_DATA_DIR"], "odd")):
+    DATA_SETS.append("dirty_dir")
 
 
 def _check(spark, name: str, data_dir: str) -> None:
@@ -40,7 +44,7 @@ def comparisons(spark, request):
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "odd_dir", "empty_dir"])
+@pytest.mark.parametrize("data", DATA_SETS)
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_its_sql(comparisons, name, data):
     comparisons[name, data].result()

@@ -24,17 +24,6 @@ from kinelake.storage.table import Table
 from tests.builders import frame, upload
 
 
-@pytest.fixture
-def plan_of(capsys, configure):
-    configure("spark.sql.maxMetadataStringLength", "2000")
-
-    def explain(rows):
-        rows.explain()
-        return capsys.readouterr().out
-
-    return explain
-
-
 @pytest.fixture
 def one_long_session(spark, configure):
     """A history that is one session of one device, with partitions left as they are hashed."""

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from unittest.mock import patch
+
 import pytest
 
 from kinelake.functions.time import DAY_MS
@@ -9,8 +12,9 @@ from kinelake.jobs.ingest import store_readings, store_records
 from kinelake.jobs.startup import start_up
 from kinelake.schemas import RECORDS, SAMPLES, UPLOADS
 from kinelake.storage.changes import ChangeTable
-from kinelake.storage.store import SAMPLES_SPEC, Store
-from kinelake.storage.table import PERIOD_DAYS_SETTING, Table
+from kinelake.storage.layout import DEVICE_BUCKETS_SETTING, PERIOD_DAYS_SETTING
+from kinelake.storage.store import SAMPLES_SPEC, DeviceTable, Store
+from kinelake.storage.table import Table
 from kinelake.storage.versions import Versions
 from tests.builders import deliver, frame, reading, readings, record, tuples, upload
 from tests.comparison import assert_same_rows
@@ -63,7 +67,7 @@ def test_deleting_rewrites_only_the_partitions_of_that_device(spark, store):
         samples=samples(spark, *readings([0, YEAR_MS]), *others),
         features=frame(spark, [record(0)], RECORDS),
     )
-    untouched = store.samples.read(store.samples.periods()[-1:]).inputFiles()
+    untouched = store.samples.near(samples(spark, others[1])).inputFiles()
     for _ in range(2):
         store.samples.delete_devices(samples(spark, reading(0), reading(0, imei=None)))
         on_disk = spark.read.parquet(store.samples.location)
@@ -72,6 +76,48 @@ def test_deleting_rewrites_only_the_partitions_of_that_device(spark, store):
     assert store.features.of_device(1).count() == 1
 
 
+def test_deleting_leaves_the_files_of_other_device_buckets_untouched(spark, store):
+    store.load(samples=samples(spark, *(reading(0, imei=imei) for imei in range(40))))
+    before = set(Path(store.location.removeprefix("file:")).rglob("*.parquet"))
+    store.samples.delete_devices(samples(spark, reading(0)))
+    after = set(Path(store.location.removeprefix("file:")).rglob("*.parquet"))
+    assert len({path.parent for path in before}) == store.samples.layout.n_buckets > 1
+    assert len({path.parent for path in before ^ after}) == 1
+    assert store.samples.read().count() == 39
+
+
+@pytest.mark.parametrize("next_step", ["delete again", "start up", "insert"])
+def test_a_deletion_that_dies_in_mid_swap_loses_no_other_row(spark, store, next_step):
+    others = samples(spark, *(reading(time, imei=imei) for imei in range(2, 20) for time in (0, 1)))
+    doomed = samples(spark, *readings([0, YEAR_MS]))
+    store.load(samples=others.union(doomed))
+
+    def lose_the_old_files(table, swap):
+        for partition in swap.note["affected"]:
+            folder = Path(table.location.removeprefix("file:"), *table.layout.levels(partition))
+            for path in folder.iterdir():
+                path.unlink()
+        raise Outage
+
+    with patch.object(DeviceTable, "_swap", lose_the_old_files), pytest.raises(Outage):
+        Store(spark, store.location).samples.delete_devices(doomed)
+    assert_same_rows(store.samples.read(), others)
+    {
+        "delete again": lambda: store.samples.delete_devices(doomed),
+        "start up": lambda: start_up(spark, store.location),
+        "insert": lambda: store.samples.insert_absent(others),
+    }[next_step]()
+    assert_same_rows(spark.table(store.samples.name).select(*SAMPLES.names), others)
+
+
+def test_a_table_without_device_buckets_keeps_its_layout(spark, tmp_path):
+    rows = samples(spark, reading(0), reading(0, imei=2))
+    Table(spark, str(tmp_path / "samples"), SAMPLES_SPEC).append(rows)
+    table = Store(spark, str(tmp_path)).samples
+    table.delete_devices(table.of_device(1))
+    assert table.layout.n_buckets == 1 and tuples(spark.table(table.name), "imei") == [(2,)]
+
+
 def test_a_session_with_an_empty_catalog_finds_rows_and_layout(spark, tmp_path, configure):
     configure(PERIOD_DAYS_SETTING, "1")
     first = Store(spark, str(tmp_path), "reopened")
@@ -80,6 +126,7 @@ def test_a_session_with_an_empty_catalog_finds_rows_and_layout(spark, tmp_path,
         spark.sql(f"DROP TABLE {table.name}")
 
     configure(PERIOD_DAYS_SETTING, "90")
+    configure(DEVICE_BUCKETS_SETTING, "7")
     second = Store(spark, str(tmp_path))
     second.load(samples=samples(spark, *readings([DAY_MS, 2 * DAY_MS])))
     assert second.samples.periods() == [0, 1, 2]
@@ -102,7 +149,7 @@ def test_a_later_start_does_not_bring_back_deleted_rows(spark, tmp_path):
     assert start_up(spark, str(tmp_path), samples=existing).samples.read().count() == 1
 
 
-def test_a_batch_reads_only_its_own_partitions_and_owners(spark, tmp_path):
+def test_a_batch_reads_only_its_own_partitions_and_owners(spark, tmp_path, no_broadcasts):
     table = Table(spark, str(tmp_path), SAMPLES_SPEC)
     table.append(samples(spark, *readings([0, 1, YEAR_MS, 2 * YEAR_MS]), reading(2, imei=2)))
     near = table.near(samples(spark, reading(7)))
@@ -110,9 +157,20 @@ def test_a_batch_reads_only_its_own_partitions_and_owners(spark, tmp_path):
     assert tuples(near, "timestamp_ms") == [(0,), (1,)]
 
 
+def test_the_days_of_a_batch_reach_the_scan(spark, tmp_path, plan_of):
+    table = Table(spark, str(tmp_path), SAMPLES_SPEC)
+    table.append(samples(spark, *readings(range(0, 90 * DAY_MS, DAY_MS))))
+    plan = plan_of(table.near(samples(spark, reading(DAY_MS + 5))))
+    assert f"GreaterThanOrEqual(timestamp_ms,{DAY_MS})" in plan
+    assert f"LessThanOrEqual(timestamp_ms,{2 * DAY_MS - 1})" in plan
+
+    scattered = samples(spark, *readings(range(0, 90 * DAY_MS, 2 * DAY_MS)))
+    assert_same_rows(table.near(scattered), scattered)
+
+
 def test_task_files_of_a_crashed_application_are_not_published(spark, tmp_path):
     table = Table(spark, str(tmp_path), SAMPLES_SPEC)
-    leftover = tmp_path / "_temporary/0/task_1_0001_m_000000" / f"{table.period_column}=0"
+    leftover = tmp_path / "_temporary/0/task_1_0001_m_000000" / table.layout.levels(0)[0]
     deliver(leftover, [reading(0)], SAMPLES)
     table.insert_absent(samples(spark, reading(0)))
     assert table.read().count() == 1
@@ -130,6 +188,22 @@ def test_changes_replace_and_remove_rows_and_may_be_repeated(spark, tmp_path):
     assert_same_rows(table.near(first, before=1), first)
 
 
+def test_folding_keeps_the_rows_and_rewrites_only_changed_periods(spark, tmp_path, plan_of):
+    table = ChangeTable(spark, str(tmp_path), SAMPLES_SPEC)
+    table.apply(0, samples(spark, *readings([1, YEAR_MS, 2 * YEAR_MS], x=0.0)))
+    table.fold(before=1)
+    first_files = set(table.read().inputFiles())
+    table.apply(1, samples(spark, reading(1, x=1.0)), removed=samples(spark, reading(YEAR_MS)))
+    expected = [(1, 1.0), (2 * YEAR_MS, 0.0)]
+    assert tuples(table.read(), "timestamp_ms", "x") == expected
+
+    table.apply(2, samples(spark, reading(7)))
+    table.fold(before=2)
+    folded = ChangeTable(spark, str(tmp_path), SAMPLES_SPEC).read()
+    assert tuples(folded, "timestamp_ms", "x") == expected
+    assert "Exchange" not in plan_of(folded) and len(first_files & set(folded.inputFiles())) == 1
+
+
 def test_a_half_written_version_is_never_the_latest(spark, tmp_path):
     versions = Versions(spark, str(tmp_path / "versions"))
     assert versions.latest() is None

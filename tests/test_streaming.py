@@ -8,11 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kinelake.jobs.ingest import Ingestion
+from kinelake.jobs.recognize import Replies
 from kinelake.models.registry import ModelRegistry
 from kinelake.plans import shared_sql, store_sql, streams_sql
 from kinelake.schemas import RECOGNITION_REQUESTS
 from kinelake.sources.tables import DATA_TABLES, scan, table_location
-from kinelake.storage.changes import ChangeTable
+from kinelake.storage.changes import FOLD_EVERY_SETTING, ChangeTable
 from kinelake.storage.derived import SessionTable
 from kinelake.storage.store import DeviceTable
 from kinelake.storage.table import Table
@@ -20,6 +21,7 @@ from kinelake.storage.versions import Versions
 from kinelake.streaming.ingest import (
     firings_table,
     first_samples_table,
+    start_decoded_ingest,
     start_first_samples,
     start_ingest,
     start_retrain_trigger,
@@ -29,6 +31,7 @@ from kinelake.streaming.recognition import (
     labels_table,
     start_error_tracking,
     start_recognition,
+    start_replies,
 )
 from kinelake.streaming.runner import Intake
 from kinelake.streaming.sessions import start_sessions
@@ -46,11 +49,13 @@ def output(tmp_path):
 
 
 @pytest.fixture
-def rough_ride(spark, tmp_path):
+def rough_ride(spark, tmp_path, configure):
     """Run a job on a log of the odd data in three deliveries, with a restart after each.
 
     The second batch fails at the given step and is run again. The third repeats earlier rows.
+    Change logs are folded before every batch.
     """
+    configure(FOLD_EVERY_SETTING, "1")
 
     def run(log, start_job, fault, *, newest_first):
         schema = DATA_TABLES[log]
@@ -91,6 +96,30 @@ def test_ingest_ends_as_the_batch_job_does(spark, odd_dir, tmp_path, rough_ride)
     assert ingestion.registry.load("forest") and ingestion.registry.load("tree")
 
 
+def test_decoded_uploads_are_ingested_once(spark, odd_dir, tmp_path, rough_ride):
+    store, models = str(tmp_path / "store"), str(tmp_path / "models")
+    ingestion = Ingestion(spark, store, models)
+    for name, table in ingestion.store.tables.items():
+        table.load(scan(spark, table_location(odd_dir, f"stored_{name}"), table.spec.schema))
+
+    job = partial(start_decoded_ingest, store_location=store, model_location=models)
+    rough_ride("uploads", job, failing_after(DeviceTable, "append"), newest_first=False)
+
+    statements = (store_sql.INSERT_SAMPLES_IF_ABSENT, store_sql.INSERT_FEATURES_IF_ABSENT)
+    for table, statement in zip(ingestion.store.tables.values(), statements):
+        assert_same_rows(table.read(), run_sql(odd_dir, statement))
+    distinct = run_sql(odd_dir, "SELECT DISTINCT upload_id FROM uploads")
+    assert_same_rows(ingestion.receipts().select("upload_id"), distinct)
+
+
+def test_each_body_gets_one_reply_even_if_a_copy_comes_late(spark, odd_dir, output, rough_ride):
+    models = table_location(odd_dir, "model_nodes")
+    job = partial(start_replies, model_location=models, output_location=output)
+    rough_ride("request_bodies", job, failing_after(Table, "append"), newest_first=True)
+    replies = Replies(spark, output).read().drop("received_at", "n_windows")
+    assert_same_rows(replies, run_sql(odd_dir, streams_sql.STREAM_RECOGNIZE_REQUESTS))
+
+
 @pytest.mark.parametrize(
     ("step", "call"),
     [
