@@ -59,8 +59,8 @@ def connected_components(
         links = renamed.select(F.col("into").alias(end), opposite)
     contracted = links.where(F.col("one") != F.col("other")).select(
         F.array_min(ends).alias("one"), F.array_max(ends).alias("other")
-    )
-    above = connected_components(contracted.distinct(), links_per_task=links_per_task, seed=seed + 1)
+    ).distinct()
+    above = connected_components(contracted, links_per_task=links_per_task, seed=seed + 1)
     lookup = Lookup(above.withColumnRenamed("node", "into"), ["into"])
     labelled = lookup.join(merged.rows, "left", spread_by="node")
     return labelled.select("node", F.coalesce("component", "into").alias("component"))

@@ -42,6 +42,7 @@ _TEXT_OVERHEAD = 100
 # Rounding must not decide about a similarity that is exactly the threshold.
 _TOLERANCE = 1e-9
 _SKETCHED_BYTES = 1 << 18
+_LINKS = "one binary, other binary"
 
 
 @dataclass(frozen=True)
@@ -65,7 +66,8 @@ def near_duplicate_classes(
     """
     keyed = id_and_text(docs).withColumn("digest", _digest())
     schema = "doc_id long, digest binary, size long, buckets array<long>"
-    rows = staged(map_chunks(keyed, partial(_sketch, similarity), schema, _SKETCHED_BYTES), "sketches")
+    sketches = map_chunks(keyed, partial(_sketch, similarity), schema, _SKETCHED_BYTES)
+    rows = staged(sketches, "sketches")
     members = _members_of_shared_buckets(rows)
     wanted = Lookup.of_keys(members, ["digest"]).join(keyed, "left_semi", spread_by="doc_id")
     texts = staged(wanted.select("digest", "text").distinct(), "texts")
@@ -196,7 +198,7 @@ def _compare_cells(
         "answers": F.col("tile") % n_columns == column,
     }
     verify = partial(_verify_tile, similarity)
-    return map_groups(dealt.withColumns(roles), ["cell", "tile"], verify, "one binary, other binary")
+    return map_groups(dealt.withColumns(roles), ["cell", "tile"], verify, _LINKS)
 
 
 def _verify_tile(similarity: Similarity, rows: pa.Table) -> Columns:

@@ -92,7 +92,8 @@ def _with_spans(rows: DataFrame, docs: DataFrame, bootstrap: Bootstrap) -> DataF
     discovered = discovered.withColumn("kind", F.concat("kind", F.lit(DISCOVERED)))
     order = F.lit([*KINDS, *(kind + DISCOVERED for kind in KINDS)])
     ranked = F.struct(F.array_position(order, F.col("kind")), "start", "end", "kind")
-    spans = F.transform(F.sort_array(F.collect_set(ranked)), lambda s: F.struct(s.kind, s.start, s.end))
+    in_order = F.sort_array(F.collect_set(ranked))
+    spans = F.transform(in_order, lambda span: F.struct(span.kind, span.start, span.end))
     found = seeds.unionByName(discovered.select(*seeds.columns)).groupBy("doc_id", "version")
     joined = rows.join(found.agg(spans.cast(_SPANS).alias("spans")), ["doc_id", "version"], "left")
     return joined.withColumn("spans", F.coalesce("spans", F.array().cast(_SPANS)))
@@ -107,7 +108,8 @@ def _score_instances(mentions: DataFrame, bootstrap: Bootstrap) -> Lookup:
 
     def strongest(scored: DataFrame) -> Lookup:
         best = F.max(F.struct("confidence", "kind")).alias("best")
-        return Lookup(scored.groupBy("instance").agg(best).select("instance", "best.*"), ["instance"])
+        per_instance = scored.groupBy("instance").agg(best)
+        return Lookup(per_instance.select("instance", "best.*"), ["instance"])
 
     instances = strongest(seeds)
     for _ in range(bootstrap.max_iterations):
@@ -131,8 +133,8 @@ def _trusted_patterns(edges: DataFrame, bootstrap: Bootstrap) -> Lookup:
     confidence = F.round(F.col("best.total") / (F.col("size") + 1), 9)
     trusted = patterns.where(
         (confidence >= bootstrap.min_confidence) & (F.col("best.support") >= bootstrap.min_support)
-    )
-    return Lookup(trusted.select("pattern", "best.kind", confidence.alias("confidence")), ["pattern"])
+    ).select("pattern", "best.kind", confidence.alias("confidence"))
+    return Lookup(trusted, ["pattern"])
 
 
 def _mentions(docs: DataFrame) -> DataFrame:

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from kinelake.llm import arrays
 from kinelake.llm.frames import Columns, binary_labels, id_and_text, map_chunks, tabulated

@@ -35,8 +35,7 @@ def tokenizer_file(folder: str | None = None) -> str:
 
 def toxicity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity labels to learn from. A third of the documents is held out."""
-    labels = corpus_table(spark, data_dir, "labels").where(~_held_out_from_toxicity())
-    return labels.select("doc_id", F.col("toxic").alias("label"))
+    return _labels(spark, data_dir, "toxic").where(~_held_out_from_toxicity())
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,10 +66,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, by a model that didn't see the labels of one fifth of them."""
     held_out = _fold(5) == 0
-    labels = corpus_table(spark, data_dir, "labels").where(~held_out)
     docs = corpus_table(spark, data_dir, "documents")
     statistics = staged(quality.text_statistics(docs), "statistics")
-    model = quality.fit_quality(statistics, labels.select("doc_id", F.col("quality").alias("label")))
+    model = quality.fit_quality(statistics, _labels(spark, data_dir, "quality").where(~held_out))
     return model.score(statistics).select(_verdict(held_out, QUALITY_THRESHOLD))
 
 
@@ -113,10 +111,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document contains benchmark items, which ones, and the fewest edits to one."""
     docs = corpus_table(spark, data_dir, "documents")
     matches = find_contamination(docs, corpus_table(spark, data_dir, "benchmark"))
+    item_ids = F.sort_array(F.collect_list("item_id")).cast("array<string>")
     found = matches.groupBy("doc_id").agg(
         F.count("*").alias("n_items"),
         F.min("edits").alias("min_edits"),
-        F.concat_ws(",", F.sort_array(F.collect_list("item_id")).cast("array<string>")).alias("items"),
+        F.concat_ws(",", item_ids).alias("items"),
     )
     joined = id_and_text(docs).select("doc_id").join(found, "doc_id", "left")
     return joined.fillna({"n_items": 0, "items": ""}).select(
@@ -134,6 +133,10 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumn("measured_recall", F.lit(recall))
 
 
+def _labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
+    return corpus_table(spark, data_dir, "labels").select("doc_id", F.col(column).alias("label"))
+
+
 def _fold(n_folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % n_folds
 

@@ -177,7 +177,8 @@ def _select_features(examples: DataFrame, training: Training) -> np.ndarray:
 def _count_features(chunk: pa.RecordBatch) -> Columns:
     sentences = _Sentences(chunk["text"])
     table = sentences.features()
-    present, _, bounds = arrays.count_in_rows(table.ravel(), sentences.words.bounds * table.shape[1])
+    per_text = sentences.words.bounds * table.shape[1]
+    present, _, bounds = arrays.count_in_rows(table.ravel(), per_text)
     features, n_all = np.unique(present, return_counts=True)
     toxic = np.sort(present[np.repeat(chunk["label"].to_numpy() == 1, np.diff(bounds))])
     n_toxic = np.bincount(np.searchsorted(features, toxic), minlength=len(features))

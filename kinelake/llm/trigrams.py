@@ -43,9 +43,9 @@ class Query:
 
     def evaluate(self, postings: Column) -> Column:
         """The matching ids, given a map from trigram to posting list."""
-        nothing = F.array().cast("array<long>")
+        empty = F.array().cast("array<long>")
         lists = (
-            term.evaluate(postings) if isinstance(term, Query) else F.ifnull(postings[term], nothing)
+            term.evaluate(postings) if isinstance(term, Query) else F.ifnull(postings[term], empty)
             for term in self.terms
         )
         return reduce(F.array_intersect if self.needs_all else F.array_union, lists)

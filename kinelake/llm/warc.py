@@ -123,8 +123,9 @@ def index_records(records: DataFrame) -> DataFrame:
         F.col("own_bytes").alias("payload_bytes"),
     ).join(revisited, "refers_to_record", "left_semi")
     resolved = Lookup(responses, ["refers_to_record"]).join(index, "left", spread_by="record_id")
-    size = F.when(F.col("record_type") == "revisit", F.col("payload_bytes"))
-    return resolved.withColumn("payload_bytes", size.otherwise(F.col("own_bytes"))).drop("own_bytes")
+    is_revisit = F.col("record_type") == "revisit"
+    size = F.when(is_revisit, F.col("payload_bytes")).otherwise(F.col("own_bytes"))
+    return resolved.withColumn("payload_bytes", size).drop("own_bytes")
 
 
 def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> tuple[DataFrame, int | None]:
@@ -200,7 +201,9 @@ def _format_record(record: dict, date: str) -> bytes:
     return b"".join((head.encode(), _BLANK_LINE, block, _BLANK_LINE))
 
 
-def _write_archive(folder: str, date: str, dictionary: bytes, level: int, group: pa.Table) -> Columns:
+def _write_archive(
+    folder: str, date: str, dictionary: bytes, level: int, group: pa.Table
+) -> Columns:
     location = f"{folder}/archive-{group['archive'][0].as_py():08d}{_SUFFIX}"
     file_system, path = fs.FileSystem.from_uri(quote(location, ":/@"))
     compressor = zstandard.ZstdCompressor(

@@ -39,7 +39,8 @@ def graded(spark):
     """Statistics of documents of which every fourth is junk, and the first 300 labels."""
     rows = [(no, prose(40 + no % 90, no) if no % 4 else junk(no)) for no in range(400)]
     rows = with_odd_rows([*rows, (1001, prose(300_000, 0))])
-    known = [(no, int(no % 4 > 0)) for no in range(300)] + [(1, 0), (350, None), (None, 1), (351, 7)]
+    known = [(no, int(no % 4 > 0)) for no in range(300)]
+    known += [(1, 0), (350, None), (None, 1), (351, 7)]
     return text_statistics(documents(spark, rows)).cache(), labels(spark, known), rows
 
 
@@ -122,7 +123,7 @@ def test_no_documents_give_no_scores(spark):
         (queries.toxicity_scores, "toxic", (3, 1), 0.7, 0.9),
     ],
 )
-def test_the_queries_on_held_out_samples(spark, sample_dir, query, label, fold, threshold, accuracy):
+def test_the_queries_on_held_out_rows(spark, sample_dir, query, label, fold, threshold, accuracy):
     truth = dict(sample_rows(sample_dir, "labels", "doc_id", label))
     rows = query(spark, sample_dir).collect()
     assert len(rows) == len(sample_rows(sample_dir, "documents", "doc_id"))

@@ -66,7 +66,8 @@ def test_passages_with_the_most_edits_reach_the_target_recall(spark):
         item = items[doc_id % 40]
         allowed = tolerance.edits(len(item))
         passage = " ".join(edited(item, allowed if doc_id < 500 else 2 * allowed + 1, noise))
-        text = f"{prose(noise.choice([0, 20]), -doc_id)} {passage} {prose(noise.choice([0, 9]), 'z')}"
+        before, after = prose(noise.choice([0, 20]), -doc_id), prose(noise.choice([0, 9]), "z")
+        text = f"{before} {passage} {after}"
         rows.append((doc_id, text))
         if (edits := plain_distance(item, words_of(text))) <= allowed:
             expected.add((doc_id, doc_id % 40, edits))
@@ -92,7 +93,8 @@ def test_empty_tables_and_dropping(spark):
     items = benchmark(spark, [(0, prose(50, 2))])
     assert find_contamination(documents(spark, []), items).isEmpty()
     assert find_contamination(documents(spark, rows), benchmark(spark, [])).isEmpty()
-    assert tuples(drop_contaminated(documents(spark, rows), items)) == tuples(documents(spark, rows[::2]))
+    kept = drop_contaminated(documents(spark, rows), items)
+    assert tuples(kept) == tuples(documents(spark, rows[::2]))
 
 
 def test_the_query_flags_exactly_the_documents_with_an_item(spark, sample_dir):

@@ -48,7 +48,7 @@ def test_tuning_reaches_the_recall_without_comparing_everything(spark, spread, m
 
 def test_unusable_vectors_ties_and_fewer_candidates_than_asked_for(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
-    rows = [(1, [1.0, 0.0]), (4, [1e300, 0.0]), (3, [1e-300, 0.0]), (2, [0.0, 1.0]), (2, [0.0, 1.0])]
+    rows = [(1, [1.0, 0.0]), (4, [1e300, 0.0]), (3, [1e-300, 0.0])] + [(2, [0.0, 1.0])] * 2
     rows += [*enumerate(unusable, start=10), (None, [1.0, 0.0]), (5, [1.0, 0.0, 0.0])]
     forest = Forest.build(vectors(spark, rows), shard_size=5)
     found = forest.search(vectors(spark, rows).where("vec_id NOT IN (2, 3, 4)"), 5, 1)

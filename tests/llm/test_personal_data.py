@@ -11,7 +11,7 @@ import pytest
 from kinelake.llm import queries
 from kinelake.llm.personal_data import Bootstrap, find_personal_data, redact_personal_data
 from tests.builders import tuples
-from tests.llm.corpus import documents, identified, prose, sample_rows, with_odd_rows
+from tests.llm.corpus import documents, identified, sample_rows, with_odd_rows
 
 
 def digits(value):
@@ -76,7 +76,7 @@ def test_patterns_lead_to_new_identifiers_and_those_to_new_patterns(spark, max_i
     local = [f"555/01{no:02d}" for no in range(40)]
     texts = [f"Please ring +1 555 010 {no:04d} today." for no in range(400)]
     texts += [f"Please ring {number} today. Her pager {number} beeps." for number in local]
-    texts += ["Her pager 555x9999 beeps.", "Order 555/7777 was shipped.", "Please ring Maria today."]
+    texts += ["Her pager 555x9999 beeps.", "Order 555/7777 left.", "Please ring Maria today."]
     reached = local + ["555x9999"] * (max_iterations > 1)
     found = discoveries(spark, texts, Bootstrap(max_iterations=max_iterations))
     assert found == {("phone_like", number) for number in reached}

@@ -27,7 +27,8 @@ def brute_force(rows, length):
             if first_holder.setdefault(data[start : start + length], doc_id) < doc_id:
                 removed[start : start + length] = b"x" * length
         kept = bytes(byte for byte, is_gone in zip(data, removed) if not is_gone)
-        result.append((doc_id, len(data), [run.span() for run in re.finditer(b"x+", removed)], kept))
+        spans = [run.span() for run in re.finditer(b"x+", removed)]
+        result.append((doc_id, len(data), spans, kept))
     return sorted(result)
 
 
@@ -39,7 +40,8 @@ def test_common_prefixes_are_exact_up_to_the_limit(data, limit):
     ordered = sorted(data[start:] for start in range(len(data) + 1))
     assert [data[start:] for start in suffixes] == ordered
     expected = [min(len(commonprefix(pair)), limit) for pair in zip([b"", *ordered], ordered)]
-    assert burrows_wheeler.bounded_common_prefixes(symbols[suffixes - 1], limit).tolist() == expected
+    transform = symbols[suffixes - 1]
+    assert burrows_wheeler.bounded_common_prefixes(transform, limit).tolist() == expected
 
 
 @pytest.mark.parametrize(
