@@ -64,7 +64,8 @@ class Replies:
 
     def unanswered(self, bodies: DataFrame) -> DataFrame:
         """Those of the ``bodies`` that have no final reply."""
-        return without_keys(bodies.dropDuplicates(["body_id"]), self._final.near(bodies), ["body_id"])
+        distinct = bodies.dropDuplicates(["body_id"])
+        return without_keys(distinct, self._final.near(bodies), ["body_id"])
 
     def answer(self, bodies: DataFrame, model: TreeModel | None) -> None:
         """Reply to the unanswered ones among ``bodies``. The others are not even decoded."""

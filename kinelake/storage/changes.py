@@ -49,8 +49,9 @@ class ChangeTable:
 
     def near(self, rows: DataFrame, *, before: int) -> DataFrame:
         """As ``Table.near``, on the table as it was before a batch."""
-        entries = self._log.layout.near(rows, self._entries) if self._homes else self._log.near(rows)
-        return self._resolve(entries, before)
+        if not self._homes:
+            return self._resolve(self._log.near(rows), before)
+        return self._resolve(self._log.layout.near(rows, self._entries), before)
 
     def apply(self, batch_no: int, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Add or replace ``rows``, and take out the other keys of the ``removed`` rows."""
@@ -69,8 +70,8 @@ class ChangeTable:
     def remove_owners(self, batch_no: int, owners: Lookup) -> None:
         """Take out all rows of some owners. This scans every period."""
         entries = self._entries({*self._homes, *self._log.periods()})
-        theirs = self._resolve(owners.join(entries, "left_semi", spread_by=self.spec.time), batch_no)
-        self.apply(batch_no, theirs.limit(0), removed=materialize(theirs))
+        theirs = owners.join(entries, "left_semi", spread_by=self.spec.time)
+        self.apply(batch_no, theirs.limit(0), removed=materialize(self._resolve(theirs, batch_no)))
 
     def fold(self, *, before: int) -> None:
         """Make the batches before this one final. What later ones have logged is discarded."""

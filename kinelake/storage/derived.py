@@ -75,7 +75,8 @@ class SessionTable(ChangeTable):
         shifted = days.agg(F.min("timestamp_ms").alias("time")).withColumn("by", F.explode(shifts))
         moved = F.try_add("time", F.col("by") * DAY_MS)
         limit = F.when(F.col("by") > 0, 2**63 - 1).otherwise(-(2**63))
-        return self.near(shifted.withColumn(self.spec.time, F.coalesce(moved, limit)), before=before)
+        probes = shifted.withColumn(self.spec.time, F.coalesce(moved, limit))
+        return self.near(probes, before=before)
 
     def add_samples(
         self, batch_no: int, inserted: DataFrame, old: DataFrame | None = None
@@ -83,7 +84,7 @@ class SessionTable(ChangeTable):
         """Replace the sessions that new samples extend or bridge, and add those that they open.
 
         Returns what has become of the ``old`` sessions, by default those around the samples, as
-        ``extend_sessions`` describes it. Touched ones have a ``change``: 'new', 'grown' or 'merged'.
+        ``extend_sessions`` gives it. Touched ones have a ``change``: 'new', 'grown' or 'merged'.
         """
         if old is None:
             old = materialize(self.around(inserted, before=batch_no))
@@ -193,8 +194,8 @@ class HistoryTables:
     def _suspects(self, old: DataFrame, new: DataFrame, inserted: DataFrame) -> DataFrame:
         """Windows that are only old, only ``planned`` now, or in a cell with an inserted sample."""
         were, are = (
-            span_windows(session_spans(sessions, self.rules), self.rules).withColumn(flag, F.lit(True))
-            for flag, sessions in (("was_planned", old), ("planned", new))
+            span_windows(session_spans(some, self.rules), self.rules).withColumn(flag, F.lit(True))
+            for flag, some in (("was_planned", old), ("planned", new))
         )
         busy = inserted.select(
             "imei", self.rules.cell_of("timestamp_ms").alias("cell"), F.lit(True).alias("busy")

@@ -77,7 +77,7 @@ class Layout:
     """Folders per period and, within those, per hash bucket of the owner.
 
     A *partition* is one such folder, numbered ``period * n_buckets + bucket``. Its files are
-    sorted by day, owner and time. The folder names state the two sizes, so a table describes itself.
+    sorted by day, owner and time. Folder names state the two sizes, so a table describes itself.
     """
 
     spec: TableSpec

@@ -44,8 +44,8 @@ class DeviceTable(Table):
     def append(self, rows: DataFrame) -> None:
         self.recover()
         self._announce(rows.select("imei", self.spec.time))
-        if clauses := " ".join(map(self._partition_clause, self.layout.partitions_of(rows))):
-            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
+        if partitions := self.layout.partitions_of(rows):
+            self._register(partitions)
             super().append(rows)
             self.spark.catalog.refreshTable(self.name)
 
@@ -76,7 +76,8 @@ class DeviceTable(Table):
         if affected := self.layout.partitions_of(self._of(doomed)):
             self._announce(doomed.rows)
             survivors = doomed.join(self.read(affected), "left_anti", spread_by=self.spec.time)
-            self._swaps.make(self.layout.writer(survivors, shuffle=False).parquet, affected=affected)
+            writer = self.layout.writer(survivors, shuffle=False)
+            self._swaps.make(writer.parquet, affected=affected)
 
     def truncate(self) -> None:
         """Remove all rows and keep the table."""
@@ -110,14 +111,20 @@ class DeviceTable(Table):
         return unaffected.unionByName(self._scan_folder(swap.folder, periods))
 
     def _swap(self, swap: Version) -> None:
+        self._register(swap.note["affected"])
         writer = self.layout.writer(self._scan_folder(swap.folder, None), shuffle=False)
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.location)
         # A dynamic overwrite leaves alone any partition that it has no rows for.
         for partition in swap.note["affected"]:
-            if not files.exists(self.spark, "/".join([swap.folder, *self.layout.levels(partition)])):
+            staged = "/".join([swap.folder, *self.layout.levels(partition)])
+            if not files.exists(self.spark, staged):
                 self._overwrite_with_nothing(self.spec.schema, self._partition_clause(partition))
         self.spark.catalog.refreshTable(self.name)
 
+    def _register(self, partitions: Collection[int]) -> None:
+        clauses = " ".join(map(self._partition_clause, partitions))
+        self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {clauses}")
+
     def _partition_clause(self, partition: int) -> str:
         return f"PARTITION ({', '.join(self.layout.levels(partition))})"
 

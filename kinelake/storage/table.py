@@ -30,8 +30,12 @@ class Table:
         self.location = location
         self.spec = spec
         self.layout = layout or Layout.configured(spark, spec, bucketed=False)
-        if name := next(iter(self._period_folders(location).values()), None):
-            self.layout = Layout.named(spec, [name, *files.list_names(spark, f"{location}/{name}")])
+        for name in self._period_folders(location).values():
+            # A period that a deletion has emptied doesn't show whether there are buckets.
+            inside = files.list_names(spark, f"{location}/{name}")
+            self.layout = Layout.named(spec, [name, *(inside or self.layout.columns)])
+            if inside:
+                break
 
     def periods(self) -> list[int]:
         """The periods that have a folder."""

@@ -85,7 +85,8 @@ def test_recognition_trains_its_own_model_and_a_device_is_read_back(spark, tmp_p
 
     for table in ("samples", "features"):
         run(f"look-up --store ~/store {table} 7 --save ~/{table}")
-    assert tuples(spark.read.parquet(str(tmp_path / "samples"))) == tuples(frame(spark, sent, SAMPLES))
+    samples = spark.read.parquet(str(tmp_path / "samples"))
+    assert tuples(samples) == tuples(frame(spark, sent, SAMPLES))
     assert spark.read.parquet(str(tmp_path / "features")).count() == 2
 
 

@@ -111,8 +111,8 @@ def test_derived_tables_follow_ingest_and_deletion(spark, tmp_path):
     ingestion = Ingestion(spark, str(tmp_path / "store"), str(tmp_path / "models"))
     store, later = ingestion.store, 400 * DAY_MS
     # A year later, device 1 gets a second session and device 2 its hundred-and-first sample.
-    history = [readings(range(0, stop, 200), imei=no) for no, stop in enumerate([23_001, 20_000], 1)]
-    rows = [*history[0], *history[1], *readings(range(0, 30_000, 200), imei=3)]
+    ends = {1: 23_001, 2: 20_000, 3: 30_000}
+    rows = [reading(time, imei=imei) for imei, end in ends.items() for time in range(0, end, 200)]
     store.load(samples=frame(spark, rows, SAMPLES))
     derived = DerivedHistory(store, str(tmp_path / "derived"))
     derived.catch_up()

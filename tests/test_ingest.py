@@ -123,7 +123,8 @@ def test_answered_bodies_are_skipped_before_decoding_in_one_shuffle(spark, tmp_p
     models.save(constant_model("forest", 1))
     with patch.object(recognize_module, "materialize", wraps=materialize) as checkpoint:
         for body_id in (1, 2):
-            inbox = deliver(tmp_path / "in", [windows_body(body_id, 1, "/recognize")], REQUEST_BODIES)
+            asked = [windows_body(body_id, 1, "/recognize")]
+            inbox = deliver(tmp_path / "inbox", asked, REQUEST_BODIES)
             recognize(spark, inbox, models.location, str(tmp_path / "out"))
     assert checkpoint.call_count == 2
     after, before = plan_of(checkpoint.call_args.args[0].select("*")).split("LeftAnti")
@@ -132,7 +133,7 @@ def test_answered_bodies_are_skipped_before_decoding_in_one_shuffle(spark, tmp_p
     assert before.count("Exchange hashpartitioning(body_id") == 2
 
 
-def test_ingest_shuffles_lists_once_and_counts_in_one_aggregate(spark, tmp_path, locations, plan_of):
+def test_ingest_shuffles_lists_once_and_counts_in_one_step(spark, tmp_path, locations, plan_of):
     plans = []
 
     def explained(function):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from operator import eq
 
 import pytest
 
@@ -15,7 +16,8 @@ from tests.faults import Outage, failing_after
 
 
 def ticket(ticket_id, minute, kind, **fields):
-    return {"ticket_id": ticket_id, "received_at": arrival(minute), "kind": kind, "imei": 1, **fields}
+    sent = {"ticket_id": ticket_id, "received_at": arrival(minute), "kind": kind, "imei": 1}
+    return sent | fields
 
 
 def flat(times, x, **fields):
@@ -44,7 +46,8 @@ def test_replies_and_store_end_as_if_served_one_by_one(spark, tmp_path, failing_
     store.load(samples=frame(spark, [*flat([0, 10], 1.0), *flat([0], 1.0, imei=2)], SAMPLES))
     tickets = deliver(tmp_path / "tickets", [row for row, _ in TICKETS] * 2, STORE_REQUESTS)
     uploads = deliver(tmp_path / "uploads", UPLOADED * 2, UPLOADS)
-    job = partial(serve, spark, tickets, store.location, str(tmp_path / "out"), upload_location=uploads)
+    output = str(tmp_path / "replies")
+    job = partial(serve, spark, tickets, store.location, output, upload_location=uploads)
     if failing_step:
         with failing_after(DeviceTable, failing_step), pytest.raises(Outage):
             job()
@@ -66,5 +69,5 @@ def test_a_forest_trained_on_demand_mostly_agrees_with_the_deployed_one(spark, s
     agreements = []
     for one, other in zip(fresh, deployed, strict=True):
         assert one[:3] == (other.body_id, other.accepted, len(other.activities or []))
-        agreements += [a == b for a, b in zip(one.activities or [], other.activities or [], strict=True)]
+        agreements += map(eq, one.activities or [], other.activities or [])
     assert sum(agreements) > 0.75 * len(agreements)

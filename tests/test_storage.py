@@ -110,6 +110,13 @@ def test_a_deletion_that_dies_in_mid_swap_loses_no_other_row(spark, store, next_
     assert_same_rows(spark.table(store.samples.name).select(*SAMPLES.names), others)
 
 
+def test_emptied_periods_do_not_hide_the_buckets(spark, store):
+    times = range(0, 5 * YEAR_MS, YEAR_MS)
+    store.load(samples=samples(spark, *readings(times), reading(2 * YEAR_MS, imei=2)))
+    store.samples.delete_devices(store.samples.of_device(1))
+    assert Table(spark, store.samples.location, SAMPLES_SPEC).layout == store.samples.layout
+
+
 def test_a_table_without_device_buckets_keeps_its_layout(spark, tmp_path):
     rows = samples(spark, reading(0), reading(0, imei=2))
     Table(spark, str(tmp_path / "samples"), SAMPLES_SPEC).append(rows)
