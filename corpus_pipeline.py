@@ -2,6 +2,10 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the tables
 ``documents``, ``labels`` and ``benchmark``. All but the last return the columns that they got.
+
+Every stage drops rows without a ``doc_id``, reads a null text as an empty one, and gives no rows
+for none. Empty texts are neither toxic nor contaminated, but they are copies of one another, as
+repeated rows are: one of each stays. Other columns are carried along, whatever their names.
 """
 
 from __future__ import annotations
