@@ -19,8 +19,8 @@ from kinelake.llm.frames import id_and_text, staged, whole_text
 from kinelake.operators.skew import Lookup
 
 KINDS = ("email", "ip", "card", "phone")
-# A discovered span is named after the kind whose contexts it shares, with this suffix.
-DISCOVERED = "_like"
+# The kind of a span that is known only by its contexts.
+DISCOVERED = "identifier"
 
 # The forms of the seeds. Possessive repeats and the looks behind don't change what matches; they
 # keep Java's matcher linear and off the stack on very long runs.
@@ -37,6 +37,8 @@ _TOKEN = r"[\p{L}\p{N}]++(?:[._@/+-][\p{L}\p{N}]++)*+"
 _INSTANCE = rf"(?<![\p{{L}}\p{{N}}._@/+-])(?=[\p{{L}}./+-]*+[0-9@_]){_TOKEN}"
 _MIN_INSTANCE_LENGTH = 6
 _CONTEXT_LENGTH = 48
+# Confidences are rounded, so that the order in which they were summed decides nothing.
+_DIGITS = 9
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
 
 
@@ -44,9 +46,9 @@ _SPANS = "array<struct<kind: string, start: long, end: long>>"
 class Bootstrap:
     """When a pattern is trusted, and how far trust is passed on.
 
-    A pattern's confidence in a kind is the summed confidence of its instances of that kind, over
-    one more than the number of all its instances. A discovered instance gets the noisy-or of its
-    trusted patterns, times ``decay``, which damps drift away from the seeds.
+    A pattern's confidence is the summed confidence of its known instances, over one more than the
+    number of all its instances, and ``min_support`` of them must be known. A discovered instance
+    gets the noisy-or of its trusted patterns, times ``decay``, which damps drift from the seeds.
     """
 
     min_confidence: float = 0.7
@@ -61,7 +63,7 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     Positions count code points. Seeds come first, in the order of ``KINDS`` and then of start, and
     discovered spans follow likewise. Seeds of different kinds can overlap; discovered spans overlap
     nothing. Null and empty texts have no spans. Repeated rows are each returned, and since the
-    graph holds distinct edges, copies lend a pattern no support. Tied kinds go to the later name.
+    graph holds distinct edges, copies lend a pattern no support.
     """
     keys = id_and_text(docs).select("doc_id", _version())
     return _with_spans(keys, docs, bootstrap).select("doc_id", "spans")
@@ -87,10 +89,9 @@ def _version() -> Column:
 def _with_spans(rows: DataFrame, docs: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     mentions = staged(_mentions(docs), "mentions")
     seeds = mentions.where(F.col("kind").isNotNull())
-    others = mentions.where(F.col("kind").isNull()).drop("kind")
+    others = mentions.where(F.col("kind").isNull()).withColumn("kind", F.lit(DISCOVERED))
     discovered = _score_instances(mentions, bootstrap).join(others, spread_by="doc_id")
-    discovered = discovered.withColumn("kind", F.concat("kind", F.lit(DISCOVERED)))
-    order = F.lit([*KINDS, *(kind + DISCOVERED for kind in KINDS)])
+    order = F.lit([*KINDS, DISCOVERED])
     ranked = F.struct(F.array_position(order, F.col("kind")), "start", "end", "kind")
     in_order = F.sort_array(F.collect_set(ranked))
     spans = F.transform(in_order, lambda span: F.struct(span.kind, span.start, span.end))
@@ -100,23 +101,22 @@ def _with_spans(rows: DataFrame, docs: DataFrame, bootstrap: Bootstrap) -> DataF
 
 
 def _score_instances(mentions: DataFrame, bootstrap: Bootstrap) -> Lookup:
-    """``instance``, ``kind`` and ``confidence`` of the seeds and of all that they lead to."""
+    """``instance`` and ``confidence`` of the seeds and of all that they lead to."""
     edges = mentions.select("instance", F.explode("patterns").alias("pattern")).distinct()
     edges = staged(edges, "contexts")
     seeds = mentions.where(F.col("kind").isNotNull())
-    seeds = seeds.select("instance", "kind", F.lit(1.0).alias("confidence"))
+    seeds = seeds.select("instance", F.lit(1.0).alias("confidence"))
 
     def strongest(scored: DataFrame) -> Lookup:
-        best = F.max(F.struct("confidence", "kind")).alias("best")
-        per_instance = scored.groupBy("instance").agg(best)
-        return Lookup(per_instance.select("instance", "best.*"), ["instance"])
+        best = F.max("confidence").alias("confidence")
+        return Lookup(scored.groupBy("instance").agg(best), ["instance"])
 
     instances = strongest(seeds)
     for _ in range(bootstrap.max_iterations):
         patterns = _trusted_patterns(instances.join(edges, "left", spread_by="pattern"), bootstrap)
         doubt = F.exp(F.sum(F.log1p(-F.col("confidence"))))
-        reached = patterns.join(edges, spread_by="instance").groupBy("instance", "kind")
-        reached = reached.agg(F.round(bootstrap.decay * (1 - doubt), 9).alias("confidence"))
+        reached = patterns.join(edges, spread_by="instance").groupBy("instance")
+        reached = reached.agg(F.round(bootstrap.decay * (1 - doubt), _DIGITS).alias("confidence"))
         n_before, instances = instances.count, strongest(seeds.unionByName(reached))
         if instances.count == n_before:
             break
@@ -124,17 +124,13 @@ def _score_instances(mentions: DataFrame, bootstrap: Bootstrap) -> Lookup:
 
 
 def _trusted_patterns(edges: DataFrame, bootstrap: Bootstrap) -> Lookup:
-    by_kind = edges.groupBy("pattern", "kind").agg(
-        F.count("*").alias("support"), F.sum("confidence").alias("total")
+    patterns = edges.groupBy("pattern").agg(
+        F.count("confidence").alias("support"),
+        F.round(F.sum("confidence") / (F.count("*") + 1), _DIGITS).alias("confidence"),
     )
-    patterns = by_kind.groupBy("pattern").agg(
-        F.sum("support").alias("size"), F.max(F.struct("total", "kind", "support")).alias("best")
-    )
-    confidence = F.round(F.col("best.total") / (F.col("size") + 1), 9)
-    trusted = patterns.where(
-        (confidence >= bootstrap.min_confidence) & (F.col("best.support") >= bootstrap.min_support)
-    ).select("pattern", "best.kind", confidence.alias("confidence"))
-    return Lookup(trusted, ["pattern"])
+    is_supported = F.col("support") >= bootstrap.min_support
+    trusted = patterns.where(is_supported & (F.col("confidence") >= bootstrap.min_confidence))
+    return Lookup(trusted.drop("support"), ["pattern"])
 
 
 def _mentions(docs: DataFrame) -> DataFrame:

@@ -79,7 +79,13 @@ def test_patterns_lead_to_new_identifiers_and_those_to_new_patterns(spark, max_i
     texts += ["Her pager 555x9999 beeps.", "Order 555/7777 left.", "Please ring Maria today."]
     reached = local + ["555x9999"] * (max_iterations > 1)
     found = discoveries(spark, texts, Bootstrap(max_iterations=max_iterations))
-    assert found == {("phone_like", number) for number in reached}
+    assert found == {("identifier", number) for number in reached}
+
+
+def test_a_context_of_several_kinds_of_seed_is_trusted(spark):
+    texts = [f"Contact user{no}@example.com" for no in range(4)]
+    texts += [f"Contact +1 555 010 000{no}" for no in range(4)] + ["Contact made_up_handle"]
+    assert discoveries(spark, texts, Bootstrap()) == {("identifier", "made_up_handle")}
 
 
 def test_copies_and_vague_contexts_earn_no_trust(spark):
@@ -101,9 +107,10 @@ def test_no_documents_give_no_rows(spark):
 
 
 def test_the_query_summarises_the_sample(spark, sample_dir):
-    expected = []
-    for doc_id, text in sorted(sample_rows(sample_dir, "documents", "doc_id", "text")):
+    texts = sorted(sample_rows(sample_dir, "documents", "doc_id", "text"))
+    summaries = tuples(queries.personal_data_spans(spark, sample_dir))
+    for (doc_id, text), (*summary, spans) in zip(texts, summaries, strict=True):
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in plain_spans(text))
         digest = hashlib.sha256(listed.encode()).hexdigest()
-        expected.append((doc_id, *map(listed.count, PLAIN), digest, listed))
-    assert tuples(queries.personal_data_spans(spark, sample_dir)) == expected
+        assert summary == [doc_id, *map(listed.count, PLAIN), digest]
+        assert re.fullmatch(rf"{listed}((^|,)identifier:\d+:\d+)*", spans)
