@@ -10,14 +10,12 @@ from kinelake.jobs.train import model_for_recognition
 from kinelake.models.registry import ModelRegistry
 from kinelake.models.trees import TreeModel, with_prediction
 from kinelake.operators.features import features_per_window
-from kinelake.operators.first_write import without_keys
 from kinelake.operators.requests import request_features, windowed_readings
-from kinelake.runtime import materialize
 from kinelake.schemas import BOOLEAN, INT, LONG, SAMPLES, TIMESTAMP, struct
 from kinelake.settings import FOREST, RECOGNITION_ENDPOINT, Learner
 from kinelake.sources.bodies import decode_bodies, read_bodies
+from kinelake.storage.answers import Answers
 from kinelake.storage.layout import TableSpec
-from kinelake.storage.table import Table
 
 _REPLY = struct(
     body_id=LONG, received_at=TIMESTAMP, accepted=BOOLEAN, n_windows=LONG, activities=ArrayType(INT)
@@ -41,39 +39,23 @@ def recognize(
     """
     bodies = read_bodies(spark, input_location, RECOGNITION_ENDPOINT, source_format=source_format)
     deployed = model_for_recognition(ModelRegistry(spark, model_location), learner, store_location)
-    output = Replies(spark, output_location)
-    output.answer(bodies, deployed.model)
+    output = replies_table(spark, output_location)
+    answer_bodies(output, bodies, deployed.model)
     return output.read()
 
 
-class Replies:
-    """The output of recognition, in batches or as a stream: one reply per request.
+def replies_table(spark: SparkSession, location: str) -> Answers:
+    """The output of recognition, in batches or as a stream: one reply per request."""
+    return Answers(spark, location, _REPLIES)
 
-    A reply that is null for want of a model is kept apart, and counts only until the request is
-    offered again with a model in service.
-    """
 
-    def __init__(self, spark: SparkSession, location: str):
-        self._final = Table(spark, location, _REPLIES)
-        self._waiting = Table(spark, f"{location}/_waiting", _REPLIES)
-
-    def read(self) -> DataFrame:
-        if not self._waiting.periods():
-            return self._final.read()
-        return self._final.read().unionByName(self.unanswered(self._waiting.read()))
-
-    def unanswered(self, bodies: DataFrame) -> DataFrame:
-        """Those of the ``bodies`` that have no final reply."""
-        distinct = bodies.dropDuplicates(["body_id"])
-        return without_keys(distinct, self._final.near(bodies), ["body_id"])
-
-    def answer(self, bodies: DataFrame, model: TreeModel | None) -> None:
-        """Reply to the unanswered ones among ``bodies``. The others are not even decoded."""
-        fresh = materialize(replies(self.unanswered(bodies), model))
-        if model is None:
-            self._waiting.insert_absent(fresh.where("accepted"))
-            fresh = fresh.where("NOT accepted")
-        self._final.append(fresh)
+def answer_bodies(output: Answers, bodies: DataFrame, model: TreeModel | None) -> None:
+    """Reply to the unanswered ones among ``bodies``. The others are not even decoded.
+
+    A reply that is null for want of a model counts only until the body is offered again with one.
+    """
+    is_provisional = F.col("accepted") if model is None else None
+    output.record(replies(output.unanswered(bodies), model), is_provisional)
 
 
 def label_windows(requests: DataFrame, id_column: str, model: TreeModel | None) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinelake.jobs.recognize import Replies
+from kinelake.jobs.recognize import replies_table
 from kinelake.plans.inputs import new_registry, new_store
 from kinelake.runtime import run_together, scratch_location
 from kinelake.schemas import RECORD_KEY, RECORDS
@@ -61,7 +61,7 @@ def stream_recognize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     models, output = table_location(data_dir, "model_nodes"), scratch_location(spark, "replies")
     for (bodies,) in _replay(spark, data_dir, "request_bodies"):
         start_replies(spark, bodies, models, output).awaitTermination()
-    return Replies(spark, output).read().drop("received_at", "n_windows")
+    return replies_table(spark, output).read().drop("received_at", "n_windows")
 
 
 def stream_recognize_while_retraining(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kinelake.jobs.recognize import Replies, label_windows
+from kinelake.jobs.recognize import answer_bodies, label_windows, replies_table
 from kinelake.jobs.train import model_for_recognition
 from kinelake.models.evaluation import error_counts
 from kinelake.models.registry import ModelRegistry
@@ -14,9 +14,9 @@ from kinelake.operators.requests import request_features
 from kinelake.runtime import materialize
 from kinelake.schemas import DATE, DOUBLE, INT, LONG, STRING, TIMESTAMP, UPLOAD_ORDER, struct
 from kinelake.settings import FOREST, LEARNERS, RECOGNITION_ENDPOINT
+from kinelake.storage.answers import Answers
 from kinelake.storage.changes import ChangeTable
 from kinelake.storage.layout import TableSpec
-from kinelake.storage.table import Table
 from kinelake.streaming.runner import CATCH_UP, Intake
 
 _LABELS = TableSpec(
@@ -36,9 +36,9 @@ _SCORED_UPLOADS = TableSpec(
 )
 
 
-def labels_table(spark: SparkSession, location: str) -> Table:
+def labels_table(spark: SparkSession, location: str) -> Answers:
     """The output of ``start_recognition``: a label per window, and the model version behind it."""
-    return Table(spark, location, _LABELS)
+    return Answers(spark, location, _LABELS)
 
 
 def start_recognition(
@@ -52,7 +52,8 @@ def start_recognition(
 ) -> StreamingQuery:
     """Label the windows of decoded requests, each once, with the newest forest at the time.
 
-    Given a store, a forest that is missing or unreadable is trained from it.
+    Given a store, a forest that is missing or unreadable is trained from it. Without any forest,
+    labels are null until their request is delivered again with one in service.
     """
     registry = ModelRegistry(spark, model_location)
     output = labels_table(spark, output_location)
@@ -61,7 +62,8 @@ def start_recognition(
         forest = model_for_recognition(registry, FOREST, store_location)
         labels = label_windows(batch, "request_id", forest.model)
         versioned = labels.withColumn("model_version", F.lit(forest.version).cast("long"))
-        output.insert_absent(materialize(versioned.select(*_LABELS.schema.names)))
+        fresh = output.unanswered(materialize(versioned.select(*_LABELS.schema.names)))
+        output.record(fresh, F.lit(True) if forest.model is None else None)
 
     requests = intake.recognition_requests(spark, input_location)
     return intake.start(requests, answer, output_location)
@@ -81,10 +83,10 @@ def start_replies(
     Given a store, a forest that is missing or unreadable is trained from it.
     """
     registry = ModelRegistry(spark, model_location)
-    output = Replies(spark, output_location)
+    output = replies_table(spark, output_location)
 
     def answer(batch: DataFrame, _: int) -> None:
-        output.answer(batch, model_for_recognition(registry, FOREST, store_location).model)
+        answer_bodies(output, batch, model_for_recognition(registry, FOREST, store_location).model)
 
     bodies = intake.bodies(spark, input_location, RECOGNITION_ENDPOINT)
     return intake.start(bodies, answer, output_location)

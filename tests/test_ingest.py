@@ -8,13 +8,13 @@ from unittest.mock import patch
 import pytest
 
 from kinelake.jobs import ingest as ingest_module
-from kinelake.jobs import recognize as recognize_module
 from kinelake.jobs.ingest import Ingestion, ingest
 from kinelake.jobs.recognize import recognize
 from kinelake.jobs.validate import Quarantine
 from kinelake.models.registry import ModelRegistry
 from kinelake.runtime import materialize
 from kinelake.schemas import REQUEST_BODIES
+from kinelake.storage import answers
 from kinelake.storage.store import DeviceTable
 from tests.builders import as_json, body, constant_model, deliver, readings, tuples
 from tests.faults import Outage, failing_after
@@ -121,7 +121,7 @@ def test_null_replies_wait_for_a_model_and_the_others_are_final(spark, tmp_path)
 def test_answered_bodies_are_skipped_before_decoding_in_one_shuffle(spark, tmp_path, plan_of):
     models = ModelRegistry(spark, str(tmp_path / "models"))
     models.save(constant_model("forest", 1))
-    with patch.object(recognize_module, "materialize", wraps=materialize) as checkpoint:
+    with patch.object(answers, "materialize", wraps=materialize) as checkpoint:
         for body_id in (1, 2):
             asked = [windows_body(body_id, 1, "/recognize")]
             inbox = deliver(tmp_path / "inbox", asked, REQUEST_BODIES)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kinelake.jobs.ingest import Ingestion
-from kinelake.jobs.recognize import Replies
+from kinelake.jobs.recognize import replies_table
 from kinelake.models.registry import ModelRegistry
 from kinelake.plans import shared_sql, store_sql, streams_sql
 from kinelake.schemas import RECOGNITION_REQUESTS
@@ -116,7 +116,7 @@ def test_each_body_gets_one_reply_even_if_a_copy_comes_late(spark, odd_dir, outp
     models = table_location(odd_dir, "model_nodes")
     job = partial(start_replies, model_location=models, output_location=output)
     rough_ride("request_bodies", job, failing_after(Table, "append"), newest_first=True)
-    replies = Replies(spark, output).read().drop("received_at", "n_windows")
+    replies = replies_table(spark, output).read().drop("received_at", "n_windows")
     assert_same_rows(replies, run_sql(odd_dir, streams_sql.STREAM_RECOGNIZE_REQUESTS))
 
 
@@ -188,17 +188,19 @@ def test_a_running_stream_picks_up_each_new_forest(spark, tmp_path, output):
     registry = ModelRegistry(spark, str(tmp_path / "models"))
     inbox = deliver(tmp_path / "inbox", [], RECOGNITION_REQUESTS)
     job = start_recognition(spark, inbox, registry.location, output, NONSTOP)
+    states = []
     try:
         for newest in range(3):
             so_far = [as_request(upload(no, readings([0, 3000]))) for no in range(newest + 1)]
             deliver(tmp_path / "inbox", so_far, RECOGNITION_REQUESTS)
             job.processAllAvailable()
+            labels = labels_table(spark, output).read()
+            states.append(tuples(labels, "request_id", "model_version", "predicted"))
             registry.save(constant_model("forest", 2 - newest))
     finally:
         job.stop()
-    labels = labels_table(spark, output).read()
-    assert tuples(labels, "request_id", "model_version", "predicted") == [
-        (0, None, None),
-        (1, 1, 2),
-        (2, 2, 1),
+    assert states == [
+        [(0, None, None)],
+        [(0, 1, 2), (1, 1, 2)],
+        [(0, 1, 2), (1, 1, 2), (2, 2, 1)],
     ]
