@@ -51,10 +51,14 @@ class DeviceTable(Table):
 
     def load(self, rows: DataFrame) -> None:
         """Take over rows with unique keys, such as an export. Loading them again adds nothing."""
+        self.recover()
         if self.periods():
             self.insert_absent(rows)
         else:
-            self.append(rows)
+            self._announce(rows.select("imei", self.spec.time))
+            super().append(rows)
+        # For a bulk load, listing the folders is cheaper than another pass over the rows.
+        self.spark.catalog.recoverPartitions(self.name)
 
     def of_device(self, imei: int) -> DataFrame:
         """One device's rows, from its bucket alone."""
