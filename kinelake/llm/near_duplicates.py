@@ -34,11 +34,14 @@ from kinelake.llm.frames import (
     whole_text,
 )
 from kinelake.llm.probminhash import Bags, band_keys, probability_jaccard, signatures
+from kinelake.operators.ordering import explode_range
 from kinelake.operators.skew import Lookup
 from kinelake.runtime import materialize
 
 # What a text adds to a tile besides its shingles, so that tiles of tiny texts stay small too.
 _TEXT_OVERHEAD = 100
+# A column is never narrower than the tile size divided by this.
+_NARROWEST_SHARE = 16
 # Rounding must not decide about a similarity that is exactly the threshold.
 _TOLERANCE = 1e-9
 _SKETCHED_BYTES = 1 << 18
@@ -179,26 +182,38 @@ def _compare_cells(
     """Links between labels, from comparing each cell's open texts with all texts of that cell.
 
     A cell is a grid of tiles, with the open texts dealt over its rows and all over its columns.
+    Each column gets a copy of the open texts, so it is narrow where those are few.
     """
     cells = materialize(cells)
+    narrowest = max(tile_shingles // _NARROWEST_SHARE, 1)
+    size = F.least("size", F.lit(tile_shingles))
+    open_size = F.sum(F.when(F.col("is_open"), size))
+    width = F.least(F.greatest(open_size, F.max(size), F.lit(narrowest)), F.lit(tile_shingles))
     grids = cells.groupBy("cell").agg(
-        F.ceil(F.sum(F.when(F.col("is_open"), F.col("size"))) / tile_shingles).alias("n_rows"),
-        F.ceil(F.sum("size") / tile_shingles).alias("n_columns"),
+        F.ceil(open_size / tile_shingles).alias("n_rows"),
+        F.ceil(F.sum(size) / width).alias("n_columns"),
     )
     large = Lookup(grids.where(F.col("n_columns") > 1), ["cell"])
     placed = large.join(cells, "left", spread_by="digest").fillna(1, ["n_rows", "n_columns"])
-    n_rows, n_columns = F.col("n_rows"), F.col("n_columns")
-    row_start, column = part_of(n_rows, "digest") * n_columns, part_of(n_columns, "digest")
-    down = F.sequence(column.cast("long"), n_rows * n_columns - 1, n_columns)
-    across = F.sequence(row_start, row_start + n_columns - 1)
-    tiles = F.when(F.col("is_open"), F.array_union(down, across)).otherwise(down)
-    dealt = placed.join(texts, "digest").withColumn("tile", F.explode(tiles))
-    roles = {
-        "asks": F.col("is_open") & (F.col("tile") - row_start).between(0, n_columns - 1),
-        "answers": F.col("tile") % n_columns == column,
-    }
-    verify = partial(_verify_tile, similarity)
-    return map_groups(dealt.withColumns(roles), ["cell", "tile"], verify, _LINKS)
+    tiles = _copy_to_tiles(placed.join(texts, "digest"))
+    return map_groups(tiles, ["cell", "row", "column"], partial(_verify_tile, similarity), _LINKS)
+
+
+def _copy_to_tiles(texts: DataFrame) -> DataFrame:
+    """A text ``answers`` all down its own column. An open one also ``asks`` along its own row."""
+    n_rows, n_columns, is_open = F.col("n_rows"), F.col("n_columns"), F.col("is_open")
+    n_copies = n_rows + F.when(is_open, n_columns - 1).otherwise(0)
+    sideways = F.greatest(F.col("copy") - n_rows + 1, F.lit(0))
+    own_row = part_of(n_rows, "digest")
+    row = F.when(sideways == 0, F.col("copy")).otherwise(own_row)
+    return explode_range(texts, F.lit(0), n_copies - 1, "copy").withColumns(
+        {
+            "row": row,
+            "column": (part_of(n_columns, "digest") + sideways) % n_columns,
+            "asks": is_open & (row == own_row),
+            "answers": sideways == 0,
+        }
+    )
 
 
 def _verify_tile(similarity: Similarity, rows: pa.Table) -> Columns:
