@@ -44,7 +44,7 @@ from kinelake.llm.frames import (
 _MAX_WINDOWS = 31
 # Bytes hashed and segments indexed at a time. They keep the working arrays in the CPU's cache.
 _HASHED_BYTES = 1 << 15
-_INDEXED_SEGMENTS = 1 << 13
+_INDEXED_SEGMENTS = 1 << 11
 
 _CENSUS = "shard int, block int, anchors array<int>, counts array<int>"
 _SHARED = "shard int, block int, shared array<int>, hot array<int>"
@@ -286,7 +286,7 @@ def _judge_shard(layout: _Layout, received: pa.Table) -> Columns:
     verdicts = np.empty(len(anchors), np.int32)
     for first, last in arrays.row_slices(groups, _INDEXED_SEGMENTS):
         some = order[groups[first] : groups[last]]
-        verdicts[some] = _judge(segments.take(some), anchors[some], owners[some], layout.length)
+        verdicts[some] = _judge(segments.take(some), owners[some], layout.length)
     return {
         "shard": received["shard"],
         "block": received["block"],
@@ -294,30 +294,18 @@ def _judge_shard(layout: _Layout, received: pa.Table) -> Columns:
     }
 
 
-def _judge(segments: pa.Array, anchors: np.ndarray, owners: np.ndarray, length: int) -> np.ndarray:
-    """For all segments of some anchors, in anchor order: the windows that a smaller owner has."""
+def _judge(segments: pa.Array, owners: np.ndarray, length: int) -> np.ndarray:
+    """For all segments of some anchors: a bit for each window that a smaller owner has too."""
     encoded = segments.dictionary_encode()
-    copies = encoded.indices.to_numpy()
-    firsts = arrays.run_bounds(np.maximum.accumulate(copies))[:-1]
-    first_owners = owners[firsts]
-    np.minimum.at(first_owners, copies, owners)
-    n_windows = np.diff(arrays.flat_bytes(encoded.dictionary)[1]) - length + 1
-    slots = arrays.bounds_of(n_windows)
-    earliest = np.repeat(first_owners, n_windows)
-
-    # An anchor with one distinct segment has nothing to compare it with, and needs no index.
-    per_anchor = np.diff(arrays.run_bounds(anchors[firsts]))
-    indexed = np.flatnonzero(np.repeat(per_anchor > 1, per_anchor))
-    data, bounds = arrays.flat_bytes(encoded.dictionary.take(indexed))
-    classes = equal_windows(data, length)[arrays.ranges(bounds[:-1], n_windows[indexed])]
-    windows = arrays.ranges(slots[indexed], n_windows[indexed])
-    class_owners = np.full(len(data) + 1, np.iinfo(np.int64).max)
-    np.minimum.at(class_owners, classes, earliest[windows])
-    earliest[windows] = class_owners[classes]
-
-    sizes = n_windows[copies]
-    is_repeat = earliest[arrays.ranges(slots[copies], sizes)] < np.repeat(owners, sizes)
-    return arrays.row_sums(is_repeat << arrays.ranges(0, sizes), arrays.bounds_of(sizes), np.int64)
+    data, bounds = arrays.flat_bytes(encoded.dictionary)
+    distinct = encoded.indices.to_numpy()
+    n_windows = np.diff(bounds)[distinct] - length + 1
+    classes = equal_windows(data, length)[arrays.ranges(bounds[distinct], n_windows)]
+    holders = np.repeat(owners, n_windows)
+    earliest = np.full(len(data) + 1, np.iinfo(np.int64).max)
+    np.minimum.at(earliest, classes, holders)
+    bits = (earliest[classes] < holders) << arrays.ranges(0, n_windows)
+    return arrays.row_sums(bits, arrays.bounds_of(n_windows), np.int64)
 
 
 def _cut(layout: _Layout, rows: pa.Table, replies: pa.Table) -> Columns:
