@@ -84,9 +84,11 @@ def write_archives(
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     records, n_bytes = _plan_records(pages, min_revisit_bytes)
     dictionary = _train_dictionary(records, date, dictionary_bytes, dictionary_samples)
-    archive = part_of(parts_needed(n_bytes, archive_bytes), "page_id")
+    n_archives = parts_needed(n_bytes, archive_bytes)
+    numbered = records.withColumn("archive", part_of(n_archives, "page_id"))
+    one_per_task = numbered.repartitionById(n_archives, F.col("archive"))
     write = partial(_write_archive, files.qualified(spark, folder), date, dictionary, level)
-    manifest = map_groups(records.withColumn("archive", archive), ["archive"], write, _MANIFEST)
+    manifest = map_groups(one_per_task, ["archive"], write, _MANIFEST)
     return staged(manifest, "manifest")
 
 
