@@ -70,6 +70,7 @@ def pack(
     n_groups = parts_needed(pieces.count(), group_size)
     group = part_of(n_groups, F.lit(seed), "doc_id", "start")
     dealt = pieces.select(group.alias("group"), F.struct("*").alias("piece"))
+    dealt = dealt.repartitionById(n_groups, F.col("group"))
     schema = f"piece struct<{pieces.schema.toDDL()}>, sequence_id long, offset long"
     packed = map_groups(dealt, ["group"], partial(_pack_group, capacity, n_groups), schema)
     return packed.select("piece.*", "sequence_id", "offset")
