@@ -80,6 +80,8 @@ def map_chunks(
             bounds = flat_bytes(batch["text"])[1] + _ROW_BYTES * np.arange(len(batch) + 1)
             for start, end in row_slices(bounds, chunk_bytes):
                 yield from as_table(function(batch.slice(start, end - start))).to_batches()
+        # The worker lives on for later stages, and Arrow would hold on to its peak all that time.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 
