@@ -23,6 +23,7 @@ from kinelake.llm.frames import (
     parts_needed,
     staged,
 )
+from kinelake.llm.words import is_between, is_visible
 
 SEQUENCE_LENGTH = 4096
 END_OF_DOCUMENT = 2
@@ -142,15 +143,31 @@ def _cut_pieces(
     }
 
 
+def _plain_words(texts: pa.Array) -> pa.Array:
+    """The words of each text, in fewer distinct forms than it has them.
+
+    A leading ASCII capital is lowered, and a stop or comma after a letter begins a new word.
+    """
+    data, bounds = arrays.flat_bytes(texts)
+    before, after = np.roll(data, 1), np.roll(data, -1)
+    is_capital = is_between(data, "A", "Z") & ~is_visible(before) & is_between(after, "a", "z")
+    cuts = np.flatnonzero(((data == ord(".")) | (data == ord(","))) & is_between(before, "a", "z"))
+    spaced = np.insert(data | is_capital.view(np.uint8) * 0x20, cuts, ord(" "))
+    plain = arrays.to_binary(spaced, bounds + np.searchsorted(cuts, bounds))
+    return pc.ascii_split_whitespace(plain.view(pa.large_string()))
+
+
 class _Encoder:
-    """A tokenizer that remembers the ids of words, if white space means nothing to it."""
+    """A tokenizer that remembers the ids of words, if ``_plain_words`` doesn't change its ids."""
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        probe = " One  of\tthe 2\r\nwords, it's\vsaid\f. "
-        self._by_word = self._encode_text(probe) == b"".join(map(self._encode_text, probe.split()))
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = " One  of\tthe 2\r\nWords, it's\vsaid.\f" + " ".join(added)
+        words = _plain_words(pa.array([probe]))[0].as_py()
+        self._by_word = self._encode_text(probe) == b"".join(map(self._encode_text, words))
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -159,7 +176,7 @@ class _Encoder:
             return arrays.flat_bytes(pa.array(map(self._encode_text, texts.to_pylist())))
         if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
             self._forget()
-        split = pc.ascii_split_whitespace(texts)
+        split = _plain_words(texts)
         words = split.flatten().dictionary_encode()
         slots = self._slots_of(words.dictionary.cast(pa.string()))
         data, bounds = arrays.flat_bytes(self._ids.take(slots).take(words.indices))

@@ -53,7 +53,8 @@ def test_an_oversized_piece_is_refused():
 @pytest.mark.parametrize("name", [queries.TOKENIZER_NAME, "byte_bpe_50k.json"])
 def test_pieces_hold_exactly_the_ids_of_the_whole_text(spark, name):
     noise = random.Random(0)
-    bits = [*" \n\t\r\v\f\x1c\x85\xa0 ́.,'Σİ7é😀", "'s", "word", "<|endoftext|>", "ΟΣ"]
+    bits = [*" \n\t\r\v\f\x1c\x85\xa0\u2003\u0301.,'Σİ7é😀", "'s", "word", "<|endoftext|>", "ΟΣ"]
+    bits += ["Word", "J\u030c", "'S", "<|Endoftext|>"]
     rows = [(no, "".join(noise.choices(bits, k=40))) for no in range(300)]
     rows = with_odd_rows([*rows, (1000, prose(30_000, 0)), (1001, "ab" * 20_000)])
     file = queries.tokenizer_file().replace(queries.TOKENIZER_NAME, name)
