@@ -59,10 +59,10 @@ def parts_needed(total: int | None, part_size: int) -> int:
     return max(-(-(total or 0) // part_size), 1)
 
 
-def staged(rows: DataFrame, purpose: str) -> DataFrame:
+def staged(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
     """Write ``rows`` as Parquet into the shared checkpoint folder, and read them back."""
     location = scratch_location(rows.sparkSession, purpose)
-    rows.write.parquet(location)
+    rows.write.options(**options).parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 

@@ -6,22 +6,25 @@ each tree to its longest matching prefix. Then all trees ascend together, a bit
 they have offered enough candidates, which are ranked exactly.
 
 Vectors are dealt at random into shards of bounded size with a forest each. No cluster of equal
-vectors can overload a task that way, and every query visits every shard.
+vectors can overload a task that way, and every query visits every shard. A shard is stored as one
+row, and is searched where it is read: the queries come to it in broadcast blocks of bounded size.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinelake.llm import arrays
-from kinelake.llm.frames import Columns, map_cogroups, map_groups, part_of, parts_needed, staged
+from kinelake.llm.frames import Columns, map_groups, part_of, parts_needed, staged, tabulated
+from kinelake.runtime import scratch_location
 
 HASH_BITS = 32
 
@@ -29,19 +32,17 @@ HASH_BITS = 32
 _BRUTE_FORCE = -1
 _FEWEST_CANDIDATES = 32
 _VECTORS_AT_A_TIME = 256
-_INDEX = (
-    "shard int, size int, slot int, vec_id long, vector {vector}, "
-    "hashes array<int>, members array<int>"
-)
+_INDEX = "size int, vec_ids array<long>, vectors {vector}, hashes array<int>, members array<int>"
+# A reader holds one shard at a time, and sorted hashes are stored as their differences.
+_INDEX_LAYOUT = {"parquet.block.row.count.limit": "1", "parquet.writer.version": "v2"}
 _FOUND = "n_candidates int, query_id long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
 class Forest:
-    """An index of vectors. Row ``slot`` of a shard holds that entry of each tree's sorted array."""
+    """An index of vectors. A row holds a shard's vectors, and its sorted arrays tree after tree."""
 
-    rows: DataFrame
-    n_shards: int
+    shards: DataFrame
     shard_size: int
 
     @classmethod
@@ -55,21 +56,30 @@ class Forest:
         usable = _usable(vectors)
         n_shards = parts_needed(vectors.count(), shard_size)
         dealt = usable.withColumn("shard", part_of(n_shards, "vec_id"))
+        dealt = dealt.repartitionById(n_shards, F.col("shard"))
         schema = _INDEX.format(vector=usable.schema["vector"].dataType.simpleString())
-        rows = map_groups(dealt, ["shard", "size"], partial(_plant, n_trees), schema)
-        return cls(staged(rows, "forest"), n_shards, shard_size)
+        shards = map_groups(dealt, ["shard", "size"], partial(_plant, n_trees), schema)
+        return cls(staged(shards, "forest", **_INDEX_LAYOUT), shard_size)
 
     def search(
-        self, queries: DataFrame, k: int, n_candidates: int, *, block_size: int = 8_192
+        self, queries: DataFrame, k: int, n_candidates: int, *, block_bytes: int = 32 << 20
     ) -> DataFrame:
         """The ``k`` nearest found per query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
         Each shard ranks at least ``n_candidates`` of its vectors, or all. The score is the exact
         cosine, ties go to the smaller id, and the vector with the query's own id is left out.
-        Queries meet the shards in blocks of about ``block_size``.
+        Queries are broadcast in blocks of about ``block_bytes``, one at a time, with one scan of
+        the index for each. Only the best ``k`` per query and task are shuffled.
         """
-        found = self._nearest(_usable(queries), k, [max(n_candidates, k)], block_size)
-        return found.select("query_id", "rank", "vec_id", "score")
+        asked = staged(_usable(queries), "queries")
+        n_blocks = parts_needed(asked.agg(F.sum(8 * (F.col("size") + 2))).first()[0], block_bytes)
+        location = scratch_location(queries.sparkSession, "neighbours")
+        for block in range(n_blocks):
+            some = asked.where(part_of(n_blocks, "vec_id") == block)
+            with self._nearest(some, k, [max(n_candidates, k)]) as found:
+                ranked = found.select("query_id", "rank", "vec_id", "score")
+                ranked.write.parquet(location, mode="append")
+        return queries.sparkSession.read.schema(ranked.schema).parquet(location)
 
     def tune(
         self, queries: DataFrame, k: int, *, recall: float = 0.96, sample_size: int = 128
@@ -82,33 +92,34 @@ class Forest:
         sample = _usable(queries).orderBy(F.xxhash64("vec_id")).limit(sample_size)
         n_steps = (2 * self.shard_size // _FEWEST_CANDIDATES).bit_length() or 1
         choices = [max(_FEWEST_CANDIDATES, k) << step for step in range(n_steps)]
-        found = self._nearest(sample, k, [_BRUTE_FORCE, *choices], sample_size)
-        pairs = found.groupBy("query_id", "vec_id").agg(F.collect_set("n_candidates").alias("by"))
-        true = pairs.where(F.array_contains("by", _BRUTE_FORCE)).select(F.explode("by"))
-        hits = dict(true.groupBy("col").count().collect())
+        with self._nearest(sample, k, [_BRUTE_FORCE, *choices]) as found:
+            finders = F.collect_set("n_candidates").alias("by")
+            pairs = found.groupBy("query_id", "vec_id").agg(finders)
+            true = pairs.where(F.array_contains("by", _BRUTE_FORCE)).select(F.explode("by"))
+            hits = dict(true.groupBy("col").count().collect())
         total = hits.get(_BRUTE_FORCE, 0)
         needed = min(total * recall + 2 * (total * recall * (1 - recall)) ** 0.5, total)
         chosen = next((n for n in choices if hits.get(n, 0) >= needed), choices[-1])
         return chosen, hits.get(chosen, 0) / total if total else 1.0
 
-    def _nearest(
-        self, queries: DataFrame, k: int, choices: Sequence[int], block_size: int
-    ) -> DataFrame:
-        n_blocks = parts_needed(queries.count(), block_size)
-
-        def each_of(count: int) -> Column:
-            return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-        blocks = queries.withColumn("block", part_of(n_blocks, "vec_id"))
-        found = map_cogroups(
-            self.rows.withColumn("block", each_of(n_blocks)),
-            blocks.withColumn("shard", each_of(self.n_shards)),
-            ["shard", "size", "block"],
-            partial(_search_shard, k, choices),
-            _FOUND,
-        )
+    @contextmanager
+    def _nearest(self, queries: DataFrame, k: int, choices: Sequence[int]) -> Iterator[DataFrame]:
+        """The ranked finds of a bounded block of queries, which is broadcast until the exit."""
+        as_table = tabulated(queries.sparkSession, _FOUND)
+        block = queries.sparkSession.sparkContext.broadcast(queries.toArrow())
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for shard in batch.to_struct_array():
+                    for some in _search_shard(k, choices, shard, block.value):
+                        yield from as_table(some).to_batches()
+
         nearest = Window.partitionBy("n_candidates", "query_id").orderBy(F.desc("score"), "vec_id")
-        return found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
+        found = self.shards.mapInArrow(scan, _FOUND)
+        try:
+            yield found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
+        finally:
+            block.destroy()
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -121,9 +132,9 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return distinct.agg(F.min(vector).alias("vector")).withColumn("size", F.size("vector"))
 
 
-def _matrix(rows: pa.Table) -> np.ndarray:
+def _matrix(components: np.ndarray, size: int) -> np.ndarray:
     """Vectors as doubles, each scaled by a power of two: that is exact, and avoids overflow."""
-    values = arrays.flat_values(rows["vector"])[0].astype(float).reshape(len(rows), -1)
+    values = components.astype(float).reshape(-1, size)
     return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 
 
@@ -144,24 +155,25 @@ def _hash_strings(vectors: np.ndarray, n_trees: int) -> np.ndarray:
 
 def _plant(n_trees: int, rows: pa.Table) -> Columns:
     rows = rows.sort_by("vec_id")
-    hashes = _hash_strings(_matrix(rows), n_trees)
+    size, components = rows["size"][0].as_py(), arrays.flat_values(rows["vector"])[0]
+    hashes = _hash_strings(_matrix(components, size), n_trees)
     members = np.argsort(hashes, axis=1)
-    ordered = np.take_along_axis(hashes, members, axis=1).view(np.int32)
-    bounds = np.arange(len(rows) + 1) * n_trees
-    return {
-        **{name: rows[name] for name in ("shard", "size", "vec_id", "vector")},
-        "slot": np.arange(len(rows)),
-        "hashes": arrays.to_lists(ordered.T.ravel(), bounds),
-        "members": arrays.to_lists(members.T.ravel(), bounds),
+    contents = {
+        "vec_ids": rows["vec_id"].to_numpy(),
+        "vectors": components,
+        "hashes": np.take_along_axis(hashes, members, axis=1).view(np.int32).ravel(),
+        "members": members.ravel(),
     }
+    lists = {name: arrays.to_lists(flat, [0, len(flat)]) for name, flat in contents.items()}
+    return {"size": [size], **lists}
 
 
 class _Trees:
     """The sorted arrays of one shard."""
 
-    def __init__(self, rows: pa.Table):
+    def __init__(self, shard: pa.StructScalar):
         def by_tree(name: str) -> np.ndarray:
-            return arrays.flat_values(rows[name])[0].reshape(len(rows), -1).T.copy()
+            return shard[name].values.to_numpy().reshape(-1, len(shard["vec_ids"]))
 
         self._hashes, self._members = by_tree("hashes").view(np.uint32), by_tree("members")
 
@@ -188,16 +200,16 @@ class _Trees:
         return slots
 
 
-def _search_shard(k: int, choices: Sequence[int], rows: pa.Table, queries: pa.Table) -> Columns:
-    if not len(rows) or not len(queries):
-        return {}
-    rows = rows.sort_by("slot")
-    trees, ids, vectors = _Trees(rows), rows["vec_id"].to_numpy(), _matrix(rows)
+def _search_shard(
+    k: int, choices: Sequence[int], shard: pa.StructScalar, queries: pa.Table
+) -> Iterator[Columns]:
+    size, ids = shard["size"].as_py(), shard["vec_ids"].values.to_numpy()
+    trees, vectors = _Trees(shard), _matrix(shard["vectors"].values.to_numpy(), size)
     norms = np.linalg.norm(vectors, axis=1)
-    found = []
+    queries = queries.filter(queries["size"].to_numpy() == size)
     for start in range(0, len(queries), _VECTORS_AT_A_TIME):
-        some = queries.slice(start, _VECTORS_AT_A_TIME)
-        targets = _matrix(some)
+        some, found = queries.slice(start, _VECTORS_AT_A_TIME), []
+        targets = _matrix(arrays.flat_values(some["vector"])[0], size)
         walks = zip(some["vec_id"].to_pylist(), targets, trees.descend(targets), strict=True)
         for query_id, target, path in walks:
             allowed = ids != query_id
@@ -210,8 +222,8 @@ def _search_shard(k: int, choices: Sequence[int], rows: pa.Table, queries: pa.Ta
                 products = np.einsum("ij,j->i", vectors.take(slots, axis=0), target)
                 scores = products / (norms[slots] * np.linalg.norm(target))
                 found += [(choice, query_id, ids[slots[i]], scores[i]) for i in _largest(scores, k)]
-    names = ("n_candidates", "query_id", "vec_id", "score")
-    return dict(zip(names, map(list, zip(*found))))
+        names = ("n_candidates", "query_id", "vec_id", "score")
+        yield dict(zip(names, map(list, zip(*found))))
 
 
 def _largest(scores: np.ndarray, k: int) -> np.ndarray:

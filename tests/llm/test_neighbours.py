@@ -5,7 +5,9 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from kinelake.llm import queries
 from kinelake.llm.neighbours import Forest
@@ -42,7 +44,7 @@ def test_tuning_reaches_the_recall_without_comparing_everything(spark, spread, m
     asked = vectors(spark, rows[::20])
     n_candidates, measured = forest.tune(asked, 5)
     assert n_candidates <= most_candidates and measured >= 0.96
-    found = forest.search(asked, 5, n_candidates, block_size=100)
+    found = forest.search(asked, 5, n_candidates, block_bytes=30_000)
     assert recall(found, rows, 20) == pytest.approx(measured, abs=0.03)
 
 
@@ -58,11 +60,31 @@ def test_unusable_vectors_ties_and_fewer_candidates_than_asked_for(spark):
 def test_copies_of_one_vector_are_spread_over_the_shards(spark):
     rows = [(no, [0.1, 0.7, -0.3]) for no in range(2000)]
     forest = Forest.build(vectors(spark, rows), shard_size=500)
-    assert max(size for _, size in tuples(forest.rows.groupBy("shard").count())) < 600
+    assert max(size for (size,) in tuples(forest.shards.select(F.size("vec_ids")))) < 600
     found = forest.search(vectors(spark, rows[2:3]), 3, 10)
     assert tuples(found, "rank", "vec_id") == [(1, 0), (2, 1), (3, 3)]
 
 
+def test_neither_blocks_nor_partitions_change_what_is_found(spark, configure):
+    rows = list(enumerate(np.random.default_rng(1).normal(size=(900, 16)).tolist()))
+    indexed, asked = vectors(spark, rows), vectors(spark, rows[::9])
+    whole = tuples(Forest.build(indexed, shard_size=300).search(asked, 5, 8))
+    configure("spark.sql.shuffle.partitions", "3")
+    forest = Forest.build(indexed.repartition(5), shard_size=300)
+    assert len(whole) == 500 and tuples(forest.search(asked, 5, 8, block_bytes=5_000)) == whole
+
+
+def test_a_reader_never_has_to_hold_two_shards(spark):
+    forest = Forest.build(vectors(spark, [(size, [1.0] * size) for size in (1, 2, 3)]))
+    (stored,) = map(pq.read_metadata, forest.shards.inputFiles())
+    assert stored.num_rows == stored.num_row_groups == 3
+
+
+def test_no_queries(spark):
+    forest, asked = Forest.build(vectors(spark, [(1, [1.0])])), vectors(spark, [])
+    assert forest.tune(asked, 5)[1] == 1 and forest.search(asked, 5, 5).isEmpty()
+
+
 def test_an_empty_index(spark):
     forest, asked = Forest.build(vectors(spark, [])), vectors(spark, [(1, [1.0])])
     n_candidates, measured = forest.tune(asked, 5)
