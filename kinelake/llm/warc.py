@@ -13,11 +13,10 @@ import io
 import string
 import struct
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
-from itertools import batched, groupby
-from operator import itemgetter
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -35,6 +34,7 @@ from kinelake.llm.frames import (
     tabulated,
     whole_text,
 )
+from kinelake.operators.ordering import explode_range
 from kinelake.operators.skew import Lookup
 from kinelake.storage import files
 
@@ -46,9 +46,12 @@ _SUFFIX = ".warc.zst"
 _BLANK_LINE = b"\r\n\r\n"
 # The dictionary learns from this much of the start and of the end of a sampled payload.
 _SAMPLED_BYTES = 4096
+# About what the headers of a record take.
+_HEADER_BYTES = 400
 _READ_BYTES = 1 << 14
 _RECORDS_PER_BATCH = 256
 
+_RECORD_ORDER = ("page_id", "capture", "copy")
 _MANIFEST = "file string, n_records long, n_bytes long"
 _RECORDS = (
     "file string, offset long, record_id string, record_type string, page_id long, url string, "
@@ -69,10 +72,10 @@ def write_archives(
 ) -> DataFrame:
     """Archive ``page_id``, ``url`` and ``html`` in a new folder, and return a row per file.
 
-    Of the pages with equal payloads of at least ``min_revisit_bytes``, that with the largest id
-    is a response and the others revisit it. A null html is an empty payload, a null url becomes
-    ``urn:page:<id>``, and rows with the same id and payload are one record, with the smallest url.
-    No pages give no files. A file holds about ``archive_bytes`` before compression.
+    Every row becomes a record, repeated ones too. Of the rows with equal payloads of at least
+    ``min_revisit_bytes``, one with the largest id is a response and the others revisit it. A null
+    html is an empty payload, and a null or empty url becomes ``urn:page:<id>``. No pages give no
+    files. A file holds about ``archive_bytes`` before compression.
 
     Executors write through PyArrow, so ``folder`` must be a shared location that it can open. A
     file appears by renaming and has the same bytes in every attempt, so tasks can be retried.
@@ -85,7 +88,7 @@ def write_archives(
     records, n_bytes = _plan_records(pages, min_revisit_bytes)
     dictionary = _train_dictionary(records, date, dictionary_bytes, dictionary_samples)
     n_archives = parts_needed(n_bytes, archive_bytes)
-    numbered = records.withColumn("archive", part_of(n_archives, "page_id"))
+    numbered = records.withColumn("archive", part_of(n_archives, "capture", "copy"))
     one_per_task = numbered.repartitionById(n_archives, F.col("archive"))
     write = partial(_write_archive, files.qualified(spark, folder), date, dictionary, level)
     manifest = map_groups(one_per_task, ["archive"], write, _MANIFEST)
@@ -132,30 +135,52 @@ def index_records(records: DataFrame) -> DataFrame:
 
 def _plan_records(pages: DataFrame, min_revisit_bytes: int) -> tuple[DataFrame, int | None]:
     """The records to write and about how large they are. Revisits shed their payloads here."""
-    payloads = pages.where(F.col("page_id").isNotNull()).select(
-        F.col("page_id").cast("long"),
-        F.make_valid_utf8(F.col("url").cast("string")).alias("url"),
+    page_id, url = F.col("page_id").cast("long"), F.nullif(whole_text("url"), F.lit(""))
+    payloads = pages.where(page_id.isNotNull()).select(
+        page_id,
+        F.coalesce(url, F.concat(F.lit("urn:page:"), page_id)).alias("url"),
         whole_text("html").cast("binary").alias("payload"),
     )
     # SHA-1 is what archives state, but it has known collisions, so it doesn't decide equality.
-    keyed = payloads.withColumn("content", F.unhex(F.sha2("payload", 256)))
-    groups = keyed.groupBy("content", F.length("payload").alias("size")).agg(
-        F.max("page_id").alias("response_id"), F.count("*").alias("n_pages")
+    keyed = payloads.withColumn("content", _fingerprint(F.col("payload"))).withColumn(
+        "capture", _fingerprint(F.concat_ws(" ", "page_id", F.hex("content"), "url"))
     )
-    groups = staged(groups, "payloads")
-    copied = groups.where((F.col("n_pages") > 1) & (F.col("size") >= min_revisit_bytes))
-    responses = Lookup(copied.select("content", "response_id"), ["content"])
-    is_revisit = F.col("response_id") != F.col("page_id")
-    records = responses.join(keyed, "left", spread_by="page_id").select(
+    captures = keyed.groupBy("capture", "page_id", "content", F.length("payload").alias("size"))
+    captures = staged(captures.count(), "captures")
+    groups = captures.groupBy("content", "size").agg(
+        F.max(F.struct("page_id", "capture"))["capture"].alias("response"),
+        F.sum("count").alias("n_rows"),
+    )
+    size, n_rows, response = F.col("size"), F.col("n_rows"), F.col("response")
+    copied = groups.where((n_rows > 1) & (size >= min_revisit_bytes))
+    responses = Lookup(copied.select("content", "response"), ["content"])
+    is_revisit = response.isNotNull() & ((response != F.col("capture")) | (F.col("copy") > 0))
+    records = responses.join(_number_copies(keyed, captures), "left", spread_by="capture").select(
+        "capture",
+        "copy",
         "page_id",
         "url",
-        "content",
         F.unhex(F.sha1("payload")).alias("digest"),
-        F.when(is_revisit, F.col("response_id")).alias("refers_to"),
+        F.when(is_revisit, response).alias("refers_to"),
         F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload")).alias("payload"),
     )
-    header_bytes = 400
-    return records, groups.agg(F.sum(F.col("size") + header_bytes * F.col("n_pages"))).first()[0]
+    n_stored = F.when(size >= min_revisit_bytes, 1).otherwise(n_rows)
+    return records, groups.agg(F.sum(size * n_stored + _HEADER_BYTES * n_rows)).first()[0]
+
+
+def _fingerprint(value: Column) -> Column:
+    return F.unhex(F.sha2(value, 256))
+
+
+def _number_copies(rows: DataFrame, captures: DataFrame) -> DataFrame:
+    """Give equal rows a ``copy`` number from 0. Only those are shuffled, each once per task."""
+    repeated = Lookup(captures.where(F.col("count") > 1).select("capture", "count"), ["capture"])
+    if not repeated.count:
+        return rows.withColumn("copy", F.lit(0))
+    single = repeated.join(rows, "left_anti", spread_by="url").withColumn("copy", F.lit(0))
+    once = repeated.join(rows, spread_by="url").distinct()
+    copies = explode_range(once, F.lit(0), F.col("count") - 1, "copy")
+    return single.unionByName(copies.select(*single.columns))
 
 
 def _train_dictionary(records: DataFrame, date: str, size: int, n_samples: int) -> bytes:
@@ -164,7 +189,7 @@ def _train_dictionary(records: DataFrame, date: str, size: int, n_samples: int)
     sample = records.join(F.broadcast(chosen), "page_id", "left_semi").withColumns(
         {"payload": _both_ends(F.col("payload")), "url": _both_ends(F.col("url"))}
     )
-    rows = sample.orderBy("page_id", "content", "url").limit(n_samples).collect()
+    rows = sample.orderBy(*_RECORD_ORDER).limit(n_samples).collect()
     samples = [_format_record(row.asDict(), date) for row in rows]
     try:
         return zstandard.train_dictionary(size, samples, k=1024, d=8, steps=1).as_bytes()
@@ -178,8 +203,8 @@ def _both_ends(value: Column) -> Column:
     return F.when(F.length(value) > 2 * _SAMPLED_BYTES, ends).otherwise(value)
 
 
-def _record_id(page_id: int, content: bytes) -> str:
-    name = hashlib.sha1(struct.pack("<q", page_id) + content).digest()
+def _record_id(capture: bytes, copy: int = 0) -> str:
+    name = hashlib.sha1(capture + struct.pack("<q", copy)).digest()
     return f"<urn:uuid:{uuid.UUID(bytes=name[:16], version=5)}>"
 
 
@@ -188,16 +213,16 @@ def _format_record(record: dict, date: str) -> bytes:
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n" + record["payload"]
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
-        "WARC-Record-ID": _record_id(page_id, record["content"]),
+        "WARC-Record-ID": _record_id(record["capture"], record["copy"]),
         "WARC-Date": date,
-        "WARC-Target-URI": quote(record["url"] or f"urn:page:{page_id}", string.punctuation),
+        "WARC-Target-URI": quote(record["url"], string.punctuation),
         "WARC-Payload-Digest": f"sha1:{base64.b32encode(record['digest']).decode()}",
         "WARC-Page-ID": page_id,
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": len(block),
     }
     if refers_to is not None:
-        fields["WARC-Refers-To"] = _record_id(refers_to, record["content"])
+        fields["WARC-Refers-To"] = _record_id(refers_to)
         fields["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
     head = "WARC/1.1" + "".join(f"\r\n{name}: {value}" for name, value in fields.items())
     return b"".join((head.encode(), _BLANK_LINE, block, _BLANK_LINE))
@@ -212,21 +237,16 @@ def _write_archive(
         level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True
     )
     embedded = zstandard.compress(dictionary)
-    draft, n_records = f"{path}.{uuid.uuid4().hex}.open", 0
+    ordered = group.sort_by([(name, "ascending") for name in _RECORD_ORDER])
+    draft = f"{path}.{uuid.uuid4().hex}.open"
     with file_system.open_output_stream(draft, None, buffer_size=1 << 20) as stream:
         stream.write(_FRAME_HEADER.pack(DICTIONARY_MAGIC, len(embedded)) + embedded)
-        for record in _distinct_records(group):
-            stream.write(compressor.compress(_format_record(record, date)))
-            n_records += 1
+        for batch in ordered.to_batches(_RECORDS_PER_BATCH):
+            for record in batch.to_pylist():
+                stream.write(compressor.compress(_format_record(record, date)))
         n_bytes = stream.tell()
     file_system.move(draft, path)
-    return {"file": [location], "n_records": [n_records], "n_bytes": [n_bytes]}
-
-
-def _distinct_records(group: pa.Table) -> Iterable[dict]:
-    ordered = group.sort_by([(name, "ascending") for name in ("page_id", "content", "url")])
-    rows = (row for batch in ordered.to_batches(_RECORDS_PER_BATCH) for row in batch.to_pylist())
-    return (next(copies) for _, copies in groupby(rows, itemgetter("page_id", "content")))
+    return {"file": [location], "n_records": [len(group)], "n_bytes": [n_bytes]}
 
 
 def _parse_archive(path: str, content: memoryview) -> Iterator[dict]:
