@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, partial, reduce
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +30,11 @@ from kinelake.llm.frames import (
     without_ids,
 )
 from kinelake.llm.words import Words
+from kinelake.runtime import scratch_location
 
-# Calibration corrupts so many made-up items, and never asks for more repetitions than this.
-_TRIALS = 400
-_MAX_REPETITIONS = 512
+# Calibration corrupts so many random items, and refuses a tolerance that needs more repetitions.
+_TRIALS = 2000
+_MAX_REPETITIONS = 4096
 # Words of windows that are embedded at a time.
 _EMBEDDED_WORDS = 1 << 15
 _MATCHES = "doc_id long, item_id long, edits int"
@@ -64,19 +65,25 @@ def find_contamination(
 
     Case and punctuation are ignored, and unedited passages are always found. Texts and items
     without words match nothing, and repeated rows count once. The benchmark is broadcast in blocks
-    of about ``block_bytes``, with one scan of the documents for each. No text is shuffled.
+    of about ``block_bytes``, one at a time, with one scan of the documents for each. No text is
+    shuffled.
     """
     items = benchmark.where(F.col("item_id").isNotNull())
     items = items.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0]
     n_blocks = parts_needed(size, block_bytes)
 
-    def scan(block: int) -> DataFrame:
+    spark = docs.sparkSession
+    location = scratch_location(spark, "matches")
+    for block in range(n_blocks):
         some = items.where(part_of(n_blocks, "item_id", "text") == block).toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(_Index(some, tolerance))
-        return map_chunks(id_and_text(docs), partial(_match_chunk, index), _MATCHES)
-
-    matches = reduce(lambda one, other: one.union(other), map(scan, range(n_blocks)))
+        index = spark.sparkContext.broadcast(_Index(some, tolerance))
+        try:
+            found = map_chunks(id_and_text(docs), partial(_match_chunk, index), _MATCHES)
+            found.write.parquet(location, mode="append")
+        finally:
+            index.destroy()
+    matches = spark.read.schema(_MATCHES).parquet(location)
     return matches.groupBy("doc_id", "item_id").agg(F.min("edits").alias("edits"))
 
 
@@ -113,22 +120,27 @@ def embedding_keys(windows: np.ndarray, n_repetitions: int, n_sampled: int) -> n
 def repetitions_needed(length: int, tolerance: Tolerance) -> int:
     """How many repetitions reach the target recall for items with the most edits allowed.
 
-    The known distortion bounds are far too loose for this, so it is measured on random items.
+    The known distortion bounds are far too loose for this, so it is measured on random items, and
+    must hold by a margin of two standard errors. A recall that is out of reach raises an error.
     """
-    random = np.random.default_rng(length)
+    random, recall = np.random.default_rng(length), tolerance.recall
     n_trials = min(_TRIALS, math.ceil(_TRIALS * 100 / length))
+    margin = 2 * math.sqrt(n_trials * recall * (1 - recall))
+    n_needed = min(math.ceil(n_trials * recall + margin), n_trials)
     items = random.integers(1, 1 << 63, (n_trials, length), np.uint64)
     passages = np.array([_edited(item, tolerance.edits(length), random) for item in items])
-    n_repetitions = 1
-    while n_repetitions < _MAX_REPETITIONS:
+    first_hits, n_repetitions = [], 1
+    while len(first_hits) < n_needed:
+        if n_repetitions > _MAX_REPETITIONS:
+            raise ValueError(f"{tolerance} is out of reach for items of {length} words.")
         one, other = (
             embedding_keys(rows, n_repetitions, tolerance.sampled_positions)
             for rows in (items, passages)
         )
-        if (one == other).any(axis=1).mean() >= tolerance.recall:
-            break
-        n_repetitions *= 2
-    return n_repetitions
+        is_hit = (one == other).any(axis=1)
+        first_hits += (one == other).argmax(axis=1)[is_hit].tolist()
+        items, passages, n_repetitions = items[~is_hit], passages[~is_hit], 2 * n_repetitions
+    return max(sorted(first_hits)[:n_needed], default=0) + 1
 
 
 def passage_distance(item: np.ndarray, words: np.ndarray) -> int:

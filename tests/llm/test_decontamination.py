@@ -17,6 +17,7 @@ from kinelake.llm.decontamination import (
     embedding_keys,
     find_contamination,
     passage_distance,
+    repetitions_needed,
 )
 from tests.builders import tuples
 from tests.llm.corpus import documents, made_up_words, prose, sample_rows, table, with_odd_rows
@@ -58,6 +59,26 @@ def test_a_shifted_window_often_keeps_its_key_and_an_unrelated_one_never():
     assert (own == shifted).mean() > 0.3 and not (own == other).any()
 
 
+@pytest.mark.parametrize("length", [7, 14, 20, 40, 60, 80])
+def test_the_repetitions_reach_the_recall_on_items_that_calibration_never_saw(length):
+    noise, tolerance = random.Random(length), Tolerance()
+    items, windows = np.random.default_rng(1).integers(1, 1 << 63, (2, 4000, length), np.uint64)
+    for item, window in zip(items, windows):
+        for place, word in enumerate(edited(item, tolerance.edits(length), noise)[:length]):
+            if not isinstance(word, str):
+                window[place] = word
+    one, other = (
+        embedding_keys(rows, repetitions_needed(length, tolerance), tolerance.sampled_positions)
+        for rows in (items, windows)
+    )
+    assert (one == other).any(axis=1).mean() >= tolerance.recall
+
+
+def test_a_recall_out_of_reach_is_refused():
+    with pytest.raises(ValueError, match="out of reach"):
+        repetitions_needed(1, Tolerance(edit_rate=1))
+
+
 def test_passages_with_the_most_edits_reach_the_target_recall(spark):
     noise, tolerance = random.Random(0), Tolerance()
     items = [made_up_words(noise.choice([8, 14, 21, 40, 60, 120]), no) for no in range(40)]
