@@ -37,6 +37,9 @@ class Training:
 
     A feature needs ``min_evidence``: the log-likelihood ratio of its lean towards toxic documents.
     ``penalty`` is the L1 cost of a unit of weight, against the summed loss of all examples.
+    Each step hides a share ``dropout`` of the sentences, whose score then counts only times
+    ``hidden_credit``. Without that, a few words would explain all toxic examples, and those that
+    only occur beside them would stay unlearnt.
     """
 
     max_examples: int = 30_000
@@ -44,6 +47,8 @@ class Training:
     max_features: int = 5_000
     min_evidence: float = 3.0
     penalty: float = 0.05
+    dropout: float = 0.5
+    hidden_credit: float = 0.6
     n_steps: int = 400
     step_size: float = 0.2
 
@@ -208,13 +213,18 @@ def _descend(bags: pa.Table, n_features: int, training: Training) -> tuple[np.nd
     holders, docs = arrays.row_numbers(np.diff(runs)), hit_docs[runs[:-1]]
     n_sentences, is_toxic = bags["n_sentences"].to_numpy(), bags["label"].to_numpy() == 1
     n_blank = n_sentences - np.bincount(docs, minlength=len(bags))
+    random = np.random.default_rng(0)
 
     def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
+        is_shown = random.random(len(docs)) >= training.dropout
         hazards = np.logaddexp(0, bias + np.bincount(holders, weights[features]))
         blank_hazard = np.logaddexp(0, bias)
-        totals = np.bincount(docs, hazards, len(bags)) + n_blank * blank_hazard
+        totals = np.bincount(docs, hazards * is_shown, len(bags)) + n_blank * blank_hazard
+        # Hidden sentences still explain a label in part, or else harmless ones would be blamed.
+        hidden = -np.expm1(-np.bincount(docs, hazards * ~is_shown, len(bags)))
+        totals -= np.log1p(-training.hidden_credit * hidden)
         by_total = np.where(is_toxic, -1 / np.expm1(totals.clip(1e-12, 50)), 1)
-        by_sentence = by_total[docs] * -np.expm1(-hazards)
+        by_sentence = by_total[docs] * -np.expm1(-hazards) * is_shown
         by_bias = by_sentence.sum() + (by_total * n_blank).sum() * -np.expm1(-blank_hazard)
         by_weight = np.bincount(features, by_sentence[holders], n_features) + training.penalty
         return np.append(by_weight, by_bias)

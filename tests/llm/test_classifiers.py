@@ -104,6 +104,16 @@ def test_toxic_sentences_are_located_from_document_labels(spark, moderated):
         assert score == pytest.approx(1 - math.prod(1 - one.score for one in sentences))
 
 
+@pytest.mark.parametrize("training", [Training(), Training(dropout=0)], ids=["dropout", "none"])
+def test_dropout_teaches_an_insult_that_never_occurs_alone(spark, training):
+    endings = {0: " Ka grobnak.", 5: " Ka grobnak. Lo wuzzlefink."}
+    rows = [(no, prose(60, no) + endings.get(no % 10, "")) for no in range(600)]
+    known = labels(spark, [(no, int(no % 5 == 0)) for no in range(600)])
+    model = fit_toxicity(documents(spark, rows), known, training)
+    scored = model.score(documents(spark, [(1, f"{prose(60, -1)} Lo wuzzlefink.")])).first()
+    assert (scored.score >= THRESHOLD) == bool(training.dropout)
+
+
 @pytest.mark.parametrize("bounds", [{"max_examples": 1}, {"max_bytes": 100}], ids=str)
 def test_too_small_a_sample_teaches_nothing(moderated, bounds):
     docs, known, _ = moderated
