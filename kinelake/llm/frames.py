@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from kinelake.llm.arrays import flat_bytes, row_slices
+from kinelake.operators.ordering import explode_range
 from kinelake.operators.skew import Lookup
 from kinelake.runtime import scratch_location
 
@@ -23,6 +24,8 @@ Columns = Mapping[str, np.ndarray | pa.Array | list]
 CHUNK_BYTES = 1 << 20
 # What a row counts for besides its text, so that a chunk of tiny texts stays small too.
 _ROW_BYTES = 256
+# Up to so many rows with one key are dealt into the same part.
+_ROWS_PER_KEY = 16
 
 
 def whole_text(name: str = "text") -> Column:
@@ -54,6 +57,23 @@ def part_of(n_parts: int | Column, *columns: str | Column) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(n_parts)).cast("int")
 
 
+def deal(rows: DataFrame, n_parts: int, *keys: str | Column) -> DataFrame:
+    """Each whole ``row`` with a pseudo-random ``part`` that a retried task computes again.
+
+    The part follows from ``keys``, except where many rows share them. Those are counted and
+    numbered, so that even equal ones spread over all parts.
+    """
+    keyed = rows.select(F.xxhash64(*keys).alias("key"), F.struct("*").alias("row"))
+    sizes = keyed.groupBy("key").count()
+    crowded = Lookup(sizes.where(F.col("count") > _ROWS_PER_KEY).select("key"), ["key"])
+    if crowded.count:
+        counted = crowded.join(keyed, "left_semi", spread_by="row").groupBy("row").count()
+        copies = explode_range(counted, F.lit(1), F.col("count"), "copy")
+        spread = copies.select(F.xxhash64("row", "copy").alias("key"), "row")
+        keyed = crowded.join(keyed, "left_anti", spread_by="row").union(spread)
+    return keyed.select(F.pmod("key", F.lit(n_parts)).cast("int").alias("part"), "row")
+
+
 def parts_needed(total: int | None, part_size: int) -> int:
     """How many parts of ``part_size`` hold ``total``; at least one."""
     return max(-(-(total or 0) // part_size), 1)

@@ -16,10 +16,10 @@ from tokenizers import Tokenizer
 from kinelake.llm import arrays
 from kinelake.llm.frames import (
     Columns,
+    deal,
     id_and_text,
     map_chunks,
     map_groups,
-    part_of,
     parts_needed,
     staged,
 )
@@ -69,8 +69,7 @@ def pack(
     """
     pieces = staged(pieces.drop("sequence_id", "offset"), "pieces")
     n_groups = parts_needed(pieces.count(), group_size)
-    group = part_of(n_groups, F.lit(seed), "doc_id", "start")
-    dealt = pieces.select(group.alias("group"), F.struct("*").alias("piece"))
+    dealt = deal(pieces, n_groups, F.lit(seed), "doc_id", "start").toDF("group", "piece")
     dealt = dealt.repartitionById(n_groups, F.col("group"))
     schema = f"piece struct<{pieces.schema.toDDL()}>, sequence_id long, offset long"
     packed = map_groups(dealt, ["group"], partial(_pack_group, capacity, n_groups), schema)

@@ -33,10 +33,10 @@ from kinelake.llm import arrays
 from kinelake.llm.burrows_wheeler import equal_windows
 from kinelake.llm.frames import (
     Columns,
+    deal,
     id_and_text,
     map_cogroups,
     map_groups,
-    part_of,
     parts_needed,
 )
 
@@ -81,10 +81,11 @@ def remove_repeats(
         raise ValueError("min_length must be positive.")
     n_blocks = parts_needed(docs.agg(F.sum(F.octet_length("text"))).first()[0], block_bytes)
     layout = _Layout(min_length, n_blocks, hot_count)
+    dealt = deal(id_and_text(docs), n_blocks, "doc_id")
 
     def blocks() -> DataFrame:
         """Every use needs columns of its own, though Spark shuffles the texts only once."""
-        return id_and_text(docs).select(part_of(n_blocks, "doc_id").alias("block"), "*")
+        return dealt.select(F.col("part").alias("block"), "row.*")
 
     census = map_groups(blocks(), ["block"], partial(_count_anchors, layout), _CENSUS)
     shared = map_groups(census, ["shard"], partial(_find_shared, layout), _SHARED)
