@@ -67,6 +67,9 @@ def find_contamination(
     without words match nothing, and repeated rows count once. The benchmark is broadcast in blocks
     of about ``block_bytes``, one at a time, with one scan of the documents for each. No text is
     shuffled.
+
+    A null text has no words, a long one is searched whole, and equal items are each reported. Rows
+    without an id and other columns are ignored. If either table is empty, nothing matches.
     """
     items = benchmark.where(F.col("item_id").isNotNull())
     items = items.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()

@@ -66,6 +66,9 @@ def near_duplicate_classes(
     Words are lower-cased and end at white space. A text shorter than a shingle is one shingle, so
     null, empty and blank texts form one class. Repeated rows are each returned.
     ``tile_shingles`` sizes the tasks and doesn't affect the result.
+
+    All shingles of a text count, however long it is. Rows without an id and other columns are
+    ignored, and an empty table has no classes.
     """
     keyed = id_and_text(docs).withColumn("digest", _digest())
     schema = "doc_id long, digest binary, size long, buckets array<long>"

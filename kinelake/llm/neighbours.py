@@ -52,6 +52,8 @@ class Forest:
         Vectors that are null, empty or zero, or hold a null or non-finite component, take no part,
         here or as queries. Of rows with one id, the smallest vector counts. Vectors are only
         compared with those of the same size.
+
+        Rows without an id and other columns are ignored. The index of an empty table finds nothing.
         """
         usable = _usable(vectors)
         n_shards = parts_needed(vectors.count(), shard_size)

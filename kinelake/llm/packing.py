@@ -50,6 +50,8 @@ def tokenize(
     ``ids`` as bytes. Only documents longer than ``max_length`` are cut. A null or empty text is
     ``end_id`` alone, and a repeated row gives its pieces again. The ``tokenizers`` file is read
     where the job is submitted, and sent to the executors.
+
+    Rows without an id and other columns are ignored, and an empty table has no pieces.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())

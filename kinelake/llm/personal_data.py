@@ -64,6 +64,9 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     discovered spans follow likewise. Seeds of different kinds can overlap; discovered spans overlap
     nothing. Null and empty texts have no spans. Repeated rows are each returned, and since the
     graph holds distinct edges, copies lend a pattern no support.
+
+    A text of any length is searched whole. Rows without an id and other columns are ignored, and an
+    empty table gives no rows.
     """
     keys = id_and_text(docs).select("doc_id", _version())
     return _with_spans(keys, docs, bootstrap).select("doc_id", "spans")

@@ -39,7 +39,11 @@ _MIN_VARIANCE = 1e-4
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """Per row, ``doc_id`` and its transformed ``statistics``. An empty text has only zeros."""
+    """Per row, ``doc_id`` and its transformed ``statistics``. An empty text has only zeros.
+
+    A null text is an empty one, a long one is measured whole, and repeated rows are each returned.
+    Rows without an id and other columns are ignored, and an empty table gives no rows.
+    """
     return map_chunks(id_and_text(docs), _measure, "doc_id long, statistics array<double>")
 
 

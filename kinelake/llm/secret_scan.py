@@ -66,6 +66,9 @@ def find_secrets(
     order of start, and then of the rules. Null and empty texts have none, and repeated rows are
     each returned. Rules without mandatory trigrams scan every text. ``index`` can be a saved
     ``build_index`` of the same documents; without it, only the trigrams in use are indexed.
+
+    A text of any length is searched whole. Rows without an id and other columns are ignored, and an
+    empty table gives no rows.
     """
     queries = {rule.kind: query_of(rule.regex) for rule in rules}
     if len(queries) < len(rules):

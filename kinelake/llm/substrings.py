@@ -76,6 +76,8 @@ def remove_repeats(
     cross documents and are judged on the input. Null, empty and shorter texts lose nothing. Rows
     with the same id are each returned, and remove nothing from one another. A text is never split
     between tasks. ``block_bytes`` and ``hot_count`` size the tasks and don't affect the result.
+
+    Rows without an id and other columns are ignored, and an empty table gives no rows.
     """
     if min_length < 1:
         raise ValueError("min_length must be positive.")

@@ -66,6 +66,9 @@ class ToxicityModel:
 
         Each sentence has its code points (``start``, and ``end`` exclusive) from its first word to
         its last, and its own score. A text without words scores 0. Repeated rows are each scored.
+
+        Every sentence of a long text counts, and a null text has none. Rows without an id and other
+        columns are ignored, and an empty table gives no rows.
         """
         return map_chunks(id_and_text(docs), partial(self._score, sentence_threshold), _SCORES)
 

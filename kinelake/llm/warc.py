@@ -79,6 +79,8 @@ def write_archives(
 
     Executors write through PyArrow, so ``folder`` must be a shared location that it can open. A
     file appears by renaming and has the same bytes in every attempt, so tasks can be retried.
+
+    A payload of any length is one whole record. Other columns are ignored, whatever their names.
     """
     spark = pages.sparkSession
     if files.list_names(spark, folder):
