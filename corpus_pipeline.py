@@ -6,6 +6,7 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder
 Every stage drops rows without a ``doc_id``, reads a null text as an empty one, and gives no rows
 for none. Empty texts are neither toxic nor contaminated, but they are copies of one another, as
 repeated rows are: one of each stays. Other columns are carried along, whatever their names.
+A text is always judged whole, however long it is.
 """
 
 from __future__ import annotations
@@ -22,23 +23,37 @@ from kinelake.llm.queries import corpus_table, tokenizer_file, toxicity_labels
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents, and drop all that the model finds toxic."""
+    """Learn toxicity from the labelled documents, and drop all that the model finds toxic.
+
+    A score at the threshold is toxic, and rows that share an id go together. Null and empty texts
+    score 0. Without examples of both labels, every document stays.
+    """
     scores = toxicity.fit_toxicity(docs, toxicity_labels(spark, sf_dir)).score(docs)
     return without_ids(docs, scores.where(F.col("score") >= toxicity.THRESHOLD))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Null, empty and blank texts form one group, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
+    """Drop the documents that contain a benchmark item.
+
+    Rows that share an id go together. Null and empty texts contain no item, and with an empty
+    benchmark every document stays.
+    """
     return drop_contaminated(docs, corpus_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by tags, and keep ``n_chars`` equal to the length of the text."""
+    """Replace personal data by tags, and keep ``n_chars`` equal to the length of the text.
+
+    Repeated rows are each redacted. Null and empty texts stay as they are.
+    """
     redacted = redact_personal_data(docs)
     if "n_chars" not in docs.columns:
         return redacted
@@ -46,7 +61,11 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize and pack: one row per piece, with its ids and its place in a sequence."""
+    """Tokenize and pack: one row per piece, with its ids and its place in a sequence.
+
+    A null or empty text is the end id alone, and a text longer than a sequence is cut into pieces.
+    Other columns of the documents end here.
+    """
     pieces = packing.tokenize(docs, tokenizer_file())
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
