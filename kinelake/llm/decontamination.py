@@ -112,10 +112,14 @@ def embedding_keys(windows: np.ndarray, n_repetitions: int, n_sampled: int) -> n
     symbols = np.pad(windows, ((0, 0), (0, 1))).ravel()
     places = np.tile(np.arange(n_windows) * (length + 1), (n_repetitions, 1))
     keys = np.repeat(coins[:, :1], n_windows, axis=1)
+    flipped = np.empty_like(keys)
     for step in range(2 * length):
-        flipped = symbols[places] * coins[:, step, None]
-        keys[is_sampled[:, step]] += flipped[is_sampled[:, step]]
-        places += (flipped >> 63).view(np.int64)
+        symbols.take(places, out=flipped, mode="clip")
+        flipped *= coins[:, step, None]
+        sampling = np.flatnonzero(is_sampled[:, step])
+        keys[sampling] += flipped[sampling]
+        flipped >>= 63
+        places += flipped.view(np.int64)
     return keys.T
 
 
